@@ -47,10 +47,12 @@ def pagerank_per_period(
     vertices = records.withColumns({end: in_period(end) for end in ("src", "dst")})
     nodes, ranks = _fixed_iterations(Network.from_records(vertices), F.lit(1.0), iterations, reset)
     ranked = _named(nodes, ranks).select("id.*", "rank")
+    scales = ranked.groupBy(period).agg((F.count("*") / F.sum("rank")).alias("scale"))
     periods = (
-        ranked.groupBy(period)
-        .agg((F.count("*") / F.sum("rank")).alias("scale"))
+        records.select(period)
+        .distinct()
         .withColumn("position", F.row_number().over(Window.orderBy(period)))
+        .join(scales, period)
     )
     period_before = Window.partitionBy("id").orderBy("position").rangeBetween(-1, -1)
     return (

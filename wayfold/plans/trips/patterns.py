@@ -18,6 +18,15 @@ from wayfold.sources.tables import table_path
 from wayfold.streaming.runner import replay_table
 from wayfold.streaming.trips import follow_round_trips
 
+TRIP_ATTRIBUTES = (
+    "trip_id",
+    "start_time",
+    "end_time",
+    "duration_sec",
+    "user_type",
+    "member_birth_year",
+)
+
 
 def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-overs: one bike is ridden somewhere and back on one day, by different kinds of user.
@@ -32,7 +41,6 @@ def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
         [("a", "outward", "b"), ("b", "homeward", "a")],
         same=["bike_id", "ride_date"],
     )
-    attributes = "trip_id", "started_at", "end_time", "duration_sec", "user_type", "member_birth_year"
     return matches.where(
         "a.id != b.id AND outward.started_at < homeward.started_at "
         "AND lower(outward.user_type) != lower(homeward.user_type)"
@@ -40,7 +48,8 @@ def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
         "a.id AS a_id",
         "b.id AS b_id",
         "outward.bike_id",
-        *(f"{leg}.{name} AS {leg}_{name}" for leg in ("outward", "homeward") for name in attributes),
+        *(f"outward.{name} AS outward_{name}" for name in TRIP_ATTRIBUTES),
+        *(f"homeward.{name} AS homeward_{name}" for name in TRIP_ATTRIBUTES),
     )
 
 

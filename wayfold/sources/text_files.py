@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold import settings
+from wayfold.sources import filesystem
+from wayfold.sources.tables import literal_table
 
 # Carriage return, line feed and byte order mark: a text reader would not give them back.
 _NOT_STORABLE = r"[\r\n\x{FEFF}]"
@@ -55,6 +57,8 @@ def write_archive(lines: DataFrame, folder: str, codec: str = "bzip2") -> None:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """`line_id, file_name, line` from a folder that `write_archive` wrote."""
+    if filesystem.exists(spark, folder) and not filesystem.glob(spark, f"{folder}/file=*"):
+        return literal_table(spark, "line_id bigint, file_name string, line string")
     return (
         spark.read.schema("value string, file string")
         .text(folder)
