@@ -14,7 +14,7 @@ from wayfold.sources.tables import literal_table
 
 _PERIOD = ("flight_year", "flight_month")
 _SCHEMA = f"line_digest binary, {FLIGHT_SCHEMA}, dest string, flight_year int, flight_month int"
-_YEAR_AND_MONTH = r"\A[0-9]{4},(0?[1-9]|1[0-2]),"
+_YEAR_AND_MONTH = r"\A([0-9]{4}),(0?[1-9]|1[0-2]),"
 
 
 def load_flights(spark: SparkSession, lines_input: str, table: str, year: int | None = None) -> None:
@@ -26,17 +26,19 @@ def load_flights(spark: SparkSession, lines_input: str, table: str, year: int |
     or is repeated leaves no loss and no doubles.
     """
     lines = read_flight_lines(spark, lines_input, year).where(F.col("line").rlike(_YEAR_AND_MONTH))
-    flights = clean_flights(lines, destination=None).select(
-        F.unhex(F.sha2("line", 256)).alias("line_digest"),
-        *FLIGHT_COLUMNS,
-        "dest",
-        F.substring("line", 1, 4).try_cast("int").alias("flight_year"),
-        F.col("month").try_cast("int").alias("flight_month"),
+    lines = lines.withColumns(
+        {
+            name: F.regexp_extract("line", _YEAR_AND_MONTH, group).try_cast("int")
+            for group, name in enumerate(_PERIOD, start=1)
+        }
     )
+    digest = F.unhex(F.sha2("line", 256)).alias("line_digest")
+    flights = clean_flights(lines, destination=None).select(digest, *FLIGHT_COLUMNS, "dest", *_PERIOD)
+
     period = F.col("flight_year") * 100 + F.col("flight_month")
-    load = store(flights.distinct(), "load", periods=F.collect_set(period))
-    known = read_flights(spark, table).where(period.isin(list(load.metrics["periods"])))
-    missing = load.frame.join(known, "line_digest", "left_anti")
+    touched = lines.agg(F.collect_set(period)).head()[0]
+    known = read_flights(spark, table).where(period.isin(touched)).hint("merge")
+    missing = flights.dropDuplicates(["line_digest"]).join(known, "line_digest", "left_anti")
     missing.hint("rebalance", *_PERIOD).write.partitionBy(*_PERIOD).parquet(table, mode="append")
 
 

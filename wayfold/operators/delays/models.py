@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from wayfold.operators.delays.features import (
 )
 from wayfold.operators.delays.training import TrainingSet
 from wayfold.operators.flights.labels import with_labels
+from wayfold.parallel import side_by_side
 
 # The elastic-net penalty of the logistic model, and its budget of iterations.
 STRENGTH = 0.3
@@ -70,8 +72,14 @@ def fit_classifiers(train: TrainingSet, *classifiers: Stages) -> PipelineModel:
     """Fit the given classifiers, by default both, as one model that shares the category codes."""
     if not train.can_fit:
         raise TooFewFlights(f"a model needs at least two training flights, not {train.rows}")
-    classifiers = classifiers or (logistic_stages(), tree_stages())
-    return train.fit([*encoding_stages(), *(stage for stages in classifiers for stage in stages)])
+    encoding = train.fit(encoding_stages())
+    encoded = encoding.transform(train.frame)
+    fits = [
+        partial(Pipeline(stages=stages).fit, encoded)
+        for stages in classifiers or (logistic_stages(), tree_stages())
+    ]
+    parts = [encoding, *side_by_side(encoded.sparkSession, *fits)]
+    return PipelineModel([stage for part in parts for stage in part.stages])
 
 
 def score(model: PipelineModel, flights: DataFrame) -> DataFrame:

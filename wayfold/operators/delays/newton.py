@@ -56,11 +56,20 @@ def minimise_lasso(a: np.ndarray, b: np.ndarray, l1: np.ndarray, start: np.ndarr
         for i in range(len(w)):
             pull = b[i] - a[i] @ w + a[i, i] * w[i]
             w[i] = np.sign(pull) * max(abs(pull) - l1[i], 0.0) / a[i, i]
-        free = w != 0
-        if np.abs(w - before).max() < _NOISE or not free.any():
+        if np.abs(w - before).max() < _NOISE:
             break
-        solved = np.linalg.solve(a[np.ix_(free, free)], (b - l1 * np.sign(w))[free])
-        flips = (solved * w[free] < 0) & (l1[free] > 0)
-        until_first_flip = (w[free][flips] / (w[free] - solved)[flips]).min(initial=1.0)
-        w[free] += until_first_flip * (solved - w[free])
+        _solve_nonzero_weights(a, b, l1, w)
     return w
+
+
+def _solve_nonzero_weights(a: np.ndarray, b: np.ndarray, l1: np.ndarray, w: np.ndarray) -> None:
+    """Move `w` to the minimum for its signs. A weight that would change its sign stops at zero."""
+    while (free := np.flatnonzero(w)).size:
+        solved = np.linalg.solve(a[np.ix_(free, free)], (b - l1 * np.sign(w))[free])
+        flips = np.flatnonzero((solved * w[free] < 0) & (l1[free] > 0))
+        if not flips.size:
+            w[free] = solved
+            return
+        until_zero = w[free][flips] / (w[free] - solved)[flips]
+        w[free] += until_zero.min() * (solved - w[free])
+        w[free[flips[until_zero.argmin()]]] = 0.0

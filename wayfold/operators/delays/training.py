@@ -44,9 +44,9 @@ class TrainingSet:
         )
         if sum(stored.metrics[name] for name in CATEGORIES) > MOST_CATEGORIES:
             raise ValueError(f"over {MOST_CATEGORIES} categories in {CATEGORIES}: not flight data?")
-        frame = stored.frame
-        for label, classes in (("binary_label", 2), ("class_label", len(CLASS_NAMES))):
-            frame = frame.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": classes}})
+        # Declaring the classes saves the tree a pass, and keeps those that no flight has.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_NAMES)}}
+        frame = stored.frame.withMetadata("class_label", classes)
         return cls(frame, stored.rows, stored.metrics["late"])
 
     @property

@@ -35,15 +35,15 @@ class Numbering:
         numbered = vertices.withColumn("node", self._hash("id")).withColumn(
             "node", F.when(is_unique, F.col("node")).otherwise(spare_number)
         )
-        collided = F.col("node") >= 2**bits
-        self.nodes = store(numbered, "nodes", collisions=F.count_if(collided))
-        self._exceptions = self.nodes.where(collided).select_expr("id", "node AS spare")
+        self._collided = F.col("node") >= 2**bits
+        self.nodes = store(numbered, "nodes", collisions=F.count_if(self._collided))
 
     def translate(self, edges: DataFrame) -> DataFrame:
         """Replace the names in `src` and `dst` by their numbers."""
         numbers = {end: self._hash(end) for end in ("src", "dst")}
         if self.nodes.metrics["collisions"]:
-            edges = lookup_ends(edges, self._exceptions, "id", "left")
+            spares = self.nodes.frame.where(self._collided).selectExpr("id", "node AS spare")
+            edges = lookup_ends(edges, store(spares, "spares"), "id", "left")
             numbers = {end: F.coalesce(f"{end}_spare", hashed) for end, hashed in numbers.items()}
         return edges.withColumns(numbers).drop("src_spare", "dst_spare")
 

@@ -1,14 +1,9 @@
-"""Pattern matching. A pattern is a list of `(source, edge, target)` names, such as
-
-    [("a", "ab", "b"), ("b", "bc", "c"), ("c", "ca", "a")]
-
-Each step must share a vertex name with an earlier one. Different names may stand for the same
-vertex or edge, so a triangle matches once in each rotation, and a lone self-loop matches too.
-"""
+"""Pattern matching: cycles, shortcuts and any other arrangement of named vertices and edges."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, permutations
 
@@ -22,94 +17,135 @@ from wayfold.operators.skew import expand, lookup, split_large_groups
 from wayfold.scratch import Stored, store
 
 Step = tuple[str, str, str]
-Gap = tuple[str, str]
-
-CYCLE = (("a", "ab", "b"), ("b", "bc", "c"), ("c", "ca", "a"))
-SHORTCUT = (("a", "ab", "b"), ("b", "bc", "c"), ("a", "ac", "c"))
+Pair = tuple[str, str]
 
 _EDGES_PER_BUNDLE = 32
 
 
-def find(
-    graph: Graph, pattern: Sequence[Step], absent: Sequence[Gap] = (), same: Sequence[str] = ()
-) -> DataFrame:
-    """Every match, with one struct column for each vertex and edge name, holding all attributes.
+@dataclass(frozen=True)
+class Pattern:
+    """What to match.
+
+    steps:     `(source, edge, target)` names. Each step shares a vertex name with an earlier one.
+    absent:    `(source, target)` names between which there must be no edge.
+    different: pairs of names that must be different vertices. Any other names may stand for the
+               same vertex or edge, so a lone self-loop matches a cycle of any length.
+    same:      edge attributes, such as the bike, that must be equal and not null in a match.
+    """
+
+    steps: Sequence[Step]
+    absent: Sequence[Pair] = ()
+    different: Sequence[Pair] = ()
+    same: Sequence[str] = ()
 
-    `absent` lists `(source, target)` names between which there must be no edge. `same` lists edge
-    attributes, such as the bike, that must be equal and not null throughout a match; they become
-    join keys. Filters on the result are pushed into the matching by Spark.
+    def __post_init__(self):
+        known = set()
+        for source, edge, target in self.steps:
+            if known and not known & {source, target}:
+                raise ValueError(f"edge {edge!r} shares no vertex with the steps before it")
+            known |= {source, target}
+        names = [*known, *self.edge_names, *self.same]
+        if not known or len(set(names)) < len(names):
+            raise ValueError("a pattern needs at least one step, and every edge a name of its own")
+        if unknown := {name for pair in (*self.absent, *self.different) for name in pair} - known:
+            raise ValueError(f"no step has the vertices {sorted(unknown)}")
 
-    Small groups of edges are joined directly. Large ones are matched as routes first, and parallel
-    edges are multiplied out only for the routes that match.
+    @property
+    def vertex_names(self) -> list[str]:
+        return list(dict.fromkeys(name for step in self.steps for name in step[::2]))
+
+    @property
+    def edge_names(self) -> list[str]:
+        return [edge for _, edge, _ in self.steps]
+
+    @property
+    def vertex_condition(self) -> str:
+        return " AND ".join(["true", *(f"`{a}` != `{b}`" for a, b in self.different)])
+
+
+CYCLE = Pattern([("a", "ab", "b"), ("b", "bc", "c"), ("c", "ca", "a")])
+SHORTCUT = Pattern([("a", "ab", "b"), ("b", "bc", "c"), ("a", "ac", "c")])
+
+
+def find(graph: Graph, pattern: Pattern) -> DataFrame:
+    """Every match, with one struct column for each vertex and edge name, holding all attributes.
+
+    Spark pushes filters on the result into the matching. The attributes that must be the `same`
+    divide the edges into groups. Small groups are joined directly. Large ones are matched as routes
+    first, and parallel edges are multiplied out only for the routes that match.
     """
-    vertex_names = _vertex_names(pattern, absent)
     small, large = None, graph.edges
-    if same:
+    if same := list(pattern.same):
         most_rows = settings.small_group_rows(graph.edges.sparkSession)
-        small, large = split_large_groups(graph.edges.dropna(subset=list(same)), same, most_rows)
+        small, large = split_large_groups(graph.edges.dropna(subset=same), same, most_rows)
     parts = []
     if small is not None:
-        parts.append(join_edges(small, pattern, absent, same))
+        parts.append(join_edges(small, pattern))
     if large is not None:
-        parts.append(_match_large_groups(large, pattern, absent, same))
-    matches = _attach_vertices(reduce(DataFrame.unionByName, parts), graph.vertices, vertex_names)
-    return matches.select(*dict.fromkeys(name for step in pattern for name in step))
+        parts.append(_match_large_groups(large, pattern))
+    matches = reduce(DataFrame.unionByName, parts)
+    matches = _attach_vertices(matches, graph.vertices, pattern.vertex_names)
+    return matches.select(*dict.fromkeys(name for step in pattern.steps for name in step))
 
 
-def join_edges(
-    edges: DataFrame, pattern: Sequence[Step], absent: Sequence[Gap] = (), same: Sequence[str] = ()
-) -> DataFrame:
+def join_edges(edges: DataFrame, pattern: Pattern) -> DataFrame:
     """Matches by plain self-joins, for small groups only. Vertices are ids and edges structs."""
     # Edges compress so well that Spark, judging by their files, would broadcast far too many.
     edges = edges.hint("merge")
+
+    def between(source: str, target: str, *columns: Column) -> DataFrame:
+        fitting = edges.where(_fits(source, target))
+        return fitting.select(*pattern.same, *_ends(source, target), *columns)
+
     matches = None
-    for source, edge, target in pattern:
-        step = edges.where(_fits(source, target)).select(
-            *same, *_ends(source, target), F.struct(*edges.columns).alias(edge)
-        )
+    for source, edge, target in pattern.steps:
+        step = between(source, target, F.struct("*").alias(edge))
         matches = step if matches is None else matches.join(step, _shared(matches, step))
-    for source, target in absent:
-        gap = edges.where(_fits(source, target)).select(*same, *_ends(source, target))
+    for source, target in pattern.absent:
+        gap = between(source, target)
         matches = matches.join(gap, gap.columns, "left_anti")
-    return matches
+    return matches.where(pattern.vertex_condition)
 
 
-def match_routes(
-    routes: Stored, pattern: Sequence[Step], absent: Sequence[Gap] = (), same: Sequence[str] = ()
-) -> DataFrame:
+def match_routes(routes: Stored, pattern: Pattern) -> DataFrame:
     """Matches among routes of `src, dst, n_trips`. Vertices are ids, and edges their trip counts.
 
     If the pattern holds a triangle, matching starts there, as triangles can be found without
     walking through hubs.
     """
-    _vertex_names(pattern, absent)
 
-    def table(source: str, target: str, *columns: Column) -> Stored:
-        return routes.where(_fits(source, target)).select(*same, *_ends(source, target), *columns)
+    def between(source: str, target: str, *columns: Column) -> Stored:
+        fitting = routes.where(_fits(source, target))
+        return fitting.select(*pattern.same, *_ends(source, target), *columns)
 
-    def counts(step: Step) -> Stored:
-        return table(step[0], step[2], F.col("n_trips").alias(step[1]))
+    def counts(source: str, edge: str, target: str) -> Stored:
+        return between(source, target, F.col("n_trips").alias(edge))
 
-    start = next(filter(_is_triangle, combinations(pattern, 3)), pattern[:1])
-    matches = _match_triangle(routes, start, same) if len(start) == 3 else counts(start[0]).frame
-    remaining = [step for step in pattern if step not in start]
+    start = next(filter(_is_triangle, combinations(pattern.steps, 3)), pattern.steps[:1])
+    if len(start) == 3:
+        matches = _match_triangle(routes, Pattern(start, same=pattern.same))
+    else:
+        matches = counts(*start[0]).frame
+    remaining = [step for step in pattern.steps if step not in start]
     while remaining:
         # Steps with both ends known only remove matches, so they go before those that add some.
-        step = max(remaining, key=lambda s: (s[0] in matches.columns) + (s[2] in matches.columns))
+        step = max(remaining, key=lambda s: sum(name in matches.columns for name in s[::2]))
         remaining.remove(step)
-        options = counts(step)
+        options = counts(*step)
         matches = expand(matches, options, _shared(matches, options.frame))
-    for source, target in absent:
-        gap = table(source, target)
+    for source, target in pattern.absent:
+        gap = between(source, target)
         matches = lookup(matches, gap, gap.frame.columns, "left_anti")
-    return matches
+    return matches.where(pattern.vertex_condition)
 
 
 def cycles(routes: Stored) -> DataFrame:
-    """`a_id, b_id, c_id, n_matches`: directed cycles of three edges, and the ways to ride each."""
-    return match_routes(routes, CYCLE).selectExpr(
-        "a AS a_id", "b AS b_id", "c AS c_id", "ab * bc * ca AS n_matches"
-    )
+    """`a_id, b_id, c_id, n_matches`: directed cycles of three edges, and the ways to ride each.
+
+    Where busy routes give more ways than a bigint holds, `n_matches` is null.
+    """
+    ways = "try_multiply(try_multiply(ab, bc), ca) AS n_matches"
+    return match_routes(routes, CYCLE).selectExpr("a AS a_id", "b AS b_id", "c AS c_id", ways)
 
 
 def shortcuts(routes: Stored) -> DataFrame:
@@ -135,21 +171,6 @@ def one_way_routes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _vertex_names(pattern: Sequence[Step], absent: Sequence[Gap]) -> list[str]:
-    """The pattern's vertex names in order. Raises if it is not a valid pattern."""
-    names: dict[str, None] = {}
-    for source, edge, target in pattern:
-        if names and source not in names and target not in names:
-            raise ValueError(f"edge {edge!r} shares no vertex with the steps before it")
-        names.update({source: None, target: None})
-    all_names = [*names, *(edge for _, edge, _ in pattern)]
-    if not names or len(set(all_names)) < len(all_names):
-        raise ValueError("a pattern needs at least one step, and every edge a name of its own")
-    if unknown := {name for gap in absent for name in gap} - set(names):
-        raise ValueError(f"absent edges name vertices that no step has: {sorted(unknown)}")
-    return list(names)
-
-
 def _fits(source: str, target: str) -> str:
     return "src = dst" if source == target else "true"
 
@@ -167,31 +188,25 @@ def _is_triangle(steps: Sequence[Step]) -> bool:
     return len(sides) == 3 and len(frozenset.union(*sides)) == 3
 
 
-def _match_triangle(routes: Stored, steps: Sequence[Step], same: Sequence[str]) -> DataFrame:
+def _match_triangle(routes: Stored, pattern: Pattern) -> DataFrame:
     """Try the six ways to lay three vertex names on the corners of every triangle."""
-    names = list(dict.fromkeys(name for source, _, target in steps for name in (source, target)))
     layouts = []
     for corners in permutations(CORNERS):
-        corner = dict(zip(names, corners))
-        counts = [corner[source] + corner[target] for source, _, target in steps]
+        corner = dict(zip(pattern.vertex_names, corners))
+        counts = [corner[source] + corner[target] for source, _, target in pattern.steps]
         # Where two corners are one vertex, swapping them would repeat a match.
         distinct = [f"{a} != {b}" for a, b in combinations(corners, 2) if a > b]
         fits = " AND ".join([*(f"{count} > 0" for count in counts), *distinct])
         layouts.append(", ".join([fits, *corners, *counts]))
-    columns = ", ".join(f"`{name}`" for name in (*names, *(edge for _, edge, _ in steps)))
-    return (
-        triangles(routes.frame, same)
-        .selectExpr(*same, f"stack({len(layouts)}, {', '.join(layouts)}) AS (_fits, {columns})")
-        .where("_fits")
-        .drop("_fits")
-    )
+    columns = ", ".join(f"`{name}`" for name in (*pattern.vertex_names, *pattern.edge_names))
+    stacked = f"stack({len(layouts)}, {', '.join(layouts)}) AS (_fits, {columns})"
+    laid_out = triangles(routes.frame, pattern.same).selectExpr(*pattern.same, stacked)
+    return laid_out.where("_fits").drop("_fits")
 
 
-def _match_large_groups(
-    edges: DataFrame, pattern: Sequence[Step], absent: Sequence[Gap], same: Sequence[str]
-) -> DataFrame:
+def _match_large_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
     """Match routes, then multiply out their parallel edges in evenly spread, bounded bundles."""
-    route = [*same, "src", "dst"]
+    route = [*pattern.same, "src", "dst"]
     numbered = store(edges.withColumn("_row", F.monotonically_increasing_id()), "edges").frame
     routes = store(numbered.groupBy(*route).agg(F.count("*").alias("n_trips")), "routes")
 
@@ -206,22 +221,22 @@ def _match_large_groups(
         "bundles",
     )
 
-    blocks = match_routes(routes, pattern, absent, same)
-    for _, edge, _ in pattern:
+    blocks = match_routes(routes, pattern)
+    for edge in pattern.edge_names:
         numbers = F.explode(F.sequence(F.lit(0), bundle_count(edge) - 1))
         blocks = blocks.withColumn(f"_{edge}_bundle", numbers).drop(edge)
     block = blocks.columns
     matches = store(blocks, "blocks").frame
-    for source, edge, target in pattern:
+    for source, edge, target in pattern.steps:
         contents = bundles.where(_fits(source, target)).select(
-            *same,
+            *pattern.same,
             *_ends(source, target),
             F.col("_bundle").alias(f"_{edge}_bundle"),
             F.col("_edges").alias(edge),
         )
         matches = lookup(matches, contents, _shared(matches, contents.frame))
     matches = matches.repartition(settings.shuffle_partitions(edges.sparkSession), *block)
-    for _, edge, _ in pattern:
+    for edge in pattern.edge_names:
         matches = matches.withColumn(edge, F.explode(edge)).drop(f"_{edge}_bundle")
     return matches
 

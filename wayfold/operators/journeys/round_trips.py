@@ -18,20 +18,25 @@ from wayfold import settings
 from wayfold.functions.sampling import DEFAULT_SEED, DEFAULT_SHARE, in_sample
 from wayfold.functions.times import parse_seconds, time_of_seconds
 from wayfold.operators.graph.core import Graph
-from wayfold.operators.graph.motifs import CYCLE, find, join_edges
+from wayfold.operators.graph.motifs import find, join_edges
 from wayfold.operators.journeys import timelines
-from wayfold.operators.journeys.legs import BIKE, distinct_bike_legs
-from wayfold.operators.skew import split_large_groups
+from wayfold.operators.journeys.legs import BIKE, distinct_bike_legs, round_trip_pattern
+from wayfold.operators.skew import lookup, split_large_groups
 from wayfold.scratch import store
 
-_IN_ORDER = "a != b AND b != c AND ab.at < bc.at AND bc.at < ca.at"
+_IN_ORDER = "ab.at < bc.at AND bc.at < ca.at"
 _STATIONS = ("a AS a_id", "b AS b_id", "c AS c_id")
+# The quickest round trips are looked for within half an hour, then a day, then without limit.
+_HORIZONS = (1800, 86_400)
+
+# The legs of the vehicles that have few, and of those that have many, if there are any such.
+_FewAndMany = tuple[DataFrame, DataFrame | None]
 
 
 def all_round_trips(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
     """Every round trip: the stations `a, b, c` and the legs `ab, bc, ca` as structs."""
     graph = Graph.from_records(store(legs, "legs").frame)
-    return find(graph, CYCLE, same=vehicle).where(_IN_ORDER)
+    return find(graph, round_trip_pattern(vehicle)).where(_IN_ORDER)
 
 
 def quickest_round_trips(
@@ -41,6 +46,9 @@ def quickest_round_trips(
 
     Legs carry the texts `start_time` and `end_time`. Ties go by the stations, then by the first
     leg's start and the third leg's end as text, nulls last. Repeated legs give repeated matches.
+
+    Most legs have no two others close enough in time to be part of a quick round trip. So the search
+    starts among those that do, and widens only if it finds fewer than `k`. The result is exact.
     """
     if distinct_stations:
         legs = legs.where("src != dst")
@@ -55,15 +63,22 @@ def quickest_round_trips(
     duration = F.expr("closing.at + opening.earliness")
     order = [duration, "a", "b", "c", "opening.start_time", "closing"]
 
-    few, many = _split(legs, vehicle)
-    candidates = _matches(few, vehicle).select("a", "b", "c", "ab.opening", "ca.closing")
-    if many is not None:
-        candidates = candidates.unionByName(timelines.top_candidates(many, vehicle, order, k))
-    return (
-        candidates.orderBy(*order)
-        .limit(k)
-        .withColumn("duration", duration)
-        .selectExpr(*_STATIONS, "opening.start_time", "closing.end_time", "duration")
+    def best(group: Sequence[str], few: DataFrame, many: DataFrame | None) -> DataFrame:
+        candidates = _matches(few, group).select("a", "b", "c", "ab.opening", "ca.closing")
+        if many is not None:
+            candidates = candidates.unionByName(timelines.top_candidates(many, group, order, k))
+        return candidates.where("opening IS NOT NULL").orderBy(*order).limit(k)
+
+    for horizon in _HORIZONS:
+        within = best([*vehicle, "burst"], *_bursts(legs, vehicle, horizon))
+        found = store(within.where(duration <= horizon), "quickest")
+        if found.rows == k:
+            quickest = found.frame.orderBy(*order).limit(k)
+            break
+    else:
+        quickest = best(vehicle, *_split(legs, vehicle))
+    return quickest.withColumn("duration", duration).selectExpr(
+        *_STATIONS, "opening.start_time", "closing.end_time", "duration"
     )
 
 
@@ -137,10 +152,26 @@ def estimate_round_trips(
     return counts.frame.withColumn("estimated_matches", F.lit(estimate).cast("long"))
 
 
-def _split(legs: DataFrame, vehicle: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def _bursts(legs: DataFrame, vehicle: Sequence[str], horizon: int) -> _FewAndMany:
+    """Group legs by `burst`, so that every round trip within `horizon` lies in exactly one group.
+
+    A burst spans two periods of that length, and only legs of the first may open a round trip.
+    """
+    period, burst = F.floor(F.col("at") / horizon), F.col("burst")
+    keys = [*vehicle, "burst"]
+    copies = legs.withColumn("burst", F.explode(F.array(period, period - 1)))
+    copies = copies.withColumn("opening", F.when(burst == period, F.col("opening")))
+    is_large = F.col("count") > settings.small_group_rows(legs.sparkSession)
+    sizes = copies.groupBy(*keys).count().where("count >= 3")
+    bursts = store(sizes, "bursts", large=F.count_if(is_large))
+    kept = store(lookup(copies, bursts, keys), "legs").frame
+    return kept.where(~is_large), kept.where(is_large) if bursts.metrics["large"] else None
+
+
+def _split(legs: DataFrame, vehicle: Sequence[str]) -> _FewAndMany:
     most_legs = settings.small_group_rows(legs.sparkSession)
     return split_large_groups(legs, vehicle, most_legs)
 
 
 def _matches(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:
-    return join_edges(legs, CYCLE, same=vehicle).where(_IN_ORDER)
+    return join_edges(legs, round_trip_pattern(vehicle)).where(_IN_ORDER)

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.graph.motifs import CYCLE, match_routes
+from wayfold.operators.graph.motifs import match_routes
+from wayfold.operators.journeys.legs import round_trip_pattern
 from wayfold.operators.ranking import top_k_per_group
 from wayfold.operators.running import Aggregates, running
 from wayfold.operators.skew import expand, lookup
@@ -46,11 +47,13 @@ def top_candidates(
         return store(timelines.tighten(middles).orderBy(*order).limit(k), "best").frame
 
     cycles = best(timelines.promising_middles()).select(*cycle).distinct()
-    middles = best(timelines.along("b", "c", "n").frame.join(F.broadcast(cycles), [*vehicle, "b", "c"]))
+    seconds = timelines.along("b", "c", "n").frame
+    middles = best(seconds.join(F.broadcast(cycles), [*vehicle, "b", "c"]))
     middles = middles.select(*cycle, F.col("at").alias("middle"), "n")
 
     def best_legs(start: str, end: str, in_time: str, quality: str) -> DataFrame:
         options = legs.selectExpr(*vehicle, f"src AS {start}", f"dst AS {end}", "at", quality)
+        options = options.where(f"{quality} IS NOT NULL")
         options = options.join(F.broadcast(middles), [*vehicle, start, end]).where(in_time)
         return top_k_per_group(options, middles.columns, [quality], k).drop("at", "place")
 
@@ -108,7 +111,7 @@ class _Timelines:
         """`a, b, c` of each vehicle, with the lengths `ab, bc, ca` of the three timelines."""
         routes = self._moments.frame.groupBy(*self._vehicle, "src", "dst")
         lengths = store(routes.agg(F.count("*").alias("n_trips")), "routes")
-        return match_routes(lengths, CYCLE, same=self._vehicle).where("a != b AND b != c")
+        return match_routes(lengths, round_trip_pattern(self._vehicle))
 
     def as_of(
         self,

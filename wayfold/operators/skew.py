@@ -76,7 +76,7 @@ def salted_join(
 
 
 def lookup(rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table that has one row per key."""
+    """Join `rows` to a table that has one row per key, or at most a few."""
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(keys), how)
     return salted_join(rows, table.frame, keys, how, left_parts=hot_key_parts(rows, keys))

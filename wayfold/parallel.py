@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def side_by_side(spark: SparkSession, *tasks: Callable[[], DataFrame]) -> list[DataFrame]:
+
+def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Call the tasks concurrently and return their results in order.
 
-    The later iterations of a graph algorithm are many small jobs that leave a cluster idle, so
+    An iterative algorithm leaves a cluster idle between its jobs and in its small last ones, so
     several algorithms together take little longer than the slowest. The tasks inherit the caller's
     job group and checkpoint folder.
     """

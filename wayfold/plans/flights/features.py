@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 raw features of every flight, with the training year's category codes."""
-    model = Pipeline(stages=features.encoding_stages()).fit(training_year(spark, data_dir))
+    model = training_set(spark, data_dir).fit(features.encoding_stages())
     encoded = model.transform(both_years(spark, data_dir))
     return features.unpack(encoded, "raw_features", features.RAW_FEATURES, *_KEYS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,43 +15,40 @@ from wayfold.operators.journeys import round_trips as loops
 from wayfold.operators.journeys import sequences
 from wayfold.operators.journeys.legs import bike_legs, distinct_bike_legs
 from wayfold.plans.trips.inputs import station_graph, station_network, trips
-from wayfold.scratch import scratch_path
+from wayfold.scratch import scratch_path, store
 from wayfold.sources.tables import table_path
 from wayfold.streaming.runner import replay_table
 from wayfold.streaming.trips import follow_round_trips
 
 TRIP_ATTRIBUTES = (
     "trip_id",
+    "file_month",
+    "duration_sec",
     "start_time",
     "end_time",
-    "duration_sec",
+    "start_station_id",
+    "end_station_id",
     "user_type",
     "member_birth_year",
 )
 
 
 def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand-overs: one bike is ridden somewhere and back on one day, by different kinds of user.
+    """Triangles of stations that one bike rode on one day, with the attributes of all three trips.
 
-    An example of the general pattern matcher, whose matches carry all attributes of their trips.
+    An example of the general pattern matcher. Times play no further part, so a triangle appears in
+    each rotation, and callers filter on the attributes.
     """
     graph = station_graph(spark, data_dir)
-    edges = graph.edges.withColumn("started_at", parse_time("start_time"))
-    edges = edges.withColumn("ride_date", F.col("started_at").cast("date"))
-    matches = motifs.find(
-        Graph(graph.vertices, edges),
-        [("a", "outward", "b"), ("b", "homeward", "a")],
-        same=["bike_id", "ride_date"],
+    edges = graph.edges.withColumn("ride_date", parse_time("start_time").cast("date"))
+    pattern = replace(
+        motifs.CYCLE, different=[("a", "b"), ("b", "c"), ("c", "a")], same=["bike_id", "ride_date"]
     )
-    return matches.where(
-        "a.id != b.id AND outward.started_at < homeward.started_at "
-        "AND lower(outward.user_type) != lower(homeward.user_type)"
-    ).selectExpr(
-        "a.id AS a_id",
-        "b.id AS b_id",
-        "outward.bike_id",
-        *(f"outward.{name} AS outward_{name}" for name in TRIP_ATTRIBUTES),
-        *(f"homeward.{name} AS homeward_{name}" for name in TRIP_ATTRIBUTES),
+    matches = motifs.find(Graph(graph.vertices, store(edges.distinct(), "edges").frame), pattern)
+    return matches.selectExpr(
+        *(f"{station}.id AS {station}_id" for station in pattern.vertex_names),
+        *(f"ab.{name}" for name in pattern.same),
+        *(f"{leg}.{name} AS {leg}_{name}" for leg in pattern.edge_names for name in TRIP_ATTRIBUTES),
     )
 
 

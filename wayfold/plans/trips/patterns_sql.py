@@ -4,16 +4,14 @@ from wayfold.plans.trips.inputs_sql import GRAPH, RECORDS, in_fifth
 from wayfold.plans.trips.patterns import TRIP_ATTRIBUTES
 
 _ATTRIBUTES = ", ".join(
-    f"{leg}.{name} AS {leg}_{name}" for leg in ("outward", "homeward") for name in TRIP_ATTRIBUTES
+    f"{leg}.{name} AS {leg}_{name}" for leg in ("ab", "bc", "ca") for name in TRIP_ATTRIBUTES
 )
-HAND_OVERS = f"""
-WITH {GRAPH}
-SELECT outward.src AS a_id, outward.dst AS b_id, bike_id, {_ATTRIBUTES}
-FROM edges outward JOIN edges homeward USING (bike_id)
-WHERE outward.dst = homeward.src AND homeward.dst = outward.src AND outward.src <> outward.dst
-    AND outward.started_at::DATE = homeward.started_at::DATE
-    AND outward.started_at < homeward.started_at
-    AND lower(outward.user_type) <> lower(homeward.user_type)
+DAILY_TRIANGLES = f"""
+WITH {GRAPH},
+rides AS (SELECT DISTINCT *, started_at::DATE AS ride_date FROM edges WHERE src <> dst)
+SELECT ab.src AS a_id, bc.src AS b_id, ca.src AS c_id, bike_id, ride_date, {_ATTRIBUTES}
+FROM rides ab JOIN rides bc USING (bike_id, ride_date) JOIN rides ca USING (bike_id, ride_date)
+WHERE ab.dst = bc.src AND bc.dst = ca.src AND ca.dst = ab.src
 """
 
 CYCLES = f"""

@@ -11,6 +11,16 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down building plans in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations repeat the same generated code, but more of it than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+_CLUSTER_DEFAULTS = {
+    # Streaming state has no watermark to limit it, so it must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -19,7 +29,9 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without `local_cores`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("wayfold")
-    if local_cores is not None:
+    if local_cores is None:
+        builder = builder.config(map=_CLUSTER_DEFAULTS)
+    else:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

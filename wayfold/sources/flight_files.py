@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.sources.tables import SCHEMAS
@@ -57,11 +57,16 @@ def read_flight_lines(spark: SparkSession, path: str, year: int | None = None) -
     """
     if holds_parquet(spark, path):
         lines = spark.read.schema(SCHEMAS["flight_lines"]).parquet(path)
-    else:
-        named_year = F.regexp_substr(base_name("file_name"), F.lit(_YEAR_IN_NAME)).cast("int")
-        file_year = F.coalesce(named_year, F.lit(year)).alias("file_year")
-        lines = read_lines(spark, path).select("line_id", "file_name", file_year, "line")
-    return lines if year is None else lines.where(F.col("file_year") == year)
+        return lines if year is None else lines.where(F.col("file_year") == year)
+
+    def year_of(file_name: Column | str) -> Column:
+        named_year = F.regexp_substr(base_name(file_name), F.lit(_YEAR_IN_NAME))
+        return F.coalesce(named_year.cast("int"), F.lit(year))
+
+    lines = read_lines(spark, path, None if year is None else lambda name: year_of(name) == year)
+    if year is not None and lines.isEmpty():
+        raise ValueError(f"{path} has no lines of {year}; do the file names show another year?")
+    return lines.select("line_id", "file_name", year_of("file_name").alias("file_year"), "line")
 
 
 def read_yearly_lines(spark: SparkSession, inputs: Mapping[int, str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles())
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, wanted: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """`line_id, file_name, line` for a file, folder or glob. The extension selects the codec.
 
     `file_name` is the whole path, so equal names in different folders stay apart. Spark hands out
-    the splits of a file in order, so `line_id` rises within a file, with gaps.
+    the splits of a file in order, so `line_id` rises within a file, with gaps. Files whose name is
+    not `wanted` are never opened.
     """
-    return spark.read.text(path).select(
+    lines, file_name = spark.read.text(path), F.col("_metadata.file_path")
+    return (lines.where(wanted(file_name)) if wanted else lines).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        file_name.alias("file_name"),
         F.col("value").alias("line"),
     )
 

@@ -104,13 +104,14 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trips from a Parquet table, or from CSV files with a header and all columns as text.
 
-    Trips from files are numbered by their lines, and `file_month` is the yyyyMM that a file's name
-    starts with, or else that name.
+    A trip from a file gets a hash of its fields as `trip_id`, so that a sample does not depend on
+    how the files are split. Its `file_month` is the yyyyMM that the file's name starts with, or else
+    that name.
     """
     if holds_parquet(spark, path):
         return spark.read.schema(SCHEMAS["trips"]).parquet(path)
     file_month = F.regexp_replace(base_name("file_name"), _MONTH_IN_NAME, "$1-$2")
     records = TripFiles(read_lines(spark, path)).records()
     return records.select(
-        F.col("line_id").alias("trip_id"), file_month.alias("file_month"), *COLUMNS
+        F.xxhash64(*COLUMNS).alias("trip_id"), file_month.alias("file_month"), *COLUMNS
     )

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import parse_time
-from wayfold.jobs.monthly_merge import label_table
 from wayfold.operators.graph.components import weak_component_changes
 from wayfold.operators.graph.core import Graph, Network
 from wayfold.operators.graph.traffic import station_flow
@@ -90,7 +89,9 @@ def follow_round_trips(trips: DataFrame, folder: str) -> DataFrame:
 
 def follow_components(trips: DataFrame, folder: str) -> DataFrame:
     """Keep every station's weak `component`, from the stored labels and the new trips alone."""
-    labels = label_table(trips.sparkSession, f"{folder}/labels")
+    labels = VersionedTable(
+        trips.sparkSession, f"{folder}/labels", "id string, component string", ["id"]
+    )
 
     def update(batch: DataFrame, number: int) -> None:
         addition = Network.from_records(batch, START_STATION, END_STATION)
@@ -110,8 +111,10 @@ def _record_unseen(ledger: VersionedTable, batch: DataFrame, number: int) -> Dat
     """Append the batch's trips that are new to the ledger, and return them.
 
     Unlike streaming `dropDuplicates`, this merges copies before the shuffle, so a trip that is
-    redelivered without end cannot swamp one task.
+    redelivered without end cannot swamp one task. Ids are given in order of arrival, so the
+    batch's range of ids lets the scan skip most of the ledger.
     """
-    seen = ledger.read(as_of=number - 1)
+    lowest, highest = batch.agg(F.min("trip_id"), F.max("trip_id")).head()
+    seen = ledger.read(as_of=number - 1).where(F.col("trip_id").between(lowest, highest))
     ledger.append(batch.distinct().join(seen, "trip_id", "left_anti"), number)
     return ledger.changes_after(number - 1)
