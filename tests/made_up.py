@@ -16,6 +16,11 @@ from wayfold.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
+_COMPOSED = "Caf\N{LATIN SMALL LETTER E WITH ACUTE}"
+_DECOMPOSED = "Cafe\N{COMBINING ACUTE ACCENT}"
+# These two sort one way by code point, and the other way in UTF-16.
+_WIDE, _EMOJI = "\N{FULLWIDTH TILDE}", "\N{BICYCLE}"
+
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     columns = (column.split() for column in SCHEMAS[name].split(","))
@@ -53,7 +58,7 @@ def trip(trip_id: int, src, dst, bike="1", start=None, end=None, **columns) -> d
 def random_trips(count: int, stations: Sequence, bikes: Sequence, seed: int = 0) -> list[dict]:
     """Trips on a coarse grid of times, so that many tie. Some are unreadable or come twice."""
     rng = random.Random(seed)
-    unreadable = [None, "2018-02-30 10:00:00", "2018-03-11", "2018-03-11T08:00:00", "3/1/2018 03:15"]
+    unreadable = [None, "2018-02-30 10:00:00", "2018-03-11", "2018-03-11T08:00:00", "3/1/2018 3:15"]
     rows = []
     for number in range(count):
         second = 300 * rng.randrange(60)
@@ -79,10 +84,10 @@ def random_trips(count: int, stations: Sequence, bikes: Sequence, seed: int = 0)
 def odd_trips() -> list[dict]:
     centre = [TERMINAL, TERMINAL, MARKET, MARKET + " ", "NULL", "", "Pier (Harbour)", None]
     outskirts = [
-        *[(MARKET, "Café"), (MARKET, "Café"), (TERMINAL, MARKET)],
-        *[("Café", ORCHARD), ("Café", ORCHARD), (ORCHARD, 'Depot, "East"')],
+        *[(MARKET, _COMPOSED), (MARKET, _DECOMPOSED), (TERMINAL, MARKET)],
+        *[(_COMPOSED, ORCHARD), (_DECOMPOSED, ORCHARD), (ORCHARD, 'Depot, "East"')],
         *[("Upper A", "Slope"), ("Upper B", "Slope"), ("Slope", TERMINAL)],
-        *[("～", "\U0001f6b2"), ("\U0001f6b2", "～"), ("x" * 1500, "x" * 1500)],
+        *[(_WIDE, _EMOJI), (_EMOJI, _WIDE), ("x" * 1500, "x" * 1500)],
         *[("Ring 1", "Ring 2"), ("Ring 2", "Ring 3"), ("Ring 3", "Ring 1"), ("Alone", None)],
     ]
     return [
@@ -112,7 +117,7 @@ def odd_trip_lines() -> list[dict]:
         "quoted.csv": [
             '"bike_id","end_station_name","bike_id","start_station_name","access_method"',
             '"5","Depot, ""East""","6","A first","app"',
-            '"5","～","6","' + '""' * 5000 + '",',
+            f'"5","{_WIDE}","6","' + '""' * 5000 + '",',
         ],
         "broken header.csv": ['"bike_id,start_station_name', "1,A"],
     }
@@ -181,7 +186,7 @@ def random_flights(count: int, year: int, seed: int = 0, airports=("ORD",)) -> l
 
 def flight_rows(lines_by_year: dict[int, Sequence[str]]) -> list[dict]:
     return [
-        {"line_id": year * 10**7 + i, "file_name": f"{year} ü%.csv", "file_year": year, "line": line}
+        dict(line_id=year * 10**7 + i, file_name=f"{year} ü%.csv", file_year=year, line=line)
         for year, lines in lines_by_year.items()
         for i, line in enumerate([HEADER, *lines])
     ]
@@ -191,12 +196,13 @@ def odd_flight_lines() -> list[dict]:
     numbers = ["NA", "", " 5", "+5", "-0", "5.", "5.5", "1e2", "12345678901", "٣", "7\n"]
     zeros = dict.fromkeys(["dep_time", "crs_dep_time", "arr_time", "air_time", "dep_delay"], 0)
     odd = [
-        *[HEADER, "", "2007,1,2", flight_line(), flight_line(), flight_line() * 3, "﻿a\rb"],
+        *[HEADER, "", "2007,1,2", flight_line(), flight_line(), flight_line() * 3],
+        "\N{BYTE ORDER MARK}a\rb",
         ",".join(flight_line().split(",")[:22]),
         *(flight_line(arr_delay=text) for text in [*numbers, "15", "15.5", "-0.0", "-1"]),
         *(flight_line(distance=text, arr_time=text) for text in numbers),
         *(flight_line(dep_time=text) for text in ["2400", "1275", "9:05", "-130", "0005"]),
-        *(flight_line(origin=text) for text in ["", "NA", '"A,B"', "～", "\U0001f6eb"]),
+        *(flight_line(origin=text) for text in ["", "NA", '"A,B"', _WIDE, _EMOJI]),
         *(flight_line(dest=text) for text in ["ord", "ORD ", ""]),
         *(flight_line(month=text) for text in ["01", "13", "x"]),
         flight_line(month=0, day_of_week=0, distance=0, **zeros),

@@ -188,7 +188,8 @@ def test_listed_nodes_count_the_flights_that_their_rules_select(spark, odd_dir):
         if node.feature:
             left = scores[node.feature].to_numpy() <= node.threshold
             reaching |= {2 * number: own & left, 2 * number + 1: own & ~left}
-            parent, *children = impurity(counts.loc[[number, 2 * number, 2 * number + 1]].to_numpy())
+            family = counts.loc[[number, 2 * number, 2 * number + 1]]
+            parent, *children = impurity(family.to_numpy())
             assert sum(children) < parent
     assert not reaching and 1 < nodes.index.max() < 64
 
@@ -219,7 +220,8 @@ def test_job_evaluation_and_saved_models_agree(spark, odd_dir):
 def test_predictions_depend_neither_on_other_test_flights_nor_on_row_order(spark, tmp_path):
     train, test = random_flights(300, 2007), random_flights(200, 2008)
     few = write_tables(tmp_path / "few", flight_lines=flight_rows({2007: train, 2008: test[:50]}))
-    many = write_tables(tmp_path / "many", flight_lines=flight_rows({2007: train, 2008: test})[::-1])
+    all_rows = flight_rows({2007: train, 2008: test})
+    many = write_tables(tmp_path / "many", flight_lines=all_rows[::-1])
     expected = rows_of(models.flight_delay_job(spark, few))
     assert rows_of(models.flight_delay_job(spark, many))[:50] == expected
 
@@ -233,7 +235,8 @@ def test_cross_validation_equals_fitting_every_fold_apart(spark, odd_dir):
     for row in found.itertuples():
         total = 0
         for fold in range(3):
-            held_out, train = flights[flights.line_id % 3 == fold], flights[flights.line_id % 3 != fold]
+            in_fold = flights.line_id % 3 == fold
+            held_out, train = flights[in_fold], flights[~in_fold]
             weights, intercept = fit_by_gradient_descent(train, row.strength, row.l1_share)
             total += losses(scale(train, held_out) @ weights + intercept, held_out).sum()
         assert row.flights == len(flights)

@@ -33,7 +33,8 @@ def graph_of(data_dir: str) -> tuple[list, list]:
 
 
 def test_graph_counts(spark, data_dir):
-    records = sql_rows(f"WITH {RECORDS} SELECT file_month, src, dst, bike_id FROM records", data_dir)
+    sql = f"WITH {RECORDS} SELECT file_month, src, dst, bike_id FROM records"
+    records = sql_rows(sql, data_dir)
     estimates = approx_graph_counts(spark, data_dir).collect()
     assert sorted(row.period for row in estimates) == sorted({"all", *(r[0] for r in records)})
     for row in estimates:
@@ -63,7 +64,8 @@ def test_station_reach(spark, data_dir):
 
 def test_delay_quantiles(spark, data_dir):
     sql = f"""WITH {TYPED_FLIGHTS}
-        SELECT split, unique_carrier, list(arr_delay ORDER BY arr_delay) FROM all_flights GROUP BY ALL"""
+        SELECT split, unique_carrier, list(arr_delay ORDER BY arr_delay)
+        FROM all_flights GROUP BY ALL"""
     groups = {(split, carrier): delays for split, carrier, delays in sql_rows(sql, data_dir)}
     estimates = approx_delay_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -91,5 +93,7 @@ def test_three_iterations_resolve_most_strong_components(spark, medium_dir):
 
 def test_estimates_of_no_input(spark, empty_dir):
     assert rows_of(approx_graph_counts(spark, empty_dir)) == [("all", 0, 0, 0, 0)]
-    others = approx_station_reach, approx_delay_quantiles, pagerank_converged, strong_components_capped
-    assert all(query(spark, empty_dir).isEmpty() for query in others)
+    assert approx_station_reach(spark, empty_dir).isEmpty()
+    assert approx_delay_quantiles(spark, empty_dir).isEmpty()
+    assert pagerank_converged(spark, empty_dir).isEmpty()
+    assert strong_components_capped(spark, empty_dir).isEmpty()

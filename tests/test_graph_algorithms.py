@@ -110,7 +110,8 @@ def test_hop_distances_far_beyond_the_plain_search(spark):
     outward = brute_force.distances(brute_force.successors(edges), 0)
     homeward = brute_force.distances(brute_force.successors(brute_force.reverse(edges)), 0)
     expected = [(v, outward.get(v), homeward.get(v)) for v in brute_force.vertices_of(edges)]
-    assert rows_of(distances.hop_distances(network_of(spark, edges), 0)) == sorted(expected, key=repr)
+    found = distances.hop_distances(network_of(spark, edges), 0)
+    assert rows_of(found) == sorted(expected, key=repr)
 
 
 def diamonds(count: int) -> list:

@@ -77,7 +77,7 @@ def test_line_numbers_rise_within_a_file_that_is_read_in_many_splits(spark, tmp_
     assert [int(row.line) for row in lines] == list(range(3000))
 
 
-def test_bzip2_files_give_the_same_flights_and_bad_lines_as_the_table(spark, flight_inputs, tmp_path):
+def test_bzip2_files_give_the_same_rows_as_the_table(spark, flight_inputs, tmp_path):
     files, data_dir = flight_inputs
     quarantine = str(tmp_path / "quarantine")
     flights = flight_delays.prepare_flights(spark, files, files, quarantine=quarantine)
@@ -93,17 +93,19 @@ def test_bzip2_files_give_the_same_flights_and_bad_lines_as_the_table(spark, fli
 @pytest.mark.parametrize("bad_line", ["2007,1", made_up.flight_line(air_time="NA")])
 def test_strict_cleaning_stops_at_a_bad_line_and_only_there(spark, tmp_path, bad_line):
     def prepare(name, lines):
-        folder = made_up.write_tables(tmp_path / name, flight_lines=made_up.flight_rows({2007: lines}))
+        rows = made_up.flight_rows({2007: lines})
+        folder = made_up.write_tables(tmp_path / name, flight_lines=rows)
         path = table_path(folder, "flight_lines")
         return flight_delays.prepare_flights(spark, path, path, strict=True)
 
-    harmless = [made_up.flight_line(**fields) for fields in ({}, {"arr_delay": "NA"}, {"dest": "X"})]
+    changes = [{}, {"arr_delay": "NA"}, {"dest": "X"}]
+    harmless = [made_up.flight_line(**fields) for fields in changes]
     assert prepare("good", harmless).count() == 1
     with pytest.raises(PySparkException, match="flight line"):
         prepare("bad", [*harmless, bad_line]).count()
 
 
-def test_a_load_that_was_only_partly_written_is_completed_by_running_it_again(spark, odd_dir, tmp_path):
+def test_a_partly_written_load_is_completed_by_running_it_again(spark, odd_dir, tmp_path):
     lines, table = table_path(odd_dir, "flight_lines"), tmp_path / "flights"
     flight_table.load_flights(spark, lines, str(table), 2008)
     for file in sorted(table.glob("flight_year=*/flight_month=*/*.parquet"))[::2]:
@@ -124,7 +126,9 @@ def test_graph_jobs_read_csv_files(spark, trip_csv_folder, loaded_trips_dir):
 def test_a_sample_of_everything_gives_the_whole_graphs_components(
     spark, trip_csv_folder, loaded_trips_dir, tmp_path
 ):
-    found = station_graph.sampled_components(spark, trip_csv_folder, 1, checkpoint_dir=str(tmp_path))
+    found = station_graph.sampled_components(
+        spark, trip_csv_folder, share=1, checkpoint_dir=str(tmp_path)
+    )
     strong = found.selectExpr("id", "strong_component AS component")
     assert_matches_sql(strong, components_sql.STRONG_LABELS, loaded_trips_dir)
     assert list(tmp_path.glob("*/labels-*"))
@@ -146,7 +150,8 @@ def test_broken_lines_and_incomplete_files_are_set_aside(spark, new_files, odd_d
 
     files.set_aside(str(tmp_path))
     broken = spark.read.parquet(str(tmp_path / "broken_lines")).collect()
-    assert sorted(row.line[:8] for row in broken) == ['"bike_id', '"closed"', '"unclose', 'in"side,']
+    beginnings = sorted(row.line[:8] for row in broken)
+    assert beginnings == ['"bike_id', '"closed"', '"unclose', 'in"side,']
     incomplete = spark.read.parquet(str(tmp_path / "incomplete_files")).collect()
     assert {Path(row.file_name).name[:6]: row.missing_columns for row in incomplete} == {
         "broken": list(REQUIRED_COLUMNS),

@@ -24,7 +24,8 @@ PATTERNS = {
 
 
 def graph_of(spark, edges) -> Graph:
-    return Graph.from_records(literal_table(spark, "n int, src string, dst string, bike int", edges))
+    schema = "n int, src string, dst string, bike int"
+    return Graph.from_records(literal_table(spark, schema, edges))
 
 
 def brute_force_matches(edges, pattern: Pattern) -> list[tuple]:
@@ -42,7 +43,7 @@ def brute_force_matches(edges, pattern: Pattern) -> list[tuple]:
         if any((bound[a], bound[b]) in routes for a, b in pattern.absent):
             continue
         if all(bound[a] != bound[b] for a, b in pattern.different):
-            matches.append((*(bound[name] for name in pattern.vertex_names), *(e[0] for e in chosen)))
+            matches.append((*map(bound.get, pattern.vertex_names), *(edge[0] for edge in chosen)))
     return sorted(matches, key=repr)
 
 

@@ -54,6 +54,9 @@ def test_top_routes_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_routes_per_station"))
 
 
-def test_round_trips_are_joined_on_the_bike(plan_of):
-    keys = re.findall(r"Left keys.*", plan_of("round_trip_matches"))
-    assert len(keys) == 2 and all("bike_id" in key for key in keys)
+@pytest.mark.parametrize(
+    "name",
+    ["round_trips", "round_trip_matches", "shortest_round_trip_per_bike", "out_and_back_trips"],
+)
+def test_ordinary_bikes_are_shuffled_once(plan_of, name):
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d", plan_of(name)) == ["bike_id"]

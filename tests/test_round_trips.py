@@ -7,8 +7,10 @@ import pytest
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import clock, random_trips, trip, write_tables
 from wayfold.jobs.station_graph import find_round_trips
+from wayfold.operators.journeys.legs import bike_legs
+from wayfold.operators.journeys.round_trips import closing_legs
 from wayfold.plans.trips import patterns, patterns_sql
-from wayfold.sources.tables import table_path
+from wayfold.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -55,9 +57,18 @@ def test_slow_round_trips_with_many_tied_legs(any_spark, tmp_path):
     assert_matches_sql(found, patterns_sql.QUICKEST_ROUND_TRIPS, data_dir)
 
 
+def test_closing_trips_around_one_very_busy_route(spark, tmp_path):
+    shuttle = [trip(n, "B", "C", start=clock(30 * (n % 590))) for n in range(1, 700)]
+    data_dir = write_tables(tmp_path, trips=[*shuttle, *random_trips(120, "ABCDE", ["1"])])
+    closed = closing_legs(bike_legs(read_table(spark, data_dir, "trips"), "trip_id"))
+    closed = closed.select("trip_id", "bike_id", "n_matches", "duration")
+    assert_matches_sql(closed, patterns_sql.CLOSING_TRIPS, data_dir)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
+        pytest.param(patterns.round_trips, patterns_sql.QUICKEST_ROUND_TRIPS, id="quickest"),
         pytest.param(patterns.round_trip_matches, patterns_sql.ALL_ROUND_TRIPS, id="all"),
         pytest.param(
             patterns.shortest_round_trip_per_bike,

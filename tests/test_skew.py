@@ -62,7 +62,8 @@ def test_lookup_spreads_a_hot_key(shuffling):
 
 
 def test_expand_spreads_the_output_of_a_key_that_is_hot_on_both_sides(shuffling):
-    pairs = expand(skewed(shuffling, 900, "x"), store(skewed(shuffling, 900, "y"), "table"), ["src"])
+    table = store(skewed(shuffling, 900, "y"), "table")
+    pairs = expand(skewed(shuffling, 900, "x"), table, ["src"])
     assert largest_task_share(pairs) < 0.1
 
 
@@ -100,7 +101,6 @@ def test_running_aggregates_equal_brute_force(spark, sliced, then_by):
         expected.append((*row[:3], sum(before) if before else None, min(after, default=None)))
 
     table = literal_table(spark, "id int, key string, at bigint, total bigint, least int", rows)
-    result = running(
-        table, ["key"], earlier={"total": F.sum}, later={"least": F.min}, then_by=then_by, sliced=sliced
-    )
+    aggregates = {"earlier": {"total": F.sum}, "later": {"least": F.min}}
+    result = running(table, ["key"], then_by=then_by, sliced=sliced, **aggregates)
     assert rows_of(result) == sorted(expected, key=repr)

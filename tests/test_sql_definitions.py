@@ -41,6 +41,8 @@ DEFINITIONS = {
     "stream_components": components_sql.WEAK_LABELS_WITH_SIZES,
     "scan_csv_header": trip_ingest_sql.PARSED_TRIP_FILES,
     "trip_edges": trip_ingest_sql.TIMED_EDGES,
+    "trip_faults": trip_ingest_sql.FAULTS_PER_MONTH,
+    "station_name_variants": trip_ingest_sql.NAME_VARIANTS,
     "graph_build": trip_ingest_sql.VERTEX_MENTIONS,
     "station_subgraph": trip_ingest_sql.MARKET_SUBGRAPH,
     "sample_edges": trip_ingest_sql.SAMPLED_EDGES,
@@ -53,8 +55,10 @@ DEFINITIONS = {
     "motif_find": patterns_sql.DAILY_TRIANGLES,
     "motif_cycles": patterns_sql.CYCLES,
     "motif_shortcuts": patterns_sql.SHORTCUTS,
+    "station_clustering": patterns_sql.CLUSTERING,
     "one_way_routes": patterns_sql.ONE_WAY_ROUTES,
     "round_trips": patterns_sql.QUICKEST_ROUND_TRIPS,
+    "sampled_round_trips": patterns_sql.QUICKEST_SAMPLED_ROUND_TRIPS,
     "round_trip_matches": patterns_sql.ALL_ROUND_TRIPS,
     "shortest_round_trip_per_bike": patterns_sql.QUICKEST_ROUND_TRIP_PER_BIKE,
     "approx_round_trip_count": patterns_sql.ROUND_TRIP_ESTIMATE,

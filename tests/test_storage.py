@@ -19,7 +19,8 @@ SCHEMA = "key string, n bigint"
 def test_results_are_stored_in_the_configured_folder(spark):
     stored = store(spark.range(10), "numbers", total=F.sum("id"))
     assert (stored.rows, stored.metrics["total"]) == (10, 45)
-    assert all(spark.conf.get(settings.CHECKPOINT_DIR) in file for file in stored.frame.inputFiles())
+    folder = spark.conf.get(settings.CHECKPOINT_DIR)
+    assert all(folder in file for file in stored.frame.inputFiles())
 
 
 def test_a_chosen_folder_applies_inside_its_block_and_its_threads(spark, tmp_path):

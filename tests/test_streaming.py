@@ -76,7 +76,8 @@ def test_flights_and_bad_lines_are_appended_once_across_a_stop(spark, odd_dir, t
 
 
 def test_a_restarted_stream_scores_like_the_batch_job(spark, odd_dir, tmp_path):
-    lines, model, folder = table_path(odd_dir, "flight_lines"), str(tmp_path / "model"), tmp_path / "job"
+    lines = table_path(odd_dir, "flight_lines")
+    model, folder = str(tmp_path / "model"), tmp_path / "job"
     flight_delays.train_models(spark, lines, model)
     for source in deliveries(tmp_path / "arrivals", "flight_lines", made_up.odd_flight_lines()):
         streamed = streams.follow_predictions(spark, source, str(folder), model)
@@ -89,4 +90,5 @@ def test_a_restarted_stream_scores_like_the_batch_job(spark, odd_dir, tmp_path):
 def test_a_replayed_year_scores_like_the_unsaved_model(spark, odd_dir):
     columns = "line_id", "label", "round(probability, 9)", "prediction"
     streamed = stream_delay_scoring(spark, odd_dir).selectExpr(*columns)
-    assert rows_of(streamed) == rows_of(delay_binary_classifier(spark, odd_dir).selectExpr(*columns))
+    batch = delay_binary_classifier(spark, odd_dir).selectExpr(*columns)
+    assert rows_of(streamed) == rows_of(batch)

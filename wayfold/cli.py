@@ -93,8 +93,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif hint is bool:
         command.add_argument(flag, action="store_true")
     else:
-        kind = (get_args(hint) or [hint])[0]
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        kind, default = (get_args(hint) or [hint])[0], parameter.default
+        command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def _summary(function: Callable) -> str:

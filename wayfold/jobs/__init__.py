@@ -1 +1 @@
-"""Jobs: entry points that read from paths or keep tables in folders. `python -m wayfold` runs them."""
+"""Entry points that read from paths or keep tables in folders. `python -m wayfold` runs them."""

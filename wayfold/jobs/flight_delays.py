@@ -27,7 +27,9 @@ PREDICTIONS = (
     "line_id bigint, arr_delay double, binary_label int, binary_prediction int, "
     "class_label int, class_prediction int"
 )
-SCORES = "line_id bigint, dest string, probability double, binary_prediction int, class_prediction int"
+SCORES = (
+    "line_id bigint, dest string, probability double, binary_prediction int, class_prediction int"
+)
 
 
 def prepare_flights(
@@ -45,6 +47,8 @@ def prepare_flights(
     Short lines and lines with bad numbers go to the new folder `quarantine`, if one is given. With
     `strict` they stop the job instead.
     """
+    if train_year == test_year:
+        raise ValueError("the test year must differ from the training year")
     inputs = {train_year: train_input, test_year: test_input}
     lines = with_split(read_yearly_lines(spark, inputs), train_year, test_year)
     if not all(holds_parquet(spark, path) for path in inputs.values()):

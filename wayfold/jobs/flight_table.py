@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS, FLIGHT_SCHEMA, clean_flights
 from wayfold.operators.flights.labels import with_labels
-from wayfold.scratch import store
 from wayfold.sources import filesystem
 from wayfold.sources.flight_files import read_flight_lines
 from wayfold.sources.tables import literal_table
@@ -17,7 +16,9 @@ _SCHEMA = f"line_digest binary, {FLIGHT_SCHEMA}, dest string, flight_year int, f
 _YEAR_AND_MONTH = r"\A([0-9]{4}),(0?[1-9]|1[0-2]),"
 
 
-def load_flights(spark: SparkSession, lines_input: str, table: str, year: int | None = None) -> None:
+def load_flights(
+    spark: SparkSession, lines_input: str, table: str, year: int | None = None
+) -> None:
     """Add the flights of some files, or of one file year among them, that `table` lacks.
 
     Lines with the same text are one flight, known by the SHA-256 of that text. A flight goes to the
@@ -33,7 +34,8 @@ def load_flights(spark: SparkSession, lines_input: str, table: str, year: int |
         }
     )
     digest = F.unhex(F.sha2("line", 256)).alias("line_digest")
-    flights = clean_flights(lines, destination=None).select(digest, *FLIGHT_COLUMNS, "dest", *_PERIOD)
+    cleaned = clean_flights(lines, destination=None)
+    flights = cleaned.select(digest, *FLIGHT_COLUMNS, "dest", *_PERIOD)
 
     period = F.col("flight_year") * 100 + F.col("flight_month")
     touched = lines.agg(F.collect_set(period)).head()[0]

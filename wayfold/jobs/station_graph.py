@@ -74,7 +74,8 @@ def graph_report(
         section(paths, "paths", path_text("vertices"), F.col("hops")),
     ]
     best_first = F.expr("if(section = 'ratio_low', score, -score)")
-    report = top_k_per_group(reduce(DataFrame.union, sections), ["section"], [best_first, "item"], k)
+    candidates = reduce(DataFrame.union, sections)
+    report = top_k_per_group(candidates, ["section"], [best_first, "item"], k)
     return report.select("section", "place", "item", "score")
 
 

@@ -25,7 +25,7 @@ def follow_trips(
     folder: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Bring a table of the station graph up to date with the Parquet files of trips that arrived."""
+    """Update a table of the station graph with the Parquet files of trips that arrived."""
     return _TRIP_TABLES[table](read_arrivals(spark, arrivals, "trips", files_per_batch), folder)
 
 

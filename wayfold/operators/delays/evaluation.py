@@ -23,9 +23,11 @@ def precision_and_recall(scored: DataFrame) -> DataFrame:
         F.struct(
             F.lit(model).alias("model"),
             F.lit(label).alias("label"),
-            F.expr(f"count_if({prefix}_label = {label}) AS actual"),
-            F.expr(f"count_if({prefix}_prediction = {label}) AS predicted"),
-            F.expr(f"count_if({prefix}_label = {label} AND {prefix}_prediction = {label}) AS correct"),
+            F.count_if(F.col(f"{prefix}_label") == label).alias("actual"),
+            F.count_if(F.col(f"{prefix}_prediction") == label).alias("predicted"),
+            F.count_if(
+                (F.col(f"{prefix}_label") == label) & (F.col(f"{prefix}_prediction") == label)
+            ).alias("correct"),
         )
         for model, prefix, classes in _MODELS
         for label in range(classes)

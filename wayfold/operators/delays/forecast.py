@@ -36,7 +36,9 @@ def fit_schedule_forecast(train: TrainingSet) -> PipelineModel:
     return train.fit(
         [
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            FeatureHasher(inputCols=[*CATEGORIES, *levels], outputCol="timetable", numFeatures=2**14),
+            FeatureHasher(
+                inputCols=[*CATEGORIES, *levels], outputCol="timetable", numFeatures=2**14
+            ),
             LogisticRegression(
                 featuresCol="timetable",
                 labelCol="binary_label",

@@ -1,8 +1,8 @@
 """Many logistic models in one run: one per destination, or per fold and penalty.
 
-Fitting them one after another would take thousands of jobs, and fitting each inside a task would put
-the busiest airport in one task. Here all models advance together. Each iteration is one aggregation
-over all flights, with partial sums before the shuffle, so the size of a group does not matter.
+Fitting them one after another would take thousands of jobs, and fitting each inside a task would
+put the busiest airport in one task. Here all models advance together. Each iteration is one
+aggregation over all flights, with partial sums before the shuffle, so a group may have any size.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def models_per_group(
     flights: DataFrame, group: str, strength: float = STRENGTH, l1_share: float = L1_SHARE
 ) -> DataFrame:
     """Fit and test a model for every group whose train `split` has late and other flights."""
-    examples, groups = _standardise(flights.withColumn("is_train", F.col("split") == "train"), group)
+    flights = flights.withColumn("is_train", F.col("split") == "train")
+    examples, groups = _standardise(flights, group)
     models = _fit(examples, groups, group, [(strength, l1_share)])
     return (
         lookup(examples, models, [group])
@@ -118,7 +119,8 @@ def _standardise(flights: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
         )
         for x in SCALED_FEATURES
     )
-    groups = rows.where("is_train").groupBy(group).agg(F.avg("label").alias("late_share"), *summaries)
+    late_share = F.avg("label").alias("late_share")
+    groups = rows.where("is_train").groupBy(group).agg(late_share, *summaries)
     groups = store(groups.where("late_share > 0 AND late_share < 1"), "groups")
     scaled = (
         f"coalesce((coalesce({x}, {x}_of.unseen) - {x}_of.mean) / {x}_of.deviation, 0) AS {x}"

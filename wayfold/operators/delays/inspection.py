@@ -102,7 +102,8 @@ def tree_nodes(train: TrainingSet) -> DataFrame:
         rule = None, None
         if node.leftChild >= 0:
             rule = COMPONENTS[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-            waiting += [(2 * number, saved[node.leftChild]), (2 * number + 1, saved[node.rightChild])]
+            waiting.append((2 * number, saved[node.leftChild]))
+            waiting.append((2 * number + 1, saved[node.rightChild]))
         rows.append((number, *rule, *map(round, node.impurityStats), int(node.prediction)))
     return literal_table(spark, schema, sorted(rows))
 

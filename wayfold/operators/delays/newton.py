@@ -22,7 +22,7 @@ _MOST_SWEEPS = 200
 
 
 def advance_models(models: pd.DataFrame) -> pd.DataFrame:
-    """Judge each model's `trial` weights by its `loss, gradient, hessian`, and propose the next."""
+    """Assess each model's `trial` weights by `loss, gradient, hessian`, and propose the next."""
     states = [_advance(model) for model in models.itertuples()]
     return pd.DataFrame(states, columns=["weights", "objective", "trial", "done"])
 

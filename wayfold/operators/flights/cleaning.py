@@ -9,6 +9,7 @@ from wayfold.functions.numbers import is_decimal, is_integer, to_double
 from wayfold.functions.times import minute_of_day
 from wayfold.sources.flight_files import FIELDS, HEADER, MISSING, split_fields
 
+# The airport whose arrivals are modelled, and the file years that train and test, by default.
 DESTINATION = "ORD"
 TRAIN_YEAR, TEST_YEAR = 2007, 2008
 
@@ -48,7 +49,7 @@ def with_split(
     return lines.where(year.isin(train_year, test_year)).withColumn("split", split)
 
 
-def judge_lines(lines: DataFrame, destination: str | None = DESTINATION) -> DataFrame:
+def with_verdict(lines: DataFrame, destination: str | None = DESTINATION) -> DataFrame:
     """Add the fields as text, and a `verdict`: the first cleaning rule that removes the line.
 
     The verdicts are "header", "short", "cancelled", "other_destination", "unknown_delay",
@@ -73,7 +74,8 @@ def judge_lines(lines: DataFrame, destination: str | None = DESTINATION) -> Data
         .when(F.col("fault").isNotNull(), "bad_number")
         .otherwise("kept")
     )
-    return split_fields(lines).withColumn("fault", F.coalesce(*faults)).withColumn("verdict", verdict)
+    fields = split_fields(lines).withColumn("fault", F.coalesce(*faults))
+    return fields.withColumn("verdict", verdict)
 
 
 def clean_flights(
@@ -93,14 +95,14 @@ def clean_flights(
         # This reaches the scan and spares most lines from being split.
         lines = lines.where(F.col("line").contains(f",{destination},"))
     typed = (_typed(F.col(column), kind).alias(column) for column, kind in _KINDS.items())
-    return judge_lines(lines, destination).where(is_kept).select(*lines.columns, *typed, "dest")
+    return with_verdict(lines, destination).where(is_kept).select(*lines.columns, *typed, "dest")
 
 
 def bad_lines(lines: DataFrame, destination: str | None = DESTINATION) -> DataFrame:
-    """The lines that would stop strict cleaning, unchanged, with `reason` and the field at fault."""
+    """The lines that would stop strict cleaning, unchanged, with `reason` and the faulty field."""
     fault = F.when(F.col("verdict") == "bad_number", F.col("fault"))
     return (
-        judge_lines(lines, destination)
+        with_verdict(lines, destination)
         .where(F.col("verdict").isin(*_BAD_VERDICTS))
         .withColumn("fault", fault)
         .select(*lines.columns, F.col("verdict").alias("reason"), "fault.*")

@@ -38,7 +38,7 @@ def label_propagation(network: Network, iterations: int = 5) -> DataFrame:
             if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
                 labels = store(labels, "labels").frame
         labelled = nodes.frame.join(labels.withColumnRenamed("src", "node"), "node", "left")
-        members = store(labelled.selectExpr("id", "node", "coalesce(label, node) AS label"), "members")
+        members = store(labelled.withColumn("label", F.coalesce("label", "node")), "members")
 
     names = members.frame.selectExpr("node AS label", "id AS community")
     sizes = members.frame.groupBy("label").agg(F.count("*").alias("community_size"))

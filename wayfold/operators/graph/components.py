@@ -99,7 +99,8 @@ def component_sizes(network: Network, components: DataFrame) -> DataFrame:
     return (
         components.where("id = component")
         .join(inner.withColumnRenamed("src_component", "component"), "component", "left")
-        .selectExpr("component", "component_size AS stations", "coalesce(n_trips, 0) AS inner_trips")
+        .selectExpr("component", "component_size AS stations", "n_trips AS inner_trips")
+        .fillna({"inner_trips": 0})
     )
 
 

@@ -2,8 +2,8 @@
 
 A plain breadth-first search takes one step per hop, which settles the bulk of a transport network
 in a few steps. What lies further out is long and thin. There, vertices with few edges are bypassed
-by longer edges, as in contraction hierarchies (Geisberger et al., 2008), so that the number of steps
-grows with the logarithm of the distance.
+by longer edges, as in contraction hierarchies (Geisberger et al., 2008), so that the number of
+steps grows with the logarithm of the distance.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def hop_distances(network: Network, vertex: str, both_ways: bool = True) -> Data
     numbering = Numbering(network.vertices.select("id"))
     nodes = numbering.nodes.frame
     edges = numbering.translate(network.routes.frame.where("src != dst"))
-    links = edges.selectExpr("src", "dst", "1 AS length").union(nodes.selectExpr("node", "node", "0"))
+    to_self = nodes.selectExpr("node", "node", "0")
+    links = edges.selectExpr("src", "dst", "1 AS length").union(to_self)
     starts = nodes.where(F.col("id") == vertex).selectExpr("node AS src")
     columns = [F.expr("min(if(src >= 0, hops, NULL)) AS hops_from")]
     if both_ways:

@@ -67,20 +67,22 @@ CYCLE = Pattern([("a", "ab", "b"), ("b", "bc", "c"), ("c", "ca", "a")])
 SHORTCUT = Pattern([("a", "ab", "b"), ("b", "bc", "c"), ("a", "ac", "c")])
 
 
-def find(graph: Graph, pattern: Pattern) -> DataFrame:
+def find(graph: Graph, pattern: Pattern, drop_copies: bool = False) -> DataFrame:
     """Every match, with one struct column for each vertex and edge name, holding all attributes.
 
-    Spark pushes filters on the result into the matching. The attributes that must be the `same`
-    divide the edges into groups. Small groups are joined directly. Large ones are matched as routes
-    first, and parallel edges are multiplied out only for the routes that match.
+    Spark pushes filters on the result into the matching. With `drop_copies`, edges that are equal
+    in all columns count once.
+
+    The attributes that must be the `same` divide the edges into groups. A small group is matched
+    where it lands, after a single shuffle. Large ones are matched as routes first, and parallel
+    edges are multiplied out only for the routes that match.
     """
-    small, large = None, graph.edges
-    if same := list(pattern.same):
-        most_rows = settings.small_group_rows(graph.edges.sparkSession)
-        small, large = split_large_groups(graph.edges.dropna(subset=same), same, most_rows)
+    small, large = None, graph.edges.distinct() if drop_copies else graph.edges
+    if pattern.same:
+        small, large = split_by_group_size(graph.edges, pattern.same, drop_copies)
     parts = []
     if small is not None:
-        parts.append(join_edges(small, pattern))
+        parts.append(match_small_groups(small, pattern))
     if large is not None:
         parts.append(_match_large_groups(large, pattern))
     matches = reduce(DataFrame.unionByName, parts)
@@ -88,23 +90,55 @@ def find(graph: Graph, pattern: Pattern) -> DataFrame:
     return matches.select(*dict.fromkeys(name for step in pattern.steps for name in step))
 
 
-def join_edges(edges: DataFrame, pattern: Pattern) -> DataFrame:
-    """Matches by plain self-joins, for small groups only. Vertices are ids and edges structs."""
-    # Edges compress so well that Spark, judging by their files, would broadcast far too many.
-    edges = edges.hint("merge")
+def split_by_group_size(
+    edges: DataFrame, keys: Sequence[str], drop_copies: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the groups that suit `match_small_groups`, and those of the others or None.
 
-    def between(source: str, target: str, *columns: Column) -> DataFrame:
-        fitting = edges.where(_fits(source, target))
-        return fitting.select(*pattern.same, *_ends(source, target), *columns)
+    The former are partitioned by group, which serves every later step that works within a group.
+    """
+    most_rows = settings.small_group_rows(edges.sparkSession)
+    small, large = split_large_groups(edges.dropna(subset=list(keys)), keys, most_rows)
+    small = small.repartition(*keys)
+    if not drop_copies:
+        return small, large
+    return small.distinct(), None if large is None else large.distinct()
 
-    matches = None
-    for source, edge, target in pattern.steps:
-        step = between(source, target, F.struct("*").alias(edge))
-        matches = step if matches is None else matches.join(step, _shared(matches, step))
+
+def match_small_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
+    """Matches within groups of bounded size. Vertices are ids, and edges structs.
+
+    Each group becomes one row that maps a vertex to its edges, and each step of the pattern
+    explodes the edges of a vertex already found. Partial matches, which outnumber the edges, are
+    thus never shuffled as they would be between joins.
+    """
+    same, found = list(pattern.same), {pattern.steps[0][0]}
+    anchors = []
+    for source, _, target in pattern.steps:
+        anchors.append(source if source in found else target)
+        found |= {source, target}
+    only_forwards = anchors == [source for source, _, _ in pattern.steps]
+    vertex = "src" if only_forwards else "explode(array_distinct(array(src, dst)))"
+
+    matches = (
+        edges.selectExpr(*same, f"{vertex} AS _vertex", "struct(*) AS _edge")
+        .groupBy(*same, "_vertex")
+        .agg(F.expr("collect_list(_edge) AS _edges"))
+        .groupBy(*same)
+        .agg(F.expr("map_from_entries(collect_list(struct(_vertex, _edges))) AS _edges_at"))
+        .withColumn(anchors[0], F.explode(F.map_keys("_edges_at")))
+    )
+    for (source, edge, target), anchor in zip(pattern.steps, anchors):
+        matches = matches.withColumn(edge, F.expr(f"explode(_edges_at[`{anchor}`])"))
+        for name, end in ((source, F.col(edge)["src"]), (target, F.col(edge)["dst"])):
+            if name in matches.columns:
+                matches = matches.where(F.col(name) == end)
+            else:
+                matches = matches.withColumn(name, end)
     for source, target in pattern.absent:
-        gap = between(source, target)
-        matches = matches.join(gap, gap.columns, "left_anti")
-    return matches.where(pattern.vertex_condition)
+        fills_gap = f"_edge -> _edge.src = `{source}` AND _edge.dst = `{target}`"
+        matches = matches.where(f"exists(_edges_at[`{source}`], {fills_gap}) IS NOT TRUE")
+    return matches.where(pattern.vertex_condition).drop("_edges_at")
 
 
 def match_routes(routes: Stored, pattern: Pattern) -> DataFrame:

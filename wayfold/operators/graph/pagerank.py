@@ -19,6 +19,7 @@ from wayfold.operators.graph.messaging import Numbering, Send, sending_along
 from wayfold.operators.skew import lookup
 from wayfold.scratch import Stored, store
 
+# The usual chance of jumping to a random vertex, and the usual number of iterations.
 RESET = 0.15
 ITERATIONS = 10
 

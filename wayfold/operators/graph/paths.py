@@ -16,6 +16,7 @@ from wayfold.operators.graph.messaging import Send, sending_along
 from wayfold.operators.skew import expand, lookup, lookup_ends
 from wayfold.scratch import Stored, store
 
+# The longest path looked for, unless the caller or a request says otherwise.
 MAX_HOPS = 5
 
 _HOPS_PER_WRITE = 5
@@ -113,8 +114,7 @@ def _condition(condition: Column | str) -> Column:
 def _links(network: Network, **marks: Column) -> Stored:
     """The routes, and from every vertex a link to itself that carries the given `marks`."""
     between = network.routes.frame.where("src != dst").select("src", "dst")
-    ends = {"src": F.col("id"), "dst": F.col("id")}
-    to_self = network.vertices.select(*(value.alias(name) for name, value in (ends | marks).items()))
+    to_self = network.vertices.withColumns(marks).selectExpr("id AS src", "id AS dst", *marks)
     return store(between.unionByName(to_self, allowMissingColumns=True), "links")
 
 
@@ -138,7 +138,10 @@ def _advance(state: DataFrame, send: Send, searches: list[str], steps: int) -> D
 
 def _trace_back(network: Network, reached: Stored, length: int | None) -> DataFrame:
     paths = reached.frame.where(F.col("is_goal") & (F.col("hops") == length)).selectExpr(
-        "src AS dst", "hops", "array(src) AS vertices", "cast(array() AS array<bigint>) AS hop_trips"
+        "src AS dst",
+        "hops",
+        "array(src) AS vertices",
+        "cast(array() AS array<bigint>) AS hop_trips",
     )
     if length:
         levels = reached.where(F.col("hops") <= length).select(F.col("src").alias("id"), "hops")

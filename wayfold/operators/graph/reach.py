@@ -26,11 +26,12 @@ def approximate_reach(network: Network, max_hops: int = 5, precision: int = 11)
     links = store(backwards.union(network.vertices.select("id", "id")), "links")
 
     neighbours = F.hll_sketch_agg(F.xxhash64("src"), precision).alias("sketch")
+    union = F.hll_union_agg("sketch").alias("sketch")
     target = F.expr("dst AS src")
     sketches = [store(links.frame.groupBy(target).agg(neighbours), "sketches").frame]
     with sending_along(links) as send:
         while len(sketches) < max_hops:
-            merged = send(sketches[-1]).groupBy(target).agg(F.hll_union_agg("sketch").alias("sketch"))
+            merged = send(sketches[-1]).groupBy(target).agg(union)
             sketches.append(store(merged, "sketches").frame)
 
     estimates = reduce(
@@ -41,4 +42,5 @@ def approximate_reach(network: Network, max_hops: int = 5, precision: int = 11)
         ),
     )
     # An estimate can dip when a sketch changes its form, while the true count never falls.
-    return estimates.withColumn("reach", F.max("reach").over(Window.partitionBy("id").orderBy("hops")))
+    up_to_here = Window.partitionBy("id").orderBy("hops")
+    return estimates.withColumn("reach", F.max("reach").over(up_to_here))

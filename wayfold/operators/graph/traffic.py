@@ -71,7 +71,8 @@ def heavy_routes(edges: DataFrame, one_in: int = 1000) -> DataFrame:
     total = F.lit(buckets.metrics["total"] or 0).cast("long")
     is_heavy = F.col("n_trips") * one_in >= total
     candidates = lookup(bucketed, buckets.where(is_heavy).select("bucket"), ["bucket"])
-    return candidates.groupBy("src", "dst").agg(n_trips).where(is_heavy).withColumn("total_trips", total)
+    heavy = candidates.groupBy("src", "dst").agg(n_trips).where(is_heavy)
+    return heavy.withColumn("total_trips", total)
 
 
 def station_flow(edges: DataFrame, period: str, period_of: Callable[[Column], Column]) -> DataFrame:
@@ -92,7 +93,10 @@ def station_flow(edges: DataFrame, period: str, period_of: Callable[[Column], Co
         edges.select(F.inline(sides))
         .where(F.col(period).isNotNull())
         .groupBy("id", period)
-        .agg(F.expr("count_if(arriving) AS arrivals"), F.expr("count_if(NOT arriving) AS departures"))
+        .agg(
+            F.count_if("arriving").alias("arrivals"),
+            F.count_if(~F.col("arriving")).alias("departures"),
+        )
     )
 
 
@@ -120,4 +124,5 @@ def estimate_graph_size(records: DataFrame, period: str) -> DataFrame:
         F.coalesce(F.sum("trip_rows"), F.lit(0)).alias("trip_rows"),
         *(F.hll_union_agg(name).alias(name) for name in sketches),
     )
-    return periods.union(whole).withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
+    estimates = {name: F.hll_sketch_estimate(name) for name in sketches}
+    return periods.union(whole).withColumns(estimates)

@@ -42,13 +42,33 @@ def triangles(routes: DataFrame, same: Sequence[str] = ()) -> DataFrame:
     sides = _sides(store(vertex_pairs(routes, same), "pairs"), same)
     with_loop = sides.frame.selectExpr(
         *same,
-        "stack(2, low, high, low_loops, up, down, high, low, if(low = high, 0L, high_loops), down, up)"
-        " AS (x, z, xy, xz, zx)",
+        "stack(2, low, high, low_loops, up, down, "
+        "high, low, if(low = high, 0L, high_loops), down, up) AS (x, z, xy, xz, zx)",
     ).where("xy > 0")
     folded = with_loop.selectExpr("*", "x AS y", "xy AS yx", "xz AS yz", "zx AS zy")
     return _proper_triangles(sides.where("low != high"), same).unionByName(folded)
 
 
+def clustering(routes: DataFrame) -> DataFrame:
+    """`id, neighbours, triangles, clustering` of the vertices that have a neighbour.
+
+    `clustering` is the share of the pairs of a vertex's neighbours that are neighbours themselves,
+    null if it has only one. Direction, parallel edges and self-loops play no part.
+    """
+    pairs = store(vertex_pairs(routes.where("src != dst")), "pairs")
+    corners = _proper_triangles(_sides(pairs, ()), ()).selectExpr("explode(array(x, y, z))", "true")
+    return (
+        endpoints(pairs.frame, F.lit(False).alias("is_corner"))
+        .union(corners)
+        .groupBy("id")
+        .agg(
+            F.count_if(~F.col("is_corner")).alias("neighbours"),
+            F.count_if("is_corner").alias("triangles"),
+        )
+        .selectExpr("*", "try_divide(triangles, neighbours / 2 * (neighbours - 1)) AS clustering")
+    )
+
+
 def _sides(pairs: Stored, same: Sequence[str]) -> Stored:
     """Pairs turned to run `up` from the end with fewer neighbours, `low`, to the other, `high`."""
     vertices = (

@@ -1,5 +1,5 @@
 """Operators that follow a vehicle through time.
 
 They work on legs: rows with the columns that identify the vehicle, the stations `src` and `dst`,
-and the start `at` as a whole number.
+and the start `at` as a whole number. A row with a null in one of these is no leg, and is ignored.
 """

@@ -23,19 +23,22 @@ def round_trip_pattern(vehicle: Sequence[str]) -> Pattern:
 
 
 def bike_legs(trips: DataFrame, *columns: str) -> DataFrame:
-    """The trips with both stations, a bike and a readable start, `at` its second. Repeats stay."""
+    """All trips in the form of legs, `at` the second of their start, with the given columns.
+
+    Incomplete trips are not removed yet, so that counting a bike's trips reads only one column.
+    """
     return trips.select(
         "bike_id",
         F.col(START_STATION).alias("src"),
         F.col(END_STATION).alias("dst"),
         parse_seconds("start_time").alias("at"),
         *columns,
-    ).where("bike_id IS NOT NULL AND src IS NOT NULL AND dst IS NOT NULL AND at IS NOT NULL")
+    )
 
 
-def distinct_bike_legs(trips: DataFrame) -> DataFrame:
-    """One leg per `trip_id`. Rows that share it are copies, left by a retried load."""
-    return bike_legs(trips, "trip_id").distinct()
+def complete(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
+    """The rows that have a vehicle, both stations and a start."""
+    return legs.dropna(subset=[*vehicle, "src", "dst", "at"])
 
 
 def aircraft_legs(lines: DataFrame) -> DataFrame:

@@ -3,40 +3,38 @@
 The legs start at strictly rising times but need not be consecutive. `b` differs from `a` and `c`,
 while `c` may equal `a`.
 
-A vehicle with few legs is matched by plain self-joins. The matches of a busy one grow with the cube
-of its legs, so unless they are all asked for, `timelines` answers for it without listing them.
+A vehicle with few legs is matched within one task. The matches of a busy one grow with the cube of
+its legs, so unless they are all asked for, `timelines` answers for it without listing them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
 from wayfold.functions.sampling import DEFAULT_SEED, DEFAULT_SHARE, in_sample
 from wayfold.functions.times import parse_seconds, time_of_seconds
-from wayfold.operators.graph.core import Graph
-from wayfold.operators.graph.motifs import find, join_edges
+from wayfold.operators.graph.core import HAS_BOTH_ENDS, Graph
+from wayfold.operators.graph.motifs import find, match_small_groups, split_by_group_size
 from wayfold.operators.journeys import timelines
-from wayfold.operators.journeys.legs import BIKE, distinct_bike_legs, round_trip_pattern
-from wayfold.operators.skew import lookup, split_large_groups
+from wayfold.operators.journeys.legs import BIKE, bike_legs, complete, round_trip_pattern
+from wayfold.operators.skew import lookup
 from wayfold.scratch import store
 
 _IN_ORDER = "ab.at < bc.at AND bc.at < ca.at"
 _STATIONS = ("a AS a_id", "b AS b_id", "c AS c_id")
-# The quickest round trips are looked for within half an hour, then a day, then without limit.
+_DURATION = "closing.at + opening.earliness"
+# A busy vehicle's round trips are looked for within half an hour, then a day, then without limit.
 _HORIZONS = (1800, 86_400)
 
-# The legs of the vehicles that have few, and of those that have many, if there are any such.
-_FewAndMany = tuple[DataFrame, DataFrame | None]
-
 
 def all_round_trips(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
-    """Every round trip: the stations `a, b, c` and the legs `ab, bc, ca` as structs."""
-    graph = Graph.from_records(store(legs, "legs").frame)
-    return find(graph, round_trip_pattern(vehicle)).where(_IN_ORDER)
+    """Every round trip of distinct legs: stations `a, b, c` and legs `ab, bc, ca` as structs."""
+    matches = find(Graph.from_records(legs), round_trip_pattern(vehicle), drop_copies=True)
+    return matches.where(_IN_ORDER)
 
 
 def quickest_round_trips(
@@ -46,9 +44,6 @@ def quickest_round_trips(
 
     Legs carry the texts `start_time` and `end_time`. Ties go by the stations, then by the first
     leg's start and the third leg's end as text, nulls last. Repeated legs give repeated matches.
-
-    Most legs have no two others close enough in time to be part of a quick round trip. So the search
-    starts among those that do, and widens only if it finds fewer than `k`. The result is exact.
     """
     if distinct_stations:
         legs = legs.where("src != dst")
@@ -60,25 +55,12 @@ def quickest_round_trips(
         "struct(-at AS earliness, start_time) AS opening",
         "struct(at, end_time IS NULL AS unfinished, end_time) AS closing",
     )
-    duration = F.expr("closing.at + opening.earliness")
-    order = [duration, "a", "b", "c", "opening.start_time", "closing"]
-
-    def best(group: Sequence[str], few: DataFrame, many: DataFrame | None) -> DataFrame:
-        candidates = _matches(few, group).select("a", "b", "c", "ab.opening", "ca.closing")
-        if many is not None:
-            candidates = candidates.unionByName(timelines.top_candidates(many, group, order, k))
-        return candidates.where("opening IS NOT NULL").orderBy(*order).limit(k)
-
-    for horizon in _HORIZONS:
-        within = best([*vehicle, "burst"], *_bursts(legs, vehicle, horizon))
-        found = store(within.where(duration <= horizon), "quickest")
-        if found.rows == k:
-            quickest = found.frame.orderBy(*order).limit(k)
-            break
-    else:
-        quickest = best(vehicle, *_split(legs, vehicle))
-    return quickest.withColumn("duration", duration).selectExpr(
-        *_STATIONS, "opening.start_time", "closing.end_time", "duration"
+    few, many = _split(legs, vehicle)
+    quickest = _quickest(few, None, vehicle, k)
+    if many is not None:
+        quickest = _first(quickest.union(_quickest_of_busy_vehicles(many, vehicle, k)), k)
+    return quickest.selectExpr(
+        *_STATIONS, "opening.start_time", "closing.end_time", f"{_DURATION} AS duration"
     )
 
 
@@ -101,11 +83,11 @@ def quickest_round_trip_per_vehicle(legs: DataFrame, vehicle: Sequence[str] = BI
     candidates = _matches(few, vehicle).select(*vehicle, "a", "b", "c", "ab.opening", "ca.closing")
     if many is not None:
         candidates = candidates.unionByName(timelines.tightest_matches(many, vehicle))
-    best = F.expr("min(struct(closing + opening AS duration, -opening AS started, a, b, c)) AS best")
+    ranking = F.expr("struct(closing + opening AS duration, -opening AS started, a, b, c)")
     return (
         candidates.where("closing IS NOT NULL")
         .groupBy(*vehicle)
-        .agg(best)
+        .agg(F.min(ranking).alias("best"))
         .select(*vehicle, "best.*")
         .withColumn("started_at", time_of_seconds(F.col("started")))
         .withColumn("ended_at", time_of_seconds(F.col("started") + F.col("duration")))
@@ -114,15 +96,16 @@ def quickest_round_trip_per_vehicle(legs: DataFrame, vehicle: Sequence[str] = BI
 
 
 def closing_legs(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
-    """Those of the distinct `legs` that end a round trip.
+    """The legs that end a round trip. Copies of a leg count once.
 
     `n_matches` counts the round trips that a leg ends, and `duration` is the least time from the
     start of one of them to its own start.
     """
-    few, many = _split(store(legs, "legs").frame, vehicle)
+    few, many = _split(legs, vehicle, drop_copies=True)
+    own_columns = (f"ca.{name}" for name in legs.columns if name not in vehicle)
     closed = (
         _matches(few, vehicle)
-        .select("ca.*", F.col("ab.at").alias("started"))
+        .select(*vehicle, *own_columns, F.col("ab.at").alias("started"))
         .groupBy(*legs.columns)
         .agg(F.count("*").alias("n_matches"), F.max("started").alias("started"))
     )
@@ -140,7 +123,7 @@ def estimate_round_trips(
     of its legs do.
     """
     sampled = trips.where(in_sample(F.col("bike_id"), share, seed))
-    closed = closing_legs(distinct_bike_legs(sampled)).select("bike_id", "n_matches")
+    closed = closing_legs(bike_legs(sampled, "trip_id")).select("bike_id", "n_matches")
     counts = store(
         closed.union(sampled.selectExpr("bike_id", "0L"))
         .groupBy("bike_id")
@@ -152,10 +135,41 @@ def estimate_round_trips(
     return counts.frame.withColumn("estimated_matches", F.lit(estimate).cast("long"))
 
 
-def _bursts(legs: DataFrame, vehicle: Sequence[str], horizon: int) -> _FewAndMany:
+def _quickest_first() -> list[Column | str]:
+    return [F.expr(_DURATION), "a", "b", "c", "opening.start_time", "closing"]
+
+
+def _first(candidates: DataFrame, k: int) -> DataFrame:
+    return candidates.orderBy(*_quickest_first()).limit(k)
+
+
+def _quickest(few: DataFrame, many: DataFrame | None, group: Sequence[str], k: int) -> DataFrame:
+    candidates = _matches(few, group).select("a", "b", "c", "ab.opening", "ca.closing")
+    if many is not None:
+        candidates = candidates.union(timelines.top_candidates(many, group, _quickest_first(), k))
+    return _first(candidates.where("opening IS NOT NULL"), k)
+
+
+def _quickest_of_busy_vehicles(legs: DataFrame, vehicle: Sequence[str], k: int) -> DataFrame:
+    """Quick round trips lie within short stretches of time, which make small groups again.
+
+    The search widens until it has found `k` round trips, so the result is exact.
+    """
+    for horizon in _HORIZONS:
+        within = _quickest(*_bursts(legs, vehicle, horizon), [*vehicle, "burst"], k)
+        found = store(within.where(f"{_DURATION} <= {horizon}"), "quickest")
+        if found.rows == k:
+            return found.frame
+    return timelines.top_candidates(legs, vehicle, _quickest_first(), k)
+
+
+def _bursts(
+    legs: DataFrame, vehicle: Sequence[str], horizon: int
+) -> tuple[DataFrame, DataFrame | None]:
     """Group legs by `burst`, so that every round trip within `horizon` lies in exactly one group.
 
     A burst spans two periods of that length, and only legs of the first may open a round trip.
+    Gives the legs of small bursts, and those of large ones or None.
     """
     period, burst = F.floor(F.col("at") / horizon), F.col("burst")
     keys = [*vehicle, "burst"]
@@ -168,10 +182,13 @@ def _bursts(legs: DataFrame, vehicle: Sequence[str], horizon: int) -> _FewAndMan
     return kept.where(~is_large), kept.where(is_large) if bursts.metrics["large"] else None
 
 
-def _split(legs: DataFrame, vehicle: Sequence[str]) -> _FewAndMany:
-    most_legs = settings.small_group_rows(legs.sparkSession)
-    return split_large_groups(legs, vehicle, most_legs)
+def _split(
+    legs: DataFrame, vehicle: Sequence[str], drop_copies: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """The legs of the vehicles that have few, and of those that have many or None."""
+    few, many = split_by_group_size(legs, vehicle, drop_copies)
+    return few.where(HAS_BOTH_ENDS), None if many is None else complete(many, vehicle)
 
 
 def _matches(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:
-    return join_edges(legs, round_trip_pattern(vehicle)).where(_IN_ORDER)
+    return match_small_groups(legs, round_trip_pattern(vehicle)).where(_IN_ORDER)

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
-from wayfold.functions.times import parse_seconds
-from wayfold.operators.journeys.legs import BIKE, distinct_bike_legs
+from wayfold.operators.journeys.legs import BIKE, bike_legs, complete
 from wayfold.operators.running import running
 from wayfold.operators.skew import lookup, split_large_groups
 from wayfold.scratch import store
-from wayfold.sources.trip_files import END_STATION, START_STATION
 
 
 def first_returns(trips: DataFrame) -> DataFrame:
@@ -21,9 +19,9 @@ def first_returns(trips: DataFrame) -> DataFrame:
     returns in the same second, the smallest `trip_id` counts.
     """
     ordinary, hot = _split_hot_bikes(trips)
-    paired = _with_return(distinct_bike_legs(ordinary), sliced=False)
+    paired = _with_return(complete(ordinary).distinct(), sliced=False)
     if hot is not None:
-        legs = distinct_bike_legs(hot)
+        legs = complete(hot).distinct()
         moment = ["bike_id", "src", "dst", "at"]
         moments = store(legs.groupBy(*moment).agg(F.min("trip_id").alias("trip_id")), "moments")
         returns = store(_with_return(moments.frame, sliced=True).drop("trip_id"), "returns")
@@ -45,15 +43,19 @@ def relocations(trips: DataFrame) -> DataFrame:
     its place in the order, so no move is made up across it.
     """
     ordinary, hot = _split_hot_bikes(trips)
-    moves = _moves(_distinct_rides(ordinary), sliced=False)
+    moves = _moves(_merge_repeats(ordinary), sliced=False)
     if hot is not None:
-        moves = moves.union(_moves(store(_distinct_rides(hot), "rides").frame, sliced=True))
+        rides = store(_merge_repeats(hot), "rides").frame
+        moves = moves.union(_moves(rides, sliced=True))
     return moves
 
 
 def _split_hot_bikes(trips: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The trips of bikes that fit a task, which need just one shuffle, and those of the rest."""
     most_rows = settings.hot_key_rows(trips.sparkSession)
-    return split_large_groups(trips.where("bike_id IS NOT NULL"), BIKE, most_rows)
+    rides = bike_legs(trips, "trip_id").where("bike_id IS NOT NULL")
+    ordinary, hot = split_large_groups(rides, BIKE, most_rows)
+    return ordinary.repartition(*BIKE), hot
 
 
 def _with_return(legs: DataFrame, sliced: bool) -> DataFrame:
@@ -74,13 +76,9 @@ def _with_return(legs: DataFrame, sliced: bool) -> DataFrame:
     )
 
 
-def _distinct_rides(trips: DataFrame) -> DataFrame:
-    return (
-        trips.withColumn("at", parse_seconds("start_time"))
-        .where("at IS NOT NULL")
-        .groupBy("bike_id", "at", F.col(START_STATION).alias("src"), F.col(END_STATION).alias("dst"))
-        .agg(F.min("trip_id").alias("trip_id"))
-    )
+def _merge_repeats(rides: DataFrame) -> DataFrame:
+    timed = rides.where("at IS NOT NULL")
+    return timed.groupBy("bike_id", "at", "src", "dst").agg(F.min("trip_id").alias("trip_id"))
 
 
 def _moves(rides: DataFrame, sliced: bool) -> DataFrame:

@@ -24,6 +24,8 @@ from wayfold.operators.skew import expand, lookup
 from wayfold.scratch import Stored, store
 
 _STATIONS = ("a", "b", "c")
+# A middle timeline counts as long if it has this many times the seconds of the other two.
+_LONG_MIDDLE = 8
 
 
 def tightest_matches(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:
@@ -70,9 +72,8 @@ def closing_legs(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:
     """The legs that end a round trip, with `n_matches` and the latest start, `started`."""
     timelines = _Timelines(legs, vehicle)
     moment = [*vehicle, "src", "dst", "at"]
-    middles = expand(timelines.cycles(), timelines.along("b", "c", "n"), [*vehicle, "b", "c"])
     opened = timelines.as_of(
-        middles.select(*vehicle, *_STATIONS, "at", "n"),
+        timelines.counted_middles(),
         timelines.along("a", "b", "n AS n_before", "at AS started"),
         earlier={"n_before": F.sum, "started": F.max},
     )
@@ -137,7 +138,8 @@ class _Timelines:
             *_STATIONS,
             "CASE least(ab, bc, ca) WHEN bc THEN 1 WHEN ab THEN 0 ELSE 2 END AS leg",
         )
-        anchored = anchored.selectExpr("*", "array(a, b, c)[leg] AS src", "array(b, c, a)[leg] AS dst")
+        ends = "array(a, b, c)[leg] AS src", "array(b, c, a)[leg] AS dst"
+        anchored = anchored.selectExpr("*", *ends)
         anchors = expand(anchored, self.along("src", "dst"), [*self._vehicle, "src", "dst"])
         nearest = self.as_of(
             anchors.drop("src", "dst"),
@@ -148,6 +150,31 @@ class _Timelines:
         middle = "array(following, at, previous)[leg] AS at"
         return nearest.selectExpr(*self._vehicle, *_STATIONS, middle).dropna().distinct()
 
+    def counted_middles(self) -> DataFrame:
+        """The middle legs of every cycle, as their number `n` per second `at`.
+
+        Copying a busy route's timeline to each of its many cycles would be quadratic. But middle
+        legs with no first or third leg between them are alike, so there they are counted as one.
+        """
+        cycle = [*self._vehicle, *_STATIONS]
+        is_long = F.col("bc") > _LONG_MIDDLE * (F.col("ab") + F.col("ca"))
+        cycles = store(self.cycles(), "cycles", long=F.count_if(is_long))
+
+        def seconds(chosen: Column, start: str, end: str) -> DataFrame:
+            route = [*self._vehicle, start, end]
+            return expand(cycles.where(chosen), self.along(start, end, "n"), route)
+
+        middles = seconds(~is_long, "b", "c").select(*cycle, "at", "n")
+        if not cycles.metrics["long"]:
+            return middles
+        after_firsts = seconds(is_long, "a", "b").selectExpr(*cycle, "at + 1 AS at")
+        cuts = after_firsts.union(seconds(is_long, "c", "a").select(*cycle, "at")).distinct()
+        cuts = self.as_of(cuts, self.along("b", "c", "n AS passed"), earlier={"passed": F.sum})
+        cuts = store(cuts.fillna({"passed": 0}), "cuts").frame.selectExpr("*", "passed AS by_next")
+        stretches = running(cuts, cycle, later={"by_next": F.min}, sliced=True)
+        merged = stretches.selectExpr(*cycle, "at", "by_next - passed AS n").where("n > 0")
+        return middles.union(merged)
+
     def tighten(self, middles: DataFrame) -> DataFrame:
         """Add the best `opening` before and the best `closing` after each middle second."""
         opened = self.as_of(middles, self.along("a", "b", "opening"), earlier={"opening": F.min})

@@ -135,4 +135,5 @@ def split_large_groups(
         return rows, None
     flagged = lookup(rows, large.select("*", F.lit(True).alias("_large")), keys, "left")
     is_large = F.col("_large").isNotNull()
-    return flagged.where(~is_large).drop("_large"), flagged.where(is_large).drop("_large")
+    columns = rows.columns
+    return flagged.where(~is_large).select(*columns), flagged.where(is_large).select(*columns)

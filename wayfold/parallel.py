@@ -20,8 +20,7 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Resu
     several algorithms together take little longer than the slowest. The tasks inherit the caller's
     job group and checkpoint folder.
     """
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks
-        ]
+    targets = [inheritable_thread_target(spark)(task) for task in tasks]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

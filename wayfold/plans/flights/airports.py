@@ -10,6 +10,7 @@ from wayfold.operators.graph.pagerank import pagerank
 from wayfold.operators.journeys.legs import AIRCRAFT_DAY, aircraft_legs
 from wayfold.operators.journeys.round_trips import all_round_trips
 from wayfold.plans.flights.inputs import flight_lines
+from wayfold.scratch import store
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One aircraft flying three legs in a day back to its first airport. Durations are minutes."""
-    legs = aircraft_legs(flight_lines(spark, data_dir))
+    legs = store(aircraft_legs(flight_lines(spark, data_dir)), "legs").frame
     return all_round_trips(legs, AIRCRAFT_DAY).selectExpr(
         *(f"{leg}.line_id AS {leg}_line_id" for leg in ("ab", "bc", "ca")),
         "ab.tail_num",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfold.jobs.flight_delays import prepare_flights, quarantine_lines
 from wayfold.jobs.flight_table import load_flights, monthly_totals
-from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS, TEST_YEAR, TRAIN_YEAR, judge_lines
+from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS, TEST_YEAR, TRAIN_YEAR, with_verdict
 from wayfold.plans.flights.inputs import flight_lines, lines_path
 from wayfold.scratch import scratch_path
 from wayfold.sources.flight_files import drop_header_lines, split_fields
@@ -38,8 +38,8 @@ def flights_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each year each cleaning rule removes, and how many stay."""
-    judged = judge_lines(flight_lines(spark, data_dir))
-    return judged.groupBy("file_year", "verdict").agg(F.count("*").alias("n_lines"))
+    lines = with_verdict(flight_lines(spark, data_dir))
+    return lines.groupBy("file_year", "verdict").agg(F.count("*").alias("n_lines"))
 
 
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

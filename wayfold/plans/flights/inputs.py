@@ -23,7 +23,9 @@ def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_lines")
 
 
-def both_years(spark: SparkSession, data_dir: str, destination: str | None = DESTINATION) -> DataFrame:
+def both_years(
+    spark: SparkSession, data_dir: str, destination: str | None = DESTINATION
+) -> DataFrame:
     """The typed flights of both years, with their `split`."""
     return clean_flights(with_split(flight_lines(spark, data_dir)), destination)
 

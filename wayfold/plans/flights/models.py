@@ -1,4 +1,4 @@
-"""Fitting, applying and judging the delay models. Without enough training flights, no rows."""
+"""Fitting, applying and measuring the delay models. Too few training flights give no rows."""
 
 from __future__ import annotations
 
@@ -73,7 +73,8 @@ def delay_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of both models on the whole test year."""
     train = training_set(spark, data_dir)
     if not train.can_fit:
-        return evaluation.precision_and_recall(literal_table(spark, flight_delays.PREDICTIONS)).limit(0)
+        unscored = literal_table(spark, flight_delays.PREDICTIONS)
+        return evaluation.precision_and_recall(unscored).limit(0)
     scored = score(fit_classifiers(train), held_out_year(spark, data_dir))
     return evaluation.precision_and_recall(scored)
 

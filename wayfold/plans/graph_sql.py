@@ -14,11 +14,15 @@ degrees AS MATERIALIZED (
 )
 """
 
-WEAK_COMPONENTS = """
+NEIGHBOURS = """
 neighbours AS MATERIALIZED (
     SELECT DISTINCT unnest([src, dst]) AS src, unnest([dst, src]) AS dst
     FROM routes WHERE src <> dst
-),
+)
+"""
+
+WEAK_COMPONENTS = f"""
+{NEIGHBOURS},
 joined(origin, id) AS (
     SELECT id, id FROM vertices
     UNION

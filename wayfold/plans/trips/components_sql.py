@@ -1,6 +1,6 @@
 """The results of `components`, in DuckDB's SQL."""
 
-from wayfold.plans.graph_sql import STRONG_COMPONENTS, WEAK_COMPONENTS
+from wayfold.plans.graph_sql import NEIGHBOURS, STRONG_COMPONENTS, WEAK_COMPONENTS
 from wayfold.plans.trips.inputs_sql import GRAPH, NEW_RECORDS, RECORDS, graph_of, in_fifth
 
 WEAK_LABELS = f"WITH RECURSIVE {GRAPH}, {WEAK_COMPONENTS} SELECT * FROM weak"
@@ -54,7 +54,7 @@ FROM (
 """
 
 COMMUNITIES = f"""
-WITH RECURSIVE {GRAPH}, {WEAK_COMPONENTS},
+WITH RECURSIVE {GRAPH}, {NEIGHBOURS},
 labels(step, id, label) AS (
     SELECT 0, id, id FROM vertices
     UNION ALL

@@ -9,7 +9,8 @@ from wayfold.functions.times import elapsed_seconds, parse_time
 from wayfold.jobs.monthly_merge import merge_trip_files, store_trips
 from wayfold.jobs.station_graph import build_graph, read_graph
 from wayfold.operators.graph.core import HAS_BOTH_ENDS, endpoints
-from wayfold.plans.trips.inputs import MARKET, station_graph, trip_records
+from wayfold.operators.trip_quality import count_faults, name_variants
+from wayfold.plans.trips.inputs import MARKET, station_graph, trip_records, trips
 from wayfold.scratch import scratch_path
 from wayfold.sources.tables import read_table, table_path
 from wayfold.sources.trip_files import TripFiles
@@ -35,6 +36,16 @@ def trip_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.withColumn("elapsed_seconds", elapsed_seconds(edges.started_at, edges.ended_at))
 
 
+def trip_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each monthly file are repeated, incomplete, unreadable or late."""
+    return count_faults(trips(spark, data_dir))
+
+
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one station into several vertices."""
+    return name_variants(trips(spark, data_dir))
+
+
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph, and count how often each stored vertex is named by trips and by edges."""
     folder = scratch_path(spark, "graph")

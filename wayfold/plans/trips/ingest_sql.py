@@ -12,6 +12,31 @@ SELECT trip_id, src, dst, bike_id, started_at, ended_at,
 FROM edges
 """
 
+FAULTS_PER_MONTH = f"""
+WITH {RECORDS}
+SELECT file_month, count(*) AS trip_rows, count(*) - count(DISTINCT trip_id) AS redelivered,
+    count(DISTINCT trip_id) - count(DISTINCT [src, dst, bike_id, start_time, end_time])
+        AS renumbered,
+    count(*) FILTER (src IS NULL OR dst IS NULL) AS missing_station,
+    count(*) FILTER (bike_id IS NULL) AS missing_bike,
+    count(*) FILTER (started_at IS NULL OR ended_at IS NULL) AS unreadable_time,
+    count(*) FILTER (ended_at < started_at) AS ends_before_start,
+    count(*) FILTER (strftime(started_at, '%Y-%m') <> file_month) AS from_other_month
+FROM records GROUP BY file_month
+"""
+
+NAME_VARIANTS = """
+SELECT station_id, name, count(*) AS mentions,
+    first(name) OVER (PARTITION BY station_id ORDER BY count(*) DESC, name) AS usual_name
+FROM (
+    SELECT unnest([start_station_id, end_station_id]) AS station_id,
+        unnest([start_station_name, end_station_name]) AS name
+    FROM trips
+)
+WHERE station_id IS NOT NULL AND name IS NOT NULL
+GROUP BY station_id, name QUALIFY name <> usual_name
+"""
+
 VERTEX_MENTIONS = f"""
 WITH {RECORDS}
 SELECT id, count(*) AS mentions, count(*) FILTER (src IS NOT NULL AND dst IS NOT NULL) AS edge_ends

@@ -7,15 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions.sampling import DEFAULT_SHARE
 from wayfold.functions.times import parse_time, time_of_seconds
 from wayfold.jobs.station_graph import find_round_trips
 from wayfold.operators.graph import motifs
 from wayfold.operators.graph.core import Graph
+from wayfold.operators.graph.triangles import clustering
 from wayfold.operators.journeys import round_trips as loops
 from wayfold.operators.journeys import sequences
-from wayfold.operators.journeys.legs import bike_legs, distinct_bike_legs
+from wayfold.operators.journeys.legs import bike_legs
 from wayfold.plans.trips.inputs import station_graph, station_network, trips
-from wayfold.scratch import scratch_path, store
+from wayfold.scratch import scratch_path
 from wayfold.sources.tables import table_path
 from wayfold.streaming.runner import replay_table
 from wayfold.streaming.trips import follow_round_trips
@@ -44,11 +46,11 @@ def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern = replace(
         motifs.CYCLE, different=[("a", "b"), ("b", "c"), ("c", "a")], same=["bike_id", "ride_date"]
     )
-    matches = motifs.find(Graph(graph.vertices, store(edges.distinct(), "edges").frame), pattern)
+    matches = motifs.find(Graph(graph.vertices, edges), pattern, drop_copies=True)
     return matches.selectExpr(
         *(f"{station}.id AS {station}_id" for station in pattern.vertex_names),
         *(f"ab.{name}" for name in pattern.same),
-        *(f"{leg}.{name} AS {leg}_{name}" for leg in pattern.edge_names for name in TRIP_ATTRIBUTES),
+        *(f"{leg}.{x} AS {leg}_{x}" for leg in pattern.edge_names for x in TRIP_ATTRIBUTES),
     )
 
 
@@ -62,6 +64,11 @@ def motif_shortcuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return motifs.shortcuts(station_network(spark, data_dir).routes)
 
 
+def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles at every station, which tell a close-knit district from a mere junction."""
+    return clustering(station_graph(spark, data_dir).edges.withColumn("n_trips", F.lit(1)))
+
+
 def one_way_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that are ridden one way and never back."""
     return motifs.one_way_routes(station_graph(spark, data_dir).edges)
@@ -72,9 +79,14 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_round_trips(spark, table_path(data_dir, "trips"))
 
 
+def sampled_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `round_trips` on a fifth of the trips: a cheap trial, which misses the quickest ones."""
+    return find_round_trips(spark, table_path(data_dir, "trips"), share=DEFAULT_SHARE)
+
+
 def round_trip_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every three-leg round trip of one bike, with the trips that form it."""
-    matches = loops.all_round_trips(distinct_bike_legs(trips(spark, data_dir)))
+    matches = loops.all_round_trips(bike_legs(trips(spark, data_dir), "trip_id"))
     return matches.withColumn("started_at", time_of_seconds(F.col("ab.at"))).selectExpr(
         *(f"{leg}.trip_id AS {leg}_trip_id" for leg in ("ab", "bc", "ca")),
         "ab.bike_id",

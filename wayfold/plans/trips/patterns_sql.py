@@ -1,5 +1,6 @@
 """The results of `patterns`, in DuckDB's SQL."""
 
+from wayfold.plans.graph_sql import NEIGHBOURS
 from wayfold.plans.trips.inputs_sql import GRAPH, RECORDS, in_fifth
 from wayfold.plans.trips.patterns import TRIP_ATTRIBUTES
 
@@ -31,19 +32,32 @@ FROM routes ac JOIN routes ab ON ab.src = ac.src
 WHERE ac.src <> ac.dst AND ab.dst NOT IN (ac.src, ac.dst) GROUP BY ALL
 """
 
+CLUSTERING = f"""
+WITH {GRAPH}, {NEIGHBOURS},
+corners AS (
+    SELECT ab.src, count(*) // 2 AS n
+    FROM neighbours ab JOIN neighbours bc ON ab.dst = bc.src
+        JOIN neighbours ca ON bc.dst = ca.src AND ca.dst = ab.src
+    GROUP BY ab.src
+)
+SELECT src AS id, count(*) AS neighbours, coalesce(n, 0) AS triangles,
+    2 * triangles / nullif(count(*) * (count(*) - 1), 0) AS clustering
+FROM neighbours LEFT JOIN corners USING (src) GROUP BY src, n
+"""
+
 ONE_WAY_ROUTES = f"""
 WITH {GRAPH}
 SELECT * FROM routes there ANTI JOIN routes back ON there.src = back.dst AND there.dst = back.src
 """
 
 
-def _matches(quantifier: str) -> str:
+def _matches(quantifier: str, condition: str = "true") -> str:
     """`legs`, of ALL rows or of the DISTINCT ones, and their three-leg `matches`."""
     return f"""
     {GRAPH},
     legs AS MATERIALIZED (
         SELECT {quantifier} trip_id, bike_id, src, dst, start_time, end_time, started_at, ended_at
-        FROM edges WHERE bike_id IS NOT NULL AND started_at IS NOT NULL
+        FROM edges WHERE bike_id IS NOT NULL AND started_at IS NOT NULL AND {condition}
     ),
     matches AS (
         SELECT ab.trip_id AS ab_trip_id, bc.trip_id AS bc_trip_id, ca.trip_id AS ca_trip_id,
@@ -58,12 +72,15 @@ def _matches(quantifier: str) -> str:
     """
 
 
-QUICKEST_ROUND_TRIPS = f"""
-WITH {_matches("ALL")}
+_TEN_QUICKEST = """
 SELECT a_id, b_id, c_id, start_time, end_time, duration FROM matches
 ORDER BY duration, a_id, b_id, c_id, start_time, end_time NULLS LAST LIMIT 10
 """
 
+QUICKEST_ROUND_TRIPS = f"WITH {_matches('ALL')} {_TEN_QUICKEST}"
+
+QUICKEST_SAMPLED_ROUND_TRIPS = f"WITH {_matches('ALL', in_fifth('trip_id'))} {_TEN_QUICKEST}"
+
 ALL_ROUND_TRIPS = f"""
 WITH {_matches("DISTINCT")} SELECT * EXCLUDE (start_time, end_time, ended_at) FROM matches
 """

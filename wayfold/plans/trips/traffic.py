@@ -63,9 +63,11 @@ def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route table that results when the trips arrive as a stream."""
-    return follow_route_counts(replay_table(spark, data_dir, "trips"), scratch_path(spark, "stream"))
+    arriving = replay_table(spark, data_dir, "trips")
+    return follow_route_counts(arriving, scratch_path(spark, "stream"))
 
 
 def stream_station_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily flow at every station that results when the trips arrive as a stream."""
-    return follow_station_flow(replay_table(spark, data_dir, "trips"), scratch_path(spark, "stream"))
+    arriving = replay_table(spark, data_dir, "trips")
+    return follow_station_flow(arriving, scratch_path(spark, "stream"))

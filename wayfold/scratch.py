@@ -95,7 +95,7 @@ class Stored:
 
 
 def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
-    """Compute `frame` once and write it. `metrics` are aggregates to measure along with its size."""
+    """Compute `frame` once and write it. `metrics` are aggregates to measure with its size."""
     path = scratch_path(frame.sparkSession, label)
     written = write_table(frame, path)
     return Stored(written, cache(lambda: _measure(written, path, metrics)))

@@ -105,8 +105,8 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trips from a Parquet table, or from CSV files with a header and all columns as text.
 
     A trip from a file gets a hash of its fields as `trip_id`, so that a sample does not depend on
-    how the files are split. Its `file_month` is the yyyyMM that the file's name starts with, or else
-    that name.
+    how the files are split. Its `file_month` is the yyyyMM that the file's name starts with, or
+    else that name.
     """
     if holds_parquet(spark, path):
         return spark.read.schema(SCHEMAS["trips"]).parquet(path)

@@ -111,7 +111,8 @@ class VersionedTable:
         if number <= latest:
             return
         path = f"{self._folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(*self._columns, F.lit(number).cast("long").alias("_version")).write.parquet(path)
+        stamp = F.lit(number).cast("long").alias("_version")
+        rows.select(*self._columns, stamp).write.parquet(path)
         filesystem.touch(self._spark, f"{path}/{_MARKER}")
 
     def _versions(self) -> list[_Version]:

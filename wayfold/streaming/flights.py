@@ -24,7 +24,8 @@ def clean_arriving_lines(
     lines: DataFrame, folder: str, destination: str | None = DESTINATION
 ) -> DataFrame:
     """Append arriving lines to the typed table `flights`, and the bad ones to `quarantine`."""
-    flights = clean_flights(with_split(lines), destination).select("line_id", "split", *FLIGHT_COLUMNS)
+    cleaned = clean_flights(with_split(lines), destination)
+    flights = cleaned.select("line_id", "split", *FLIGHT_COLUMNS)
     catch_up(
         folder,
         flights=append_to(flights, f"{folder}/flights"),

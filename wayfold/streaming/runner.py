@@ -33,7 +33,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     if files < batches:
         files = batches * math.ceil(settings.shuffle_partitions(spark) / batches)
         folder = scratch_path(spark, "arrivals")
-        rows.repartition(files).write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_arrivals(spark, folder, table, math.ceil(files / batches))
 
 

@@ -13,7 +13,7 @@ from wayfold.functions.times import parse_time
 from wayfold.operators.graph.components import weak_component_changes
 from wayfold.operators.graph.core import Graph, Network
 from wayfold.operators.graph.traffic import station_flow
-from wayfold.operators.journeys.legs import bike_legs
+from wayfold.operators.journeys.legs import bike_legs, complete
 from wayfold.operators.journeys.round_trips import closing_legs
 from wayfold.operators.skew import lookup
 from wayfold.scratch import store
@@ -26,7 +26,9 @@ def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
     """Keep `n_trips` and `last_started_at` per route, counting each `trip_id` once."""
     spark = trips.sparkSession
     counted = VersionedTable(
-        spark, f"{folder}/counted", "trip_id bigint, src string, dst string, started_at timestamp_ntz"
+        spark,
+        f"{folder}/counted",
+        "trip_id bigint, src string, dst string, started_at timestamp_ntz",
     )
     routes = VersionedTable(
         spark,
@@ -43,7 +45,8 @@ def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
         )
         routes.accumulate(added, {"n_trips": F.sum, "last_started_at": F.max}, number)
 
-    edges = _edges(trips).select("trip_id", "src", "dst", parse_time("start_time").alias("started_at"))
+    started_at = parse_time("start_time").alias("started_at")
+    edges = _edges(trips).select("trip_id", "src", "dst", started_at)
     catch_up(folder, routes=for_each_batch(edges, update))
     return routes.read()
 
@@ -83,7 +86,7 @@ def follow_round_trips(trips: DataFrame, folder: str) -> DataFrame:
         history = lookup(legs.read(as_of=number), bikes, ["bike_id"])
         closings.upsert(closing_legs(history).where("at >= changed_from"), number)
 
-    catch_up(folder, closings=for_each_batch(bike_legs(trips, "trip_id"), update))
+    catch_up(folder, closings=for_each_batch(complete(bike_legs(trips, "trip_id")), update))
     return closings.read()
 
 
