@@ -288,8 +288,10 @@ def test_schedule_forecast_ignores_what_happens_after_departure(spark, tmp_path)
 @pytest.mark.parametrize(("delay", "binary", "kind"), [(-5, 0, 0), (15, 0, 2), (99, 1, 2)])
 def test_two_equal_training_flights_predict_their_own_labels(spark, tmp_path, delay, binary, kind):
     years = {2007: [flight_line(arr_delay=delay)] * 2, 2008: random_flights(5, 2008)}
-    job = models.flight_delay_job(spark, write_tables(tmp_path, flight_lines=flight_rows(years)))
-    assert rows_of(job.select("binary_prediction", "class_prediction")) == [(binary, kind)] * 5
+    data_dir = write_tables(tmp_path, flight_lines=flight_rows(years))
+    queries = models.flight_delay_job, models.delay_saved_model_scoring
+    for scored in results(spark, data_dir, *queries):
+        assert list(zip(scored.binary_prediction, scored.class_prediction)) == [(binary, kind)] * 5
 
 
 def test_constant_features_have_no_weight_and_explain_nothing(spark, tmp_path):

@@ -108,8 +108,11 @@ def test_strict_cleaning_stops_at_a_bad_line_and_only_there(spark, tmp_path, bad
 def test_a_partly_written_load_is_completed_by_running_it_again(spark, odd_dir, tmp_path):
     lines, table = table_path(odd_dir, "flight_lines"), tmp_path / "flights"
     flight_table.load_flights(spark, lines, str(table), 2008)
+    # A job that dies while committing leaves some files in the folders of its finished tasks.
     for file in sorted(table.glob("flight_year=*/flight_month=*/*.parquet"))[::2]:
-        file.unlink()
+        uncommitted = table / "_temporary/0/task_1_0001_m_000000" / file.relative_to(table)
+        uncommitted.parent.mkdir(parents=True)
+        file.rename(uncommitted)
     for year in (2008, 2007):
         flight_table.load_flights(spark, lines, str(table), year)
     totals = flight_table.monthly_totals(spark, str(table))

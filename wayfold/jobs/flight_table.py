@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,10 @@ def load_flights(
     touched = lines.agg(F.collect_set(period)).head()[0]
     known = read_flights(spark, table).where(period.isin(touched)).hint("merge")
     missing = flights.dropDuplicates(["line_digest"]).join(known, "line_digest", "left_anti")
-    missing.hint("rebalance", *_PERIOD).write.partitionBy(*_PERIOD).parquet(table, mode="append")
+    writer = missing.hint("rebalance", *_PERIOD).write.partitionBy(*_PERIOD)
+    # Under a shared attempt number, the commit would also publish what a dead load left behind.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.parquet(table, mode="append")
 
 
 def read_flights(spark: SparkSession, table: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.sampling import DEFAULT_SEED, DEFAULT_SHARE, in_sample
-from wayfold.operators.graph.components import strong_components, weak_components
+from wayfold.operators.graph.components import weak_and_strong_components
 from wayfold.operators.graph.core import Graph, Network, with_degree_ratio
 from wayfold.operators.graph.distances import hop_distances
 from wayfold.operators.graph.pagerank import pagerank
@@ -93,7 +93,8 @@ def sampled_components(
     with checkpoint_folder(checkpoint_dir):
         trips = read_trips(spark, trips_input)
         sampled = in_sample(F.col("trip_id"), share, seed)
-        return _both_components(Network.from_records(trips, START_STATION, END_STATION, sampled))
+        network = Network.from_records(trips, START_STATION, END_STATION, sampled)
+        return weak_and_strong_components(network)
 
 
 def find_round_trips(
@@ -129,7 +130,7 @@ def publish_profile(spark: SparkSession, trips_input: str, terminal: str, table:
     ranks, components, distances = side_by_side(
         spark,
         lambda: with_degree_ratio(pagerank(network)),
-        lambda: _both_components(network),
+        lambda: weak_and_strong_components(network),
         lambda: hop_distances(network, terminal, both_ways=False).toDF("id", "hops"),
     )
     published = profile_table(spark, table)
@@ -137,15 +138,6 @@ def publish_profile(spark: SparkSession, trips_input: str, terminal: str, table:
     return published.read()
 
 
-def _both_components(network: Network) -> DataFrame:
-    weak, strong = side_by_side(
-        network.vertices.sparkSession,
-        lambda: weak_components(network).selectExpr("id", "component AS weak_component"),
-        lambda: strong_components(network).toDF("id", "strong_component", "strong_size"),
-    )
-    return weak.join(strong, "id")
-
-
 def _reconcile(trips: DataFrame, network: Network) -> None:
     """Raise unless the stored edges and the rows that lack a station add up to the rows read."""
     lacks_station = F.col(START_STATION).isNull() | F.col(END_STATION).isNull()

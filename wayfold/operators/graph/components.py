@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.graph.core import Network
 from wayfold.operators.graph.messaging import Numbering, sending_along
 from wayfold.operators.skew import lookup, lookup_ends
+from wayfold.parallel import side_by_side
 from wayfold.scratch import Stored, checkpoint_folder, store, store_if_large
 
 # Labels spread further in later iterations, when little of the graph is left.
@@ -47,23 +48,24 @@ _STRONG_LABELS = {
 def weak_components(network: Network, checkpoint_dir: str | None = None) -> DataFrame:
     """Group the vertices that edges join, whatever their direction."""
     with checkpoint_folder(checkpoint_dir):
-        nodes, links = _start(network)
-        merges = []
-        while links.rows:
-            labels = _spread(links, _WEAK_LABELS, len(merges))
-            merges.append(labels.select("node", "root"))
-            if not labels.metrics["moved"]:
-                break
-            edges = lookup_ends(links.frame.where("src < dst"), merges[-1], "node")
-            links = _store_links(edges.selectExpr("src_root AS src", "dst_root AS dst"))
-        return _name_components(_members(nodes, merges)).drop("root")
+        return _weak(*_start(network))
 
 
 def strong_components(network: Network, checkpoint_dir: str | None = None) -> DataFrame:
     """Group the vertices that reach each other along the edges' direction. The result is exact."""
     with checkpoint_folder(checkpoint_dir):
-        members, _ = _contract_cycles(network, max_iterations=None)
-        return _name_components(members).drop("root")
+        return _strong(*_start(network))
+
+
+def weak_and_strong_components(network: Network) -> DataFrame:
+    """`id, weak_component, strong_component, strong_size`, from one preparation of the graph."""
+    nodes, links = _start(network)
+    weak, strong = side_by_side(
+        nodes.frame.sparkSession,
+        lambda: _weak(nodes, links).selectExpr("id", "component AS weak_component"),
+        lambda: _strong(nodes, links).toDF("id", "strong_component", "strong_size"),
+    )
+    return weak.join(strong, "id")
 
 
 def capped_strong_components(network: Network, max_iterations: int = 3) -> DataFrame:
@@ -71,7 +73,7 @@ def capped_strong_components(network: Network, max_iterations: int = 3) -> DataF
 
     A vertex with `resolved` true has its exact component. Any other is reported on its own.
     """
-    members, open_links = _contract_cycles(network, max_iterations)
+    members, open_links = _contract_cycles(*_start(network), max_iterations)
     still_open = open_links.where("src = dst").select(
         F.col("src").alias("root"), F.lit(True).alias("open")
     )
@@ -129,9 +131,27 @@ def weak_component_changes(labels: DataFrame, addition: Network) -> DataFrame:
     )
 
 
-def _contract_cycles(network: Network, max_iterations: int | None) -> tuple[Stored, Stored]:
+def _weak(nodes: Stored, links: Stored) -> DataFrame:
+    merges = []
+    while links.rows:
+        labels = _spread(links, _WEAK_LABELS, len(merges))
+        merges.append(labels.select("node", "root"))
+        if not labels.metrics["moved"]:
+            break
+        edges = lookup_ends(links.frame.where("src < dst"), merges[-1], "node")
+        links = _store_links(edges.selectExpr("src_root AS src", "dst_root AS dst"))
+    return _name_components(_members(nodes, merges)).drop("root")
+
+
+def _strong(nodes: Stored, links: Stored) -> DataFrame:
+    members, _ = _contract_cycles(nodes, links, max_iterations=None)
+    return _name_components(members).drop("root")
+
+
+def _contract_cycles(
+    nodes: Stored, links: Stored, max_iterations: int | None
+) -> tuple[Stored, Stored]:
     """`id, root` of all vertices, and the links between the roots that are not yet final."""
-    nodes, links = _start(network)
     undecided = F.expr("count_if(entered AND exited AND (moved OR upstream != downstream))")
     merges = []
     while links.rows and len(merges) != max_iterations:
