@@ -42,7 +42,7 @@ class TripStore:
         edges = Graph.from_records(records, START_STATION, END_STATION).edges
         arriving, known = edges.select(*columns).distinct(), self.edges.read()
         same_trip = [arriving[name].eqNullSafe(known[name]) for name in columns]
-        self.edges.append(arriving.join(known, same_trip, "left_anti"))
+        self.edges.append(arriving.join(known.hint("merge"), same_trip, "left_anti"))
 
         uncounted = self.edges.changes_after(self.route_counts.version())
         added = uncounted.groupBy(*_ROUTE).agg(F.count("*").alias("n_trips"))

@@ -107,7 +107,7 @@ def find_round_trips(
 ) -> DataFrame:
     """Find the `k` quickest cases of one bike going round three legs back to where it started.
 
-    All trips count unless a `share` is given, which keeps a round trip only with its third power.
+    All trips count unless a `share` is given. A round trip then needs all its legs in the sample.
     """
     trips = read_trips(spark, trips_input)
     if share is not None:

@@ -118,9 +118,9 @@ def few_values_indexer(features: str, output: str) -> VectorIndexer:
     )
 
 
-def encoding_stages(strict: bool = False) -> Stages:
+def encoding_stages(names: Sequence[str] = RAW_FEATURES, strict: bool = False) -> Stages:
     """Code the categories and pack `raw_features`. All other stages build on these."""
-    return [category_indexer(strict), DenseAssembler(RAW_FEATURES, "raw_features")]
+    return [category_indexer(strict), DenseAssembler(names, "raw_features")]
 
 
 def scaling_stages(names: Sequence[str] = SCALED_FEATURES) -> Stages:
@@ -131,11 +131,11 @@ def scaling_stages(names: Sequence[str] = SCALED_FEATURES) -> Stages:
     ]
 
 
-def projection_stages() -> Stages:
+def projection_stages(components: int = len(COMPONENTS)) -> Stages:
     """Recode the raw features with few values, and project on the principal components."""
     return [
         few_values_indexer("raw_features", "recoded_features"),
-        OrientedPCA(len(COMPONENTS), "recoded_features", "components"),
+        OrientedPCA(components, "recoded_features", "components"),
     ]
 
 

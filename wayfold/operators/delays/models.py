@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from wayfold.operators.delays.features import (
+    COMPONENTS,
     SCALED_FEATURES,
     Stages,
     encoding_stages,
@@ -51,7 +52,9 @@ def logistic_stages(
     return [*scaling_stages(features), classifier]
 
 
-def tree_stages(max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> Stages:
+def tree_stages(
+    components: int = len(COMPONENTS), max_depth: int = 5, max_bins: int = 32, seed: int = 42
+) -> Stages:
     """Principal components and a Gini tree on them, which give `class_prediction`."""
     classifier = DecisionTreeClassifier(
         featuresCol="components",
@@ -65,20 +68,22 @@ def tree_stages(max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> Stage
         minInfoGain=1e-12,
         seed=seed,
     )
-    return [*projection_stages(), classifier]
+    return [*projection_stages(components), classifier]
 
 
-def fit_classifiers(train: TrainingSet, *classifiers: Stages) -> PipelineModel:
-    """Fit the given classifiers, by default both, as one model that shares the category codes."""
+def fit_classifiers(
+    train: TrainingSet, *classifiers: Stages, encoding: Stages | None = None
+) -> PipelineModel:
+    """Fit the given classifiers, by default both, as one model in which they share `encoding`."""
     if not train.can_fit:
         raise TooFewFlights(f"a model needs at least two training flights, not {train.rows}")
-    encoding = train.fit(encoding_stages())
-    encoded = encoding.transform(train.frame)
+    encoder = train.fit(encoding or encoding_stages())
+    encoded = encoder.transform(train.frame)
     fits = [
         partial(Pipeline(stages=stages).fit, encoded)
         for stages in classifiers or (logistic_stages(), tree_stages())
     ]
-    parts = [encoding, *side_by_side(encoded.sparkSession, *fits)]
+    parts = [encoder, *side_by_side(encoded.sparkSession, *fits)]
     return PipelineModel([stage for part in parts for stage in part.stages])
 
 

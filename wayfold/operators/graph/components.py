@@ -10,6 +10,7 @@ length. Results carry `id, component, component_size`, where `component` is the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from wayfold.operators.skew import lookup, lookup_ends
 from wayfold.parallel import side_by_side
 from wayfold.scratch import Stored, checkpoint_folder, store, store_if_large
 
-# Labels spread further in later iterations, when little of the graph is left.
-_FIRST_HOPS, _MOST_HOPS = 3, 8
+# Hops that labels spread in the first iterations, and in all later ones, when little is left.
+_FIRST_WEAK_HOPS, _FIRST_STRONG_HOPS, _LATER_HOPS = (4,), (3, 4, 5), 8
 
 # A label's value at the start, and how it follows from what arrives over a vertex's links.
 _WEAK_LABELS = {
@@ -132,9 +133,9 @@ def weak_component_changes(labels: DataFrame, addition: Network) -> DataFrame:
 
 
 def _weak(nodes: Stored, links: Stored) -> DataFrame:
-    merges = []
+    hops, merges = chain(_FIRST_WEAK_HOPS, repeat(_LATER_HOPS)), []
     while links.rows:
-        labels = _spread(links, _WEAK_LABELS, len(merges))
+        labels = _spread(links, _WEAK_LABELS, next(hops))
         merges.append(labels.select("node", "root"))
         if not labels.metrics["moved"]:
             break
@@ -153,9 +154,9 @@ def _contract_cycles(
 ) -> tuple[Stored, Stored]:
     """`id, root` of all vertices, and the links between the roots that are not yet final."""
     undecided = F.expr("count_if(entered AND exited AND (moved OR upstream != downstream))")
-    merges = []
+    hops, merges = chain(_FIRST_STRONG_HOPS, repeat(_LATER_HOPS)), []
     while links.rows and len(merges) != max_iterations:
-        labels = _spread(links, _STRONG_LABELS, len(merges), undecided=undecided)
+        labels = _spread(links, _STRONG_LABELS, next(hops), undecided=undecided)
         # A vertex that both reaches and is reached by another lies on a cycle with it.
         labels = labels.select_expr("*", "if(upstream = downstream, upstream, partner) AS root")
         merges.append(labels.select("node", "root"))
@@ -198,15 +199,15 @@ def _store_links(edges: DataFrame) -> Stored:
 
 
 def _spread(
-    links: Stored, labels: dict[str, tuple[str, str]], iteration: int, **metrics: Column
+    links: Stored, labels: dict[str, tuple[str, str]], hops: int, **metrics: Column
 ) -> Stored:
-    """`node` and its labels after they have spread for this iteration's hops."""
+    """`node` and its labels after they have spread for so many `hops`."""
     starts = [f"{start} AS {name}" for name, (start, _) in labels.items()]
     updates = [F.expr(update).alias(name) for name, (_, update) in labels.items()]
     target = F.expr("dst AS src")
     state = links.frame.selectExpr("*", *starts).groupBy(target).agg(*updates)
     with sending_along(links) as send:
-        for _ in range(min(_FIRST_HOPS + iteration, _MOST_HOPS) - 1):
+        for _ in range(hops - 1):
             state = send(state).groupBy(target).agg(*updates)
         spread = state.withColumnRenamed("src", "node")
         return store(spread, "labels", moved=F.count_if("moved"), **metrics)

@@ -50,9 +50,8 @@ def pagerank_per_period(
     ranked = _named(nodes, ranks).select("id.*", "rank")
     scales = ranked.groupBy(period).agg((F.count("*") / F.sum("rank")).alias("scale"))
     periods = (
-        records.select(period)
-        .distinct()
-        .withColumn("position", F.row_number().over(Window.orderBy(period)))
+        records.agg(F.sort_array(F.collect_set(period)).alias("calendar"))
+        .select(F.posexplode("calendar").alias("position", period))
         .join(scales, period)
     )
     period_before = Window.partitionBy("id").orderBy("position").rangeBetween(-1, -1)

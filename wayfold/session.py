@@ -16,6 +16,10 @@ _DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
 }
+_LOCAL_DEFAULTS = {
+    # Every sort, aggregate and broadcast allocates a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
 _CLUSTER_DEFAULTS = {
     # Streaming state has no watermark to limit it, so it must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +36,6 @@ def build_session(
     if local_cores is None:
         builder = builder.config(map=_CLUSTER_DEFAULTS)
     else:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_DEFAULTS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

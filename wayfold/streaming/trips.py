@@ -119,5 +119,5 @@ def _record_unseen(ledger: VersionedTable, batch: DataFrame, number: int) -> Dat
     """
     lowest, highest = batch.agg(F.min("trip_id"), F.max("trip_id")).head()
     seen = ledger.read(as_of=number - 1).where(F.col("trip_id").between(lowest, highest))
-    ledger.append(batch.distinct().join(seen, "trip_id", "left_anti"), number)
+    ledger.append(batch.distinct().join(seen.hint("merge"), "trip_id", "left_anti"), number)
     return ledger.changes_after(number - 1)
