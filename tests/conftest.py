@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             settings.CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +33,7 @@ def large_spark(spark):
     session.conf.set(settings.BROADCAST_BYTES, "-1")
     session.conf.set(settings.HOT_KEY_ROWS, "4")
     session.conf.set(settings.SMALL_GROUP_ROWS, "5")
+    session.conf.set(settings.MODEL_CATEGORIES, "5")
     return session
 
 

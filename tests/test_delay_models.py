@@ -8,21 +8,24 @@ import numpy as np
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.ml import Pipeline
+from pyspark.errors import PySparkException
 
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.made_up import flight_line, flight_rows, random_flights, write_tables
-from wayfold.operators.delays import training
+from wayfold.operators.delays.categories import CodeTable
 from wayfold.operators.delays.features import (
     COMPONENTS,
     RAW_FEATURES,
     SCALED_FEATURES,
     encoding_stages,
 )
+from wayfold.operators.delays.models import fit_classifiers, logistic_stages, score
 from wayfold.operators.delays.newton import minimise_lasso
 from wayfold.parallel import side_by_side
 from wayfold.plans.flights import features, features_sql, inputs, models
 from wayfold.plans.flights.inputs_sql import TYPED_FLIGHTS
+from wayfold.streaming.flights import score_arriving_lines
+from wayfold.streaming.runner import replay_table
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -349,16 +352,21 @@ def test_one_training_flight_still_gives_features(spark, one_training_flight):
         assert_matches_sql(query(spark, one_training_flight), sql, one_training_flight)
 
 
-def test_strict_encoding_names_its_slots_and_stops_at_an_unseen_category(spark, odd_dir):
-    model = Pipeline(stages=encoding_stages(strict=True)).fit(inputs.training_year(spark, odd_dir))
-    encoded = model.transform(inputs.held_out_year(spark, odd_dir))
+def test_strict_encoding_names_its_slots_and_stops_at_an_unseen_category(any_spark, odd_dir):
+    model = inputs.training_set(any_spark, odd_dir).fit(encoding_stages(strict=True))
+    encoded = model.transform(inputs.held_out_year(any_spark, odd_dir))
     slots = encoded.schema["raw_features"].metadata["ml_attr"]["attrs"]["numeric"]
     assert tuple(slot["name"] for slot in slots) == RAW_FEATURES
-    with pytest.raises(Py4JJavaError, match="Unseen label"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="Unseen label"):
         encoded.collect()
 
 
-def test_a_model_refuses_more_categories_than_tasks_should_receive(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(training, "MOST_CATEGORIES", 10)
-    with pytest.raises(ValueError, match="categories"):
-        inputs.training_set(spark, odd_dir)
+def test_codes_kept_in_a_table_can_be_saved_and_applied_to_a_stream(large_spark, odd_dir, tmp_path):
+    model = fit_classifiers(inputs.training_set(large_spark, odd_dir), logistic_stages())
+    assert isinstance(model.stages[0], CodeTable)
+    model.save(str(tmp_path / "model"))
+    lines = replay_table(large_spark, odd_dir, "flight_lines", batches=2)
+    streamed = score_arriving_lines(lines, str(tmp_path / "job"), str(tmp_path / "model"))
+    batch = score(model, inputs.held_out_year(large_spark, odd_dir))
+    columns = "line_id", "probability"
+    assert rows_of(streamed.select(*columns)) == rows_of(batch.select(*columns))

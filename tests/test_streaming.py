@@ -16,7 +16,8 @@ from wayfold.plans.flights import ingest_sql
 from wayfold.plans.flights.models import delay_binary_classifier, stream_delay_scoring
 from wayfold.plans.trips import components_sql, patterns_sql, traffic_sql
 from wayfold.sources import filesystem
-from wayfold.sources.tables import table_path
+from wayfold.sources.tables import read_table, table_path
+from wayfold.streaming.runner import catch_up, replay_table
 
 
 def deliveries(folder: Path, table: str, rows: list[dict]):
@@ -65,6 +66,17 @@ def test_trip_tables_survive_stops_before_and_after_a_write(
     assert_matches_sql(streams.follow_trips(spark, table, source, str(folder)), sql, odd_dir)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
+    trips = read_table(spark, odd_dir, "trips")
+    trips.repartition(files).write.parquet(table_path(str(tmp_path), "trips"))
+    batches = []
+    writer = replay_table(spark, str(tmp_path), "trips").writeStream
+    catch_up(str(tmp_path), rows=writer.foreachBatch(lambda rows, _: batches.append(rows_of(rows))))
+    assert len(batches) >= 3
+    assert sorted((row for batch in batches for row in batch), key=repr) == rows_of(trips)
+
+
 def test_flights_and_bad_lines_are_appended_once_across_a_stop(spark, odd_dir, tmp_path):
     folder = tmp_path / "job"
     for source in deliveries(tmp_path / "arrivals", "flight_lines", made_up.odd_flight_lines()):

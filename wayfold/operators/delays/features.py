@@ -14,24 +14,17 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    PCA,
-    ElementwiseProduct,
-    StandardScaler,
-    StringIndexer,
-    VectorIndexer,
-    VectorSlicer,
-)
+from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorIndexer, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.delays.categories import CODES, CategoryCoder
+
 Stages = list[Estimator | Transformer]
 
-CATEGORIES = ("month", "day_of_month", "day_of_week", "unique_carrier", "origin")
-CODES = tuple(f"{name}_cat" for name in CATEGORIES)
 RAW_FEATURES = (
     *CODES,
     "dep_time",
@@ -96,18 +89,6 @@ class OrientedPCA(Estimator):
         return PipelineModel([model, orient])
 
 
-def category_indexer(strict: bool = False) -> StringIndexer:
-    """Codes categories from 0, the most frequent first and ties in text order.
-
-    A category unseen in training gets the next free code, or stops the job if `strict`.
-    """
-    return StringIndexer(
-        inputCols=list(CATEGORIES),
-        outputCols=list(CODES),
-        handleInvalid="error" if strict else "keep",
-    )
-
-
 def few_values_indexer(features: str, output: str) -> VectorIndexer:
     """Recodes the slots with few values: zero first, then ascending, then any unseen value."""
     return VectorIndexer(
@@ -120,7 +101,7 @@ def few_values_indexer(features: str, output: str) -> VectorIndexer:
 
 def encoding_stages(names: Sequence[str] = RAW_FEATURES, strict: bool = False) -> Stages:
     """Code the categories and pack `raw_features`. All other stages build on these."""
-    return [category_indexer(strict), DenseAssembler(names, "raw_features")]
+    return [CategoryCoder(strict), DenseAssembler(names, "raw_features")]
 
 
 def scaling_stages(names: Sequence[str] = SCALED_FEATURES) -> Stages:

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 
-from wayfold.operators.delays.features import CATEGORIES
+from wayfold.operators.delays.categories import CATEGORIES
 from wayfold.operators.delays.training import TrainingSet
 
 # Numbers are held to these limits, so that one absurd value cannot flatten a feature's weight.
@@ -46,8 +46,7 @@ def fit_schedule_forecast(train: TrainingSet) -> PipelineModel:
                 probabilityCol="binary_probabilities",
                 regParam=_TOTAL_PENALTY / train.rows,
                 standardization=False,
-                maxIter=50,
-                tol=1e-4,
+                maxIter=20,
             ),
         ]
     )

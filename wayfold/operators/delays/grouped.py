@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.delays import newton
+from wayfold.operators.delays.categories import CATEGORIES, category_codes
 from wayfold.operators.delays.evaluation import log_loss
-from wayfold.operators.delays.features import CATEGORIES, SCALED_FEATURES
+from wayfold.operators.delays.features import SCALED_FEATURES
 from wayfold.operators.delays.models import L1_SHARE, STRENGTH
 from wayfold.operators.flights.labels import with_labels
 from wayfold.operators.ranking import top_k
@@ -29,19 +30,6 @@ _NUMBERS = [name for name in SCALED_FEATURES if not name.endswith("_cat")]
 _TERMS = ("1D", *SCALED_FEATURES)
 
 
-def category_codes(
-    flights: DataFrame, features: Sequence[str], group: Sequence[str] = ()
-) -> DataFrame:
-    """`feature, category, train_flights, code`: the most frequent first, ties in text order."""
-    ranking = Window.partitionBy(*group, "feature").orderBy(F.desc("train_flights"), "category")
-    return (
-        flights.unpivot(list(group), list(features), "feature", "category")
-        .groupBy(*group, "feature", "category")
-        .agg(F.count("*").alias("train_flights"))
-        .withColumn("code", F.row_number().over(ranking) - 1)
-    )
-
-
 def models_per_group(
     flights: DataFrame, group: str, strength: float = STRENGTH, l1_share: float = L1_SHARE
 ) -> DataFrame:
@@ -104,13 +92,13 @@ def _standardise(flights: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     """
     label = F.col("binary_label").alias("label")
     rows = with_labels(flights).select(group, "is_train", label, *_CODED, *_NUMBERS)
-    rows = store(rows, "flights").frame
+    rows = uncoded = store(rows, "flights").frame
     codes = store(category_codes(rows.where("is_train"), _CODED, [group]), "codes")
     for name in _CODED:
         own_codes = codes.where(F.col("feature") == name).select(
             group, F.col("category").alias(name), F.col("code").alias(f"{name}_cat")
         )
-        rows = lookup(rows, own_codes, [group, name], "left")
+        rows = lookup(rows, own_codes, [group, name], "left", origin=uncoded)
 
     summaries = (
         F.expr(

@@ -10,13 +10,13 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.delays.categories import CategoryCoder
 from wayfold.operators.delays.evaluation import log_loss
 from wayfold.operators.delays.features import (
     COMPONENTS,
     RAW_FEATURES,
     SCALED_FEATURES,
     DenseAssembler,
-    category_indexer,
     encoding_stages,
     projection_stages,
 )
@@ -46,7 +46,7 @@ def correlations(train: TrainingSet) -> DataFrame:
     names = sorted((*RAW_FEATURES, "arr_delay"))
     matrix = np.full((len(names), len(names)), np.nan)
     if train.can_fit:
-        model = train.fit([category_indexer(), DenseAssembler(names, "variables")])
+        model = train.fit([CategoryCoder(), DenseAssembler(names, "variables")])
         matrix = Correlation.corr(model.transform(train.frame), "variables").head()[0].toArray()
     rows = [
         (names[a], names[b], _unless_nan(matrix[a, b].clip(-1, 1)))

@@ -10,14 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
-from wayfold.operators.delays.features import CATEGORIES
 from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS
 from wayfold.operators.flights.labels import CLASS_NAMES, with_labels
 from wayfold.scratch import store
 
-# Category codes are part of a model, which every task receives. Real files have a few hundred.
-MOST_CATEGORIES = 500_000
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -40,10 +36,7 @@ class TrainingSet:
             .sortWithinPartitions("line_id"),
             "training",
             late=F.count_if(F.col("binary_label") == 1),
-            **{name: F.hll_sketch_estimate(F.hll_sketch_agg(name)) for name in CATEGORIES},
         )
-        if sum(stored.metrics[name] for name in CATEGORIES) > MOST_CATEGORIES:
-            raise ValueError(f"over {MOST_CATEGORIES} categories in {CATEGORIES}: not flight data?")
         # Declaring the classes saves the tree a pass, and keeps those that no flight has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_NAMES)}}
         frame = stored.frame.withMetadata("class_label", classes)

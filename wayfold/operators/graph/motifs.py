@@ -259,8 +259,7 @@ def _match_large_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
     for edge in pattern.edge_names:
         numbers = F.explode(F.sequence(F.lit(0), bundle_count(edge) - 1))
         blocks = blocks.withColumn(f"_{edge}_bundle", numbers).drop(edge)
-    block = blocks.columns
-    matches = store(blocks, "blocks").frame
+    matches = blocks = store(blocks, "blocks").frame
     for source, edge, target in pattern.steps:
         contents = bundles.where(_fits(source, target)).select(
             *pattern.same,
@@ -268,8 +267,8 @@ def _match_large_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
             F.col("_bundle").alias(f"_{edge}_bundle"),
             F.col("_edges").alias(edge),
         )
-        matches = lookup(matches, contents, _shared(matches, contents.frame))
-    matches = matches.repartition(settings.shuffle_partitions(edges.sparkSession), *block)
+        matches = lookup(matches, contents, _shared(blocks, contents.frame), origin=blocks)
+    matches = matches.repartition(settings.shuffle_partitions(edges.sparkSession), *blocks.columns)
     for edge in pattern.edge_names:
         matches = matches.withColumn(edge, F.explode(edge)).drop(f"_{edge}_bundle")
     return matches

@@ -76,14 +76,16 @@ def converged_pagerank(
 ) -> DataFrame:
     """Ranks that are each within the relative `tolerance` of the limit.
 
-    The remaining error is the last change carried on through all later iterations, just as the true
-    rank is `reset` carried on in the same way. So once no rank changes by more than a share of
-    `reset`, none is wrong by more than that share of itself. Half the tolerance is left for the
-    final scaling.
+    The remaining error is the last change carried on through all later iterations. Carried on in
+    the same way, `reset` gives the true ranks, and `reset * (1 + inflow)` at most twice as much,
+    where a vertex's inflow is the sum of the shares that it receives. So once no change exceeds a
+    fraction of that term, no rank is off by more than twice that fraction of itself. A hub has a
+    large inflow, so it need not settle to more digits than other vertices. Half of the tolerance is
+    left for the final scaling.
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
-    allowed_change = reset * tolerance / (2 + tolerance)
+    allowed_change = reset / 2 * tolerance / (2 + tolerance)
     nodes, links, ranks = _prepare(network, F.lit(1.0), reset)
     with sending_along(links) as send:
         ranks = _iterate(ranks, send, _ITERATIONS_PER_WRITE)
@@ -124,11 +126,13 @@ def _iterate(ranks: Stored, send: Send, iterations: int) -> Stored:
     target = F.expr("dst AS src")
     rank = F.expr("sum(base + share * rank) AS rank")
     previous = F.expr("max(if(src = dst, rank, NULL)) AS previous")
+    inflow = F.expr("sum(share) AS inflow")
     state = ranks.frame
     for _ in range(iterations):
-        state = send(state).groupBy(target).agg(rank, previous)
+        state = send(state).groupBy(target).agg(rank, previous, inflow)
     change = F.abs(F.col("rank") - F.col("previous")) - _ROUNDING * F.col("rank")
-    return store(state, "ranks", total=F.sum("rank"), change=F.max(change))
+    largest_change = F.max(change / (1 + F.col("inflow")))
+    return store(state, "ranks", total=F.sum("rank"), change=largest_change)
 
 
 def _named(nodes: Stored, ranks: Stored) -> DataFrame:

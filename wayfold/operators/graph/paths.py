@@ -144,7 +144,8 @@ def _trace_back(network: Network, reached: Stored, length: int | None) -> DataFr
         "cast(array() AS array<bigint>) AS hop_trips",
     )
     if length:
-        levels = reached.where(F.col("hops") <= length).select(F.col("src").alias("id"), "hops")
+        on_the_way = reached.where(f"hops < {length} OR (hops = {length} AND is_goal)")
+        levels = on_the_way.select_expr("src AS id", "hops")
         onward = lookup_ends(network.routes.frame, levels, "id").where("dst_hops = src_hops + 1")
         steps = store(onward.select("src", "dst", "n_trips"), "steps")
         for _ in range(length):

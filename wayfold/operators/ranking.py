@@ -1,4 +1,4 @@
-"""Top-k reports. Callers end the ordering with unique columns, so that ties cannot vary."""
+"""Ranks and top-k. Callers end the ordering with unique columns, so that ties cannot vary."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold import settings
+from wayfold.operators.skew import lookup
+from wayfold.scratch import store
+
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows, numbered from 1 in `place`. Each task keeps only its own best `k`."""
@@ -24,3 +28,26 @@ def top_k_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def number_within_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number all rows of every group from 0, in a new column `name`.
+
+    A window would put a whole group in one task. So unless there are few rows, they are sorted into
+    ranges, and a row's number is its place in its range plus the sizes of the ranges before.
+    """
+    stored = store(rows, "rows")
+    if stored.rows <= settings.hot_key_rows(rows.sparkSession):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return stored.frame.withColumn(name, place - 1)
+
+    piece = [*keys, "_range"]
+    in_order = stored.frame.orderBy(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranges = store(in_order, "ranges").frame
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy(*piece).count().select(*piece, before.cast("int").alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    placed = lookup(ranges.withColumn("_place", place), store(offsets, "offsets"), piece)
+    return placed.select(*rows.columns, F.expr("_before + _place - 1").alias(name))

@@ -24,8 +24,11 @@ def hot_key_parts(
 ) -> Column | None:
     """An expression over `keys` for the number of parts that a key's rows should be split into.
 
-    It is 1 for ordinary keys. If no key is hot, the result is None.
+    It is 1 for ordinary keys. If no key is hot, or `rows` is a stream and cannot be counted, the
+    result is None.
     """
+    if rows.isStreaming:
+        return None
     spark = rows.sparkSession
     rows_per_part = rows_per_part or settings.hot_key_rows(spark)
     key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
@@ -75,11 +78,22 @@ def salted_join(
     return left.join(right, keys, how).drop("_left_salt", "_right_salt")
 
 
-def lookup(rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table that has one row per key, or at most a few."""
+def lookup(
+    rows: DataFrame,
+    table: Stored,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a table that has one row per key, or at most a few.
+
+    In a chain of lookups, `origin` is the rows before the first. Hot keys are counted there, so
+    that counting does not run the earlier joins again.
+    """
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    return salted_join(rows, table.frame, keys, how, left_parts=hot_key_parts(rows, keys))
+    parts = hot_key_parts(rows if origin is None else origin, keys)
+    return salted_join(rows, table.frame, keys, how, left_parts=parts)
 
 
 def lookup_ends(edges: DataFrame, table: Stored, key: str, how: str = "inner") -> DataFrame:
@@ -91,14 +105,10 @@ def lookup_ends(edges: DataFrame, table: Stored, key: str, how: str = "inner") -
     values = [name for name in table.frame.columns if name not in (key, *shared)]
     result = edges
     for end in ("src", "dst"):
-        keys = [*shared, end]
-        side = table.frame.selectExpr(
+        side = table.select_expr(
             *shared, f"{key} AS {end}", *(f"{name} AS {end}_{name}" for name in values)
         )
-        if table.fits_broadcast:
-            result = result.join(F.broadcast(side), keys, how)
-        else:
-            result = salted_join(result, side, keys, how, left_parts=hot_key_parts(edges, keys))
+        result = lookup(result, side, [*shared, end], how, origin=edges)
     return result
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.delays import features, inspection
-from wayfold.operators.delays.grouped import category_codes
+from wayfold.operators.delays.categories import CATEGORIES, category_codes
 from wayfold.operators.flights import statistics
 from wayfold.operators.flights.labels import with_labels
 from wayfold.plans.flights.inputs import both_years, training_set, training_year
@@ -18,7 +18,7 @@ _KEYS = ("line_id", "split")
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every category among the training flights, the most frequent first."""
-    return category_codes(training_year(spark, data_dir), features.CATEGORIES)
+    return category_codes(training_year(spark, data_dir))
 
 
 def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def delay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the two years side by side, exposing those that training never saw."""
-    return statistics.category_drift(both_years(spark, data_dir), features.CATEGORIES)
+    return statistics.category_drift(both_years(spark, data_dir), CATEGORIES)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Common table expressions, in DuckDB's SQL, from raw lines to typed and coded flights."""
 
-from wayfold.operators.delays.features import CATEGORIES, RAW_FEATURES
+from wayfold.operators.delays.categories import CATEGORIES
+from wayfold.operators.delays.features import RAW_FEATURES
 from wayfold.sources.flight_files import FIELDS
 
 _NUMBERS = (

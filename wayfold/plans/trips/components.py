@@ -8,10 +8,9 @@ from wayfold.jobs.monthly_merge import label_components, update_components
 from wayfold.jobs.station_graph import sampled_components
 from wayfold.operators.graph import components
 from wayfold.operators.graph.communities import label_propagation
-from wayfold.plans.trips.inputs import station_network
+from wayfold.plans.trips.inputs import arriving_trips, station_network
 from wayfold.scratch import scratch_path
 from wayfold.sources.tables import table_path
-from wayfold.streaming.runner import replay_table
 from wayfold.streaming.trips import follow_components
 
 
@@ -63,4 +62,4 @@ def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weak components that result when the trips arrive as a stream."""
-    return follow_components(replay_table(spark, data_dir, "trips"), scratch_path(spark, "stream"))
+    return follow_components(arriving_trips(spark, data_dir), scratch_path(spark, "stream"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wayfold.operators.graph.core import Graph, Network
 from wayfold.sources.tables import read_table
 from wayfold.sources.trip_files import END_STATION, START_STATION
+from wayfold.streaming.runner import replay_table
 
 TERMINAL = "Marrowgate Terminal"
 MARKET = "Quillon Market"
@@ -17,6 +18,11 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips")
 
 
+def arriving_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The trips as a stream of several batches, with their station names and the given columns."""
+    return replay_table(spark, data_dir, "trips", [START_STATION, END_STATION, *columns])
+
+
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips, with their station names as `src` and `dst`."""
     return trips(spark, data_dir).withColumnsRenamed({START_STATION: "src", END_STATION: "dst"})

@@ -16,10 +16,9 @@ from wayfold.operators.graph.triangles import clustering
 from wayfold.operators.journeys import round_trips as loops
 from wayfold.operators.journeys import sequences
 from wayfold.operators.journeys.legs import bike_legs
-from wayfold.plans.trips.inputs import station_graph, station_network, trips
+from wayfold.plans.trips.inputs import arriving_trips, station_graph, station_network, trips
 from wayfold.scratch import scratch_path
 from wayfold.sources.tables import table_path
-from wayfold.streaming.runner import replay_table
 from wayfold.streaming.trips import follow_round_trips
 
 TRIP_ATTRIBUTES = (
@@ -122,4 +121,5 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that close a round trip, as found when the trips arrive as a stream."""
-    return follow_round_trips(replay_table(spark, data_dir, "trips"), scratch_path(spark, "stream"))
+    arriving = arriving_trips(spark, data_dir, "trip_id", "bike_id", "start_time")
+    return follow_round_trips(arriving, scratch_path(spark, "stream"))

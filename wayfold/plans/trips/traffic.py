@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.graph import traffic
 from wayfold.operators.graph.core import with_degree_ratio
-from wayfold.plans.trips.inputs import MARKET, station_graph, trip_records
+from wayfold.plans.trips.inputs import MARKET, arriving_trips, station_graph, trip_records
 from wayfold.scratch import scratch_path
-from wayfold.streaming.runner import replay_table
 from wayfold.streaming.trips import follow_route_counts, follow_station_flow
 
 
@@ -63,11 +62,11 @@ def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route table that results when the trips arrive as a stream."""
-    arriving = replay_table(spark, data_dir, "trips")
+    arriving = arriving_trips(spark, data_dir, "trip_id", "start_time")
     return follow_route_counts(arriving, scratch_path(spark, "stream"))
 
 
 def stream_station_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily flow at every station that results when the trips arrive as a stream."""
-    arriving = replay_table(spark, data_dir, "trips")
+    arriving = arriving_trips(spark, data_dir, "start_time", "end_time")
     return follow_station_flow(arriving, scratch_path(spark, "stream"))

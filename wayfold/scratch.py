@@ -24,6 +24,7 @@ from wayfold.sources import filesystem
 from wayfold.sources.tables import write_table
 
 _chosen_folder: ContextVar[str | None] = ContextVar("checkpoint_folder", default=None)
+_run_folders: dict[str, str] = {}
 
 
 @contextmanager
@@ -49,16 +50,14 @@ def _shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"set {settings.CHECKPOINT_DIR} to a folder that all executors share")
 
 
-@cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = f"{shared_folder.rstrip('/')}/wayfold-{uuid.uuid4().hex}"
-    filesystem.make_folder_until_exit(spark, folder)
-    return folder
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own subfolder, which is removed when the process ends."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    shared_folder = _shared_folder(spark).rstrip("/")
+    if shared_folder not in _run_folders:
+        folder = f"{shared_folder}/wayfold-{uuid.uuid4().hex}"
+        filesystem.make_folder_until_exit(spark, folder)
+        _run_folders[shared_folder] = folder
+    return f"{_run_folders[shared_folder]}/{label}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -110,7 +109,8 @@ def store_if_large(frame: DataFrame, label: str, no_larger_than: Stored) -> Stor
 
 def _measure(written: DataFrame, path: str, metrics: Mapping[str, Column]) -> Mapping[str, Any]:
     spark = written.sparkSession
-    size = F.lit(on_disk := filesystem.size(spark, path))
+    on_disk = filesystem.size(spark, path)
+    size = F.lit(on_disk)
     if on_disk <= settings.broadcast_bytes(spark):
         # Small files prove nothing, since long names that repeat compress a hundredfold.
         fields = [_size_sql(f"`{field.name}`", field.dataType) for field in written.schema]

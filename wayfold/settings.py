@@ -10,6 +10,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 HOT_KEY_ROWS = "spark.wayfold.hotKeyRows"
 SMALL_GROUP_ROWS = "spark.wayfold.smallGroupRows"
+MODEL_CATEGORIES = "spark.wayfold.modelCategories"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -27,10 +28,15 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def small_group_rows(spark: SparkSession) -> int:
-    """Rows up to which a group, such as the trips of one bike, is joined with itself directly."""
+    """Rows up to which a group, such as the trips of one bike, is matched within one task."""
     return int(spark.conf.get(SMALL_GROUP_ROWS, "512"))
 
 
+def model_categories(spark: SparkSession) -> int:
+    """Categories that a model may hold. The codes of more are kept in a table and joined."""
+    return int(spark.conf.get(MODEL_CATEGORIES, "50000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

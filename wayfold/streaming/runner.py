@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,19 +23,25 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in several batches, as a backfill does.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
+) -> DataFrame:
+    """Stream some columns of a stored table in about so many batches, as a backfill does.
 
     A batch is made of whole files, so a table with too few is first cut into more.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
+    rows = read_table(spark, data_dir, table).select(*columns)
+    folder, files = table_path(data_dir, table), len(rows.inputFiles())
     if files < batches:
-        files = batches * math.ceil(settings.shuffle_partitions(spark) / batches)
         folder = scratch_path(spark, "arrivals")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+        rows_per_file = math.ceil(rows.count() / max(batches, settings.shuffle_partitions(spark)))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, math.ceil(files / batches))
+    return read_arrivals(spark, folder, table, round(files / batches)).select(*columns)
 
 
 def catch_up(folder: str, **writers: DataStreamWriter) -> None:
@@ -55,19 +61,3 @@ def catch_up(folder: str, **writers: DataStreamWriter) -> None:
 def append_to(rows: DataFrame, table: str) -> DataStreamWriter:
     """A writer that appends to a Parquet table. Spark's file log makes each batch count once."""
     return rows.writeStream.format("parquet").option("path", table)
-
-
-def for_each_batch(rows: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls `update` with each batch and its number.
-
-    The batch is written once and handed over as a table of the caller's session. So `update` may
-    read it often or not at all, while a stateful query still commits its state exactly once.
-    """
-    spark = rows.sparkSession
-
-    def hand_over(batch: DataFrame, number: int) -> None:
-        path = scratch_path(spark, "batch")
-        batch.write.parquet(path)
-        update(spark.read.schema(batch.schema).parquet(path), number)
-
-    return rows.writeStream.foreachBatch(hand_over)

@@ -19,7 +19,7 @@ from wayfold.operators.skew import lookup
 from wayfold.scratch import store
 from wayfold.sources.trip_files import END_STATION, START_STATION
 from wayfold.sources.versioned import VersionedTable
-from wayfold.streaming.runner import catch_up, for_each_batch
+from wayfold.streaming.runner import catch_up
 
 
 def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
 
     started_at = parse_time("start_time").alias("started_at")
     edges = _edges(trips).select("trip_id", "src", "dst", started_at)
-    catch_up(folder, routes=for_each_batch(edges, update))
+    catch_up(folder, routes=edges.writeStream.foreachBatch(update))
     return routes.read()
 
 
@@ -59,8 +59,16 @@ def follow_station_flow(trips: DataFrame, folder: str) -> DataFrame:
         "id string, flow_date date, arrivals bigint, departures bigint",
         ["id", "flow_date"],
     )
+
+    def update(changed: DataFrame, number: int) -> None:
+        if number > days.version():
+            days.upsert(changed, number)
+        else:
+            # The rows are already written, but only reading the batch saves the stream's state.
+            changed.write.format("noop").mode("append").save()
+
     flow = station_flow(_edges(trips), "flow_date", lambda time: time.cast("date"))
-    catch_up(folder, flow=for_each_batch(flow, days.upsert).outputMode("update"))
+    catch_up(folder, flow=flow.writeStream.outputMode("update").foreachBatch(update))
     return days.read()
 
 
@@ -86,7 +94,8 @@ def follow_round_trips(trips: DataFrame, folder: str) -> DataFrame:
         history = lookup(legs.read(as_of=number), bikes, ["bike_id"])
         closings.upsert(closing_legs(history).where("at >= changed_from"), number)
 
-    catch_up(folder, closings=for_each_batch(complete(bike_legs(trips, "trip_id")), update))
+    arriving = complete(bike_legs(trips, "trip_id"))
+    catch_up(folder, closings=arriving.writeStream.foreachBatch(update))
     return closings.read()
 
 
@@ -100,7 +109,8 @@ def follow_components(trips: DataFrame, folder: str) -> DataFrame:
         addition = Network.from_records(batch, START_STATION, END_STATION)
         labels.upsert(weak_component_changes(labels.read(as_of=number - 1), addition), number)
 
-    catch_up(folder, labels=for_each_batch(trips.select(START_STATION, END_STATION), update))
+    arriving = trips.select(START_STATION, END_STATION)
+    catch_up(folder, labels=arriving.writeStream.foreachBatch(update))
     current = store(labels.read(), "labels").frame
     sizes = store(current.groupBy("component").agg(F.count("*").alias("stations")), "sizes")
     return lookup(current, sizes, ["component"]).select("id", "component", "stations")
