@@ -221,12 +221,13 @@ def test_job_evaluation_and_saved_models_agree(spark, odd_dir):
 
 
 def test_predictions_depend_neither_on_other_test_flights_nor_on_row_order(spark, tmp_path):
-    train, test = random_flights(300, 2007), random_flights(200, 2008)
-    few = write_tables(tmp_path / "few", flight_lines=flight_rows({2007: train, 2008: test[:50]}))
+    # A tree only samples its rows when there are more than 10,000.
+    train, test = random_flights(25_000, 2007), random_flights(3000, 2008)
+    few = write_tables(tmp_path / "few", flight_lines=flight_rows({2007: train, 2008: test[:2000]}))
     all_rows = flight_rows({2007: train, 2008: test})
     many = write_tables(tmp_path / "many", flight_lines=all_rows[::-1])
     expected = rows_of(models.flight_delay_job(spark, few))
-    assert rows_of(models.flight_delay_job(spark, many))[:50] == expected
+    assert rows_of(models.flight_delay_job(spark, many))[:2000] == expected
 
 
 def test_cross_validation_equals_fitting_every_fold_apart(spark, odd_dir):

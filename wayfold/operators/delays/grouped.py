@@ -14,6 +14,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfold import settings
 from wayfold.operators.delays import newton
 from wayfold.operators.delays.categories import CATEGORIES, category_codes
 from wayfold.operators.delays.evaluation import log_loss
@@ -91,7 +92,8 @@ def _standardise(flights: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     labels. Features are also centred, which changes only the intercept.
     """
     label = F.col("binary_label").alias("label")
-    rows = with_labels(flights).select(group, "is_train", label, *_CODED, *_NUMBERS)
+    spread = flights.repartition(settings.shuffle_partitions(flights.sparkSession), "line_id")
+    rows = with_labels(spread).select(group, "is_train", label, *_CODED, *_NUMBERS)
     rows = uncoded = store(rows, "flights").frame
     codes = store(category_codes(rows.where("is_train"), _CODED, [group]), "codes")
     for name in _CODED:

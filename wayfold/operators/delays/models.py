@@ -6,10 +6,15 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    LogisticRegression,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from wayfold import settings
 from wayfold.operators.delays.features import (
     COMPONENTS,
     SCALED_FEATURES,
@@ -32,6 +37,18 @@ class TooFewFlights(ValueError):
     """There are not enough training flights to fit a model."""
 
 
+class RepeatableTree(DecisionTreeClassifier):
+    """A tree that does not depend on how its input was ordered or divided.
+
+    Bins are placed by a sample of rows drawn by position, so rows are first put in a fixed order.
+    """
+
+    def _fit(self, dataset: DataFrame) -> DecisionTreeClassificationModel:
+        rows = dataset.select("line_id", self.getFeaturesCol(), self.getLabelCol())
+        placed = rows.repartition(settings.shuffle_partitions(rows.sparkSession), "line_id")
+        return super()._fit(placed.sortWithinPartitions("line_id"))
+
+
 def logistic_stages(
     features: Sequence[str] = SCALED_FEATURES,
     strength: float = STRENGTH,
@@ -56,7 +73,7 @@ def tree_stages(
     components: int = len(COMPONENTS), max_depth: int = 5, max_bins: int = 32, seed: int = 42
 ) -> Stages:
     """Principal components and a Gini tree on them, which give `class_prediction`."""
-    classifier = DecisionTreeClassifier(
+    classifier = RepeatableTree(
         featuresCol="components",
         labelCol="class_label",
         predictionCol="class_prediction",

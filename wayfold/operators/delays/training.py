@@ -1,4 +1,4 @@
-"""The training flights, parsed once and laid out so that fitting is repeatable."""
+"""The training flights, parsed once for all the passes that fitting makes over them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold import settings
 from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS
 from wayfold.operators.flights.labels import CLASS_NAMES, with_labels
 from wayfold.scratch import store
@@ -25,18 +24,8 @@ class TrainingSet:
 
     @classmethod
     def of(cls, flights: DataFrame) -> TrainingSet:
-        """Store typed flights in an order that does not depend on how the input was divided.
-
-        A tree samples rows by position to place its bins, so the order decides which tree is grown.
-        """
-        partitions = settings.shuffle_partitions(flights.sparkSession)
-        stored = store(
-            with_labels(flights.select("line_id", *FLIGHT_COLUMNS))
-            .repartition(partitions, "line_id")
-            .sortWithinPartitions("line_id"),
-            "training",
-            late=F.count_if(F.col("binary_label") == 1),
-        )
+        labelled = with_labels(flights.select("line_id", *FLIGHT_COLUMNS))
+        stored = store(labelled, "training", late=F.count_if(F.col("binary_label") == 1))
         # Declaring the classes saves the tree a pass, and keeps those that no flight has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_NAMES)}}
         frame = stored.frame.withMetadata("class_label", classes)

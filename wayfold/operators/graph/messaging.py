@@ -78,6 +78,8 @@ def sending_along(links: Stored) -> Iterator[Send]:
         return state.join(laid_out, keys).drop("_part")
 
     try:
+        # Otherwise every step of the first plan would set about filling the cache at once.
+        laid_out.count()
         yield send
     finally:
         laid_out.unpersist()

@@ -137,6 +137,7 @@ def _advance(state: DataFrame, send: Send, searches: list[str], steps: int) -> D
 
 
 def _trace_back(network: Network, reached: Stored, length: int | None) -> DataFrame:
+    """Grow paths from the goals at `length` hops towards the sources. No length gives no paths."""
     paths = reached.frame.where(F.col("is_goal") & (F.col("hops") == length)).selectExpr(
         "src AS dst",
         "hops",

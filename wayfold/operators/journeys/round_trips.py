@@ -187,7 +187,10 @@ def _split(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The legs of the vehicles that have few, and of those that have many or None."""
     few, many = split_by_group_size(legs, vehicle, drop_copies)
-    return few.where(HAS_BOTH_ENDS), None if many is None else complete(many, vehicle)
+    if many is not None:
+        # They are read several times, which must not mean scanning all other trips as well.
+        many = store(complete(many, vehicle), "legs").frame
+    return few.where(HAS_BOTH_ENDS), many
 
 
 def _matches(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:

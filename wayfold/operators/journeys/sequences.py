@@ -21,7 +21,7 @@ def first_returns(trips: DataFrame) -> DataFrame:
     ordinary, hot = _split_hot_bikes(trips)
     paired = _with_return(complete(ordinary).distinct(), sliced=False)
     if hot is not None:
-        legs = complete(hot).distinct()
+        legs = store(complete(hot).distinct(), "legs").frame
         moment = ["bike_id", "src", "dst", "at"]
         moments = store(legs.groupBy(*moment).agg(F.min("trip_id").alias("trip_id")), "moments")
         returns = store(_with_return(moments.frame, sliced=True).drop("trip_id"), "returns")
