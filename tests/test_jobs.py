@@ -126,6 +126,18 @@ def test_graph_jobs_read_csv_files(spark, trip_csv_folder, loaded_trips_dir):
     assert_matches_sql(quickest, patterns_sql.QUICKEST_ROUND_TRIPS, loaded_trips_dir)
 
 
+def test_all_columns_of_csv_files_become_attributes_of_the_edges(spark, tmp_path):
+    stations = "start_station_name,end_station_name"
+    (tmp_path / "201805-a.csv").write_text(f"{stations},trip_id\nA,B,17\n")
+    (tmp_path / "201806-b.csv").write_text(f"latitude,{stations}\n37.7,B,C\n")
+    station_graph.build_graph(spark, f"{tmp_path}/*.csv", str(tmp_path / "graph"))
+    graph = station_graph.read_graph(spark, str(tmp_path / "graph"))
+    first, second = graph.edges.orderBy("src").collect()
+    assert (first.trip_id, first.file_month, first.latitude) == (17, "2018-05", None)
+    assert (second.dst, second.file_month, second.latitude) == ("C", "2018-06", "37.7")
+    assert second.trip_id is not None
+
+
 def test_a_sample_of_everything_gives_the_whole_graphs_components(
     spark, trip_csv_folder, loaded_trips_dir, tmp_path
 ):

@@ -57,6 +57,20 @@ def test_slow_round_trips_with_many_tied_legs(any_spark, tmp_path):
     assert_matches_sql(found, patterns_sql.QUICKEST_ROUND_TRIPS, data_dir)
 
 
+@pytest.mark.parametrize("busy_pace", [50, 104, 200])
+def test_a_busy_bike_beats_ties_with_or_trails_the_others(spark, tmp_path, busy_pace):
+    paces = {"busy": busy_pace, **{str(bike): 95 + bike for bike in range(10)}}
+    trips = [
+        trip(0, *route, bike, clock(1_000 + pace * leg - len(bike)))
+        for bike, pace in paces.items()
+        for leg, route in enumerate(["AB", "BC", "CA"])
+    ]
+    trips += [trips[0]] * 600 + [trip(0, "A", "D", "busy", clock(9 * n)) for n in range(600)]
+    data_dir = write_tables(tmp_path, trips=[row | {"trip_id": n} for n, row in enumerate(trips)])
+    found = patterns.round_trips(spark, data_dir)
+    assert_matches_sql(found, patterns_sql.QUICKEST_ROUND_TRIPS, data_dir)
+
+
 def test_closing_trips_around_one_very_busy_route(spark, tmp_path):
     shuttle = [trip(n, "B", "C", start=clock(30 * (n % 590))) for n in range(1, 700)]
     data_dir = write_tables(tmp_path, trips=[*shuttle, *random_trips(120, "ABCDE", ["1"])])

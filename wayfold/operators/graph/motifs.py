@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, permutations
@@ -77,12 +77,16 @@ def find(graph: Graph, pattern: Pattern, drop_copies: bool = False) -> DataFrame
     where it lands, after a single shuffle. Large ones are matched as routes first, and parallel
     edges are multiplied out only for the routes that match.
     """
-    small, large = None, graph.edges.distinct() if drop_copies else graph.edges
+
+    def without_copies(edges: DataFrame) -> DataFrame:
+        return edges.distinct() if drop_copies else edges
+
+    small, large = None, without_copies(graph.edges)
     if pattern.same:
-        small, large = split_by_group_size(graph.edges, pattern.same, drop_copies)
+        small, large = split_by_group_size(graph.edges, pattern.same, without_copies)
     parts = []
     if small is not None:
-        parts.append(match_small_groups(small, pattern))
+        parts.append(match_small_groups(without_copies(small), pattern))
     if large is not None:
         parts.append(_match_large_groups(large, pattern))
     matches = reduce(DataFrame.unionByName, parts)
@@ -91,18 +95,20 @@ def find(graph: Graph, pattern: Pattern, drop_copies: bool = False) -> DataFrame
 
 
 def split_by_group_size(
-    edges: DataFrame, keys: Sequence[str], drop_copies: bool = False
+    edges: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The edges of the groups that suit `match_small_groups`, and those of the others or None.
 
-    The former are partitioned by group, which serves every later step that works within a group.
+    A group may be large only because one edge repeats, so large groups are counted again after
+    `condense` has merged what it can. They are stored, as they will be read several times. Small
+    groups are partitioned by `keys`, which serves every later step that works within a group.
     """
     most_rows = settings.small_group_rows(edges.sparkSession)
     small, large = split_large_groups(edges.dropna(subset=list(keys)), keys, most_rows)
-    small = small.repartition(*keys)
-    if not drop_copies:
-        return small, large
-    return small.distinct(), None if large is None else large.distinct()
+    if large is not None:
+        shrunk, large = split_large_groups(store(condense(large), "edges").frame, keys, most_rows)
+        small = small.unionByName(shrunk)
+    return small.repartition(*keys), large
 
 
 def match_small_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:

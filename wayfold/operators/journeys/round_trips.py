@@ -55,10 +55,14 @@ def quickest_round_trips(
         "struct(-at AS earliness, start_time) AS opening",
         "struct(at, end_time IS NULL AS unfinished, end_time) AS closing",
     )
-    few, many = _split(legs, vehicle)
+    # A round trip through a leg with k identical copies already fills the result.
+    few, many = _split(legs, vehicle, copies_that_matter=k)
     quickest = _quickest(few, None, vehicle, k)
     if many is not None:
-        quickest = _first(quickest.union(_quickest_of_busy_vehicles(many, vehicle, k)), k)
+        so_far = store(quickest, "quickest", slowest=F.max(F.expr(_DURATION)))
+        time_to_beat = so_far.metrics["slowest"] if so_far.rows == k else None
+        others = _quickest_of_busy_vehicles(many, vehicle, k, time_to_beat)
+        quickest = _first(so_far.frame.union(others), k)
     return quickest.selectExpr(
         *_STATIONS, "opening.start_time", "closing.end_time", f"{_DURATION} AS duration"
     )
@@ -101,10 +105,10 @@ def closing_legs(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
     `n_matches` counts the round trips that a leg ends, and `duration` is the least time from the
     start of one of them to its own start.
     """
-    few, many = _split(legs, vehicle, drop_copies=True)
+    few, many = _split(legs, vehicle)
     own_columns = (f"ca.{name}" for name in legs.columns if name not in vehicle)
     closed = (
-        _matches(few, vehicle)
+        _matches(few.distinct(), vehicle)
         .select(*vehicle, *own_columns, F.col("ab.at").alias("started"))
         .groupBy(*legs.columns)
         .agg(F.count("*").alias("n_matches"), F.max("started").alias("started"))
@@ -150,15 +154,20 @@ def _quickest(few: DataFrame, many: DataFrame | None, group: Sequence[str], k: i
     return _first(candidates.where("opening IS NOT NULL"), k)
 
 
-def _quickest_of_busy_vehicles(legs: DataFrame, vehicle: Sequence[str], k: int) -> DataFrame:
+def _quickest_of_busy_vehicles(
+    legs: DataFrame, vehicle: Sequence[str], k: int, time_to_beat: int | None
+) -> DataFrame:
     """Quick round trips lie within short stretches of time, which make small groups again.
 
-    The search widens until it has found `k` round trips, so the result is exact.
+    The search widens until it has found `k` round trips or covers `time_to_beat`, so it is exact.
     """
-    for horizon in _HORIZONS:
+    horizons = _HORIZONS
+    if time_to_beat is not None:
+        horizons = [*(horizon for horizon in horizons if horizon < time_to_beat), time_to_beat]
+    for horizon in horizons:
         within = _quickest(*_bursts(legs, vehicle, horizon), [*vehicle, "burst"], k)
         found = store(within.where(f"{_DURATION} <= {horizon}"), "quickest")
-        if found.rows == k:
+        if horizon == time_to_beat or found.rows == k:
             return found.frame
     return timelines.top_candidates(legs, vehicle, _quickest_first(), k)
 
@@ -183,13 +192,16 @@ def _bursts(
 
 
 def _split(
-    legs: DataFrame, vehicle: Sequence[str], drop_copies: bool = False
+    legs: DataFrame, vehicle: Sequence[str], copies_that_matter: int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The legs of the vehicles that have few, and of those that have many or None."""
-    few, many = split_by_group_size(legs, vehicle, drop_copies)
-    if many is not None:
-        # They are read several times, which must not mean scanning all other trips as well.
-        many = store(complete(many, vehicle), "legs").frame
+
+    def condense(busy: DataFrame) -> DataFrame:
+        counted = complete(busy, vehicle).groupBy(*busy.columns).count()
+        copies = F.sequence(F.lit(1), F.least("count", F.lit(copies_that_matter)))
+        return counted.withColumn("copy", F.explode(copies)).select(*busy.columns)
+
+    few, many = split_by_group_size(legs, vehicle, condense)
     return few.where(HAS_BOTH_ENDS), many
 
 

@@ -34,38 +34,43 @@ COLUMNS = (
 REQUIRED_COLUMNS = (START_STATION, END_STATION, "start_time", "end_time", "bike_id")
 
 _MONTH_IN_NAME = r"\A([0-9]{4})-?([0-9]{2}).*"
+_PLAIN_NAME = r"\A[a-z][a-z0-9_]*\z"
+_TAKEN_NAMES = ("line_id", "file_name", "src", "dst")
+_MOST_COLUMNS = 1000
 
 
 class TripFiles:
     """CSV files given as `line_id, file_name, line`. A file's first line is its header."""
 
-    def __init__(self, lines: DataFrame, columns: Sequence[str] = COLUMNS):
+    def __init__(self, lines: DataFrame):
         self._lines = lines
-        self._columns = columns
-        header, names = F.col("header"), F.col("names")
-        layouts = (
-            lines.groupBy("file_name")
-            .agg(F.min_by("line", "line_id").alias("header"))
-            .withColumn(
-                "names", F.when(is_well_quoted(header), csv_fields(header)).otherwise(F.array())
-            )
-            .select(
-                "file_name",
-                "header",
-                F.transform(
-                    F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1
-                ).alias("positions"),
-                F.array_except(F.lit(list(REQUIRED_COLUMNS)), names).alias("missing_columns"),
-            )
+        header = F.col("header")
+        names = F.when(is_well_quoted(header), csv_fields(header)).otherwise(F.array())
+        headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
+        self._headers = store(headers.withColumn("names", names), "headers")
+
+    def columns(self) -> list[str]:
+        """The usual `COLUMNS`, then all other plain lower-case names that some header has."""
+        name = F.col("name")
+        others = (
+            self._headers.frame.select(F.explode("names").alias("name"))
+            .where(name.rlike(_PLAIN_NAME) & ~name.isin(*COLUMNS, *_TAKEN_NAMES))
+            .distinct()
+            .take(_MOST_COLUMNS + 1)
         )
-        self._layouts = store(layouts, "layouts")
+        if len(others) > _MOST_COLUMNS:
+            raise ValueError(f"the headers name over {_MOST_COLUMNS} columns; are some missing?")
+        return [*COLUMNS, *sorted(row.name for row in others)]
 
-    def records(self) -> DataFrame:
+    def records(self, columns: Sequence[str] = COLUMNS) -> DataFrame:
         """One row per data line, with the columns as text. Empty and absent fields are null."""
+        positions = F.transform(
+            F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1
+        )
+        layouts = self._headers.select("file_name", "header", positions.alias("positions"))
         line = F.col("line")
-        readable = self._lines.where((line != "") & is_well_quoted(line))
         return (
-            lookup(readable, self._layouts, ["file_name"])
+            lookup(self._lines.where((line != "") & is_well_quoted(line)), layouts, ["file_name"])
             .where(line != F.col("header"))
             # The one-row generator keeps later filters from parsing the line again.
             .withColumn("fields", F.explode(F.array(csv_fields(line))))
@@ -74,7 +79,7 @@ class TripFiles:
                 "file_name",
                 *(
                     f"nullif(get(fields, positions[{i}]), '') AS `{name}`"
-                    for i, name in enumerate(self._columns)
+                    for i, name in enumerate(columns)
                 ),
             )
         )
@@ -85,8 +90,8 @@ class TripFiles:
 
     def incomplete_files(self) -> DataFrame:
         """`file_name, missing_columns` of files that lack a station name, a time or the bike."""
-        layouts = self._layouts.frame
-        return layouts.where(F.size("missing_columns") > 0).select("file_name", "missing_columns")
+        missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names").alias("missing_columns")
+        return self._headers.frame.select("file_name", missing).where("size(missing_columns) > 0")
 
     def set_aside(self, folder: str) -> None:
         """Write the broken lines and the incomplete files to two new tables under `folder`."""
@@ -104,14 +109,17 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trips from a Parquet table, or from CSV files with a header and all columns as text.
 
-    A trip from a file gets a hash of its fields as `trip_id`, so that a sample does not depend on
-    how the files are split. Its `file_month` is the yyyyMM that the file's name starts with, or
-    else that name.
+    Where a file gives no `trip_id`, a hash of the fields stands in, so that a sample does not
+    depend on how the files are split. Where it gives no `file_month`, that is the yyyyMM which its
+    name starts with, or else the name.
     """
     if holds_parquet(spark, path):
-        return spark.read.schema(SCHEMAS["trips"]).parquet(path)
-    file_month = F.regexp_replace(base_name("file_name"), _MONTH_IN_NAME, "$1-$2")
-    records = TripFiles(read_lines(spark, path)).records()
-    return records.select(
-        F.xxhash64(*COLUMNS).alias("trip_id"), file_month.alias("file_month"), *COLUMNS
-    )
+        return spark.read.parquet(path)
+    files = TripFiles(read_lines(spark, path))
+    columns = list(dict.fromkeys(["trip_id", "file_month", *files.columns()]))
+    named_month = F.regexp_replace(base_name("file_name"), _MONTH_IN_NAME, "$1-$2")
+    filled = {
+        "trip_id": F.coalesce(F.col("trip_id").try_cast("long"), F.xxhash64(*COLUMNS)),
+        "file_month": F.coalesce("file_month", named_month),
+    }
+    return files.records(columns).withColumns(filled).select(*columns)
