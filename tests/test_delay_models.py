@@ -144,12 +144,13 @@ def test_components_are_the_oriented_eigenvectors_of_the_covariance(spark, data_
 
 def test_logistic_model_is_near_the_minimum_and_scores_by_its_weights(spark, data_dir):
     train, test = flights_of(data_dir)
-    terms, scored, curve = results(
+    terms, scored, curve, bands = results(
         spark,
         data_dir,
         models.logistic_regression,
         models.delay_binary_classifier,
         models.delay_threshold_curve,
+        models.delay_model_calibration,
     )
     terms = terms.set_index("term")
     weights, intercept = terms.weight[list(SCALED_FEATURES)].to_numpy(), terms.weight["intercept"]
@@ -167,6 +168,10 @@ def test_logistic_model_is_near_the_minimum_and_scores_by_its_weights(spark, dat
     assert list(curve.false_alarms) == list(flagged @ (1 - scored.label.to_numpy()))
     assert set(curve.late_flights + curve.other_flights) == {len(test)}
 
+    in_band = scored.groupby((scored.probability * 10).astype(int))
+    expected = in_band.agg({"line_id": "size", "probability": "mean", "label": "mean"})
+    np.testing.assert_allclose(bands, np.c_[expected.index, expected])
+
 
 def test_tree_is_about_as_accurate_as_one_without_bins(spark, medium_dir):
     train, test = flights_of(medium_dir)
@@ -335,6 +340,7 @@ def one_training_flight(tmp_path_factory) -> str:
         models.delay_model_evaluation,
         models.delay_threshold_curve,
         models.delay_model_tuning,
+        models.delay_model_calibration,
         models.delay_schedule_forecast,
         models.delay_models_per_destination,
         models.delay_saved_model_scoring,

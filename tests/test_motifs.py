@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from wayfold.operators.graph.core import Graph
-from wayfold.operators.graph.motifs import CYCLE, SHORTCUT, Pattern, find
+from wayfold.operators.graph.motifs import find
+from wayfold.operators.graph.pattern import CYCLE, SHORTCUT, Pattern
 from wayfold.sources.tables import literal_table
 
 PATTERNS = {
     "cycle": CYCLE,
+    "cycle in order": replace(CYCLE, same=["bike"], rising="n"),
     "shortcut of one bike": replace(SHORTCUT, same=["bike"], different=[("a", "c")]),
     "triangle with a tail": Pattern([("d", "da", "a"), *CYCLE.steps]),
     "open path": Pattern([("a", "ab", "b"), ("b", "bc", "c")], absent=[("a", "c")], same=["bike"]),
@@ -39,6 +41,8 @@ def brute_force_matches(edges, pattern: Pattern) -> list[tuple]:
         bikes = {bike for *_, bike in chosen}
         if not fits or (pattern.same and (len(bikes) > 1 or None in bikes)):
             continue
+        if pattern.rising and any(a[0] >= b[0] for a, b in pairwise(chosen)):
+            continue
         routes = {(src, dst) for _, src, dst, bike in edges if not pattern.same or bike in bikes}
         if any((bound[a], bound[b]) in routes for a, b in pattern.absent):
             continue
@@ -63,12 +67,18 @@ def test_find_equals_brute_force(any_spark, name):
     assert found_matches(graph_of(any_spark, edges), PATTERNS[name]) == expected
 
 
-def test_routes_with_many_parallel_edges_are_multiplied_out_in_full(spark):
-    edges = [(n, *route, 1) for n, route in enumerate(["AB"] * 100 + ["BA"] * 40)]
-    pattern = Pattern([("a", "ab", "b"), ("b", "ba", "a")])
+@pytest.mark.parametrize("rising", [None, "n"])
+def test_routes_with_many_parallel_edges_are_multiplied_out_in_full(spark, rising):
+    edges = [(n // 4, *route, 1) for n, route in enumerate(["AB", "AB", "BA"] * 70)]
+    pattern = Pattern([("a", "ab", "b"), ("b", "ba", "a")], rising=rising)
     assert found_matches(graph_of(spark, edges), pattern) == brute_force_matches(edges, pattern)
 
 
+def test_trillions_of_combinations_in_the_wrong_order_are_never_tried(spark):
+    edges = [(n, *("AB", "CA", "BC")[n // 10_000], 1) for n in range(30_000)]
+    assert find(graph_of(spark, edges), replace(CYCLE, rising="n")).count() == 0
+
+
 def test_matches_carry_the_attributes_of_vertices_and_edges(spark):
     graph = graph_of(spark, [(1, "A", "B", 7)])
     described = Graph(graph.vertices.withColumn("code", F.ascii("id")), graph.edges)

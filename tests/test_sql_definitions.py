@@ -15,6 +15,7 @@ from wayfold.plans.trips import ingest_sql as trip_ingest_sql
 
 DEFINITIONS = {
     "airport_pagerank": airports_sql.AIRPORT_RANKS,
+    "airport_connections": airports_sql.AIRPORT_DISTANCES,
     "aircraft_round_trips": airports_sql.AIRCRAFT_ROUND_TRIPS,
     "string_index": features_sql.CATEGORY_CODES,
     "vector_assemble": features_sql.RAW_FEATURE_ROWS,

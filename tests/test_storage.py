@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -30,9 +32,10 @@ def test_a_chosen_folder_applies_inside_its_block_and_its_threads(spark, tmp_pat
     assert str(tmp_path) not in scratch_path(spark, "numbers")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_only_local_mode_falls_back_to_the_temporary_folder(spark, monkeypatch):
     monkeypatch.setattr(settings, "CHECKPOINT_DIR", "spark.wayfold.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_path(spark, "numbers").startswith(f"{tempfile.gettempdir()}/wayfold-")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors share"):
         scratch_path(spark, "numbers")

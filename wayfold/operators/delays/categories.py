@@ -34,7 +34,8 @@ def category_codes(
         .agg(F.count("*").alias("train_flights"))
     )
     order = [F.desc("train_flights"), "category"]
-    return number_within_groups(counts, [*group, "feature"], order, "code")
+    numbered = number_within_groups(counts, [*group, "feature"], order, "code")
+    return numbered.withColumn("code", F.col("code").cast("int"))
 
 
 class CategoryCoder(Estimator):

@@ -65,3 +65,16 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
             flights("binary_label = 0 AND cutoff <= last_cutoff", "false_alarms"),
         )
     )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per `band` of probability: its `flights`, their `mean_probability`, and their `late_share`.
+
+    The two agree where probabilities can be taken at their word.
+    """
+    band = F.least((F.col("probability") * bands).cast("int"), F.lit(bands - 1))
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("flights"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("binary_label").alias("late_share"),
+    )

@@ -1,72 +1,30 @@
-"""Pattern matching: cycles, shortcuts and any other arrangement of named vertices and edges."""
+"""Finding every match of a pattern among the edges of a graph, with all their attributes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
 from wayfold.operators.graph.core import Graph
-from wayfold.operators.graph.triangles import CORNERS, triangles, vertex_pairs
+from wayfold.operators.graph.pattern import (
+    Pattern,
+    Step,
+    loop_condition,
+    named_ends,
+    shared_columns,
+)
+from wayfold.operators.graph.route_motifs import match_routes
+from wayfold.operators.ranking import number_within_groups
 from wayfold.operators.skew import expand, lookup, split_large_groups
 from wayfold.scratch import Stored, store
 
-Step = tuple[str, str, str]
-Pair = tuple[str, str]
-
 _EDGES_PER_BUNDLE = 32
 
 
-@dataclass(frozen=True)
-class Pattern:
-    """What to match.
-
-    steps:     `(source, edge, target)` names. Each step shares a vertex name with an earlier one.
-    absent:    `(source, target)` names between which there must be no edge.
-    different: pairs of names that must be different vertices. Any other names may stand for the
-               same vertex or edge, so a lone self-loop matches a cycle of any length.
-    same:      edge attributes, such as the bike, that must be equal and not null in a match.
-    """
-
-    steps: Sequence[Step]
-    absent: Sequence[Pair] = ()
-    different: Sequence[Pair] = ()
-    same: Sequence[str] = ()
-
-    def __post_init__(self):
-        known = set()
-        for source, edge, target in self.steps:
-            if known and not known & {source, target}:
-                raise ValueError(f"edge {edge!r} shares no vertex with the steps before it")
-            known |= {source, target}
-        names = [*known, *self.edge_names, *self.same]
-        if not known or len(set(names)) < len(names):
-            raise ValueError("a pattern needs at least one step, and every edge a name of its own")
-        if unknown := {name for pair in (*self.absent, *self.different) for name in pair} - known:
-            raise ValueError(f"no step has the vertices {sorted(unknown)}")
-
-    @property
-    def vertex_names(self) -> list[str]:
-        return list(dict.fromkeys(name for step in self.steps for name in step[::2]))
-
-    @property
-    def edge_names(self) -> list[str]:
-        return [edge for _, edge, _ in self.steps]
-
-    @property
-    def vertex_condition(self) -> str:
-        return " AND ".join(["true", *(f"`{a}` != `{b}`" for a, b in self.different)])
-
-
-CYCLE = Pattern([("a", "ab", "b"), ("b", "bc", "c"), ("c", "ca", "a")])
-SHORTCUT = Pattern([("a", "ab", "b"), ("b", "bc", "c"), ("a", "ac", "c")])
-
-
 def find(graph: Graph, pattern: Pattern, drop_copies: bool = False) -> DataFrame:
     """Every match, with one struct column for each vertex and edge name, holding all attributes.
 
@@ -144,140 +102,58 @@ def match_small_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
     for source, target in pattern.absent:
         fills_gap = f"_edge -> _edge.src = `{source}` AND _edge.dst = `{target}`"
         matches = matches.where(f"exists(_edges_at[`{source}`], {fills_gap}) IS NOT TRUE")
-    return matches.where(pattern.vertex_condition).drop("_edges_at")
-
+    return matches.where(pattern.vertex_condition).where(pattern.edge_condition).drop("_edges_at")
 
-def match_routes(routes: Stored, pattern: Pattern) -> DataFrame:
-    """Matches among routes of `src, dst, n_trips`. Vertices are ids, and edges their trip counts.
 
-    If the pattern holds a triangle, matching starts there, as triangles can be found without
-    walking through hubs.
-    """
-
-    def between(source: str, target: str, *columns: Column) -> Stored:
-        fitting = routes.where(_fits(source, target))
-        return fitting.select(*pattern.same, *_ends(source, target), *columns)
-
-    def counts(source: str, edge: str, target: str) -> Stored:
-        return between(source, target, F.col("n_trips").alias(edge))
-
-    start = next(filter(_is_triangle, combinations(pattern.steps, 3)), pattern.steps[:1])
-    if len(start) == 3:
-        matches = _match_triangle(routes, Pattern(start, same=pattern.same))
-    else:
-        matches = counts(*start[0]).frame
-    remaining = [step for step in pattern.steps if step not in start]
-    while remaining:
-        # Steps with both ends known only remove matches, so they go before those that add some.
-        step = max(remaining, key=lambda s: sum(name in matches.columns for name in s[::2]))
-        remaining.remove(step)
-        options = counts(*step)
-        matches = expand(matches, options, _shared(matches, options.frame))
-    for source, target in pattern.absent:
-        gap = between(source, target)
-        matches = lookup(matches, gap, gap.frame.columns, "left_anti")
-    return matches.where(pattern.vertex_condition)
-
-
-def cycles(routes: Stored) -> DataFrame:
-    """`a_id, b_id, c_id, n_matches`: directed cycles of three edges, and the ways to ride each.
-
-    Where busy routes give more ways than a bigint holds, `n_matches` is null.
-    """
-    ways = "try_multiply(try_multiply(ab, bc), ca) AS n_matches"
-    return match_routes(routes, CYCLE).selectExpr("a AS a_id", "b AS b_id", "c AS c_id", ways)
-
-
-def shortcuts(routes: Stored) -> DataFrame:
-    """The routes that can also be ridden with one stop, with their number of `stopovers`.
+def _match_large_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
+    """Match routes, then multiply out their parallel edges.
 
-    `best_stopover` is the one whose quieter leg has the most trips, the smallest id if tied.
+    A route's edges are cut into consecutive bundles. A block is one bundle for each step, and so a
+    bounded piece of work that can go to any task.
     """
-    return (
-        match_routes(routes.where("src != dst"), SHORTCUT)
-        .groupBy(F.expr("a AS src"), F.expr("c AS dst"), F.expr("ac AS n_trips"))
-        .agg(
-            F.expr("count(*) AS stopovers"),
-            F.expr("min(struct(-least(ab, bc) AS scarcity, b)).b AS best_stopover"),
-        )
-    )
-
-
-def one_way_routes(edges: DataFrame) -> DataFrame:
-    """`src, dst, n_trips` of the routes with no edge straight back, in a single aggregation."""
-    pairs = vertex_pairs(edges.selectExpr("src", "dst", "1L AS n_trips"))
-    return pairs.where("onward = 0 OR back = 0").selectExpr(
-        "if(back = 0, src, dst) AS src", "if(back = 0, dst, src) AS dst", "onward + back AS n_trips"
-    )
-
-
-def _fits(source: str, target: str) -> str:
-    return "src = dst" if source == target else "true"
-
-
-def _ends(source: str, target: str) -> list[Column]:
-    return [F.col(end).alias(name) for name, end in {source: "src", target: "dst"}.items()]
-
-
-def _shared(left: DataFrame, right: DataFrame) -> list[str]:
-    return [name for name in right.columns if name in left.columns]
-
-
-def _is_triangle(steps: Sequence[Step]) -> bool:
-    sides = {frozenset((source, target)) for source, _, target in steps if source != target}
-    return len(sides) == 3 and len(frozenset.union(*sides)) == 3
-
-
-def _match_triangle(routes: Stored, pattern: Pattern) -> DataFrame:
-    """Try the six ways to lay three vertex names on the corners of every triangle."""
-    layouts = []
-    for corners in permutations(CORNERS):
-        corner = dict(zip(pattern.vertex_names, corners))
-        counts = [corner[source] + corner[target] for source, _, target in pattern.steps]
-        # Where two corners are one vertex, swapping them would repeat a match.
-        distinct = [f"{a} != {b}" for a, b in combinations(corners, 2) if a > b]
-        fits = " AND ".join([*(f"{count} > 0" for count in counts), *distinct])
-        layouts.append(", ".join([fits, *corners, *counts]))
-    columns = ", ".join(f"`{name}`" for name in (*pattern.vertex_names, *pattern.edge_names))
-    stacked = f"stack({len(layouts)}, {', '.join(layouts)}) AS (_fits, {columns})"
-    laid_out = triangles(routes.frame, pattern.same).selectExpr(*pattern.same, stacked)
-    return laid_out.where("_fits").drop("_fits")
-
-
-def _match_large_groups(edges: DataFrame, pattern: Pattern) -> DataFrame:
-    """Match routes, then multiply out their parallel edges in evenly spread, bounded bundles."""
     route = [*pattern.same, "src", "dst"]
-    numbered = store(edges.withColumn("_row", F.monotonically_increasing_id()), "edges").frame
-    routes = store(numbered.groupBy(*route).agg(F.count("*").alias("n_trips")), "routes")
-
-    def bundle_count(n_trips: str) -> Column:
-        return F.ceil(F.col(n_trips) / _EDGES_PER_BUNDLE)
-
-    sizes = routes.select(*route, bundle_count("n_trips").alias("_bundles"))
+    order = F.col(pattern.rising) if pattern.rising else F.xxhash64(*edges.columns)
     bundles = store(
-        lookup(numbered, sizes, route)
-        .groupBy(*route, F.pmod(F.xxhash64("_row"), "_bundles").alias("_bundle"))
-        .agg(F.collect_list(F.struct(*edges.columns)).alias("_edges")),
+        number_within_groups(edges, route, [order], "_place")
+        .groupBy(*route, F.expr(f"_place div {_EDGES_PER_BUNDLE} AS _bundle"))
+        .agg(
+            F.collect_list(F.struct(*edges.columns)).alias("_edges"),
+            F.count("*").alias("n_trips"),
+            F.min(order).alias("_first"),
+            F.max(order).alias("_last"),
+        ),
         "bundles",
     )
-
-    blocks = match_routes(routes, pattern)
-    for edge in pattern.edge_names:
-        numbers = F.explode(F.sequence(F.lit(0), bundle_count(edge) - 1))
-        blocks = blocks.withColumn(f"_{edge}_bundle", numbers).drop(edge)
-    matches = blocks = store(blocks, "blocks").frame
-    for source, edge, target in pattern.steps:
-        contents = bundles.where(_fits(source, target)).select(
-            *pattern.same,
-            *_ends(source, target),
-            F.col("_bundle").alias(f"_{edge}_bundle"),
-            F.col("_edges").alias(edge),
-        )
-        matches = lookup(matches, contents, _shared(blocks, contents.frame), origin=blocks)
+    spans = store(bundles.frame.drop("_edges"), "spans")
+    matches = blocks = store(_blocks(spans, pattern), "blocks").frame
+    for step in pattern.steps:
+        contents = _bundles_of(bundles, pattern, step, F.col("_edges").alias(step[1]))
+        matches = lookup(matches, contents, shared_columns(blocks, contents.frame), origin=blocks)
     matches = matches.repartition(settings.shuffle_partitions(edges.sparkSession), *blocks.columns)
     for edge in pattern.edge_names:
         matches = matches.withColumn(edge, F.explode(edge)).drop(f"_{edge}_bundle")
-    return matches
+    return matches.where(pattern.edge_condition)
+
+
+def _blocks(spans: Stored, pattern: Pattern) -> DataFrame:
+    """The vertices and bundle numbers of all blocks, except those whose edges cannot be rising."""
+    routes = spans.frame.groupBy(*pattern.same, "src", "dst").agg(F.sum("n_trips").alias("n_trips"))
+    blocks = match_routes(store(routes, "routes"), pattern).drop(*pattern.edge_names)
+    for position, step in enumerate(pattern.steps):
+        options = _bundles_of(spans, pattern, step, "_first", "_last")
+        blocks = expand(blocks, options, shared_columns(blocks, options.frame))
+        if pattern.rising and position:
+            blocks = blocks.where("_reached < _last")
+        reached = F.greatest("_reached", "_first") if position else F.col("_first")
+        blocks = blocks.withColumn("_reached", reached).drop("_first", "_last")
+    return blocks.drop("_reached")
+
+
+def _bundles_of(bundles: Stored, pattern: Pattern, step: Step, *columns: Column | str) -> Stored:
+    source, edge, target = step
+    number = F.col("_bundle").alias(f"_{edge}_bundle")
+    fitting = bundles.where(loop_condition(source, target))
+    return fitting.select(*pattern.same, *named_ends(source, target), number, *columns)
 
 
 def _attach_vertices(matches: DataFrame, vertices: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from wayfold.scratch import Stored, store
 # The longest path looked for, unless the caller or a request says otherwise.
 MAX_HOPS = 5
 
-_HOPS_PER_WRITE = 5
+_HOPS_TO_FIRST_WRITE, _HOPS_PER_LATER_WRITE = 5, 10
 _MOST_PATHS = 2**63 - 1
 
 
@@ -38,7 +38,7 @@ def shortest_paths(
     searched = 0
     with sending_along(links.select("src", "dst")) as send:
         while True:
-            steps = min(_HOPS_PER_WRITE, max_hops - searched)
+            steps = _next_steps(searched, max_hops)
             searched += steps
             reached = store(
                 _advance(state, send, [], steps).join(goals, "src", "left"),
@@ -82,7 +82,7 @@ def answer_path_requests(
     searched, settled = 0, []
     with sending_along(links) as send:
         while True:
-            steps = min(_HOPS_PER_WRITE, max((pending.metrics["furthest"] or 0) - searched, 0))
+            steps = _next_steps(searched, pending.metrics["furthest"] or 0)
             searched += steps
             wanted = state.join(pending.frame.select("origin").distinct(), "origin", "left_semi")
             reached = store(
@@ -118,6 +118,11 @@ def _links(network: Network, **marks: Column) -> Stored:
     return store(between.unionByName(to_self, allowMissingColumns=True), "links")
 
 
+def _next_steps(searched: int, limit: int) -> int:
+    stride = _HOPS_PER_LATER_WRITE if searched else _HOPS_TO_FIRST_WRITE
+    return max(0, min(stride, limit - searched))
+
+
 def _first_state(starts: DataFrame) -> DataFrame:
     return starts.selectExpr("*", "0 AS hops", "1L AS n_paths", "true AS fresh")
 

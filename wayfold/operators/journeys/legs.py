@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.times import minute_of_day, parse_seconds
 from wayfold.operators.flights.cleaning import flown_routes, is_named
-from wayfold.operators.graph.motifs import CYCLE, Pattern
+from wayfold.operators.graph.pattern import CYCLE, Pattern
 from wayfold.sources.trip_files import END_STATION, START_STATION
 
 BIKE = ("bike_id",)
@@ -19,7 +19,7 @@ AIRCRAFT_DAY = ("tail_num", "year", "month", "day_of_month")
 
 def round_trip_pattern(vehicle: Sequence[str]) -> Pattern:
     """Three legs of one vehicle back to the first station. Only the last may be a self-loop."""
-    return replace(CYCLE, different=[("a", "b"), ("b", "c")], same=vehicle)
+    return replace(CYCLE, different=[("a", "b"), ("b", "c")], same=vehicle, rising="at")
 
 
 def bike_legs(trips: DataFrame, *columns: str) -> DataFrame:

@@ -24,7 +24,6 @@ from wayfold.operators.journeys.legs import BIKE, bike_legs, complete, round_tri
 from wayfold.operators.skew import lookup
 from wayfold.scratch import store
 
-_IN_ORDER = "ab.at < bc.at AND bc.at < ca.at"
 _STATIONS = ("a AS a_id", "b AS b_id", "c AS c_id")
 _DURATION = "closing.at + opening.earliness"
 # A busy vehicle's round trips are looked for within half an hour, then a day, then without limit.
@@ -33,8 +32,7 @@ _HORIZONS = (1800, 86_400)
 
 def all_round_trips(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
     """Every round trip of distinct legs: stations `a, b, c` and legs `ab, bc, ca` as structs."""
-    matches = find(Graph.from_records(legs), round_trip_pattern(vehicle), drop_copies=True)
-    return matches.where(_IN_ORDER)
+    return find(Graph.from_records(legs), round_trip_pattern(vehicle), drop_copies=True)
 
 
 def quickest_round_trips(
@@ -206,4 +204,4 @@ def _split(
 
 
 def _matches(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:
-    return match_small_groups(legs, round_trip_pattern(vehicle)).where(_IN_ORDER)
+    return match_small_groups(legs, round_trip_pattern(vehicle))

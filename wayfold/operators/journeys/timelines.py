@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.graph.motifs import match_routes
+from wayfold.operators.graph.route_motifs import match_routes
 from wayfold.operators.journeys.legs import round_trip_pattern
 from wayfold.operators.ranking import top_k_per_group
 from wayfold.operators.running import Aggregates, running

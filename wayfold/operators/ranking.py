@@ -36,18 +36,20 @@ def number_within_groups(
     """Number all rows of every group from 0, in a new column `name`.
 
     A window would put a whole group in one task. So unless there are few rows, they are sorted into
-    ranges, and a row's number is its place in its range plus the sizes of the ranges before.
+    ranges, and a row's number is its place in its range plus the sizes of the ranges before. Ties
+    fall in any order, so that even equal rows spread over ranges.
     """
-    stored = store(rows, "rows")
+    stored = store(rows.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    order = [*order, "_row"]
     if stored.rows <= settings.hot_key_rows(rows.sparkSession):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return stored.frame.withColumn(name, place - 1)
+        return stored.frame.select(*rows.columns, (place.cast("long") - 1).alias(name))
 
     piece = [*keys, "_range"]
     in_order = stored.frame.orderBy(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranges = store(in_order, "ranges").frame
     before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
-    offsets = ranges.groupBy(*piece).count().select(*piece, before.cast("int").alias("_before"))
+    offsets = ranges.groupBy(*piece).count().select(*piece, before.alias("_before"))
     place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
     placed = lookup(ranges.withColumn("_place", place), store(offsets, "offsets"), piece)
     return placed.select(*rows.columns, F.expr("_before + _place - 1").alias(name))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.operators.flights.cleaning import flown_routes
+from wayfold.operators.flights.cleaning import DESTINATION, flown_routes
 from wayfold.operators.graph.core import Network
+from wayfold.operators.graph.distances import hop_distances
 from wayfold.operators.graph.pagerank import pagerank
 from wayfold.operators.journeys.legs import AIRCRAFT_DAY, aircraft_legs
 from wayfold.operators.journeys.round_trips import all_round_trips
@@ -15,8 +16,12 @@ from wayfold.scratch import store
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's arrivals, departures and PageRank over the uncancelled flights."""
-    flights = flown_routes(flight_lines(spark, data_dir))
-    return pagerank(Network.from_records(flights, "origin", "dest"))
+    return pagerank(_airport_network(spark, data_dir))
+
+
+def airport_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest flights from the modelled airport to every other, and back."""
+    return hop_distances(_airport_network(spark, data_dir), DESTINATION)
 
 
 def aircraft_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +33,7 @@ def aircraft_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"{airport}.id AS {airport}_id" for airport in "abc"),
         "ca.at - ab.at AS duration",
     )
+
+
+def _airport_network(spark: SparkSession, data_dir: str) -> Network:
+    return Network.from_records(flown_routes(flight_lines(spark, data_dir)), "origin", "dest")

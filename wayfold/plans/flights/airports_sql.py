@@ -1,7 +1,7 @@
 """The results of `airports`, in DuckDB's SQL."""
 
 from wayfold.plans.flights.inputs_sql import SPLIT_LINES
-from wayfold.plans.graph_sql import DEGREES, ROUTES, ranks
+from wayfold.plans.graph_sql import DEGREES, ROUTES, distances, ranks
 
 _FLOWN = f"""
 {SPLIT_LINES},
@@ -11,14 +11,24 @@ flown AS (
 )
 """
 
-AIRPORT_RANKS = f"""
-WITH RECURSIVE {_FLOWN},
+_GRAPH = f"""
+{_FLOWN},
 edges AS (SELECT src, dst FROM flown),
 vertices AS (SELECT DISTINCT unnest([src, dst]) AS id FROM edges),
-{ROUTES}, {DEGREES}, {ranks()}
+{ROUTES}
+"""
+
+AIRPORT_RANKS = f"""
+WITH RECURSIVE {_GRAPH}, {DEGREES}, {ranks()}
 SELECT id, in_degree, out_degree, pagerank FROM degrees JOIN ranks USING (id)
 """
 
+AIRPORT_DISTANCES = f"""
+WITH RECURSIVE {_GRAPH}, {distances("outward", "ORD")}, {distances("homeward", "ORD", "dst", "src")}
+SELECT id, outward.hops AS hops_from, homeward.hops AS hops_to
+FROM vertices LEFT JOIN outward USING (id) LEFT JOIN homeward USING (id)
+"""
+
 AIRCRAFT_ROUND_TRIPS = f"""
 WITH {_FLOWN},
 legs AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,12 +81,12 @@ def delay_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late flights caught and false alarms raised at each cut-off of the logistic model."""
-    train = training_set(spark, data_dir)
-    if not train.can_fit:
-        unscored = literal_table(spark, "binary_label int, probability double")
-        return evaluation.threshold_curve(unscored).limit(0)
-    scored = score(fit_classifiers(train, logistic_stages()), held_out_year(spark, data_dir))
-    return evaluation.threshold_curve(scored)
+    return _measure_logistic_model(spark, data_dir, evaluation.threshold_curve)
+
+
+def delay_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed lateness, which shows how far the penalty flattens the model."""
+    return _measure_logistic_model(spark, data_dir, evaluation.calibration)
 
 
 def delay_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,15 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_streams.score_arriving_lines(lines, scratch_path(spark, "stream"), model_folder)
 
 
+def _measure_logistic_model(
+    spark: SparkSession, data_dir: str, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    train = training_set(spark, data_dir)
+    if not train.can_fit:
+        return measure(literal_table(spark, "binary_label int, probability double")).limit(0)
+    return measure(score(fit_classifiers(train, logistic_stages()), held_out_year(spark, data_dir)))
+
+
 def _no_predictions(spark: SparkSession, doubles: Sequence[str]) -> DataFrame:
     columns = ", ".join(f"{name} double" for name in doubles)
     return literal_table(spark, f"line_id bigint, label int, prediction int, {columns}")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wayfold.functions.sampling import DEFAULT_SHARE
 from wayfold.functions.times import parse_time, time_of_seconds
 from wayfold.jobs.station_graph import find_round_trips
-from wayfold.operators.graph import motifs
+from wayfold.operators.graph import route_motifs
 from wayfold.operators.graph.core import Graph
+from wayfold.operators.graph.motifs import find
+from wayfold.operators.graph.pattern import CYCLE
 from wayfold.operators.graph.triangles import clustering
 from wayfold.operators.journeys import round_trips as loops
 from wayfold.operators.journeys import sequences
@@ -43,9 +45,9 @@ def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = station_graph(spark, data_dir)
     edges = graph.edges.withColumn("ride_date", parse_time("start_time").cast("date"))
     pattern = replace(
-        motifs.CYCLE, different=[("a", "b"), ("b", "c"), ("c", "a")], same=["bike_id", "ride_date"]
+        CYCLE, different=[("a", "b"), ("b", "c"), ("c", "a")], same=["bike_id", "ride_date"]
     )
-    matches = motifs.find(Graph(graph.vertices, edges), pattern, drop_copies=True)
+    matches = find(Graph(graph.vertices, edges), pattern, drop_copies=True)
     return matches.selectExpr(
         *(f"{station}.id AS {station}_id" for station in pattern.vertex_names),
         *(f"ab.{name}" for name in pattern.same),
@@ -55,12 +57,12 @@ def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motif_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every directed cycle of three trips, with the number of ways to ride it."""
-    return motifs.cycles(station_network(spark, data_dir).routes)
+    return route_motifs.cycles(station_network(spark, data_dir).routes)
 
 
 def motif_shortcuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct routes that can also be ridden with one stop."""
-    return motifs.shortcuts(station_network(spark, data_dir).routes)
+    return route_motifs.shortcuts(station_network(spark, data_dir).routes)
 
 
 def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_way_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that are ridden one way and never back."""
-    return motifs.one_way_routes(station_graph(spark, data_dir).edges)
+    return route_motifs.one_way_routes(station_graph(spark, data_dir).edges)
 
 
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
