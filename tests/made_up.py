@@ -45,7 +45,9 @@ def trip(trip_id: int, src, dst, bike="1", start=None, end=None, **columns) -> d
     return {
         "trip_id": trip_id,
         "file_month": "2018-03",
+        "start_station_id": src and src[:3],
         "start_station_name": src,
+        "end_station_id": dst and dst[:3],
         "end_station_name": dst,
         "bike_id": bike,
         "start_time": start,

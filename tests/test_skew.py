@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from wayfold import settings
 from wayfold.operators.graph.messaging import sending_along
+from wayfold.operators.ranking import number_within_groups
 from wayfold.operators.running import running
 from wayfold.operators.skew import expand, hot_key_parts, lookup, split_large_groups
 from wayfold.scratch import store
@@ -72,6 +73,14 @@ def test_messages_of_a_hub_are_sent_by_many_tasks(shuffling):
         assert largest_task_share(send(shuffling.range(6000).toDF("src"))) < 0.08
 
 
+def test_a_hot_group_of_equal_rows_is_numbered_by_many_tasks(shuffling):
+    rows = skewed(shuffling, 3000, "x").selectExpr("src", "x % 2 AS x")
+    numbered = number_within_groups(rows, ["src"], ["x"], "number")
+    assert largest_task_share(numbered) < 0.15
+    hot = sorted((row.number, row.x) for row in numbered.where("src = 0").collect())
+    assert hot == [(number, number // 500) for number in range(1000)]
+
+
 def test_large_groups_are_split_off_whole(any_spark):
     rows = skewed(any_spark, 30, "x")
     small, large = split_large_groups(rows, ["src"], 9)
@@ -82,13 +91,14 @@ def test_large_groups_are_split_off_whole(any_spark):
 
 @pytest.mark.parametrize("sliced", [False, True])
 @pytest.mark.parametrize("then_by", [None, "id"])
-def test_running_aggregates_equal_brute_force(spark, sliced, then_by):
+def test_running_aggregates_equal_brute_force(large_spark, sliced, then_by):
     rng = random.Random(0)
     # The seconds crowd around the borders of slices, also before 1970.
     rows = [
         (i, rng.choice("ab"), 900 * rng.randint(-3, 3) + rng.randint(-1, 1), value, value)
         for i, value in enumerate(rng.choices([None, *range(9)], k=120))
     ]
+    rows += [(200 + i, "not hot", 1000 * i, i, i) for i in range(3)]
 
     def position(row):
         return (row[2], row[0] if then_by else 0)
@@ -100,7 +110,8 @@ def test_running_aggregates_equal_brute_force(spark, sliced, then_by):
         after = [other[3] for other in others if position(other) > position(row)]
         expected.append((*row[:3], sum(before) if before else None, min(after, default=None)))
 
-    table = literal_table(spark, "id int, key string, at bigint, total bigint, least int", rows)
+    schema = "id int, key string, at bigint, total bigint, least int"
+    table = literal_table(large_spark, schema, rows)
     aggregates = {"earlier": {"total": F.sum}, "later": {"least": F.min}}
     result = running(table, ["key"], then_by=then_by, sliced=sliced, **aggregates)
     assert rows_of(result) == sorted(expected, key=repr)

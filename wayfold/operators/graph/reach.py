@@ -19,8 +19,8 @@ from wayfold.scratch import store
 def approximate_reach(network: Network, max_hops: int = 5, precision: int = 11) -> DataFrame:
     """`id, hops, reach` for 1 to `max_hops` hops. A vertex counts itself.
 
-    A sketch has 2 ** `precision` buckets. The default takes two kilobytes at most and has a standard
-    error of 2.3%; small counts are nearly exact.
+    A sketch has 2 ** `precision` buckets. The default takes up to two kilobytes and has a
+    standard error of 2.3%; small counts are nearly exact.
     """
     backwards = network.routes.frame.where("src != dst").selectExpr("dst AS src", "src AS dst")
     links = store(backwards.union(network.vertices.select("id", "id")), "links")

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold.operators.skew import hot_key_parts
+
 Aggregates = Mapping[str, Callable[[str], Column]]
 
 _SLICE_SECONDS = 900
@@ -31,15 +33,19 @@ def running(
     Rows are ordered by their second `at`. Rows of one second do not see each other, unless
     `then_by` orders them. `earlier` and `later` map column names to `F.min`, `F.max` or `F.sum`.
 
-    With `sliced`, no task receives a whole group: time is cut into slices, and each slice gets one
-    extra row on either side that stands for all slices beyond. `rows` is then read more than once.
+    With `sliced`, no task receives the whole of a hot group: its time is cut into slices, and each
+    slice gets one extra row on either side that stands for all slices beyond. `rows` is then read
+    more than once.
     """
     earlier, later = earlier or {}, later or {}
-    if not sliced:
+    parts = hot_key_parts(rows, keys) if sliced else None
+    if parts is None:
         return _over_window(rows, keys, earlier, later, then_by)
 
-    rows = rows.withColumn("_slice", F.col("at") - F.pmod("at", F.lit(_SLICE_SECONDS)))
-    totals = rows.groupBy(*keys, "_slice").agg(
+    slice_start = F.col("at") - F.pmod("at", F.lit(_SLICE_SECONDS))
+    rows = rows.withColumn("_slice", F.when(parts > 1, slice_start))
+    slices = rows.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice")
+    totals = slices.agg(
         *(aggregate(name).alias(name) for name, aggregate in {**earlier, **later}.items())
     )
     beyond = _over_window(totals.withColumn("at", F.col("_slice")), keys, earlier, later, None)
