@@ -62,6 +62,20 @@ def test_lookup_spreads_a_hot_key(shuffling):
     assert largest_task_share(lookup(rows, store(table, "table"), ["src"])) < 0.08
 
 
+def test_lookup_spreads_equal_rows(shuffling):
+    rows = shuffling.range(0, 6000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS src")
+    table = store(shuffling.range(6000).toDF("src"), "table")
+    assert largest_task_share(lookup(rows, table, ["src"])) < 0.1
+
+
+def test_every_hot_key_is_split_however_many_there_are(shuffling):
+    rows = shuffling.range(1500 * 200).selectExpr("id % 1500 AS src", "id")
+    joined = lookup(rows, store(shuffling.range(1500).toDF("src"), "table"), ["src"])
+    pieces = joined.groupBy("src", F.spark_partition_id()).count()
+    total, largest = pieces.agg(F.sum("count"), F.max("count")).head()
+    assert total == 1500 * 200 and largest < 0.6 * 200
+
+
 def test_expand_spreads_the_output_of_a_key_that_is_hot_on_both_sides(shuffling):
     table = store(skewed(shuffling, 900, "y"), "table")
     pairs = expand(skewed(shuffling, 900, "x"), table, ["src"])

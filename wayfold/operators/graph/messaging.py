@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold import settings
-from wayfold.operators.skew import hot_key_parts, lookup_ends, replicate, scatter
+from wayfold.operators.skew import hot_key_parts, lookup_ends
 from wayfold.scratch import Stored, store
 
 Send = Callable[[DataFrame], DataFrame]
@@ -67,14 +67,14 @@ def sending_along(links: Stored) -> Iterator[Send]:
     parts = hot_key_parts(links.frame, ["src"])
     keys = ["src"] if parts is None else ["src", "_part"]
     laid_out = (
-        (links.frame if parts is None else scatter(links.frame, parts, "_part"))
+        (links.frame if parts is None else parts.scatter(links.frame, "_part"))
         .repartition(settings.shuffle_partitions(links.frame.sparkSession), *keys)
         .sortWithinPartitions(*keys)
         .persist()
     )
 
     def send(state: DataFrame) -> DataFrame:
-        state = state if parts is None else replicate(state, parts, "_part")
+        state = state if parts is None else parts.replicate(state, "_part")
         return state.join(laid_out, keys).drop("_part")
 
     try:

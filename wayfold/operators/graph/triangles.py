@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfold import settings
 from wayfold.operators.graph.core import endpoints
-from wayfold.operators.skew import expand, lookup, lookup_ends, salted_join
+from wayfold.operators.skew import Parts, expand, lookup, lookup_ends, salted_join
 from wayfold.scratch import Stored, store
 
 CORNERS = ("x", "y", "z")
@@ -107,5 +107,5 @@ def _proper_triangles(sides: Stored, same: Sequence[str]) -> DataFrame:
     else:
         # Two hubs close as many angles as they share neighbours, at most those of the smaller.
         parts = F.ceil(F.col("y_degree") / settings.hot_key_rows(angles.sparkSession))
-        closed = salted_join(angles, closing.frame, keys, left_parts=parts)
+        closed = salted_join(angles, closing.frame, keys, left_parts=Parts(parts))
     return closed.drop("y_degree", "z_degree")

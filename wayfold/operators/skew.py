@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A side is broadcast only if its measured size allows it. Otherwise the hot keys are counted and
-salted. Salts are hashes of a row's content, so a retried task sends every row where it went before.
+salted. A salt is a hash of a row's content and of the partition that it comes from. Equal rows are
+thus spread as well, and a retried task sends every row where it went before.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,42 +16,59 @@ from pyspark.sql import functions as F
 from wayfold import settings
 from wayfold.scratch import Stored, store
 
-# Any key beyond the thousand hottest holds under 0.1% of the rows, and is joined unsalted.
-_MOST_SALTED_KEYS = 1000
+# Hot keys are hashed into so many buckets, which bounds their table at 8 MB however many they are.
+_KEY_BUCKETS = 2**20
+
+
+@dataclass(frozen=True)
+class Parts:
+    """The number of parts that each key's rows are split into.
+
+    It is the `expression` itself, or, with a `table`, is looked up under that expression.
+    """
+
+    expression: Column
+    table: DataFrame | None = None
+
+    def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add a column `salt` that puts every row in one of its key's parts."""
+        part = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.col(salt))
+        return self._counted(rows, salt).withColumn(salt, part.cast("int"))
+
+    def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Copy every row to all of its key's parts, numbered in a column `salt`."""
+        every_part = F.sequence(F.lit(0), (F.col(salt) - 1).cast("int"))
+        return self._counted(rows, salt).withColumn(salt, F.explode(every_part))
+
+    def _counted(self, rows: DataFrame, name: str) -> DataFrame:
+        if self.table is None:
+            return rows.withColumn(name, self.expression)
+        table = F.broadcast(self.table.toDF("_bucket", name))
+        joined = rows.join(table, self.expression == F.col("_bucket"), "left")
+        return joined.drop("_bucket").fillna({name: 1})
 
 
 def hot_key_parts(
     rows: DataFrame, keys: Sequence[str], rows_per_part: int | None = None
-) -> Column | None:
-    """An expression over `keys` for the number of parts that a key's rows should be split into.
+) -> Parts | None:
+    """Enough parts for every key that has more than `rows_per_part` rows, and one for the others.
 
-    It is 1 for ordinary keys. If no key is hot, or `rows` is a stream and cannot be counted, the
-    result is None.
+    If no key is hot, or `rows` is a stream and cannot be counted, the result is None.
     """
     if rows.isStreaming:
         return None
     spark = rows.sparkSession
     rows_per_part = rows_per_part or settings.hot_key_rows(spark)
-    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-    counts = rows.groupBy(F.expr(key)).count().where(F.col("count") > rows_per_part)
-    hottest = counts.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    if not hottest:
-        return None
-    most_parts = 4 * settings.shuffle_partitions(spark)
-    parts = {code: min(most_parts, math.ceil(count / rows_per_part)) for code, count in hottest}
-    codes = ", ".join(f"{code}L" for code in parts)
-    entries = ", ".join(f"{code}L, {count}" for code, count in parts.items())
-    return F.expr(f"if({key} IN ({codes}), map({entries})[{key}], 1)")
-
-
-def scatter(rows: DataFrame, parts: Column, salt: str) -> DataFrame:
-    """Add a column `salt` that puts every row in one of its key's `parts`."""
-    return rows.withColumn(salt, F.pmod(F.xxhash64("*"), parts).cast("int"))
+    key = F.expr(f"xxhash64({', '.join(f'`{name}`' for name in keys)})")
+    hot = rows.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_part)
+    needed = F.ceil(F.max("count") / rows_per_part)
+    parts = F.least(needed, F.lit(4 * settings.shuffle_partitions(spark))).cast("int")
+    table = hot.groupBy(_bucket(F.col("key")).alias("bucket")).agg(parts.alias("parts")).toArrow()
+    return Parts(_bucket(key), spark.createDataFrame(table)) if table.num_rows else None
 
 
-def replicate(rows: DataFrame, parts: Column, salt: str) -> DataFrame:
-    """Copy every row to all of its key's `parts`, numbered in a column `salt`."""
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+def _bucket(key_hash: Column) -> Column:
+    return F.pmod(key_hash, F.lit(_KEY_BUCKETS)).cast("int")
 
 
 def salted_join(
@@ -58,22 +76,21 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    left_parts: Column | None = None,
-    right_parts: Column | None = None,
+    left_parts: Parts | None = None,
+    right_parts: Parts | None = None,
 ) -> DataFrame:
     """Join on `keys`, splitting each side's rows of a key into the given number of parts.
 
-    Both expressions must give the same number for a key on either side. Only an inner join may
-    split the right side.
+    A key must get the same number on either side. Only an inner join may split the right side.
     """
     keys = list(keys)
     if left_parts is not None:
-        left = scatter(left, left_parts, "_left_salt")
-        right = replicate(right, left_parts, "_left_salt")
+        left = left_parts.scatter(left, "_left_salt")
+        right = left_parts.replicate(right, "_left_salt")
         keys.append("_left_salt")
     if right_parts is not None:
-        right = scatter(right, right_parts, "_right_salt")
-        left = replicate(left, right_parts, "_right_salt")
+        right = right_parts.scatter(right, "_right_salt")
+        left = right_parts.replicate(left, "_right_salt")
         keys.append("_right_salt")
     return left.join(right, keys, how).drop("_left_salt", "_right_salt")
 
