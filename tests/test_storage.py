@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from wayfold import settings
 from wayfold.parallel import side_by_side
-from wayfold.scratch import checkpoint_folder, scratch_path, store
+from wayfold.scratch import checkpoint_folder, scratch_path, store, store_outcome
 from wayfold.sources.tables import literal_table
 from wayfold.sources.versioned import VersionedTable
 
@@ -32,6 +32,14 @@ def test_a_chosen_folder_applies_inside_its_block_and_its_threads(spark, tmp_pat
     assert str(tmp_path) not in scratch_path(spark, "numbers")
 
 
+def test_an_outcome_outlives_the_results_that_led_to_it(spark, tmp_path):
+    (tmp_path / "someone else's").touch()
+    with checkpoint_folder(str(tmp_path)):
+        outcome = store_outcome(spark, "outcome", lambda: store(spark.range(5), "step").frame)
+    assert outcome.rows == 5 and (tmp_path / "someone else's").exists()
+    assert [folder.name.split("-")[0] for folder in tmp_path.glob("*/*")] == ["outcome"]
+
+
 def test_only_local_mode_falls_back_to_the_temporary_folder(spark, monkeypatch):
     monkeypatch.setattr(settings, "CHECKPOINT_DIR", "spark.wayfold.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,7 +1,8 @@
 """Intermediate results, written as Parquet to the cluster's shared checkpoint folder.
 
 A written result cuts the lineage, survives the loss of any executor and has a measured size, on
-which later joins base their choice between broadcasting and shuffling.
+which later joins base their choice between broadcasting and shuffling. It lasts to the end of the
+innermost `temporary_results` block, or else until the process ends.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from wayfold.sources import filesystem
 from wayfold.sources.tables import write_table
 
 _chosen_folder: ContextVar[str | None] = ContextVar("checkpoint_folder", default=None)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 _run_folders: dict[str, str] = {}
 
 
@@ -51,13 +53,29 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's own subfolder, which is removed when the process ends."""
+    """An unused path in the current block's own subfolder, or else in this run's."""
     shared_folder = _shared_folder(spark).rstrip("/")
     if shared_folder not in _run_folders:
         folder = f"{shared_folder}/wayfold-{uuid.uuid4().hex}"
         filesystem.make_folder_until_exit(spark, folder)
-        _run_folders[shared_folder] = folder
-    return f"{_run_folders[shared_folder]}/{label}-{uuid.uuid4().hex}"
+        _run_folders.setdefault(shared_folder, folder)
+    folder, block_folder = _run_folders[shared_folder], _block_folder.get()
+    if block_folder and block_folder.startswith(folder):
+        folder = block_folder
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate results in a new subfolder, and remove that when it ends."""
+    folder = scratch_path(spark, "block")
+    remove = filesystem.make_removable_folder(spark, folder)
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        remove()
 
 
 @dataclass(frozen=True)
@@ -79,9 +97,14 @@ class Stored:
     def rows(self) -> int:
         return self.metrics["_rows"]
 
+    @property
+    def bytes(self) -> int:
+        """Size of the rows uncompressed; of a result too large for a broadcast, size on disk."""
+        return self.metrics["_bytes"]
+
     @property
     def fits_broadcast(self) -> bool:
-        return self.metrics["_bytes"] <= settings.broadcast_bytes(self.frame.sparkSession)
+        return self.bytes <= settings.broadcast_bytes(self.frame.sparkSession)
 
     def select(self, *columns: Column | str) -> Stored:
         return replace(self, frame=self.frame.select(*columns))
@@ -100,6 +123,14 @@ def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
     return Stored(written, cache(lambda: _measure(written, path, metrics)))
 
 
+def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> Stored:
+    """Store what `compute` returns, and free the intermediate results that led to it."""
+    path = scratch_path(spark, label)
+    with temporary_results(spark):
+        written = write_table(compute(), path)
+    return Stored(written, cache(lambda: _measure(written, path, {})))
+
+
 def store_if_large(frame: DataFrame, label: str, no_larger_than: Stored) -> Stored:
     """As `store`, but a result that is known to fit a broadcast is not worth writing."""
     if no_larger_than.fits_broadcast:
@@ -115,6 +146,7 @@ def _measure(written: DataFrame, path: str, metrics: Mapping[str, Column]) -> Ma
         # Small files prove nothing, since long names that repeat compress a hundredfold.
         fields = [_size_sql(f"`{field.name}`", field.dataType) for field in written.schema]
         size = F.expr(f"coalesce(sum(8L + {' + '.join(fields)}), 0)")
+        written = written.coalesce(1)
     measures = {"_rows": F.expr("count(*)"), "_bytes": size, **metrics}
     return written.agg(*(value.alias(name) for name, value in measures.items())).head().asDict()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -35,8 +37,15 @@ def touch(spark: SparkSession, file: str) -> None:
 
 def make_folder_until_exit(spark: SparkSession, folder: str) -> None:
     """Create a folder, which must not exist yet, and have it removed when the process ends."""
+    make_removable_folder(spark, folder)
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
+def make_removable_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder, which must not exist yet, and return the function that removes it."""
     file_system, path = _resolve(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    return lambda: file_system.delete(path, True)
