@@ -107,7 +107,7 @@ def test_large_groups_are_split_off_whole(any_spark):
 @pytest.mark.parametrize("then_by", [None, "id"])
 def test_running_aggregates_equal_brute_force(large_spark, sliced, then_by):
     rng = random.Random(0)
-    # The seconds crowd around the borders of slices, also before 1970.
+    # Many seconds tie, and some lie before 1970.
     rows = [
         (i, rng.choice("ab"), 900 * rng.randint(-3, 3) + rng.randint(-1, 1), value, value)
         for i, value in enumerate(rng.choices([None, *range(9)], k=120))
@@ -129,3 +129,10 @@ def test_running_aggregates_equal_brute_force(large_spark, sliced, then_by):
     aggregates = {"earlier": {"total": F.sum}, "later": {"least": F.min}}
     result = running(table, ["key"], then_by=then_by, sliced=sliced, **aggregates)
     assert rows_of(result) == sorted(expected, key=repr)
+
+
+def test_a_group_whose_rows_share_one_second_is_sliced_too(shuffling):
+    rows = shuffling.range(6000).selectExpr("'bike' AS key", "0L AS at", "id", "id AS previous")
+    result = running(rows, ["key"], earlier={"previous": F.max}, then_by="id", sliced=True)
+    assert largest_task_share(result.where("previous = id - 1")) < 0.2
+    assert result.where("previous = id - 1").count() == 5999

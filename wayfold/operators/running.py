@@ -12,11 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold import settings
 from wayfold.operators.skew import hot_key_parts
+from wayfold.scratch import store
 
 Aggregates = Mapping[str, Callable[[str], Column]]
 
-_SLICE_SECONDS = 900
+_BEYOND_ALL_SECONDS = 2**62
 
 
 def running(
@@ -33,27 +35,26 @@ def running(
     Rows are ordered by their second `at`. Rows of one second do not see each other, unless
     `then_by` orders them. `earlier` and `later` map column names to `F.min`, `F.max` or `F.sum`.
 
-    With `sliced`, no task receives the whole of a hot group: its time is cut into slices, and each
-    slice gets one extra row on either side that stands for all slices beyond. `rows` is then read
-    more than once.
+    With `sliced`, no task receives the whole of a hot group, however its times crowd together: the
+    rows are sorted into slices of equal size, and a group gets one extra row on either side of each
+    slice that stands for all slices beyond. `rows` is then read more than once.
     """
     earlier, later = earlier or {}, later or {}
-    parts = hot_key_parts(rows, keys) if sliced else None
-    if parts is None:
+    if not sliced or hot_key_parts(rows, keys) is None:
         return _over_window(rows, keys, earlier, later, then_by)
 
-    slice_start = F.col("at") - F.pmod("at", F.lit(_SLICE_SECONDS))
-    rows = rows.withColumn("_slice", F.when(parts > 1, slice_start))
-    slices = rows.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice")
-    totals = slices.agg(
+    order = [*keys, "at", then_by] if then_by else [*keys, "at"]
+    ranges = rows.repartitionByRange(settings.shuffle_partitions(rows.sparkSession), *order)
+    rows = store(ranges.withColumn("_slice", F.spark_partition_id()), "slices").frame
+    totals = rows.groupBy(*keys, "_slice").agg(
         *(aggregate(name).alias(name) for name, aggregate in {**earlier, **later}.items())
     )
     beyond = _over_window(totals.withColumn("at", F.col("_slice")), keys, earlier, later, None)
     borders = [
-        beyond.select(
-            *keys, "_slice", (F.col("at") + shift).alias("at"), *side, F.lit(True).alias("_border")
+        beyond.dropna("all", subset=list(side)).select(
+            *keys, "_slice", F.lit(at).alias("at"), *side, F.lit(True).alias("_border")
         )
-        for side, shift in ((earlier, -1), (later, _SLICE_SECONDS))
+        for side, at in ((earlier, -_BEYOND_ALL_SECONDS), (later, _BEYOND_ALL_SECONDS))
         if side
     ]
     framed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), borders, rows)
