@@ -8,7 +8,11 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import clock, random_trips, trip, write_tables
 from wayfold.jobs.station_graph import find_round_trips
 from wayfold.operators.journeys.legs import bike_legs
-from wayfold.operators.journeys.round_trips import closing_legs
+from wayfold.operators.journeys.round_trips import (
+    closing_legs,
+    quickest_round_trip_per_vehicle,
+    quickest_round_trips,
+)
 from wayfold.plans.trips import patterns, patterns_sql
 from wayfold.sources.tables import read_table, table_path
 
@@ -96,3 +100,15 @@ def test_one_bike_with_a_third_of_the_trips(spark, tmp_path, query, sql):
     bikes = ["busy"] * 10 + [str(number) for number in range(20)]
     data_dir = write_tables(tmp_path, trips=random_trips(1800, stations, bikes))
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+def test_bikes_that_circle_all_day_are_answered_without_listing_their_matches(spark):
+    # Each of the 100 bikes has 510 legs and 2.5 million round trips.
+    legs = spark.range(100 * 510).selectExpr(
+        "id div 510 AS bike_id", "id % 3 AS src", "(id + 1) % 3 AS dst", "id % 510 AS at"
+    )
+    legs = legs.selectExpr("*", "string(at) AS start_time", "'1970-01-02 00:00:00' AS end_time")
+    assert [row.duration for row in quickest_round_trips(legs).collect()] == [2] * 10
+    assert {row.duration for row in quickest_round_trip_per_vehicle(legs).collect()} == {85_893}
+    last_legs = closing_legs(legs, wanted="at = 509").select("n_matches", "duration")
+    assert rows_of(last_legs) == [(170 * 171 // 2, 2)] * 100

@@ -3,8 +3,8 @@
 The legs start at strictly rising times but need not be consecutive. `b` differs from `a` and `c`,
 while `c` may equal `a`.
 
-A vehicle with few legs is matched within one task. The matches of a busy one grow with the cube of
-its legs, so unless they are all asked for, `timelines` answers for it without listing them.
+The matches of a vehicle grow with the cube of its legs, so they are listed only when all are asked
+for. Otherwise `itineraries` answers for the vehicles that fit a task, and `timelines` for the rest.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from wayfold import settings
 from wayfold.functions.sampling import DEFAULT_SEED, DEFAULT_SHARE, in_sample
 from wayfold.functions.times import parse_seconds, time_of_seconds
 from wayfold.operators.graph.core import HAS_BOTH_ENDS, Graph
-from wayfold.operators.graph.motifs import find, match_small_groups, split_by_group_size
-from wayfold.operators.journeys import timelines
+from wayfold.operators.graph.motifs import find, split_by_group_size
+from wayfold.operators.journeys import itineraries, timelines
 from wayfold.operators.journeys.legs import BIKE, bike_legs, complete, round_trip_pattern
 from wayfold.operators.skew import lookup
 from wayfold.scratch import store
@@ -82,13 +82,12 @@ def quickest_round_trip_per_vehicle(legs: DataFrame, vehicle: Sequence[str] = BI
         F.when(ended >= F.col("at"), ended).alias("closing"),
     )
     few, many = _split(legs, vehicle)
-    candidates = _matches(few, vehicle).select(*vehicle, "a", "b", "c", "ab.opening", "ca.closing")
+    candidates = itineraries.tightest_matches(few, vehicle)
     if many is not None:
         candidates = candidates.unionByName(timelines.tightest_matches(many, vehicle))
     ranking = F.expr("struct(closing + opening AS duration, -opening AS started, a, b, c)")
     return (
-        candidates.where("closing IS NOT NULL")
-        .groupBy(*vehicle)
+        candidates.groupBy(*vehicle)
         .agg(F.min(ranking).alias("best"))
         .select(*vehicle, "best.*")
         .withColumn("started_at", time_of_seconds(F.col("started")))
@@ -97,22 +96,16 @@ def quickest_round_trip_per_vehicle(legs: DataFrame, vehicle: Sequence[str] = BI
     )
 
 
-def closing_legs(legs: DataFrame, vehicle: Sequence[str] = BIKE) -> DataFrame:
-    """The legs that end a round trip. Copies of a leg count once.
+def closing_legs(legs: DataFrame, vehicle: Sequence[str] = BIKE, wanted: str = "true") -> DataFrame:
+    """The legs that end a round trip, of those that meet `wanted`. Copies of a leg count once.
 
     `n_matches` counts the round trips that a leg ends, and `duration` is the least time from the
     start of one of them to its own start.
     """
     few, many = _split(legs, vehicle)
-    own_columns = (f"ca.{name}" for name in legs.columns if name not in vehicle)
-    closed = (
-        _matches(few.distinct(), vehicle)
-        .select(*vehicle, *own_columns, F.col("ab.at").alias("started"))
-        .groupBy(*legs.columns)
-        .agg(F.count("*").alias("n_matches"), F.max("started").alias("started"))
-    )
+    closed = itineraries.closing_legs(few.distinct(), vehicle, wanted)
     if many is not None:
-        closed = closed.unionByName(timelines.closing_legs(many, vehicle))
+        closed = closed.unionByName(timelines.closing_legs(many, vehicle).where(wanted))
     return closed.withColumn("duration", F.col("at") - F.col("started")).drop("started")
 
 
@@ -146,10 +139,11 @@ def _first(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _quickest(few: DataFrame, many: DataFrame | None, group: Sequence[str], k: int) -> DataFrame:
-    candidates = _matches(few, group).select("a", "b", "c", "ab.opening", "ca.closing")
+    in_cycle = "best.closing.at + best.opening.earliness, best.opening.start_time, best.closing"
+    candidates = itineraries.top_candidates(few, group, in_cycle, k)
     if many is not None:
         candidates = candidates.union(timelines.top_candidates(many, group, _quickest_first(), k))
-    return _first(candidates.where("opening IS NOT NULL"), k)
+    return _first(candidates, k)
 
 
 def _quickest_of_busy_vehicles(
@@ -201,7 +195,3 @@ def _split(
 
     few, many = split_by_group_size(legs, vehicle, condense)
     return few.where(HAS_BOTH_ENDS), many
-
-
-def _matches(legs: DataFrame, vehicle: Sequence[str]) -> DataFrame:
-    return match_small_groups(legs, round_trip_pattern(vehicle))
