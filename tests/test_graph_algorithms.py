@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from wayfold.operators.graph.core import Graph, Network
 from wayfold.operators.graph.messaging import Numbering
 from wayfold.operators.graph.pagerank import converged_pagerank, pagerank, personalized_pagerank
 from wayfold.operators.graph.paths import answer_path_requests, shortest_paths
+from wayfold.operators.graph.route_motifs import cycles
+from wayfold.scratch import checkpoint_folder, store
 from wayfold.sources.tables import literal_table
 
 
@@ -74,6 +77,13 @@ def test_component_changes_are_just_the_labels_that_differ(any_spark):
     assert sorted(rows_of(changes)) == sorted(after.items() - before.items())
 
 
+def test_other_labels_are_not_read_unless_a_component_is_renamed(spark):
+    touched = literal_table(spark, "id int, component int", [(1, 1), (2, 1)])
+    unreadable = spark.range(1).selectExpr("int(raise_error('read')) AS id", "1 AS component")
+    addition = network_of(spark, [(1, 2), (2, 7)])
+    assert rows_of(components.weak_component_changes(unreadable, addition, touched)) == [(7, 1)]
+
+
 def test_numbering_stays_one_to_one_when_hashes_collide(spark):
     edges = path(0, 40)
     network = network_of(spark, edges)
@@ -124,6 +134,18 @@ def diamonds(count: int) -> list:
     ]
 
 
+def layers(count: int, width: int) -> list:
+    """From 0 to 1 through layers numbered from 100, 200, ..., each fully linked to the next."""
+    rows = [[0], *(range(100 * n, 100 * n + width) for n in range(1, count + 1)), [1]]
+    return [edge for pair in pairwise(rows) for edge in product(*pair)]
+
+
+def test_a_search_stops_at_its_first_hit(spark, tmp_path):
+    with checkpoint_folder(str(tmp_path)):
+        assert shortest_paths(network_of(spark, path(0, 9)), "id = 0", "id = 1").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/*/reached-*").agg(F.max("id")).head()[0] == 1
+
+
 @pytest.mark.parametrize(
     ("targets", "max_hops", "paths", "hops"),
     [("id >= 9", 8, 8, 6), ("id = 9", 5, 0, None), ("id < 5", 0, 1, 0), ("id = 0", -1, 0, None)],
@@ -151,6 +173,24 @@ def test_path_requests_are_each_held_to_their_own_limit(spark):
     assert rows_of(answers) == [(1, 12, 64), (2, None, 0), (3, 4, 4), (4, 8, 16), (5, None, 0)]
 
 
+def test_the_first_of_very_many_paths_are_found_without_the_others(spark):
+    found = shortest_paths(network_of(spark, layers(7, 40)), "id = 0", "id = 1", 8, first=2)
+    start = [0, *range(100, 700, 100)]
+    assert [row.vertices for row in found.collect()] == [[*start, 700, 1], [*start, 701, 1]]
+
+
+def test_path_counts_are_exact_beyond_a_bigint_and_null_beyond_38_digits(spark):
+    schema = "request_id int, from_station int, to_station int, max_hops int"
+    requests = literal_table(spark, schema, [(1, 0, 1200, 99), (2, 0, 1, 99)])
+    answers = answer_path_requests(network_of(spark, layers(21, 99)), requests)
+    assert rows_of(answers) == [(1, 12, 99**11), (2, 22, None)]
+
+
+def test_cycle_counts_are_exact_beyond_a_bigint(spark):
+    routes = literal_table(spark, "src int, dst int, n_trips long", [(1, 1, 2_100_001)])
+    assert rows_of(cycles(store(routes, "routes"))) == [(1, 1, 1, 2_100_001**3)]
+
+
 def test_label_propagation_separates_two_cliques_joined_by_one_edge(spark):
     cliques = [(a, b) for a in range(10) for b in range(a) if a // 5 == b // 5]
     found = label_propagation(network_of(spark, [*cliques, (4, 9), (20, 20)]), iterations=6)

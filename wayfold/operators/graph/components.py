@@ -58,13 +58,18 @@ def strong_components(network: Network, checkpoint_dir: str | None = None) -> Da
         return _strong(*_start(network))
 
 
-def weak_and_strong_components(network: Network) -> DataFrame:
-    """`id, weak_component, strong_component, strong_size`, from one preparation of the graph."""
+def weak_and_strong_components(network: Network, max_iterations: int | None = None) -> DataFrame:
+    """`id, weak_component, strong_component, strong_size`, from one preparation of the graph.
+
+    `max_iterations` caps the search for strong components, as in `capped_strong_components`.
+    """
     nodes, links = _start(network)
     weak, strong = side_by_side(
         nodes.frame.sparkSession,
         lambda: _weak(nodes, links).selectExpr("id", "component AS weak_component"),
-        lambda: _strong(nodes, links).toDF("id", "strong_component", "strong_size"),
+        lambda: _strong(nodes, links, max_iterations).selectExpr(
+            "id", "component AS strong_component", "component_size AS strong_size"
+        ),
     )
     return weak.join(strong, "id")
 
@@ -74,16 +79,7 @@ def capped_strong_components(network: Network, max_iterations: int = 3) -> DataF
 
     A vertex with `resolved` true has its exact component. Any other is reported on its own.
     """
-    members, open_links = _contract_cycles(*_start(network), max_iterations)
-    still_open = open_links.where("src = dst").select(
-        F.col("src").alias("root"), F.lit(True).alias("open")
-    )
-    return lookup(_name_components(members), still_open, ["root"], "left").selectExpr(
-        "id",
-        "if(open, id, component) AS component",
-        "if(open, 1L, component_size) AS component_size",
-        "open IS NULL AS resolved",
-    )
+    return _strong(*_start(network), max_iterations)
 
 
 def routes_between_components(network: Network, components: DataFrame) -> DataFrame:
@@ -107,29 +103,32 @@ def component_sizes(network: Network, components: DataFrame) -> DataFrame:
     )
 
 
-def weak_component_changes(labels: DataFrame, addition: Network) -> DataFrame:
+def weak_component_changes(
+    labels: DataFrame, addition: Network, touched: DataFrame | None = None
+) -> DataFrame:
     """The rows of `labels` (`id, component`) that change or appear when `addition` joins the graph.
 
     The old edges are not needed: each old component takes part as a single vertex, named by its
-    label, so the smallest name of a merged group is again the smallest of all its members.
+    label, so the smallest name of a merged group is again the smallest of all its members. Given
+    the labels of the `touched` vertices, all others are read only if an old component is renamed.
     """
-    anchors = store(
-        addition.vertices.join(labels, "id", "left").selectExpr(
-            "id", "coalesce(component, id) AS anchor", "component IS NULL AS is_new"
-        ),
-        "anchors",
-    )
-    bridges = lookup_ends(addition.routes.frame, anchors.select("id", "anchor"), "id")
-    bridges = bridges.where("src_anchor != dst_anchor")
-    merged = weak_components(Network.from_records(bridges, "src_anchor", "dst_anchor"))
-    renamed = merged.where("id != component").selectExpr("id AS anchor", "component")
-    renames = store(renamed, "renames")
-
+    known = addition.vertices.join(labels if touched is None else touched, "id", "left")
+    columns = "id", "coalesce(component, id) AS anchor", "component IS NULL AS new"
+    anchors = store(known.selectExpr(*columns), "anchors")
+    routes = lookup_ends(addition.routes.frame, anchors.select("id", "anchor"), "id")
+    crossing = routes.where("src_anchor != dst_anchor")
+    bridges = Network.from_records(crossing, "src_anchor", "dst_anchor")
+    if not bridges.routes.rows:
+        return anchors.frame.where("new").selectExpr("id", "anchor AS component")
+
+    merged = weak_components(bridges).where("id != component")
+    renames = store(merged.selectExpr("id AS anchor", "component"), "renames")
+    moved = lookup(anchors.frame, renames, ["anchor"], "left")
+    added = moved.where("new").selectExpr("id", "coalesce(component, anchor) AS component")
+    if moved.where("NOT new AND component IS NOT NULL").isEmpty():
+        return added
     relabelled = lookup(labels.selectExpr("id", "component AS anchor"), renames, ["anchor"])
-    added = lookup(anchors.frame.where("is_new"), renames, ["anchor"], "left")
-    return relabelled.select("id", "component").union(
-        added.select("id", F.coalesce("component", "anchor"))
-    )
+    return added.union(relabelled.select("id", "component"))
 
 
 def _weak(nodes: Stored, links: Stored) -> DataFrame:
@@ -139,14 +138,22 @@ def _weak(nodes: Stored, links: Stored) -> DataFrame:
         merges.append(labels.select("node", "root"))
         if not labels.metrics["moved"]:
             break
-        edges = lookup_ends(links.frame.where("src < dst"), merges[-1], "node")
+        edges = lookup_ends(links.unshuffled.where("src < dst"), merges[-1], "node")
         links = _store_links(edges.selectExpr("src_root AS src", "dst_root AS dst"))
     return _name_components(_members(nodes, merges)).drop("root")
 
 
-def _strong(nodes: Stored, links: Stored) -> DataFrame:
-    members, _ = _contract_cycles(nodes, links, max_iterations=None)
-    return _name_components(members).drop("root")
+def _strong(nodes: Stored, links: Stored, max_iterations: int | None = None) -> DataFrame:
+    members, open_links = _contract_cycles(nodes, links, max_iterations)
+    if max_iterations is None:
+        return _name_components(members).drop("root")
+    still_open = open_links.where("src = dst").select_expr("src AS root", "true AS open")
+    return lookup(_name_components(members), still_open, ["root"], "left").selectExpr(
+        "id",
+        "if(open, id, component) AS component",
+        "if(open, 1L, component_size) AS component_size",
+        "open IS NULL AS resolved",
+    )
 
 
 def _contract_cycles(
@@ -170,7 +177,7 @@ def _contract_cycles(
 def _edges_on_possible_cycles(links: Stored, labels: Stored) -> DataFrame:
     """The edges for the next iteration, between roots, less those that can be on no cycle."""
     candidates = labels.where("entered AND exited").select("node", "root", "upstream", "downstream")
-    edges = links.frame.where("along").select("src", "dst")
+    edges = links.unshuffled.where("along").select("src", "dst")
     if labels.metrics["moved"]:
         # Shortcuts along the paths found so far let the labels resume instead of starting over.
         shortcuts = candidates.frame.selectExpr("stack(2, upstream, node, node, downstream)")
@@ -205,7 +212,7 @@ def _spread(
     starts = [f"{start} AS {name}" for name, (start, _) in labels.items()]
     updates = [F.expr(update).alias(name) for name, (_, update) in labels.items()]
     target = F.expr("dst AS src")
-    state = links.frame.selectExpr("*", *starts).groupBy(target).agg(*updates)
+    state = links.unshuffled.selectExpr("*", *starts).groupBy(target).agg(*updates)
     with sending_along(links) as send:
         for _ in range(hops - 1):
             state = send(state).groupBy(target).agg(*updates)
@@ -229,7 +236,7 @@ def _members(nodes: Stored, merges: Sequence[Stored]) -> Stored:
 
 
 def _name_components(members: Stored) -> DataFrame:
-    names = members.frame.groupBy("root").agg(
+    names = members.unshuffled.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
     return lookup(members.frame, store_if_large(names, "names", members), ["root"])

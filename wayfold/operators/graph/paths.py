@@ -1,55 +1,59 @@
 """Shortest paths by breadth-first search.
 
-The search keeps one row per vertex reached, never one per path. Paths are spelled out afterwards,
-backwards from the targets, so only those that belong to the answer are ever built.
+The search keeps one row per vertex reached, never one per path. Only the frontier, the vertices
+that the last hop reached, is sent along edges, and the search stops at the first hop that settles
+it. Paths are spelled out afterwards, backwards from the targets, so only those that belong to the
+answer are ever built.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.graph.core import Network
-from wayfold.operators.graph.messaging import Send, sending_along
+from wayfold.operators.graph.messaging import sending_along
+from wayfold.operators.ranking import top_k_per_group
 from wayfold.operators.skew import expand, lookup, lookup_ends
-from wayfold.scratch import Stored, store
+from wayfold.scratch import Stored, store, store_outcome
 
 # The longest path looked for, unless the caller or a request says otherwise.
 MAX_HOPS = 5
 
-_HOPS_TO_FIRST_WRITE, _HOPS_PER_LATER_WRITE = 5, 10
-_MOST_PATHS = 2**63 - 1
+_COUNT = "decimal(38, 0)"
 
 
 def shortest_paths(
-    network: Network, sources: Column | str, targets: Column | str, max_hops: int = MAX_HOPS
+    network: Network,
+    sources: Column | str,
+    targets: Column | str,
+    max_hops: int = MAX_HOPS,
+    first: int | None = None,
 ) -> DataFrame:
     """All paths of the least length from any source to any target, if that is within `max_hops`.
 
     Both ends are conditions on the vertices. One row per sequence of vertices: `hops`, the ids in
     `vertices`, and the number of parallel edges on each hop in `hop_trips`. A vertex that meets
-    both conditions is a path of no hops.
+    both conditions is a path of no hops. With `first`, only so many are built, by `path_text`.
     """
-    links = _links(network, is_start=_condition(sources), is_goal=_condition(targets))
-    goals = links.frame.where("is_goal").select("src", "is_goal")
-    state = _first_state(links.frame.where("is_start").select("src"))
-    searched = 0
-    with sending_along(links.select("src", "dst")) as send:
-        while True:
-            steps = _next_steps(searched, max_hops)
-            searched += steps
-            reached = store(
-                _advance(state, send, [], steps).join(goals, "src", "left"),
-                "reached",
-                length=F.min(F.when(F.col("is_goal") & (F.col("hops") <= max_hops), F.col("hops"))),
-                frontier=F.count_if("fresh"),
-            )
-            length = reached.metrics["length"]
-            if length is not None or not reached.metrics["frontier"] or searched >= max_hops:
-                return _trace_back(network, reached, length)
-            state = reached.frame.drop("is_goal")
+
+    def save(state: DataFrame) -> Stored:
+        found = F.expr("min(if(is_goal, hops, NULL))")
+        return store(state, "reached", length=found, furthest=F.max("hops"))
+
+    # Goals wait among the reached vertices, without a number of hops.
+    start = F.when(_condition(sources) & F.lit(max_hops >= 0), 0).alias("hops")
+    ends = network.vertices.select("id", start, _condition(targets).alias("is_goal"))
+    reached = save(ends.where("hops = 0 OR is_goal"))
+    for hops in range(max_hops):
+        if reached.metrics["length"] is not None or reached.metrics["furthest"] != hops:
+            break
+        frontier = reached.where(f"hops = {hops}").select_expr("id AS src")
+        leaving = lookup(network.routes.frame, frontier, ["src"], "left_semi")
+        both = reached.frame.union(leaving.selectExpr("dst", f"{hops + 1}", "false"))
+        merged = F.min("hops").alias("hops"), F.max("is_goal").alias("is_goal")
+        reached = save(both.groupBy("id").agg(*merged))
+    return _trace_back(network, reached, first)
 
 
 def path_text(vertices: Column | str) -> Column:
@@ -63,95 +67,71 @@ def answer_path_requests(
     """`request_id, hops, n_paths` for requests of `request_id, from_station, to_station, max_hops`.
 
     All searches advance together, one per distinct start, and a search ends when its requests are
-    settled. Paths are counted without being listed; a count beyond the range of a bigint stays at
-    its maximum. Without a path within the limit, `hops` is null and `n_paths` 0.
+    settled. Paths are counted without being listed, exactly, as a decimal of up to 38 digits; a
+    larger count is null. Without a path within the limit, `hops` is null and `n_paths` 0.
     """
-    pending = store(
-        requests.select(
-            "request_id",
-            F.col("from_station").alias("origin"),
-            F.col("to_station").alias("src"),
-            F.coalesce("max_hops", F.lit(default_max_hops)).alias("max_hops"),
-        ),
-        "requests",
-        furthest=F.max("max_hops"),
-    )
-    links = _links(network)
-    vertices = links.frame.where("src = dst").selectExpr("src AS origin", "src")
-    state = _first_state(vertices)
-    searched, settled = 0, []
-    with sending_along(links) as send:
-        while True:
-            steps = _next_steps(searched, pending.metrics["furthest"] or 0)
-            searched += steps
-            wanted = state.join(pending.frame.select("origin").distinct(), "origin", "left_semi")
-            reached = store(
-                _advance(wanted, send, ["origin"], steps), "reached", frontier=F.count_if("fresh")
-            )
-            found = reached.select("origin", "src", "hops", "n_paths")
-            is_open = F.col("hops").isNull() & (F.col("max_hops") > searched)
-            answers = store(
-                lookup(pending.frame, found, ["origin", "src"], "left"),
-                "requests",
-                furthest=F.max(F.when(is_open, F.col("max_hops"))),
-            )
-            if answers.metrics["furthest"] is None or not reached.metrics["frontier"]:
-                break
-            settled.append(answers.frame.where(~is_open))
-            pending = answers.where(is_open).select(*pending.frame.columns)
-            state = reached.frame
-    return reduce(DataFrame.union, settled, answers.frame).selectExpr(
+    asked = requests.select(
         "request_id",
-        "if(hops <= max_hops, hops, NULL) AS hops",
-        "if(hops <= max_hops, n_paths, 0L) AS n_paths",
+        F.col("from_station").alias("origin"),
+        F.col("to_station").alias("src"),
+        F.coalesce("max_hops", F.lit(default_max_hops)).alias("max_hops"),
     )
 
+    def answer() -> DataFrame:
+        found = _count_paths(network, asked).select("origin", "src", "hops", "n_paths")
+        return lookup(asked, found, ["origin", "src"], "left").selectExpr(
+            "request_id",
+            "if(hops <= max_hops, hops, NULL) AS hops",
+            "if(hops <= max_hops, n_paths, 0) AS n_paths",
+        )
+
+    return store_outcome(requests.sparkSession, "answers", answer).frame
+
+
+def _count_paths(network: Network, asked: DataFrame) -> Stored:
+    """`origin, src, hops, n_paths` of at least the ends that are asked for within `max_hops`."""
+
+    def save(rows: DataFrame, hops: int) -> Stored:
+        # A sum that lacks a term, because that has outgrown its digits, is unknown as well.
+        arriving = f"if(count(n_paths) = count_if(hops = {hops}), try_sum(n_paths), NULL)"
+        earlier = f"max(if(hops < {hops}, n_paths, NULL))"
+        state = rows.groupBy("origin", "src").agg(
+            F.min("hops").alias("hops"),
+            F.expr(f"if(min(hops) < {hops}, {earlier}, {arriving}) AS n_paths"),
+            F.max("max_hops").alias("max_hops"),
+        )
+        return store(state, "reached", furthest=F.max("hops"), open=F.count_if(is_open(hops)))
+
+    def is_open(hops: int) -> Column:
+        return F.col("hops").isNull() & (F.col("max_hops") > hops)
+
+    origins = asked.selectExpr("origin AS id").distinct().join(network.vertices, "id", "left_semi")
+    starts = origins.selectExpr("id AS origin", "id AS src", "0 AS hops")
+    starts = starts.withColumn("n_paths", F.lit(1).cast(_COUNT))
+    goals = asked.select("origin", "src", "max_hops").dropna()
+    reached, hops = save(starts.unionByName(goals, allowMissingColumns=True), 0), 0
+    with sending_along(network.routes.select("src", "dst")) as send:
+        while reached.metrics["open"] and reached.metrics["furthest"] == hops:
+            running = store(reached.frame.where(is_open(hops)).select("origin").distinct(), "open")
+            frontier = lookup(reached.frame.where(f"hops = {hops}"), running, ["origin"])
+            hops += 1
+            sent = send(frontier).selectExpr("origin", "dst AS src", f"{hops} AS hops", "n_paths")
+            reached = save(reached.frame.unionByName(sent, allowMissingColumns=True), hops)
+    return reached
+
 
 def _condition(condition: Column | str) -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 
 
-def _links(network: Network, **marks: Column) -> Stored:
-    """The routes, and from every vertex a link to itself that carries the given `marks`."""
-    between = network.routes.frame.where("src != dst").select("src", "dst")
-    to_self = network.vertices.withColumns(marks).selectExpr("id AS src", "id AS dst", *marks)
-    return store(between.unionByName(to_self, allowMissingColumns=True), "links")
-
-
-def _next_steps(searched: int, limit: int) -> int:
-    stride = _HOPS_PER_LATER_WRITE if searched else _HOPS_TO_FIRST_WRITE
-    return max(0, min(stride, limit - searched))
-
-
-def _first_state(starts: DataFrame) -> DataFrame:
-    return starts.selectExpr("*", "0 AS hops", "1L AS n_paths", "true AS fresh")
-
-
-def _advance(state: DataFrame, send: Send, searches: list[str], steps: int) -> DataFrame:
-    """Move every search on. Only `fresh` vertices, reached in the step before, send anything."""
-    keys = [*searches, F.expr("dst AS src")]
-    arriving_paths = f"bigint(least(sum(cast(n_paths AS decimal(19, 0))), {_MOST_PATHS}))"
-    updates = [
-        F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
-        F.expr(f"coalesce(max(if(src = dst, n_paths, NULL)), {arriving_paths}) AS n_paths"),
-        F.expr("min(src != dst) AS fresh"),
-    ]
-    for _ in range(steps):
-        state = send(state).where("fresh OR src = dst").groupBy(*keys).agg(*updates)
-    return state
-
-
-def _trace_back(network: Network, reached: Stored, length: int | None) -> DataFrame:
-    """Grow paths from the goals at `length` hops towards the sources. No length gives no paths."""
-    paths = reached.frame.where(F.col("is_goal") & (F.col("hops") == length)).selectExpr(
-        "src AS dst",
-        "hops",
-        "array(src) AS vertices",
-        "cast(array() AS array<bigint>) AS hop_trips",
+def _trace_back(network: Network, reached: Stored, first: int | None) -> DataFrame:
+    """Grow paths from the goals that were reached towards the sources."""
+    length, in_order = reached.metrics["length"], path_text(F.col("vertices").cast("array<string>"))
+    paths = reached.frame.where("is_goal AND hops IS NOT NULL").selectExpr(
+        "id AS dst", "hops", "array(id) AS vertices", "cast(array() AS array<bigint>) AS hop_trips"
     )
     if length:
-        on_the_way = reached.where(f"hops < {length} OR (hops = {length} AND is_goal)")
-        levels = on_the_way.select_expr("src AS id", "hops")
+        levels = reached.where(f"hops < {length} OR is_goal").select("id", "hops")
         onward = lookup_ends(network.routes.frame, levels, "id").where("dst_hops = src_hops + 1")
         steps = store(onward.select("src", "dst", "n_trips"), "steps")
         for _ in range(length):
@@ -161,4 +141,7 @@ def _trace_back(network: Network, reached: Stored, length: int | None) -> DataFr
                 "array_prepend(vertices, src) AS vertices",
                 "array_prepend(hop_trips, n_trips) AS hop_trips",
             )
-    return paths.drop("dst")
+            if first is not None:
+                # Whatever leads to a vertex, only its first few ways on can be among the first.
+                paths = top_k_per_group(paths, ["dst"], [in_order], first).drop("place")
+    return paths.drop("dst") if first is None else paths.drop("dst").orderBy(in_order).limit(first)

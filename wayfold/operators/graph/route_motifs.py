@@ -57,9 +57,9 @@ def match_routes(routes: Stored, pattern: Pattern) -> DataFrame:
 def cycles(routes: Stored) -> DataFrame:
     """`a_id, b_id, c_id, n_matches`: directed cycles of three edges, and the ways to ride each.
 
-    Where busy routes give more ways than a bigint holds, `n_matches` is null.
+    `n_matches` is an exact decimal, whose 38 digits suffice for four trillion trips per route.
     """
-    ways = "try_multiply(try_multiply(ab, bc), ca) AS n_matches"
+    ways = "cast(ab AS decimal(38, 0)) * bc * ca AS n_matches"
     return match_routes(routes, CYCLE).selectExpr("a AS a_id", "b AS b_id", "c AS c_id", ways)
 
 

@@ -39,9 +39,13 @@ def bfs_between_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bfs_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length and number of the shortest paths for every one of the planners' questions."""
+    """The length and number of the shortest paths for every one of the planners' questions.
+
+    `n_paths` is null where it exceeds a bigint. `answer_path_requests` gives the exact figure.
+    """
     requests = read_table(spark, data_dir, "path_requests")
-    return answer_path_requests(station_network(spark, data_dir), requests)
+    answers = answer_path_requests(station_network(spark, data_dir), requests)
+    return answers.withColumn("n_paths", F.col("n_paths").try_cast("long"))
 
 
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:

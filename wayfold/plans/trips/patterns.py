@@ -56,8 +56,12 @@ def motif_find(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motif_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every directed cycle of three trips, with the number of ways to ride it."""
-    return route_motifs.cycles(station_network(spark, data_dir).routes)
+    """Every directed cycle of three trips, with the number of ways to ride it.
+
+    `n_matches` is null where it exceeds a bigint. `route_motifs.cycles` gives the exact figure.
+    """
+    cycles = route_motifs.cycles(station_network(spark, data_dir).routes)
+    return cycles.withColumn("n_matches", F.col("n_matches").try_cast("long"))
 
 
 def motif_shortcuts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,11 @@ class Stored:
     def fits_broadcast(self) -> bool:
         return self.bytes <= settings.broadcast_bytes(self.frame.sparkSession)
 
+    @property
+    def unshuffled(self) -> DataFrame:
+        """The rows; if they fit a broadcast, as one partition, which groups without a shuffle."""
+        return self.frame.coalesce(1) if self.fits_broadcast else self.frame
+
     def select(self, *columns: Column | str) -> Stored:
         return replace(self, frame=self.frame.select(*columns))
 
@@ -119,16 +124,19 @@ class Stored:
 def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
     """Compute `frame` once and write it. `metrics` are aggregates to measure with its size."""
     path = scratch_path(frame.sparkSession, label)
-    written = write_table(frame, path)
-    return Stored(written, cache(lambda: _measure(written, path, metrics)))
+    return measured(write_table(frame, path), path, **metrics)
+
+
+def measured(table: DataFrame, path: str, **metrics: Column) -> Stored:
+    """A table that is already written, as read from `path`."""
+    return Stored(table, cache(lambda: _measure(table, path, metrics)))
 
 
 def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> Stored:
     """Store what `compute` returns, and free the intermediate results that led to it."""
     path = scratch_path(spark, label)
     with temporary_results(spark):
-        written = write_table(compute(), path)
-    return Stored(written, cache(lambda: _measure(written, path, {})))
+        return measured(write_table(compute(), path), path)
 
 
 def store_if_large(frame: DataFrame, label: str, no_larger_than: Stored) -> Stored:
