@@ -14,12 +14,12 @@ from wayfold.sources.trip_files import END_STATION, REQUIRED_COLUMNS, START_STAT
 def count_faults(trips: DataFrame) -> DataFrame:
     """Per `file_month`: its `trip_rows`, and how many have each fault. A row may have several.
 
-    `redelivered` rows repeat an earlier row of the month whole, and `renumbered` ones repeat its
-    bike, times and stations under a new `trip_id`.
+    `redelivered` rows repeat a row of this or an earlier month whole. `renumbered` ones repeat the
+    bike, times and stations of a smaller `trip_id`, in whichever month that came.
     """
-    rides = trips.groupBy("file_month", *REQUIRED_COLUMNS).agg(
-        F.count("*").alias("rows"), F.count_distinct("trip_id").alias("ids")
-    )
+    ids = trips.groupBy(*REQUIRED_COLUMNS, "trip_id").agg(F.min("file_month").alias("file_month"))
+    first_month = F.expr("min(struct(trip_id, file_month)).file_month AS file_month")
+    rides = ids.groupBy(*REQUIRED_COLUMNS).agg(first_month)
     started, ended = parse_time("start_time"), parse_time("end_time")
     faults = {
         "missing_station": F.col(START_STATION).isNull() | F.col(END_STATION).isNull(),
@@ -28,11 +28,15 @@ def count_faults(trips: DataFrame) -> DataFrame:
         "ends_before_start": ended < started,
         "from_other_month": started.isNotNull() & ~F.startswith("start_time", "file_month"),
     }
-    return rides.groupBy("file_month").agg(
-        F.sum("rows").alias("trip_rows"),
-        F.expr("sum(rows - ids) AS redelivered"),
-        F.expr("sum(ids - 1) AS renumbered"),
-        *(F.sum(F.when(has, rides.rows).otherwise(0)).alias(name) for name, has in faults.items()),
+    has = F.struct(*(fault.alias(name) for name, fault in faults.items())).alias("has")
+    rows = trips.select("file_month", F.lit("row").alias("kind"), has)
+    counted = rows.union(ids.selectExpr("file_month", "'id'", "NULL"))
+    counted = counted.union(rides.selectExpr("file_month", "'ride'", "NULL"))
+    return counted.groupBy("file_month").agg(
+        F.expr("count_if(kind = 'row') AS trip_rows"),
+        F.expr("count_if(kind = 'row') - count_if(kind = 'id') AS redelivered"),
+        F.expr("count_if(kind = 'id') - count_if(kind = 'ride') AS renumbered"),
+        *(F.count_if(F.col("has")[name]).alias(name) for name in faults),
     )
 
 

@@ -13,16 +13,20 @@ FROM edges
 """
 
 FAULTS_PER_MONTH = f"""
-WITH {RECORDS}
-SELECT file_month, count(*) AS trip_rows, count(*) - count(DISTINCT trip_id) AS redelivered,
-    count(DISTINCT trip_id) - count(DISTINCT [src, dst, bike_id, start_time, end_time])
-        AS renumbered,
+WITH {RECORDS},
+deliveries AS (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY file_month) AS delivery,
+        min(trip_id) OVER (PARTITION BY src, dst, bike_id, start_time, end_time) AS first_id
+    FROM records
+)
+SELECT file_month, count(*) AS trip_rows, count(*) FILTER (delivery > 1) AS redelivered,
+    count(*) FILTER (delivery = 1 AND trip_id > first_id) AS renumbered,
     count(*) FILTER (src IS NULL OR dst IS NULL) AS missing_station,
     count(*) FILTER (bike_id IS NULL) AS missing_bike,
     count(*) FILTER (started_at IS NULL OR ended_at IS NULL) AS unreadable_time,
     count(*) FILTER (ended_at < started_at) AS ends_before_start,
     count(*) FILTER (strftime(started_at, '%Y-%m') <> file_month) AS from_other_month
-FROM records GROUP BY file_month
+FROM deliveries GROUP BY file_month
 """
 
 NAME_VARIANTS = """
