@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS, FLIGHT_SCHEMA, clean_flights
 from wayfold.operators.flights.labels import with_labels
 from wayfold.sources import filesystem
-from wayfold.sources.flight_files import read_flight_lines
+from wayfold.sources.flight_files import pick_years, read_flight_lines
 from wayfold.sources.tables import literal_table
 
 _PERIOD = ("flight_year", "flight_month")
@@ -28,8 +28,11 @@ def load_flights(
     load touches are read. As nothing but missing flights is appended, a load that stopped halfway
     or is repeated leaves no loss and no doubles.
     """
-    lines = read_flight_lines(spark, lines_input, year).where(F.col("line").rlike(_YEAR_AND_MONTH))
-    lines = lines.withColumns(
+    if year is None:
+        lines = read_flight_lines(spark, lines_input)
+    else:
+        lines = pick_years(spark, lines_input, [year])
+    lines = lines.where(F.col("line").rlike(_YEAR_AND_MONTH)).withColumns(
         {
             name: F.regexp_extract("line", _YEAR_AND_MONTH, group).try_cast("int")
             for group, name in enumerate(_PERIOD, start=1)

@@ -1,4 +1,8 @@
-"""Analyses of the station graph. Trips come from CSV files with a header, or a Parquet table."""
+"""Analyses of the station graph. Trips come from CSV files with a header, or a Parquet table.
+
+Every job warns of broken lines and of files that lack a needed column, and writes them to the new
+folder `quarantine` if one is given.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,8 @@ from wayfold.functions.sampling import DEFAULT_SEED, DEFAULT_SHARE, in_sample
 from wayfold.operators.graph.components import weak_and_strong_components
 from wayfold.operators.graph.core import Graph, Network, with_degree_ratio
 from wayfold.operators.graph.distances import hop_distances
-from wayfold.operators.graph.pagerank import pagerank
-from wayfold.operators.graph.paths import path_text, shortest_paths
+from wayfold.operators.graph.pagerank import ITERATIONS, RESET, pagerank
+from wayfold.operators.graph.paths import MAX_HOPS, path_text, shortest_paths
 from wayfold.operators.journeys.legs import bike_legs
 from wayfold.operators.journeys.round_trips import quickest_round_trips
 from wayfold.operators.ranking import top_k_per_group
@@ -28,9 +32,12 @@ _PROFILE = (
 )
 
 
-def build_graph(spark: SparkSession, trips_input: str, graph_folder: str) -> None:
+def build_graph(
+    spark: SparkSession, trips_input: str, graph_folder: str, quarantine: str | None = None
+) -> None:
     """Write the tables `vertices` and `edges`, with all trip columns, to a new folder."""
-    graph = Graph.from_records(read_trips(spark, trips_input), START_STATION, END_STATION)
+    trips = read_trips(spark, trips_input, quarantine)
+    graph = Graph.from_records(trips, START_STATION, END_STATION)
     write_table(graph.vertices, f"{graph_folder}/vertices")
     write_table(graph.edges, f"{graph_folder}/edges")
 
@@ -41,19 +48,30 @@ def read_graph(spark: SparkSession, graph_folder: str) -> Graph:
 
 
 def graph_report(
-    spark: SparkSession, trips_input: str, station: str, path_from: str, path_to: str, k: int = 10
+    spark: SparkSession,
+    trips_input: str,
+    station: str,
+    path_from: str,
+    path_to: str,
+    k: int = 10,
+    reset: float = RESET,
+    iterations: int = ITERATIONS,
+    max_hops: int = MAX_HOPS,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Report the graph's size, a station's routes, ranks, degrees, imbalances and shortest paths.
 
-    One row per `section` and `place`, up to `k`, with an `item` and its `score`.
+    One row per `section` and `place`, up to `k`, with an `item` and its `score`. `reset` and
+    `iterations` are those of PageRank, and `max_hops` limits the paths.
     """
-    trips = read_trips(spark, trips_input)
+    trips = read_trips(spark, trips_input, quarantine)
     network = Network.from_records(trips, START_STATION, END_STATION)
     _reconcile(trips, network)
+    ends = F.col("id") == path_from, F.col("id") == path_to
     stations, paths = side_by_side(
         spark,
-        lambda: with_degree_ratio(pagerank(network)),
-        lambda: shortest_paths(network, F.col("id") == path_from, F.col("id") == path_to),
+        lambda: with_degree_ratio(pagerank(network, iterations, reset)),
+        lambda: shortest_paths(network, *ends, max_hops, first=k),
     )
     routes = Graph(network.vertices, network.routes.frame).touching(station).edges
 
@@ -85,16 +103,19 @@ def sampled_components(
     share: float = DEFAULT_SHARE,
     seed: str = DEFAULT_SEED,
     checkpoint_dir: str | None = None,
+    max_iterations: int | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Find the weak and strong components of all stations under a repeatable sample of the trips.
 
-    Every iteration is saved under `checkpoint_dir`, by default `spark.checkpoint.dir`.
+    Every iteration is saved under `checkpoint_dir`, by default `spark.checkpoint.dir`. With
+    `max_iterations`, stations whose strong component is not settled by then stand alone.
     """
     with checkpoint_folder(checkpoint_dir):
-        trips = read_trips(spark, trips_input)
+        trips = read_trips(spark, trips_input, quarantine)
         sampled = in_sample(F.col("trip_id"), share, seed)
         network = Network.from_records(trips, START_STATION, END_STATION, sampled)
-        return weak_and_strong_components(network)
+        return weak_and_strong_components(network, max_iterations)
 
 
 def find_round_trips(
@@ -104,12 +125,13 @@ def find_round_trips(
     share: float | None = None,
     seed: str = DEFAULT_SEED,
     distinct_stations: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Find the `k` quickest cases of one bike going round three legs back to where it started.
 
     All trips count unless a `share` is given. A round trip then needs all its legs in the sample.
     """
-    trips = read_trips(spark, trips_input)
+    trips = read_trips(spark, trips_input, quarantine)
     if share is not None:
         trips = trips.where(in_sample(F.col("trip_id"), share, seed))
     legs = bike_legs(trips, "start_time", "end_time")
@@ -121,12 +143,15 @@ def profile_table(spark: SparkSession, table: str) -> VersionedTable:
     return VersionedTable(spark, table, _PROFILE)
 
 
-def publish_profile(spark: SparkSession, trips_input: str, terminal: str, table: str) -> DataFrame:
+def publish_profile(
+    spark: SparkSession, trips_input: str, terminal: str, table: str, quarantine: str | None = None
+) -> DataFrame:
     """Publish every station's degrees, rank, components and hops from a terminal.
 
     The new profile replaces that of an earlier run at once, when it is complete.
     """
-    network = Network.from_records(read_trips(spark, trips_input), START_STATION, END_STATION)
+    trips = read_trips(spark, trips_input, quarantine)
+    network = Network.from_records(trips, START_STATION, END_STATION)
     ranks, components, distances = side_by_side(
         spark,
         lambda: with_degree_ratio(pagerank(network)),

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, file_or_folder: str) -> bool:
     return file_system.exists(path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, path = _resolve(spark, pattern)

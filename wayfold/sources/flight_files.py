@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.sources.tables import SCHEMAS
-from wayfold.sources.text_files import base_name, holds_parquet, read_lines
+from wayfold.sources.text_files import base_name, holds_parquet, list_files, read_lines
 
 # The fields in file order: name in the header line, and name of the column.
 FIELDS = {
@@ -46,34 +47,48 @@ FIELDS = {
 HEADER = ",".join(FIELDS)
 MISSING = "NA"
 
-_YEAR_IN_NAME = r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
+_ANY_YEAR = "(?:19|20)[0-9]{2}"
+_log = logging.getLogger(__name__)
 
 
 def read_flight_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """`line_id, file_name, file_year, line` from text files, bzip2 or plain, or a Parquet table.
 
-    A text file's year is the one in its name. With `year`, only that year's lines are read, and
-    files whose name shows no year are taken to belong to it.
+    With `year`, a table gives the lines of that year, while text files are all read and taken to be
+    of that year, whatever they are called. Without it, a file's year is the one in its name, if any.
     """
     if holds_parquet(spark, path):
         lines = spark.read.schema(SCHEMAS["flight_lines"]).parquet(path)
         return lines if year is None else lines.where(F.col("file_year") == year)
+    file_year = _year_in_name("file_name", [_ANY_YEAR]) if year is None else F.lit(year)
+    return _with_year(read_lines(spark, path), file_year)
 
-    def year_of(file_name: Column | str) -> Column:
-        named_year = F.regexp_substr(base_name(file_name), F.lit(_YEAR_IN_NAME))
-        return F.coalesce(named_year.cast("int"), F.lit(year))
 
-    lines = read_lines(spark, path, None if year is None else lambda name: year_of(name) == year)
-    if year is not None and lines.isEmpty():
-        raise ValueError(f"{path} has no lines of {year}; do the file names show another year?")
-    return lines.select("line_id", "file_name", year_of("file_name").alias("file_year"), "line")
+def pick_years(spark: SparkSession, path: str, years: Collection[int]) -> DataFrame:
+    """The lines of some years, from an input that holds several.
+
+    A text file belongs to the first of the years that its name shows. Every file that shows none of
+    them is left out with a warning, and a year without a file is an error.
+    """
+    if holds_parquet(spark, path):
+        return read_flight_lines(spark, path).where(F.col("file_year").isin(*years))
+    file_year = _year_in_name("file_name", years)
+    files = list_files(spark, path).withColumn("year", file_year)
+    if missing := set(years) - set(files.agg(F.collect_set("year")).head()[0]):
+        raise ValueError(f"no file name in {path} shows the year {min(missing)}")
+    for file in files.where("year IS NULL").toLocalIterator():
+        _log.warning("left out %s: its name shows none of %s", file.file_name, sorted(years))
+    lines = read_lines(spark, path, lambda name: _year_in_name(name, years).isNotNull())
+    return _with_year(lines, file_year)
 
 
 def read_yearly_lines(spark: SparkSession, inputs: Mapping[int, str]) -> DataFrame:
-    """The lines of several years, each from its own input.
+    """The lines of several years, each from its own input or all picked from the same one.
 
-    The lines of text inputs are renumbered so that no two inputs share a `line_id`.
+    The lines of separate text inputs are renumbered so that no two inputs share a `line_id`.
     """
+    if len(paths := set(inputs.values())) == 1 < len(inputs):
+        return pick_years(spark, paths.pop(), list(inputs))
     years = []
     for position, (year, path) in enumerate(inputs.items()):
         lines = read_flight_lines(spark, path, year)
@@ -99,3 +114,12 @@ def split_fields(lines: DataFrame) -> DataFrame:
         "size(_fields) AS n_fields",
         *(f"get(_fields, {i}) AS {column}" for i, column in enumerate(FIELDS.values())),
     )
+
+
+def _year_in_name(file_name: Column | str, years: Collection) -> Column:
+    pattern = f"(?<![0-9])(?:{'|'.join(map(str, years))})(?![0-9])"
+    return F.regexp_substr(F.url_decode(base_name(file_name)), F.lit(pattern)).cast("int")
+
+
+def _with_year(lines: DataFrame, file_year: Column) -> DataFrame:
+    return lines.select("line_id", "file_name", file_year.alias("file_year"), "line")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold import settings
+from wayfold.operators.skew import lookup
+from wayfold.scratch import measured
 from wayfold.sources import filesystem
 from wayfold.sources.tables import literal_table
 
@@ -15,11 +17,16 @@ from wayfold.sources.tables import literal_table
 _NOT_STORABLE = r"[\r\n\x{FEFF}]"
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name`, the whole path, of the data files of a file, folder or glob. None is opened."""
+    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file_name")
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a file, folder or glob names Parquet data rather than text."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    return any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles())
+    return not list_files(spark, path).where(F.col("file_name").endswith(".parquet")).isEmpty()
 
 
 def read_lines(
@@ -45,35 +52,34 @@ def base_name(file_name: Column | str) -> Column:
 
 
 def write_archive(lines: DataFrame, folder: str, codec: str = "bzip2") -> None:
-    """Write lines as compressed text, in order, with one subfolder per `file_name`.
+    """Write lines as compressed text, in order, with one subfolder of `text` per `file_name`.
 
-    A large file is cut into consecutive parts that are compressed side by side. Lines that a text
-    file cannot hold are left out.
+    Not every name can be a folder's, so subfolders are named by a digest, which the table `names`
+    explains. A large file is cut into consecutive parts that are compressed side by side. Lines
+    that a text file cannot hold are left out.
     """
+    digest = F.coalesce(F.sha2("file_name", 256), F.lit("unnamed")).alias("file")
+    lines.select("file_name").distinct().select(digest, "*").write.parquet(f"{folder}/names")
     (
         lines.where(~F.col("line").rlike(_NOT_STORABLE))
-        .select(F.url_encode("file_name").alias("file"), "line_id", "line")
+        .select(digest, "line_id", "line")
         .repartitionByRange(settings.shuffle_partitions(lines.sparkSession), "file", "line_id")
         .sortWithinPartitions("file", "line_id")
         .select("file", "line")
         .write.partitionBy("file")
-        .text(folder, compression=codec)
+        .text(f"{folder}/text", compression=codec)
     )
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """`line_id, file_name, line` from a folder that `write_archive` wrote."""
-    if filesystem.exists(spark, folder) and not filesystem.glob(spark, f"{folder}/file=*"):
+    names = spark.read.schema("file string, file_name string").parquet(f"{folder}/names")
+    if not filesystem.any_match(spark, f"{folder}/text/file=*"):
         return literal_table(spark, "line_id bigint, file_name string, line string")
-    return (
-        spark.read.schema("value string, file string")
-        .text(folder)
-        .select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.coalesce(F.url_decode("file"), F.lit("")).alias("file_name"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = spark.read.schema("value string, file string").text(f"{folder}/text")
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    named = lookup(numbered, measured(names, f"{folder}/names"), ["file"])
+    return named.selectExpr("line_id", "file_name", "value AS line")
 
 
 def describe_files(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Spark's CSV reader applies one file's header to all files, so each file is read
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.csv_fields import csv_fields, is_well_quoted
 from wayfold.operators.skew import lookup
 from wayfold.scratch import store
-from wayfold.sources.tables import SCHEMAS
+from wayfold.sources.tables import SCHEMAS, write_table
 from wayfold.sources.text_files import base_name, holds_parquet, read_lines
 
 START_STATION = "start_station_name"
@@ -34,9 +35,13 @@ COLUMNS = (
 REQUIRED_COLUMNS = (START_STATION, END_STATION, "start_time", "end_time", "bike_id")
 
 _MONTH_IN_NAME = r"\A([0-9]{4})-?([0-9]{2}).*"
-_PLAIN_NAME = r"\A[a-z][a-z0-9_]*\z"
 _TAKEN_NAMES = ("line_id", "file_name", "src", "dst")
 _MOST_COLUMNS = 1000
+# A name that is empty, or that its header has already used, is told apart by its position.
+_DISTINCT_NAMES = """transform(names, (name, i) ->
+    if(name != '' AND array_position(names, name) = i + 1, name, concat(name, '_', i + 1)))"""
+
+_log = logging.getLogger(__name__)
 
 
 class TripFiles:
@@ -47,14 +52,14 @@ class TripFiles:
         header = F.col("header")
         names = F.when(is_well_quoted(header), csv_fields(header)).otherwise(F.array())
         headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
-        self._headers = store(headers.withColumn("names", names), "headers")
+        named = headers.withColumn("names", names).withColumn("names", F.expr(_DISTINCT_NAMES))
+        self._headers = store(named, "headers")
 
     def columns(self) -> list[str]:
-        """The usual `COLUMNS`, then all other plain lower-case names that some header has."""
-        name = F.col("name")
+        """The usual `COLUMNS`, then all other names that some header has."""
         others = (
             self._headers.frame.select(F.explode("names").alias("name"))
-            .where(name.rlike(_PLAIN_NAME) & ~name.isin(*COLUMNS, *_TAKEN_NAMES))
+            .where(~F.col("name").isin(*COLUMNS))
             .distinct()
             .take(_MOST_COLUMNS + 1)
         )
@@ -63,25 +68,25 @@ class TripFiles:
         return [*COLUMNS, *sorted(row.name for row in others)]
 
     def records(self, columns: Sequence[str] = COLUMNS) -> DataFrame:
-        """One row per data line, with the columns as text. Empty and absent fields are null."""
+        """One row per data line, with the columns as text. Empty and absent fields are null.
+
+        A name that is taken, or equals an earlier one but for its case, gets an underscore added.
+        """
         positions = F.transform(
             F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1
         )
         layouts = self._headers.select("file_name", "header", positions.alias("positions"))
+        fields = (
+            F.expr(f"nullif(get(fields, positions[{i}]), '')").alias(name)
+            for i, name in enumerate(_free_names(columns))
+        )
         line = F.col("line")
         return (
             lookup(self._lines.where((line != "") & is_well_quoted(line)), layouts, ["file_name"])
             .where(line != F.col("header"))
             # The one-row generator keeps later filters from parsing the line again.
             .withColumn("fields", F.explode(F.array(csv_fields(line))))
-            .selectExpr(
-                "line_id",
-                "file_name",
-                *(
-                    f"nullif(get(fields, positions[{i}]), '') AS `{name}`"
-                    for i, name in enumerate(columns)
-                ),
-            )
+            .select("line_id", "file_name", *fields)
         )
 
     def broken_lines(self) -> DataFrame:
@@ -93,10 +98,15 @@ class TripFiles:
         missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names").alias("missing_columns")
         return self._headers.frame.select("file_name", missing).where("size(missing_columns) > 0")
 
-    def set_aside(self, folder: str) -> None:
-        """Write the broken lines and the incomplete files to two new tables under `folder`."""
-        self.broken_lines().write.parquet(f"{folder}/broken_lines")
-        self.incomplete_files().write.parquet(f"{folder}/incomplete_files")
+    def set_aside(self, folder: str | None) -> None:
+        """Warn of broken lines and incomplete files, and write them as tables under `folder`."""
+        faults = {"broken_lines": self.broken_lines(), "incomplete_files": self.incomplete_files()}
+        for name, rows in faults.items():
+            rows = write_table(rows, f"{folder}/{name}") if folder else rows
+            count, example = rows.agg(F.count("*"), F.min("file_name")).head()
+            if count:
+                place = f"set aside under {folder}" if folder else "no quarantine was named"
+                _log.warning("%s: %d, the first in %s; %s", name, count, example, place)
 
 
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -106,20 +116,32 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Trips from a Parquet table, or from CSV files with a header and all columns as text.
 
     Where a file gives no `trip_id`, a hash of the fields stands in, so that a sample does not
     depend on how the files are split. Where it gives no `file_month`, that is the yyyyMM which its
-    name starts with, or else the name.
+    name starts with, or else the name. Broken lines and files that lack a needed column are counted
+    in a warning, and written to the new folder `quarantine` if one is given.
     """
     if holds_parquet(spark, path):
         return spark.read.parquet(path)
     files = TripFiles(read_lines(spark, path))
+    files.set_aside(quarantine)
     columns = list(dict.fromkeys(["trip_id", "file_month", *files.columns()]))
     named_month = F.regexp_replace(base_name("file_name"), _MONTH_IN_NAME, "$1-$2")
     filled = {
         "trip_id": F.coalesce(F.col("trip_id").try_cast("long"), F.xxhash64(*COLUMNS)),
         "file_month": F.coalesce("file_month", named_month),
     }
-    return files.records(columns).withColumns(filled).select(*columns)
+    return files.records(columns).withColumns(filled).drop("line_id", "file_name")
+
+
+def _free_names(columns: Sequence[str]) -> list[str]:
+    taken, names = set(_TAKEN_NAMES), []
+    for name in columns:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
