@@ -36,6 +36,14 @@ def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
     return str(folder)
 
 
+def ruin_parts(folder: Path) -> None:
+    """Make the files of all divided tables unreadable, so that a job which opens one fails."""
+    files = list(folder.rglob("part=*/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
 def clock(seconds: int, fraction: str = "") -> str:
     """A time counted from midnight of a day on which American clocks skip an hour."""
     return f"{datetime(2018, 3, 11) + timedelta(seconds=seconds)}{fraction}"

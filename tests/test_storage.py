@@ -91,3 +91,14 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
     table.replace(literal_table(spark, SCHEMA, [("b", 2)]))
     assert rows_of(table.read()) == [("b", 2)]
+
+
+def test_appends_are_merged_in_tiers_and_keep_their_changes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, part="n % 2", compact_after=1)
+    for number in range(6):
+        table.append(literal_table(spark, SCHEMA, [("a", number)]))
+    assert rows_of(table.read()) == [("a", number) for number in range(6)]
+    assert rows_of(table.read(as_of=2)) == [("a", 0), ("a", 1), ("a", 2)]
+    assert rows_of(table.changes_after(3)) == [("a", 4), ("a", 5)]
+    odd = table.read(near=literal_table(spark, SCHEMA, [("b", 7)]))
+    assert (len(odd.inputFiles()), rows_of(odd)) == (2, [("a", 1), ("a", 3), ("a", 5)])

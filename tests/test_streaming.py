@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.comparison import assert_matches_sql, rows_of
+from wayfold import settings
 from wayfold.jobs import flight_delays, streams
 from wayfold.plans.flights import ingest_sql
 from wayfold.plans.flights.models import delay_binary_classifier, stream_delay_scoring
@@ -66,6 +67,25 @@ def test_trip_tables_survive_stops_before_and_after_a_write(
     assert_matches_sql(streams.follow_trips(spark, table, source, str(folder)), sql, odd_dir)
 
 
+@pytest.mark.parametrize("table", ["routes", "flow", "round-trips"])
+def test_a_late_batch_opens_no_other_part_and_leaves_no_state_or_scratch(spark, tmp_path, table):
+    arrivals, folder = tmp_path / "arrivals", tmp_path / "job"
+    scratch = Path(spark.conf.get(settings.CHECKPOINT_DIR))
+    scratch_before = set(scratch.glob("*/*"))
+    arrivals.mkdir()
+
+    def deliver(trip_id: int, bike: str, day: int) -> None:
+        row = made_up.trip(trip_id, "A", "B", bike, made_up.clock(86_400 * day))
+        pq.write_table(made_up.arrow_table("trips", [row]), arrivals / f"{trip_id}.parquet")
+        streams.follow_trips(spark, table, str(arrivals), str(folder))
+
+    deliver(10**9, "1", 30)
+    made_up.ruin_parts(folder)
+    deliver(1, "2", 0)
+    assert not list(folder.glob("checkpoints/*/state"))
+    assert set(scratch.glob("*/*")) == scratch_before
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, files):
     trips = read_table(spark, odd_dir, "trips")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.graph.components import weak_component_changes, weak_components
 from wayfold.operators.graph.core import Graph, Network
+from wayfold.scratch import store, temporary_results
 from wayfold.sources.tables import column_names
 from wayfold.sources.trip_files import (
     END_STATION,
@@ -20,6 +21,9 @@ from wayfold.sources.versioned import VersionedTable
 # Records that are equal in these columns, as text, are the same trip.
 _TRIP = "src string, dst string, bike_id string, start_time string, end_time string"
 _ROUTE = ["src", "dst"]
+_START_MONTH = (
+    "12 * try_cast(substr(start_time, 1, 4) AS int) + try_cast(substr(start_time, 6, 2) AS int)"
+)
 
 
 class TripStore:
@@ -27,11 +31,11 @@ class TripStore:
 
     Each merge is a version of both tables. The counts are derived from the stored versions of the
     edges that they have not seen yet, so a merge that stopped between the two is completed by the
-    next one.
+    next one. A merge reads the stored trips of only those months in which its own trips start.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.edges = VersionedTable(spark, f"{folder}/edges", _TRIP)
+        self.edges = VersionedTable(spark, f"{folder}/edges", _TRIP, part=_START_MONTH)
         self.route_counts = VersionedTable(
             spark, f"{folder}/route_counts", "src string, dst string, n_trips bigint", _ROUTE
         )
@@ -40,9 +44,11 @@ class TripStore:
         """Insert the trips that are not stored yet, and upsert the counts of their routes."""
         columns = column_names(_TRIP)
         edges = Graph.from_records(records, START_STATION, END_STATION).edges
-        arriving, known = edges.select(*columns).distinct(), self.edges.read()
-        same_trip = [arriving[name].eqNullSafe(known[name]) for name in columns]
-        self.edges.append(arriving.join(known.hint("merge"), same_trip, "left_anti"))
+        with temporary_results(records.sparkSession):
+            arriving = store(edges.select(*columns).distinct(), "arriving").frame
+            known = self.edges.read(near=arriving)
+            same_trip = [arriving[name].eqNullSafe(known[name]) for name in columns]
+            self.edges.append(arriving.join(known.hint("merge"), same_trip, "left_anti"))
 
         uncounted = self.edges.changes_after(self.route_counts.version())
         added = uncounted.groupBy(*_ROUTE).agg(F.count("*").alias("n_trips"))
@@ -63,9 +69,11 @@ class TripStore:
         )
 
 
-def store_trips(spark: SparkSession, trips_input: str, store_folder: str) -> None:
+def store_trips(
+    spark: SparkSession, trips_input: str, store_folder: str, quarantine: str | None = None
+) -> None:
     """Store trips that are already loaded, with their counts per route."""
-    TripStore(spark, store_folder).merge(read_trips(spark, trips_input))
+    TripStore(spark, store_folder).merge(read_trips(spark, trips_input, quarantine))
 
 
 def merge_trip_files(
@@ -74,11 +82,10 @@ def merge_trip_files(
     """Merge new trip files into the store, and report how each route has grown.
 
     Resent trips are not counted twice. Broken lines and files that lack a needed column are
-    written to the new folder `quarantine`, if one is given.
+    counted in a warning, and written to the new folder `quarantine`, if one is given.
     """
     files = TripFiles(read_trip_lines(spark, files_input))
-    if quarantine:
-        files.set_aside(quarantine)
+    files.set_aside(quarantine)
     trip_store = TripStore(spark, store_folder)
     before = trip_store.route_counts.version()
     trip_store.merge(files.records())
@@ -90,17 +97,23 @@ def label_table(spark: SparkSession, table: str) -> VersionedTable:
     return VersionedTable(spark, table, "id string, component string", ["id"])
 
 
-def label_components(spark: SparkSession, trips_input: str, table: str) -> None:
+def label_components(
+    spark: SparkSession, trips_input: str, table: str, quarantine: str | None = None
+) -> None:
     """Compute the weak components from scratch and store them."""
-    network = Network.from_records(read_trips(spark, trips_input), START_STATION, END_STATION)
+    trips = read_trips(spark, trips_input, quarantine)
+    network = Network.from_records(trips, START_STATION, END_STATION)
     label_table(spark, table).replace(weak_components(network))
 
 
-def update_components(spark: SparkSession, files_input: str, table: str) -> DataFrame:
+def update_components(
+    spark: SparkSession, files_input: str, table: str, quarantine: str | None = None
+) -> DataFrame:
     """Update stored components from new trip files alone, giving `id, old_component, component`."""
     labels = label_table(spark, table)
     old = labels.read()
-    records = TripFiles(read_trip_lines(spark, files_input)).records()
-    addition = Network.from_records(records, START_STATION, END_STATION)
-    labels.upsert(weak_component_changes(old, addition))
+    files = TripFiles(read_trip_lines(spark, files_input))
+    files.set_aside(quarantine)
+    addition = Network.from_records(files.records(), START_STATION, END_STATION)
+    labels.upsert(weak_component_changes(old, addition, labels.read(matching=addition.vertices)))
     return old.withColumnRenamed("component", "old_component").join(labels.read(), "id", "right")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,15 @@ from wayfold.sources import filesystem
 from wayfold.sources.tables import column_names, literal_table
 
 _MARKER = "_COMMITTED"
-_WHOLE, _CHANGES = "whole", "changes"
+_MOST_PARTS = 1024
 
 
 class _Version(NamedTuple):
+    """Stands for the versions from `first` to `number`, whose rows were merged `merges` times."""
+
     number: int
-    kind: str
+    merges: int
+    first: int
     path: str
 
 
@@ -33,6 +37,10 @@ class VersionedTable:
 
     Writers may name the version they produce, such as a stream's batch number. Writing a version
     that is already there does nothing, which makes a repeated step harmless.
+
+    `part` is SQL for a whole number, such as a month, by which rows are divided into subfolders.
+    More than `compact_after` versions that were merged equally often are merged into one. Readers
+    thus have few versions to open, and a row is rewritten only a few times in its life.
     """
 
     def __init__(
@@ -41,6 +49,7 @@ class VersionedTable:
         folder: str,
         schema: str,
         keys: Sequence[str] = (),
+        part: str | None = None,
         compact_after: int = 16,
     ):
         self._spark = spark
@@ -48,50 +57,54 @@ class VersionedTable:
         self._schema = schema
         self._columns = column_names(schema)
         self._keys = list(keys)
+        self._part = part and f"coalesce(pmod({part}, {_MOST_PARTS}), 0) AS part"
         self._compact_after = compact_after
 
     def version(self) -> int:
         """Number of the latest version, or -1 while nothing has been written."""
         return max((version.number for version in self._versions()), default=-1)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        as_of: int | None = None,
+        matching: DataFrame | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
         """The rows at version `as_of`, by default the latest.
 
-        `matching` holds some of the key columns and narrows the rows before versions are merged.
+        Given rows to be `near`, only the parts that they fall into are read. `matching` does the
+        same with some of the key columns, and also narrows the rows before versions are merged.
         """
         versions = self._live_versions(as_of)
-        rows = self._scan(versions)
+        rows = self._scan(versions, near if matching is None else matching)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if self._keys and len(versions) > 1:
-            values = F.struct(*(name for name in self._columns if name not in self._keys))
-            rows = rows.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("latest"))
-            rows = rows.select(*self._keys, "latest.*")
-        return rows.select(*self._columns)
+        return self._latest(rows, versions)
 
     def changes_after(self, number: int) -> DataFrame:
         """The rows written by the versions after `number`."""
-        later = [version for version in self._versions() if version.number > number]
+        later = [v for v in self._versions() if v.number > number and not v.merges]
         return self._scan(later).select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, _WHOLE, version)
+        if (number := self._unwritten(version)) is not None:
+            self._write(rows, number, merges=0, first=0)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` to a table without keys."""
-        self._write(rows, _CHANGES, version)
+        if (number := self._unwritten(version)) is None:
+            return
+        self._write(rows, number, merges=0, first=number)
+        for merges in count():
+            alike = list(takewhile(lambda v: v.merges == merges, self._live_versions()[::-1]))
+            if len(alike) <= self._compact_after:
+                return
+            self._write(self._latest(self._scan(alike), alike), number, merges + 1, alike[-1].first)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace `rows`, one per key.
-
-        Usually only they are written. Every `compact_after` versions the whole table is, so that a
-        reader never has more than that many to merge.
-        """
-        if len(self._live_versions()) < self._compact_after:
-            self._write(rows, _CHANGES, version)
-        else:
-            self.replace(self.read().join(rows, self._keys, "left_anti").unionByName(rows), version)
+        """Insert or replace `rows`, one per key."""
+        self.append(rows, version)
 
     def accumulate(
         self,
@@ -104,33 +117,47 @@ class VersionedTable:
         combined = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
         self.upsert(both.groupBy(*self._keys).agg(*combined), version)
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
+    def _unwritten(self, number: int | None) -> int | None:
+        """The number to write, by default the next one, or None if it is already there."""
         latest = self.version()
         if number is None:
-            number = latest + 1
-        if number <= latest:
-            return
-        path = f"{self._folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        stamp = F.lit(number).cast("long").alias("_version")
-        rows.select(*self._columns, stamp).write.parquet(path)
+            return latest + 1
+        return number if number > latest else None
+
+    def _write(self, rows: DataFrame, number: int, merges: int, first: int) -> None:
+        path = f"{self._folder}/{number:010d}-{merges:02d}-{first}-{uuid.uuid4().hex}"
+        rows = rows.select(*self._columns, F.lit(number).cast("long").alias("_version"))
+        if self._part:
+            rows = rows.selectExpr("*", self._part).hint("rebalance", "part")
+        rows.write.parquet(path, partitionBy=self._part and "part")
         filesystem.touch(self._spark, f"{path}/{_MARKER}")
 
     def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in filesystem.glob(self._spark, f"{self._folder}/*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = path.rsplit("/", 1)[1].split("-")
-            versions.append(_Version(int(number), kind, path))
-        return versions
+        markers = filesystem.glob(self._spark, f"{self._folder}/*/{_MARKER}")
+        paths = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
+        return [_Version(*map(int, path.rsplit("/", 1)[1].split("-")[:3]), path) for path in paths]
 
     def _live_versions(self, as_of: int | None = None) -> list[_Version]:
-        """The last whole version and the changes since."""
-        versions = [v for v in self._versions() if as_of is None or v.number <= as_of]
-        start = max((i for i, v in enumerate(versions) if v.kind == _WHOLE), default=0)
-        return versions[start:]
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = f"{self._schema}, _version bigint"
-        if not versions:
+        """The versions that no later one stands for."""
+        live = []
+        for version in self._versions():
+            if as_of is None or version.number <= as_of:
+                live = [*(v for v in live if v.number < version.first), version]
+        return live
+
+    def _scan(self, versions: Sequence[_Version], near: DataFrame | None = None) -> DataFrame:
+        paths, schema = [version.path for version in versions], f"{self._schema}, _version bigint"
+        if paths and self._part and near is not None:
+            parts = ",".join(str(r.part) for r in near.selectExpr(self._part).distinct().collect())
+            patterns = (f"{path}/part={{{parts}}}" for path in paths)
+            paths = [path for pattern in patterns for path in filesystem.glob(self._spark, pattern)]
+        if not paths:
             return literal_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _latest(self, rows: DataFrame, versions: Sequence[_Version]) -> DataFrame:
+        if self._keys and len(versions) > 1:
+            values = F.struct(*(name for name in self._columns if name not in self._keys))
+            rows = rows.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("latest"))
+            rows = rows.select(*self._keys, "latest.*")
+        return rows.select(*self._columns)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wayfold import settings
-from wayfold.scratch import scratch_path
+from wayfold.scratch import scratch_path, temporary_results
 from wayfold.sources.tables import SCHEMAS, read_table, table_path
+from wayfold.sources.text_files import list_files
 
 
 def read_arrivals(
@@ -35,12 +36,13 @@ def replay_table(
     A batch is made of whole files, so a table with too few is first cut into more.
     """
     rows = read_table(spark, data_dir, table).select(*columns)
-    folder, files = table_path(data_dir, table), len(rows.inputFiles())
+    folder = table_path(data_dir, table)
+    files = list_files(spark, folder).count()
     if files < batches:
         folder = scratch_path(spark, "arrivals")
         rows_per_file = math.ceil(rows.count() / max(batches, settings.shuffle_partitions(spark)))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files = list_files(spark, folder).count()
     return read_arrivals(spark, folder, table, round(files / batches)).select(*columns)
 
 
@@ -58,6 +60,16 @@ def catch_up(folder: str, **writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def for_each_batch(rows: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that passes on every batch with its number, and then frees the batch's scratch."""
+
+    def update_and_free(batch: DataFrame, number: int) -> None:
+        with temporary_results(batch.sparkSession):
+            update(batch, number)
+
+    return rows.writeStream.foreachBatch(update_and_free)
+
+
 def append_to(rows: DataFrame, table: str) -> DataStreamWriter:
     """A writer that appends to a Parquet table. Spark's file log makes each batch count once."""
     return rows.writeStream.format("parquet").option("path", table)

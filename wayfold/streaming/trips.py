@@ -2,6 +2,7 @@
 
 Batch n reads its tables as they were after batch n - 1 and writes version n of each. A batch that
 is run again after a stop therefore computes the same rows, and skips the versions already written.
+The streams hold no state of their own, and a batch reads only the parts or keys that it touches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from wayfold.operators.skew import lookup
 from wayfold.scratch import store
 from wayfold.sources.trip_files import END_STATION, START_STATION
 from wayfold.sources.versioned import VersionedTable
-from wayfold.streaming.runner import catch_up
+from wayfold.streaming.runner import catch_up, for_each_batch
+
+# Ids are given in order of arrival, so a batch touches few ranges of so many.
+_IDS_PER_PART = 2**24
+_BIKE_PARTS = 32
 
 
 def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
@@ -29,6 +34,7 @@ def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
         spark,
         f"{folder}/counted",
         "trip_id bigint, src string, dst string, started_at timestamp_ntz",
+        part=f"trip_id div {_IDS_PER_PART}",
     )
     routes = VersionedTable(
         spark,
@@ -47,7 +53,7 @@ def follow_route_counts(trips: DataFrame, folder: str) -> DataFrame:
 
     started_at = parse_time("start_time").alias("started_at")
     edges = _edges(trips).select("trip_id", "src", "dst", started_at)
-    catch_up(folder, routes=edges.writeStream.foreachBatch(update))
+    catch_up(folder, routes=for_each_batch(edges, update))
     return routes.read()
 
 
@@ -58,17 +64,14 @@ def follow_station_flow(trips: DataFrame, folder: str) -> DataFrame:
         f"{folder}/flow",
         "id string, flow_date date, arrivals bigint, departures bigint",
         ["id", "flow_date"],
+        part="unix_date(flow_date) div 7",
     )
 
-    def update(changed: DataFrame, number: int) -> None:
-        if number > days.version():
-            days.upsert(changed, number)
-        else:
-            # The rows are already written, but only reading the batch saves the stream's state.
-            changed.write.format("noop").mode("append").save()
+    def update(batch: DataFrame, number: int) -> None:
+        added = store(station_flow(batch, "flow_date", lambda time: time.cast("date")), "flow")
+        days.accumulate(added.frame, {"arrivals": F.sum, "departures": F.sum}, number)
 
-    flow = station_flow(_edges(trips), "flow_date", lambda time: time.cast("date"))
-    catch_up(folder, flow=flow.writeStream.outputMode("update").foreachBatch(update))
+    catch_up(folder, flow=for_each_batch(_edges(trips), update))
     return days.read()
 
 
@@ -79,7 +82,10 @@ def follow_round_trips(trips: DataFrame, folder: str) -> DataFrame:
     """
     spark = trips.sparkSession
     legs = VersionedTable(
-        spark, f"{folder}/legs", "trip_id bigint, bike_id string, src string, dst string, at bigint"
+        spark,
+        f"{folder}/legs",
+        "trip_id bigint, bike_id string, src string, dst string, at bigint",
+        part=f"pmod(xxhash64(bike_id), {_BIKE_PARTS})",
     )
     closings = VersionedTable(
         spark,
@@ -91,11 +97,11 @@ def follow_round_trips(trips: DataFrame, folder: str) -> DataFrame:
     def update(batch: DataFrame, number: int) -> None:
         added = _record_unseen(legs, batch, number)
         bikes = store(added.groupBy("bike_id").agg(F.min("at").alias("changed_from")), "bikes")
-        history = lookup(legs.read(as_of=number), bikes, ["bike_id"])
-        closings.upsert(closing_legs(history).where("at >= changed_from"), number)
+        history = lookup(legs.read(as_of=number, near=bikes.frame), bikes, ["bike_id"])
+        closings.upsert(closing_legs(history, wanted="at >= changed_from"), number)
 
     arriving = complete(bike_legs(trips, "trip_id"))
-    catch_up(folder, closings=arriving.writeStream.foreachBatch(update))
+    catch_up(folder, closings=for_each_batch(arriving, update))
     return closings.read()
 
 
@@ -107,10 +113,11 @@ def follow_components(trips: DataFrame, folder: str) -> DataFrame:
 
     def update(batch: DataFrame, number: int) -> None:
         addition = Network.from_records(batch, START_STATION, END_STATION)
-        labels.upsert(weak_component_changes(labels.read(as_of=number - 1), addition), number)
+        touched = labels.read(number - 1, matching=addition.vertices)
+        labels.upsert(weak_component_changes(labels.read(number - 1), addition, touched), number)
 
     arriving = trips.select(START_STATION, END_STATION)
-    catch_up(folder, labels=arriving.writeStream.foreachBatch(update))
+    catch_up(folder, labels=for_each_batch(arriving, update))
     current = store(labels.read(), "labels").frame
     sizes = store(current.groupBy("component").agg(F.count("*").alias("stations")), "sizes")
     return lookup(current, sizes, ["component"]).select("id", "component", "stations")
@@ -124,10 +131,9 @@ def _record_unseen(ledger: VersionedTable, batch: DataFrame, number: int) -> Dat
     """Append the batch's trips that are new to the ledger, and return them.
 
     Unlike streaming `dropDuplicates`, this merges copies before the shuffle, so a trip that is
-    redelivered without end cannot swamp one task. Ids are given in order of arrival, so the
-    batch's range of ids lets the scan skip most of the ledger.
+    redelivered without end cannot swamp one task.
     """
-    lowest, highest = batch.agg(F.min("trip_id"), F.max("trip_id")).head()
-    seen = ledger.read(as_of=number - 1).where(F.col("trip_id").between(lowest, highest))
-    ledger.append(batch.distinct().join(seen.hint("merge"), "trip_id", "left_anti"), number)
+    arriving = store(batch.distinct(), "arriving").frame
+    seen = ledger.read(as_of=number - 1, near=arriving)
+    ledger.append(arriving.join(seen.hint("merge"), "trip_id", "left_anti"), number)
     return ledger.changes_after(number - 1)
