@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.made_up import flight_line, flight_rows, random_flights, write_tables
+from wayfold.jobs.flight_delays import prepare_flights
 from wayfold.operators.delays.categories import CodeTable
 from wayfold.operators.delays.features import (
     COMPONENTS,
@@ -19,11 +20,13 @@ from wayfold.operators.delays.features import (
     SCALED_FEATURES,
     encoding_stages,
 )
+from wayfold.operators.delays.grouped import Budget, models_per_group
 from wayfold.operators.delays.models import fit_classifiers, logistic_stages, score
 from wayfold.operators.delays.newton import minimise_lasso
 from wayfold.parallel import side_by_side
 from wayfold.plans.flights import features, features_sql, inputs, models
 from wayfold.plans.flights.inputs_sql import TYPED_FLIGHTS
+from wayfold.sources.tables import table_path
 from wayfold.streaming.flights import score_arriving_lines
 from wayfold.streaming.runner import replay_table
 
@@ -225,11 +228,13 @@ def test_job_evaluation_and_saved_models_agree(spark, odd_dir):
     np.testing.assert_array_equal(loaded[loaded.dest == "ORD"][predictions], job[predictions])
 
 
-def test_predictions_depend_neither_on_other_test_flights_nor_on_row_order(spark, tmp_path):
+def test_predictions_depend_on_no_other_test_flight_row_order_or_line_id(spark, tmp_path):
     # A tree only samples its rows when there are more than 10,000.
     train, test = random_flights(25_000, 2007), random_flights(3000, 2008)
     few = write_tables(tmp_path / "few", flight_lines=flight_rows({2007: train, 2008: test[:2000]}))
     all_rows = flight_rows({2007: train, 2008: test})
+    for row in all_rows[: len(train)]:
+        row["line_id"] *= -3
     many = write_tables(tmp_path / "many", flight_lines=all_rows[::-1])
     expected = rows_of(models.flight_delay_job(spark, few))
     assert rows_of(models.flight_delay_job(spark, many))[:2000] == expected
@@ -377,3 +382,10 @@ def test_codes_kept_in_a_table_can_be_saved_and_applied_to_a_stream(large_spark,
     batch = score(model, inputs.held_out_year(large_spark, odd_dir))
     columns = "line_id", "probability"
     assert rows_of(streamed.select(*columns)) == rows_of(batch.select(*columns))
+
+
+def test_a_fit_that_runs_out_of_sweeps_says_so(spark, odd_dir):
+    lines = table_path(odd_dir, "flight_lines")
+    flights = prepare_flights(spark, lines, lines)
+    with pytest.raises(RuntimeError, match="not converged"):
+        models_per_group(flights, "dest", strength=0.01, budget=Budget(iterations=2, sweeps=0))

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 
 from tests import made_up
 from tests.comparison import assert_matches_sql, rows_of
 from wayfold import cli
 from wayfold.jobs import flight_delays, flight_table, monthly_merge, station_graph
+from wayfold.operators.delays.models import score
 from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS
 from wayfold.plans.flights import ingest_sql as flight_sql
 from wayfold.plans.trips import components_sql, ingest_sql, patterns_sql, ranks_sql
@@ -194,6 +196,37 @@ def test_a_merge_survives_a_stop_between_its_tables_and_a_repeat(
     assert (rows_of(stored.edges.read()), rows_of(stored.route_counts.read())) == before
 
 
+def test_a_merge_opens_only_the_months_of_its_trips(spark, tmp_path):
+    stored = monthly_merge.TripStore(spark, str(tmp_path))
+    for day in (40, 0):
+        row = made_up.trip(1, "A", "B", start=made_up.clock(86_400 * day))
+        stored.merge(spark.createDataFrame(made_up.arrow_table("trips", [row])))
+        made_up.ruin_parts(tmp_path)
+    assert rows_of(stored.route_counts.read()) == [("A", "B", 2)]
+
+
+def test_graph_jobs_pass_their_settings_on(spark, tmp_path):
+    trips = [made_up.trip(n, *route) for n, route in enumerate(["AB", "BC", "CB"])]
+    path = table_path(made_up.write_tables(tmp_path, trips=trips), "trips")
+    report = station_graph.graph_report(spark, path, *"AAC", reset=0.5, iterations=1, max_hops=1)
+    chosen = report.where("section IN ('pagerank', 'paths')").select("item", "score")
+    assert rows_of(chosen) == [("A", 0.5), ("B", 1.5), ("C", 1.0)]
+    capped = station_graph.sampled_components(spark, path, share=1, max_iterations=0)
+    assert rows_of(capped) == [(name, "A", name, 1) for name in "ABC"]
+
+
+def test_a_saved_model_keeps_its_threshold_and_settings(spark, odd_dir, tmp_path):
+    lines, folder = table_path(odd_dir, "flight_lines"), str(tmp_path / "model")
+    options = "--late-minutes 40 --strength 0.01 --components 3 --category-values 4".split()
+    cli.main(["train-models", lines, folder, *options])
+    model = PipelineModel.load(folder)
+    scored = score(model, flight_delays.prepare_flights(spark, lines, lines)).collect()
+    assert all(row.binary_label == (row.arr_delay > 40) for row in scored)
+    assert any(15 < row.arr_delay < 40 for row in scored) and len(scored[0].components) == 3
+    chosen = {p.name: v for stage in model.stages for p, v in stage.extractParamMap().items()}
+    assert (chosen["regParam"], chosen["maxCategories"]) == (0.01, 4)
+
+
 def test_a_repeated_component_update_changes_nothing(spark, odd_dir, new_files, tmp_path):
     table = str(tmp_path)
     monthly_merge.label_components(spark, table_path(odd_dir, "trips"), table)

@@ -1,6 +1,12 @@
 """Train the delay models on one year of flight files and score another.
 
-Inputs are text files, bzip2 or plain, or a Parquet table of their lines.
+Inputs are text files, bzip2 or plain, or a Parquet table of their lines. All files of an input
+belong to the year that it is given for. Only where both years come from the same input are its files
+told apart by the year in their names.
+
+The jobs that fit models share these settings: the `late_minutes` beyond which a flight is late; the
+`strength`, `l1_share` and `max_iterations` of the logistic regression; and for the tree, the number
+of principal `components` and of `category_values` up to which a feature counts as a category.
 """
 
 from __future__ import annotations
@@ -8,7 +14,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.operators.delays.models import fit_classifiers, score
+from wayfold.operators.delays import models
+from wayfold.operators.delays.features import COMPONENTS, MOST_VALUES_OF_A_CATEGORY
 from wayfold.operators.delays.training import TrainingSet
 from wayfold.operators.flights.cleaning import (
     DESTINATION,
@@ -16,8 +23,10 @@ from wayfold.operators.flights.cleaning import (
     TRAIN_YEAR,
     bad_lines,
     clean_flights,
+    kept_or_bad_lines,
     with_split,
 )
+from wayfold.operators.flights.labels import LATE_MINUTES
 from wayfold.scratch import store
 from wayfold.sources.flight_files import read_flight_lines, read_yearly_lines
 from wayfold.sources.tables import column_names, literal_table, write_table
@@ -52,8 +61,8 @@ def prepare_flights(
     inputs = {train_year: train_input, test_year: test_input}
     lines = with_split(read_yearly_lines(spark, inputs), train_year, test_year)
     if not all(holds_parquet(spark, path) for path in inputs.values()):
-        # Unpacking bzip2 costs far more than anything after it, so it is done only once.
-        lines = store(lines, "lines").frame
+        # Unpacking bzip2 costs far more than anything after it, so one pass keeps all that matters.
+        lines = store(kept_or_bad_lines(lines, destination), "lines").frame
     if quarantine and not strict:
         write_table(bad_lines(lines, destination), quarantine)
     return clean_flights(lines, destination, strict)
@@ -68,6 +77,12 @@ def predict_delays(
     test_year: int = TEST_YEAR,
     quarantine: str | None = None,
     strict: bool = False,
+    late_minutes: float = LATE_MINUTES,
+    strength: float = models.STRENGTH,
+    l1_share: float = models.L1_SHARE,
+    max_iterations: int = models.MAX_ITERATIONS,
+    components: int = len(COMPONENTS),
+    category_values: int = MOST_VALUES_OF_A_CATEGORY,
 ) -> DataFrame:
     """Fit both models on the training year, and give each test flight its labels and predictions.
 
@@ -76,11 +91,16 @@ def predict_delays(
     flights = prepare_flights(
         spark, train_input, test_input, destination, train_year, test_year, quarantine, strict
     )
-    train = TrainingSet.of(flights.where(flights.file_year == train_year))
+    train = TrainingSet.of(flights.where(flights.file_year == train_year), late_minutes)
     if not train.can_fit:
         return literal_table(spark, PREDICTIONS)
+    model = models.fit_classifiers(
+        train,
+        models.logistic_stages(strength=strength, l1_share=l1_share, max_iterations=max_iterations),
+        models.tree_stages(components, category_values),
+    )
     test = flights.where(flights.file_year == test_year)
-    return score(fit_classifiers(train), test).select(*column_names(PREDICTIONS))
+    return models.score(model, test).select(*column_names(PREDICTIONS))
 
 
 def quarantine_lines(
@@ -96,10 +116,22 @@ def train_models(
     model_folder: str,
     destination: str | None = DESTINATION,
     year: int = TRAIN_YEAR,
+    late_minutes: float = LATE_MINUTES,
+    strength: float = models.STRENGTH,
+    l1_share: float = models.L1_SHARE,
+    max_iterations: int = models.MAX_ITERATIONS,
+    components: int = len(COMPONENTS),
+    category_values: int = MOST_VALUES_OF_A_CATEGORY,
 ) -> None:
-    """Fit both models and save them, with their codes, scaling and components, to a new folder."""
+    """Fit both models and save them, with their threshold and features, to a new folder."""
     flights = clean_flights(read_flight_lines(spark, train_input, year), destination)
-    fit_classifiers(TrainingSet.of(flights)).save(model_folder)
+    train = TrainingSet.of(flights, late_minutes)
+    model = models.fit_classifiers(
+        train,
+        models.logistic_stages(strength=strength, l1_share=l1_share, max_iterations=max_iterations),
+        models.tree_stages(components, category_values),
+    )
+    model.save(model_folder)
 
 
 def score_flights(
@@ -112,5 +144,5 @@ def score_flights(
 ) -> DataFrame:
     """Score a year's flights with saved models, by default at all airports, into a new table."""
     flights = clean_flights(read_flight_lines(spark, lines_input, year), destination)
-    scored = score(PipelineModel.load(model_folder), flights)
+    scored = models.score(PipelineModel.load(model_folder), flights)
     return write_table(scored.select(*column_names(SCORES)), table)

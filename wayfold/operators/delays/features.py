@@ -89,10 +89,12 @@ class OrientedPCA(Estimator):
         return PipelineModel([model, orient])
 
 
-def few_values_indexer(features: str, output: str) -> VectorIndexer:
+def few_values_indexer(
+    features: str, output: str, category_values: int = MOST_VALUES_OF_A_CATEGORY
+) -> VectorIndexer:
     """Recodes the slots with few values: zero first, then ascending, then any unseen value."""
     return VectorIndexer(
-        maxCategories=MOST_VALUES_OF_A_CATEGORY,
+        maxCategories=category_values,
         inputCol=features,
         outputCol=output,
         handleInvalid="keep",
@@ -112,10 +114,12 @@ def scaling_stages(names: Sequence[str] = SCALED_FEATURES) -> Stages:
     ]
 
 
-def projection_stages(components: int = len(COMPONENTS)) -> Stages:
+def projection_stages(
+    components: int = len(COMPONENTS), category_values: int = MOST_VALUES_OF_A_CATEGORY
+) -> Stages:
     """Recode the raw features with few values, and project on the principal components."""
     return [
-        few_values_indexer("raw_features", "recoded_features"),
+        few_values_indexer("raw_features", "recoded_features", category_values),
         OrientedPCA(components, "recoded_features", "components"),
     ]
 

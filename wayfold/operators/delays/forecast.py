@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
@@ -9,8 +11,8 @@ from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from wayfold.operators.delays.categories import CATEGORIES
 from wayfold.operators.delays.training import TrainingSet
 
-# Numbers are held to these limits, so that one absurd value cannot flatten a feature's weight.
-_UPPER_LIMITS = {
+# The greatest plausible minutes and miles of a scheduled flight.
+UPPER_LIMITS = {
     "crs_dep_time": 1440,
     "crs_arr_time": 1440,
     "crs_elapsed_time": 720,
@@ -18,35 +20,43 @@ _UPPER_LIMITS = {
 }
 # The penalty does not grow with the data. At this value a category needs about 200 flights for half
 # of its own late rate to show, so that rare airports stay near the average.
-_TOTAL_PENALTY = 40.0
+TOTAL_PENALTY = 40.0
 
 
-def fit_schedule_forecast(train: TrainingSet) -> PipelineModel:
+def fit_schedule_forecast(
+    train: TrainingSet,
+    upper_limits: Mapping[str, float] = UPPER_LIMITS,
+    hash_slots: int = 2**14,
+    total_penalty: float = TOTAL_PENALTY,
+    max_iterations: int = 20,
+) -> PipelineModel:
     """A ridge logistic regression on the scheduled times and one hashed indicator per category.
 
-    The model has a fixed size however many categories there are. Apply it with `models.score`.
+    Each number is held between 0 and its entry in `upper_limits`, so that one absurd value cannot
+    flatten its weight. Categories share `hash_slots` weights, so the model has a fixed size however
+    many there are. Apply it with `models.score`.
     """
     if not train.has_both_labels:
         raise ValueError("a forecast needs both late and other training flights")
     levels = {
         f"{name}_level": f"8D * least(greatest({name}, 0), {limit}) / {limit} - 4"
-        for name, limit in _UPPER_LIMITS.items()
+        for name, limit in upper_limits.items()
     }
     columns = ", ".join(f"{level} AS {name}" for name, level in levels.items())
     return train.fit(
         [
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
             FeatureHasher(
-                inputCols=[*CATEGORIES, *levels], outputCol="timetable", numFeatures=2**14
+                inputCols=[*CATEGORIES, *levels], outputCol="timetable", numFeatures=hash_slots
             ),
             LogisticRegression(
                 featuresCol="timetable",
                 labelCol="binary_label",
                 predictionCol="binary_prediction",
                 probabilityCol="binary_probabilities",
-                regParam=_TOTAL_PENALTY / train.rows,
+                regParam=total_penalty / train.rows,
                 standardization=False,
-                maxIter=20,
+                maxIter=max_iterations,
             ),
         ]
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +21,35 @@ from wayfold.operators.delays.categories import CATEGORIES, category_codes
 from wayfold.operators.delays.evaluation import log_loss
 from wayfold.operators.delays.features import SCALED_FEATURES
 from wayfold.operators.delays.models import L1_SHARE, STRENGTH
-from wayfold.operators.flights.labels import with_labels
+from wayfold.operators.flights.labels import LATE_MINUTES, with_labels
 from wayfold.operators.ranking import top_k
 from wayfold.operators.skew import lookup
 from wayfold.scratch import Stored, store
 
-_MOST_ITERATIONS = 100
 _CODED = [name for name in CATEGORIES if f"{name}_cat" in SCALED_FEATURES]
 _NUMBERS = [name for name in SCALED_FEATURES if not name.endswith("_cat")]
 _TERMS = ("1D", *SCALED_FEATURES)
 
 
+class Budget(NamedTuple):
+    """Newton steps per model, and sweeps per step. A fit that needs more raises an error."""
+
+    iterations: int = 100
+    sweeps: int = newton.MAX_SWEEPS
+
+
 def models_per_group(
-    flights: DataFrame, group: str, strength: float = STRENGTH, l1_share: float = L1_SHARE
+    flights: DataFrame,
+    group: str,
+    strength: float = STRENGTH,
+    l1_share: float = L1_SHARE,
+    late_minutes: float = LATE_MINUTES,
+    budget: Budget = Budget(),
 ) -> DataFrame:
     """Fit and test a model for every group whose train `split` has late and other flights."""
     flights = flights.withColumn("is_train", F.col("split") == "train")
-    examples, groups = _standardise(flights, group)
-    models = _fit(examples, groups, group, [(strength, l1_share)])
+    examples, groups = _standardise(flights, group, late_minutes)
+    models = _fit(examples, groups, group, [(strength, l1_share)], budget)
     return (
         lookup(examples, models, [group])
         .withColumn("flagged", _margin("weights") > 0)
@@ -58,6 +70,8 @@ def cross_validate(
     strengths: Sequence[float] = (0.003, 0.03, 0.3),
     l1_shares: Sequence[float] = (0.0, 0.8),
     folds: int = 3,
+    late_minutes: float = LATE_MINUTES,
+    budget: Budget = Budget(),
 ) -> DataFrame:
     """The held-out `log_loss` of every penalty, with the `best` marked.
 
@@ -67,13 +81,13 @@ def cross_validate(
     per_fold = flights.withColumn("fold", F.explode(F.lit(list(range(folds))))).withColumn(
         "is_train", F.pmod("line_id", F.lit(folds)) != F.col("fold")
     )
-    examples, groups = _standardise(per_fold, "fold")
+    examples, groups = _standardise(per_fold, "fold", late_minutes)
     held_out = examples.where("NOT is_train")
     if held_out.select("fold", "label").distinct().count() < 2 * folds:
         groups = groups.limit(0)
     penalties = list(product(sorted(strengths), sorted(l1_shares)))
     losses = (
-        lookup(held_out, _fit(examples, groups, "fold", penalties), ["fold"])
+        lookup(held_out, _fit(examples, groups, "fold", penalties, budget), ["fold"])
         .withColumn("margin", _margin("weights"))
         .groupBy("setting", "strength", "l1_share")
         .agg(
@@ -85,7 +99,9 @@ def cross_validate(
     return ranked.withColumn("best", F.col("place") == 1).drop("place")
 
 
-def _standardise(flights: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+def _standardise(
+    flights: DataFrame, group: str, late_minutes: float
+) -> tuple[DataFrame, DataFrame]:
     """Code and scale flights by the rows of their own group that have `is_train`.
 
     Gives the examples, and the groups with their `late_share`, for the groups that have both
@@ -93,7 +109,7 @@ def _standardise(flights: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     """
     label = F.col("binary_label").alias("label")
     spread = flights.repartition(settings.shuffle_partitions(flights.sparkSession), "line_id")
-    rows = with_labels(spread).select(group, "is_train", label, *_CODED, *_NUMBERS)
+    rows = with_labels(spread, late_minutes).select(group, "is_train", label, *_CODED, *_NUMBERS)
     rows = uncoded = store(rows, "flights").frame
     codes = store(category_codes(rows.where("is_train"), _CODED, [group]), "codes")
     for name in _CODED:
@@ -121,7 +137,11 @@ def _standardise(flights: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit(
-    examples: DataFrame, groups: DataFrame, group: str, penalties: Sequence[tuple[float, float]]
+    examples: DataFrame,
+    groups: DataFrame,
+    group: str,
+    penalties: Sequence[tuple[float, float]],
+    budget: Budget,
 ) -> Stored:
     """One converged model per group and `(strength, l1_share)`, with `weights` and `objective`."""
     listed = ", ".join(f"{i}, {s}D, {share}D" for i, (s, share) in enumerate(penalties, start=1))
@@ -133,21 +153,21 @@ def _fit(
         "double('Infinity') AS objective",
         f"{intercept_only} AS trial",
     )
-    step = _NewtonStep(examples.where("is_train"), group)
+    step = _NewtonStep(examples.where("is_train"), group, budget.sweeps)
     running, finished = store(first, "models"), []
-    for _ in range(_MOST_ITERATIONS):
+    for _ in range(budget.iterations):
         models = store(step(running), "models", done=F.count_if("done"))
         finished.append(models.frame.where("done").drop("trial", "done"))
         if models.metrics["done"] == models.rows:
             return store(reduce(DataFrame.union, finished), "models")
         running = models.where("NOT done")
-    raise RuntimeError(f"some models have not converged in {_MOST_ITERATIONS} iterations")
+    raise RuntimeError(f"some models have not converged within {budget}")
 
 
 class _NewtonStep:
     """One iteration for all running models: average the derivatives, then move the weights."""
 
-    def __init__(self, examples: DataFrame, group: str):
+    def __init__(self, examples: DataFrame, group: str, max_sweeps: int):
         self._examples = examples
         self._group = group
         gradient = ", ".join(f"avg(residual * {x})" for x in _TERMS)
@@ -165,7 +185,7 @@ class _NewtonStep:
         self._next_state = advance(
             F.expr(
                 "struct(strength * l1_share AS l1, strength * (1 - l1_share) AS l2, "
-                "weights, objective, trial, loss, gradient, hessian)"
+                f"weights, objective, trial, loss, gradient, hessian, {max_sweeps} AS max_sweeps)"
             )
         )
 

@@ -13,10 +13,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfold import settings
 from wayfold.operators.delays.features import (
     COMPONENTS,
+    MOST_VALUES_OF_A_CATEGORY,
     SCALED_FEATURES,
     Stages,
     encoding_stages,
@@ -24,6 +26,7 @@ from wayfold.operators.delays.features import (
     scaling_stages,
 )
 from wayfold.operators.delays.training import TrainingSet
+from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS
 from wayfold.operators.flights.labels import with_labels
 from wayfold.parallel import side_by_side
 
@@ -40,13 +43,22 @@ class TooFewFlights(ValueError):
 class RepeatableTree(DecisionTreeClassifier):
     """A tree that does not depend on how its input was ordered or divided.
 
-    Bins are placed by a sample of rows drawn by position, so rows are first put in a fixed order.
+    Bins are placed by a sample of rows drawn by position, so rows are first ordered by content:
+    the ids of lines from text files change with the size of a split. Equal flights travel in
+    bundles of bounded size, so that no number of copies swamps a task.
     """
 
     def _fit(self, dataset: DataFrame) -> DecisionTreeClassificationModel:
-        rows = dataset.select("line_id", self.getFeaturesCol(), self.getLabelCol())
-        placed = rows.repartition(settings.shuffle_partitions(rows.sparkSession), "line_id")
-        return super()._fit(placed.sortWithinPartitions("line_id"))
+        spark, columns = dataset.sparkSession, (self.getFeaturesCol(), self.getLabelCol())
+        most = settings.hot_key_rows(spark)
+        return super()._fit(
+            dataset.groupBy(F.xxhash64(*FLIGHT_COLUMNS).alias("content"), *columns)
+            .count()
+            .withColumn("bundle", F.expr(f"explode(sequence(1, count, {most}))"))
+            .repartition(settings.shuffle_partitions(spark), "content", "bundle")
+            .sortWithinPartitions("content", "bundle")
+            .withColumn("copy", F.expr(f"explode(sequence(1, least(count - bundle + 1, {most})))"))
+        )
 
 
 def logistic_stages(
@@ -70,7 +82,11 @@ def logistic_stages(
 
 
 def tree_stages(
-    components: int = len(COMPONENTS), max_depth: int = 5, max_bins: int = 32, seed: int = 42
+    components: int = len(COMPONENTS),
+    category_values: int = MOST_VALUES_OF_A_CATEGORY,
+    max_depth: int = 5,
+    max_bins: int = 32,
+    seed: int = 42,
 ) -> Stages:
     """Principal components and a Gini tree on them, which give `class_prediction`."""
     classifier = RepeatableTree(
@@ -85,7 +101,7 @@ def tree_stages(
         minInfoGain=1e-12,
         seed=seed,
     )
-    return [*projection_stages(components), classifier]
+    return [*projection_stages(components, category_values), classifier]
 
 
 def fit_classifiers(
@@ -100,8 +116,8 @@ def fit_classifiers(
         partial(Pipeline(stages=stages).fit, encoded)
         for stages in classifiers or (logistic_stages(), tree_stages())
     ]
-    parts = [encoder, *side_by_side(encoded.sparkSession, *fits)]
-    return PipelineModel([stage for part in parts for stage in part.stages])
+    fitted = [stage for part in side_by_side(encoded.sparkSession, *fits) for stage in part.stages]
+    return PipelineModel([*encoder.stages, train.labeller, *fitted])
 
 
 def score(model: PipelineModel, flights: DataFrame) -> DataFrame:

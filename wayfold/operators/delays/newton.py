@@ -18,11 +18,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Newton steps converge quadratically, so after one that gains this little, nothing is left to gain.
 _LAST_GAIN = 1e-7
 _NOISE = 1e-11
-_MOST_SWEEPS = 200
+MAX_SWEEPS = 200
 
 
 def advance_models(models: pd.DataFrame) -> pd.DataFrame:
-    """Assess each model's `trial` weights by `loss, gradient, hessian`, and propose the next."""
+    """Assess each model's `trial` weights by `loss, gradient, hessian`, and propose the next.
+
+    A model whose step was not solved within its `max_sweeps` is never `done`.
+    """
     states = [_advance(model) for model in models.itertuples()]
     return pd.DataFrame(states, columns=["weights", "objective", "trial", "done"])
 
@@ -38,20 +41,23 @@ def _advance(model) -> tuple[np.ndarray, float, np.ndarray, bool]:
     hessian[np.triu_indices(len(trial))] = model.hessian
     hessian += np.triu(hessian, 1).T + np.diag(l2 + _NOISE)
     gradient = model.gradient + l2 * trial
-    proposal = minimise_lasso(hessian, hessian @ trial - gradient, l1, trial)
+    step = hessian, hessian @ trial - gradient, l1
+    proposal = minimise_lasso(*step, trial, model.max_sweeps)
     promised_gain = gradient @ (trial - proposal) + l1 @ (np.abs(trial) - np.abs(proposal))
-    done = promised_gain < _LAST_GAIN
+    done = promised_gain < _LAST_GAIN and _is_minimum(*step, proposal)
     return proposal if done else trial, objective, proposal, done
 
 
-def minimise_lasso(a: np.ndarray, b: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+def minimise_lasso(
+    a: np.ndarray, b: np.ndarray, l1: np.ndarray, start: np.ndarray, max_sweeps: int = MAX_SWEEPS
+) -> np.ndarray:
     """The w that minimises w'Aw / 2 - b'w + l1'|w|.
 
     A sweep of coordinate descent decides which weights are zero. The others are then solved for
     together, since sweeps alone crawl when features are strongly correlated.
     """
     w = start.copy()
-    for _ in range(_MOST_SWEEPS):
+    for _ in range(max_sweeps):
         before = w.copy()
         for i in range(len(w)):
             pull = b[i] - a[i] @ w + a[i, i] * w[i]
@@ -62,6 +68,12 @@ def minimise_lasso(a: np.ndarray, b: np.ndarray, l1: np.ndarray, start: np.ndarr
     return w
 
 
+def _is_minimum(a: np.ndarray, b: np.ndarray, l1: np.ndarray, w: np.ndarray) -> bool:
+    pull = b - a @ w
+    excess = np.where(w == 0, np.abs(pull) - l1, np.abs(pull - l1 * np.sign(w)))
+    return excess.max() < _LAST_GAIN
+
+
 def _solve_nonzero_weights(a: np.ndarray, b: np.ndarray, l1: np.ndarray, w: np.ndarray) -> None:
     """Move `w` to the minimum for its signs. A weight that would change its sign stops at zero."""
     while (free := np.flatnonzero(w)).size:

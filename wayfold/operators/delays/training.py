@@ -6,14 +6,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.param.shared import HasThreshold
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.flights.cleaning import FLIGHT_COLUMNS
-from wayfold.operators.flights.labels import CLASS_NAMES, with_labels
+from wayfold.operators.flights.labels import CLASS_NAMES, LATE_MINUTES, with_labels
 from wayfold.scratch import store
 
 
+class Labeller(Transformer, HasThreshold, DefaultParamsReadable, DefaultParamsWritable):
+    """Labels flights as a stage of a model, so that a saved model keeps its idea of late."""
+
+    def __init__(self, late_minutes: float = LATE_MINUTES):
+        super().__init__()
+        self._set(threshold=late_minutes)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return with_labels(dataset, self.getThreshold())
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Stored and labelled flights, with the number of `rows` and of `late` ones."""
@@ -21,15 +34,17 @@ class TrainingSet:
     frame: DataFrame
     rows: int
     late: int
+    labeller: Labeller
 
     @classmethod
-    def of(cls, flights: DataFrame) -> TrainingSet:
-        labelled = with_labels(flights.select("line_id", *FLIGHT_COLUMNS))
+    def of(cls, flights: DataFrame, late_minutes: float = LATE_MINUTES) -> TrainingSet:
+        labeller = Labeller(late_minutes)
+        labelled = labeller.transform(flights.select("line_id", *FLIGHT_COLUMNS))
         stored = store(labelled, "training", late=F.count_if(F.col("binary_label") == 1))
         # Declaring the classes saves the tree a pass, and keeps those that no flight has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_NAMES)}}
         frame = stored.frame.withMetadata("class_label", classes)
-        return cls(frame, stored.rows, stored.metrics["late"])
+        return cls(frame, stored.rows, stored.metrics["late"], labeller)
 
     @property
     def can_fit(self) -> bool:

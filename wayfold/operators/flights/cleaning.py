@@ -109,6 +109,12 @@ def bad_lines(lines: DataFrame, destination: str | None = DESTINATION) -> DataFr
     )
 
 
+def kept_or_bad_lines(lines: DataFrame, destination: str | None = DESTINATION) -> DataFrame:
+    """The lines that `clean_flights` or `bad_lines` has a use for, unchanged."""
+    wanted = F.col("verdict").isin("kept", *_BAD_VERDICTS)
+    return with_verdict(lines, destination).where(wanted).select(*lines.columns)
+
+
 def is_named(column: str) -> Column:
     """Whether a text field holds a name, rather than nothing or the mark of a missing value."""
     return ~F.col(column).isin("", MISSING)
