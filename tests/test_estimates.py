@@ -12,8 +12,12 @@ from wayfold.plans.flights.features import approx_delay_quantiles
 from wayfold.plans.flights.inputs_sql import TYPED_FLIGHTS
 from wayfold.plans.trips.components import strong_components_capped
 from wayfold.plans.trips.components_sql import STRONG_LABELS
+from wayfold.plans.trips.ingest import sample_edges
+from wayfold.plans.trips.inputs import TERMINAL
 from wayfold.plans.trips.inputs_sql import GRAPH, RECORDS
 from wayfold.plans.trips.paths import approx_station_reach
+from wayfold.plans.trips.patterns import approx_round_trip_count
+from wayfold.plans.trips.patterns_sql import ALL_ROUND_TRIPS
 from wayfold.plans.trips.ranks import pagerank_converged
 from wayfold.plans.trips.traffic import approx_graph_counts
 
@@ -97,3 +101,19 @@ def test_estimates_of_no_input(spark, empty_dir):
     assert approx_delay_quantiles(spark, empty_dir).isEmpty()
     assert pagerank_converged(spark, empty_dir).isEmpty()
     assert strong_components_capped(spark, empty_dir).isEmpty()
+
+
+def test_a_sample_takes_a_fifth_of_every_month_and_of_the_busiest_station(spark, data_dir):
+    kept = {row.trip_id for row in sample_edges(spark, data_dir).collect()}
+    sql = f"""WITH {RECORDS} SELECT list(DISTINCT trip_id) FROM records
+        WHERE src IS NOT NULL AND dst IS NOT NULL
+        GROUP BY GROUPING SETS ((), (file_month), (src = '{TERMINAL}'))"""
+    for (ids,) in sql_rows(sql, data_dir):
+        assert abs(len(kept.intersection(ids)) - 0.2 * len(ids)) <= 2 * math.sqrt(len(ids)) + 3
+
+
+def test_the_round_trip_estimate_is_within_its_bound(spark, medium_dir):
+    sql = f"SELECT count(*) FROM ({ALL_ROUND_TRIPS}) GROUP BY bike_id"
+    counts = [count for (count,) in sql_rows(sql, medium_dir)]
+    estimate = approx_round_trip_count(spark, medium_dir).head().estimated_matches
+    assert abs(estimate - sum(counts)) <= 10 * math.hypot(*counts)
