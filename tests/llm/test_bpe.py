@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.made_up import ODD_TEXTS, documents
-from wayfold.llm.bpe import DEFAULT_FILE, BytePairCodec, merge_symbols
+from wayfold.llm.bpe import DEFAULT_FILE, BytePairCodec, Merges
 from wayfold.sources.tables import literal_table
 
 
@@ -25,6 +25,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
     parts = [*spaces, *"  \n'sta1.é漢😀", "'ll", "the", "<|endoftext|>", "<|end", chr(0x88F)]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)]
     texts += [*ODD_TEXTS * 2, "".join(map(chr, range(0, 0xD800, 7))), " " * 5000]
+    texts.append("'s".join(map(chr, range(0xE000, 0x110000, 97))))
     codec = BytePairCodec()
     docs = documents(spark, list(enumerate(texts))).withColumn("ids", codec.encode("text"))
     results = docs.select("text", "ids", codec.decode("ids"), codec.round_trip("text")).collect()
@@ -46,10 +47,10 @@ def test_any_ids_decode_as_in_the_library(spark, library):
 
 
 def test_lower_ranks_merge_first_and_stale_entries_are_skipped():
-    merges = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (1, 23): (3, 123)}
-    assert merge_symbols([1, 2, 3], merges) == [123]
-    assert merge_symbols([1, 1, 1], merges) == [11, 1]
-    assert merge_symbols([], merges) == []
+    merges = Merges([(2, 3, 23), (1, 2, 12), (1, 1, 11), (1, 23, 123)], 124)
+    assert merges.apply([1, 2, 3]) == [123]
+    assert merges.apply([1, 1, 1]) == [11, 1]
+    assert merges.apply([]) == []
 
 
 def test_other_kinds_of_tokenizer_are_refused():

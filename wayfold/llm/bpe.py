@@ -11,13 +11,13 @@ need no care, and other columns pass through untouched.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -25,18 +25,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from wayfold.llm import arrays
 from wayfold.llm.batches import map_texts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Unicode's white space. No piece goes on from another character into one of these.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-# Bounds on the words whose ids a task remembers.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 500_000, 48
+# How byte-level tokenizers cut a text into pieces, by its letters, numbers and white space.
+_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
+# Bounds on the pieces whose ids a task remembers.
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 500_000, 48
+# A queue entry holds a merge's rank above these bits, and its position within them.
+_POSITION = 2**32 - 1
 _DECODED_IDS = 2**18
 
 
@@ -86,30 +89,45 @@ class BytePairCodec:
         return map_texts(text, "n_tokens long, packed_ids binary, decoded string", both_ways)
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple, tuple[int, int]]) -> list[int]:
-    """Apply `merges`, which maps a pair to its rank and result: by rank, then leftmost first."""
-    count, rule_for = len(symbols), merges.get
-    rules = map(rule_for, zip(symbols, symbols[1:]))
-    queue = [(rule[0], left) for left, rule in enumerate(rules) if rule]
-    heapq.heapify(queue)
-    # One extra cell without a symbol serves as the neighbour beyond either end.
-    symbols = [*symbols, None]
-    before, after = list(range(-1, count)), list(range(1, count + 2))
-    while queue:
-        rank, left = heapq.heappop(queue)
-        right = after[left]
-        rule = rule_for((symbols[left], symbols[right]))
-        if not rule or rule[0] != rank:
-            continue
-        merged = symbols[left] = rule[1]
-        symbols[right] = None
-        following = after[left] = after[right]
-        before[following] = left
-        if rule := rule_for((symbols[before[left]], merged)):
-            heapq.heappush(queue, (rule[0], before[left]))
-        if rule := rule_for((merged, symbols[following])):
-            heapq.heappush(queue, (rule[0], left))
-    return [symbol for symbol in symbols if symbol is not None]
+class Merges:
+    """Rules `(left, right, merged)` over symbols below `n_symbols`, in the order of their ranks."""
+
+    def __init__(self, rules: Sequence[tuple[int, int, int]], n_symbols: int):
+        self._results, self._border = [merged for _, _, merged in rules], n_symbols
+        ranks, no_rule = {}, {}
+        for rank, (left, right, _) in enumerate(rules):
+            ranks.setdefault(left, {})[right] = rank << 32
+        self._ranks = [ranks.get(left, no_rule) for left in range(n_symbols + 1)]
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge while any rule applies: the lowest rank first, and of equal ones the leftmost."""
+        ranks, results, count = self._ranks, self._results, len(symbols)
+        # One extra cell, whose symbol has no rule, is the neighbour beyond either end.
+        symbols = [*symbols, self._border]
+        before, after = list(range(-1, count)), list(range(1, count + 2))
+        queue, current = [], [None] * (count + 1)
+        for left in range(count - 1):
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None:
+                current[left] = entry = rank | left
+                queue.append(entry)
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            left = entry & _POSITION
+            if current[left] != entry:
+                continue
+            right, previous = after[left], before[left]
+            merged = symbols[left] = results[entry >> 32]
+            following = after[left] = after[right]
+            before[following] = left
+            symbols[right] = current[right] = current[left] = current[previous] = None
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                current[previous] = entry = rank | previous
+                heappush(queue, entry)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                current[left] = entry = rank | left
+                heappush(queue, entry)
+        return [symbol for symbol in symbols[:-1] if symbol is not None]
 
 
 class _Vocabulary:
@@ -128,15 +146,15 @@ class _Vocabulary:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
 
         ids = model["vocab"]
-        self.byte_ids = {byte: ids[byte] for byte in ByteLevel.alphabet()}
         self.special_ids = {token["content"]: token["id"] for token in added}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.merges = Merges(rules, max(ids.values()) + 1)
 
         # The file spells a visible byte as itself, and the others as the characters from 256 on.
-        hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
-        spelling = dict(enumerate(hidden, 256))
-        spelled = ids.items() - self.special_ids.items()
+        hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+        self.byte_ids = [ids[chr(256 + hidden.index(b) if b in hidden else b)] for b in range(256)]
+        spelling, spelled = dict(enumerate(hidden, 256)), ids.items() - self.special_ids.items()
         strings = {number: token.translate(spelling).encode("latin-1") for token, number in spelled}
         strings |= {number: token.encode() for token, number in self.special_ids.items()}
         self._strings = pa.array([strings.get(n, b"") for n in range(max(strings) + 2)])
@@ -154,47 +172,63 @@ class _Encoder:
         self._vocabulary = vocabulary
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        # This splitter knows letters by the same Unicode version as the vocabulary's other users.
-        self._splitter = ByteLevel(add_prefix_space=False)
+        # The pattern for the basic plane alone is several times as fast.
+        self._basic_piece, self._any_piece = _piece_pattern(planes=1), _piece_pattern(planes=4)
 
     def packed(self, texts: pa.Array) -> list[bytes]:
         return [self._encode_text(text) for text in texts.to_pylist()]
 
     @cached_property
-    def _words(self) -> _Remembered:
-        return _Remembered(self._encode_word)
+    def _pieces(self) -> _Remembered:
+        return _Remembered(self._encode_piece)
 
     def _encode_text(self, text: str) -> bytes:
-        packed = []
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        piece, packed = self._basic_piece if is_basic else self._any_piece, []
         for place, part in enumerate(self._special.split(text)):
             if place % 2:
                 packed.append(struct.pack("<I", self._vocabulary.special_ids[part]))
             else:
-                packed.extend(map(self._words.__getitem__, _WORD.findall(part)))
+                packed.extend(map(self._pieces.__getitem__, piece.findall(part)))
         return b"".join(packed)
 
-    def _encode_word(self, word: str) -> bytes:
-        ids, byte_ids, merges = [], self._vocabulary.byte_ids, self._vocabulary.merges
-        for piece, _ in self._splitter.pre_tokenize_str(word):
-            ids += merge_symbols([byte_ids[byte] for byte in piece], merges)
+    def _encode_piece(self, piece: str) -> bytes:
+        byte_ids = self._vocabulary.byte_ids
+        ids = self._vocabulary.merges.apply([byte_ids[byte] for byte in piece.encode()])
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Remembered(dict):
-    """The results of a function of words, forgotten when there are too many."""
+    """The results of a function of pieces, forgotten when there are too many."""
 
     def __init__(self, function: Callable[[str], bytes]):
         self._function = function
 
-    def __missing__(self, word: str) -> bytes:
-        result = self._function(word)
-        if len(self) >= _REMEMBERED_WORDS:
+    def __missing__(self, piece: str) -> bytes:
+        result = self._function(piece)
+        if len(self) >= _REMEMBERED_PIECES:
             self.clear()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = result
+        if len(piece) <= _REMEMBERED_LENGTH:
+            self[piece] = result
         return result
 
 
+@cache
+def _piece_pattern(planes: int) -> re.Pattern:
+    """The pattern for so many planes of Unicode; beyond the fourth there is no letter or number.
+
+    What a letter is changes with the version of Unicode, so the classes are those of `tokenizers`.
+    """
+    points = range(planes << 16)
+    characters = "".join("?" if 0xD800 <= point < 0xE000 else chr(point) for point in points)
+
+    def members(run: str) -> str:
+        runs = Split(Regex(run), "removed", invert=True).pre_tokenize_str(characters)
+        return "".join(f"{found[0]}-{found[-1]}" for found, _ in runs)
+
+    return re.compile(_PIECE.format(**{name: members(run) for name, run in _CLASSES.items()}))
+
+
 def _unpack(packed: list[bytes]) -> pa.ListArray:
     offsets = arrays.offsets_of([len(ids) // 4 for ids in packed])
     return arrays.to_lists(np.frombuffer(b"".join(packed), "<i4"), offsets)
