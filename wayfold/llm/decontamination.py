@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -54,7 +55,7 @@ class Decontaminator:
     radius: int = 7
     width: int = 3
     size_slack: float = 0.2
-    block_words: int = 1_000_000
+    block_words: int = 500_000
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -88,7 +89,7 @@ class Decontaminator:
         for number in range(n_blocks):
             block = items.frame.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == number)
             scanner = _Scanner(
-                block.select("item", "words", "weights").toArrow(),
+                block.drop("item_id").toArrow(),
                 window_sizes=_window_sizes(items.metrics["lengths"], self.size_slack),
                 unseen_weight=math.log1p(items.rows),
                 threshold=self.threshold,
@@ -105,7 +106,7 @@ class Decontaminator:
         return best_passages.select("row_key", "item_id", "best.*")
 
     def _weighted_items(self) -> Stored:
-        """`item, item_id, words` and the `weights` of its shingles, by their rarity among items."""
+        """`item, item_id, words, shingles`, and their `weights` by their rarity among items."""
         width = self.width
 
         def describe(texts: pa.Array) -> pa.Array:
@@ -122,7 +123,7 @@ class Decontaminator:
         weighted = lookup(uses, store(rarity, "rarity"), ["shingle"]).groupBy("item")
         weights = weighted.agg(F.collect_list(F.struct("shingle", "weight")).alias("weights"))
         return store(
-            items.frame.drop("shingles").join(weights, "item"),
+            items.frame.join(weights, "item"),
             "items",
             words=F.expr("coalesce(sum(size(words)), 0)"),
             lengths=F.collect_set(F.size("words")),
@@ -150,21 +151,30 @@ class _Scanner:
     width: int
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, best = _words(texts), {}
-        for row, item, distance, start in self._candidates(words).tolist():
-            to_beat = best[row, item][-1] if (row, item) in best else -1
-            if to_beat == 1:
-                continue
-            first, last = words.offsets[row : row + 2]
-            end = min(start + self._lengths[item], last)
-            similarity = self._similarity(words.values[max(start, first) : end], item)
+        best = {}
+        for row, item, distance, first_word, shingles in self._passages(_words(texts)):
+            to_beat = best[row, item][-1] if (row, item) in best else 0
+            similarity = self._similarity(shingles, item) if to_beat < 1 else 0
             if similarity >= self.threshold and similarity > to_beat:
-                best[row, item] = max(start - first, 0), distance, similarity
+                best[row, item] = first_word, distance, similarity
         leaks = [[] for _ in range(len(texts))]
         for (row, item), passage in best.items():
             leaks[row].append((self.items["item"][item].as_py(), *passage))
         return pa.array(leaks, pa.list_(_LEAK))
 
+    def _passages(self, words: Hashes) -> Iterator[tuple]:
+        """Of every candidate: `row, item, distance`, and its passage's first word and shingles."""
+        candidates = self._candidates(words)
+        for some in arrays.slices_by_load(self._lengths[candidates[:, 1]], _WINDOWS_AT_ONCE):
+            rows, items, distances, starts = candidates[some].T
+            ends = np.minimum(starts + self._lengths[items], words.offsets[rows + 1])
+            starts = np.maximum(starts, words.offsets[rows])
+            passages = words.values[arrays.ranges(starts, ends - starts)]
+            shingles = hash_shingles(Hashes(passages, arrays.offsets_of(ends - starts)), self.width)
+            columns = rows, items, distances, starts - words.offsets[rows]
+            each = np.split(shingles.values.view(np.int64), shingles.offsets[1:-1])
+            yield from zip(*(column.tolist() for column in columns), map(np.ndarray.tolist, each))
+
     def _candidates(self, words: Hashes) -> np.ndarray:
         """Sorted rows of `row, item, distance` and the place where the item would start."""
         found = [np.zeros((0, 4), np.int64)]
@@ -179,21 +189,19 @@ class _Scanner:
                     found.append(np.column_stack(columns)[starts + size <= words.offsets[rows + 1]])
         return np.unique(np.concatenate(found), axis=0)
 
-    def _similarity(self, passage: np.ndarray, item: int) -> float:
-        shingles, weights = self.items["weights"][item].values.flatten()
-        weights = dict(zip(shingles.to_numpy().tolist(), weights.to_numpy().tolist()))
-        item_words = self.items["words"][item].values.to_numpy().view(np.uint64)
-        ours, theirs = self._shingles(passage), self._shingles(item_words)
+    def _similarity(self, passage: list[int], item: int) -> float:
+        own = self.items["shingles"][item].values.to_numpy().tolist()
+        if set(own).isdisjoint(passage):
+            return 0.0
+        columns = self.items["weights"][item].values.flatten()
+        weights = dict(zip(*(column.to_numpy().tolist() for column in columns)))
 
         def weigh(counts: Counter) -> float:
             return math.fsum(n * weights.get(key, self.unseen_weight) for key, n in counts.items())
 
+        ours, theirs = Counter(passage), Counter(own)
         return weigh(ours & theirs) / weigh(ours | theirs)
 
-    def _shingles(self, words: np.ndarray) -> Counter:
-        shingles = hash_shingles(Hashes(words, np.array([0, len(words)])), self.width)
-        return Counter(shingles.values.view(np.int64).tolist())
-
     @cached_property
     def _lengths(self) -> np.ndarray:
         return pc.list_value_length(self.items["words"]).to_numpy().astype(np.int64)
