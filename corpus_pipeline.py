@@ -7,6 +7,7 @@ first stage, and repeated rows at the second. Every stage also takes such rows,
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from wayfold.llm.queries import read_corpus_table
 from wayfold.llm.rows import unused_name
 from wayfold.llm.secret_scan import SecretScanner
 from wayfold.scratch import store_outcome
+from wayfold.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_outcome(spark, name, partial(stage, spark, docs, sf_dir)).frame
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    run(build_session(options.local), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
