@@ -57,7 +57,8 @@ def test_hostile_texts_come_back_and_only_assistant_texts_are_under_the_mask(spa
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(79)] + ["x" * 10**5]
     turns = [(rng.choice(["user", "assistant", text[:30]]), text) for text in texts]
     rows = [(n // 4, n, *turn) for n, turn in enumerate(turns)]
-    result = format_reply_trees(as_reply_chains(literal_table(spark, SCHEMAS["conversations"], rows)))
+    chains = as_reply_chains(literal_table(spark, SCHEMAS["conversations"], rows))
+    result = format_reply_trees(chains)
     conversations = result.withColumn("turns", TEMPLATE.parse(F.col("formatted"))).collect()
     assert len(conversations) == 20
     for row in conversations:
@@ -73,6 +74,6 @@ def test_hostile_texts_come_back_and_only_assistant_texts_are_under_the_mask(spa
 
 def test_digests_of_a_conversation_with_nulls_and_repeats(spark):
     rows = [(None, None, "assistant", "last"), (None, 1, None, None)] + [(None, 0, "user", "é")] * 2
-    result = chat_digests(literal_table(spark, SCHEMAS["conversations"], rows))
+    (row,) = chat_digests(literal_table(spark, SCHEMAS["conversations"], rows)).collect()
     turns = sha256("user\né\nuser\né\n\n\nassistant\nlast\n".encode()).hexdigest()
-    assert [row[:5] for row in result.collect()] == [(None, 4, turns, 4, sha256(b"last").hexdigest())]
+    assert row[:5] == (None, 4, turns, 4, sha256(b"last").hexdigest())

@@ -47,7 +47,8 @@ def test_verbatim_and_restyled_items_are_found_in_any_blocks(spark, large_spark)
     rows, expected = [], []
     for number, item in enumerate(items):
         shouted = "!! ".join(item.upper().split())
-        for before, after, text in [(0, 0, item), (40, 0, shouted), (0, 9, item), (16_380, 5, item)]:
+        settings = [(0, 0, item), (40, 0, shouted), (0, 9, item), (16_380, 5, item)]
+        for before, after, text in settings:
             expected.append((len(rows), number, before, 0, 1.0))
             rows.append((len(rows), f"{prose(rng, before)}\n{text} {prose(rng, after)}"))
     half = len(items[4]) // 2

@@ -111,7 +111,8 @@ def test_documents_that_quote_the_benchmark_are_flagged(result, docs, small_dir)
 
 def test_held_out_languages_are_right(result, docs):
     held_out = [row for row in result("language_id") if row["held_out"]]
-    assert {row["doc_id"] for row in held_out} == {n for n in docs if zlib.crc32(b"%d" % n) % 5 == 0}
+    fold = {number for number in docs if zlib.crc32(b"%d" % number) % 5 == 0}
+    assert {row["doc_id"] for row in held_out} == fold
     assert np.mean([row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in held_out]) >= 0.95
 
 

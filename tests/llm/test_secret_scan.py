@@ -94,10 +94,10 @@ def test_a_compression_bomb_is_reported(name):
 
 def test_damaged_encodings_are_harmless():
     rng = random.Random(1)
-    parts = ["%", "%C3", "%ff", "\\", "\\ud800", "\\U00110000", "\\x9c", "&#0;", "&#xD800;", "=", "\n"]
+    parts = ["%", "%C3", "%ff", "\\", "\\ud800", "\\U00110000", "\\x9c", "&#0;", "&#xD800;"]
     parts += [wrap(ACCESS_KEY)[: rng.randint(10, 60)] for wrap in WRAPPERS.values()]
     for _ in range(1000):
-        text = "".join(rng.choices([*parts, "\N{ZERO WIDTH SPACE}"], k=rng.randint(1, 6)))
+        text = "".join(rng.choices([*parts, *"=\n\N{ZERO WIDTH SPACE}"], k=rng.randint(1, 6)))
         assert all(0 <= finding.start < finding.end <= len(text) for finding in SCANNER.scan(text))
 
 
