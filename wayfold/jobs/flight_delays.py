@@ -1,8 +1,8 @@
 """Train the delay models on one year of flight files and score another.
 
 Inputs are text files, bzip2 or plain, or a Parquet table of their lines. All files of an input
-belong to the year that it is given for. Only where both years come from the same input are its files
-told apart by the year in their names.
+belong to the year that it is given for. Only where both years come from the same input are its
+files told apart by the year in their names.
 
 The jobs that fit models share these settings: the `late_minutes` beyond which a flight is late; the
 `strength`, `l1_share` and `max_iterations` of the logistic regression; and for the tree, the number

@@ -55,7 +55,7 @@ def read_flight_lines(spark: SparkSession, path: str, year: int | None = None) -
     """`line_id, file_name, file_year, line` from text files, bzip2 or plain, or a Parquet table.
 
     With `year`, a table gives the lines of that year, while text files are all read and taken to be
-    of that year, whatever they are called. Without it, a file's year is the one in its name, if any.
+    of that year, whatever they are called. Without it, a file's year is that in its name, if any.
     """
     if holds_parquet(spark, path):
         lines = spark.read.schema(SCHEMAS["flight_lines"]).parquet(path)
