@@ -23,7 +23,7 @@ from wayfold.llm.rows import releasing_shuffles
 from wayfold.scratch import Stored, store, store_outcome
 
 # Bounds on the pivots, which every task receives.
-_MOST_PIVOTS, _MOST_PIVOT_COMPONENTS = 16_384, 2**22
+_LEAST_PIVOTS, _MOST_PIVOTS, _MOST_PIVOT_COMPONENTS = 32, 16_384, 2**22
 _BLOCK_ROWS = 256
 # Exceeds the rounding error of a distance, so that no border is drawn too tight.
 _SLACK = 1e-6
@@ -35,12 +35,13 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
-    cell_vectors: int = 2000,
+    cell_vectors: int = 4000,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine, in double precision, is `threshold` or more.
 
     Gives per row its id, `n_links` (other rows linked directly), `component_id` (the smallest id
-    that links reach) and `kept` (whether that is its own). Cells hold about `cell_vectors`.
+    that links reach) and `kept` (whether that is its own). Cells hold up to `cell_vectors`
+    on average.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. Repeated rows link with each
@@ -49,9 +50,11 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie in [-1, 1]")
+    # Single precision is widened only within tasks, which halves the shuffles.
+    is_single = vectors.select(vector_column).dtypes[0][1] == "array<float>"
     rows = vectors.select(
         F.col(id_column).alias("id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        F.col(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
         (F.col(label_column) if label_column else F.lit(0)).alias("label"),
     )
     usable = F.expr(
@@ -81,7 +84,7 @@ def embedding_groups(
 def _place(nodes: Stored, radius: float, cell_vectors: int) -> DataFrame:
     """`node, cell, resident, load`. Vectors that may be compared form a `space` of their own."""
     spaced = nodes.frame.withColumn("space", F.xxhash64("label", F.size("vector")))
-    pivots = _choose_pivots(spaced, nodes.rows // cell_vectors)
+    pivots = _choose_pivots(spaced, max(nodes.rows // cell_vectors, _LEAST_PIVOTS))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,9 +106,7 @@ def _place(nodes: Stored, radius: float, cell_vectors: int) -> DataFrame:
 
 def _choose_pivots(nodes: DataFrame, wanted: int) -> dict[int, np.ndarray]:
     """A repeatable sample of bounded size, in which each space has its share of the pivots."""
-    if not wanted:
-        return {}
-    dimensions = nodes.agg(F.max(F.size("vector"))).head()[0]
+    dimensions = nodes.agg(F.max(F.size("vector"))).head()[0] or 1
     count = min(wanted, _MOST_PIVOTS, _MOST_PIVOT_COMPONENTS // dimensions)
     chosen = nodes.select("digest").orderBy("digest").limit(count)
     sample = nodes.join(F.broadcast(chosen), "digest").select("space", "vector").toArrow()
@@ -116,7 +117,9 @@ def _choose_pivots(nodes: DataFrame, wanted: int) -> dict[int, np.ndarray]:
     }
 
 
-def _cells_of(units: np.ndarray, pivots: np.ndarray | None, radius: float):
+def _cells_of(
+    units: np.ndarray, pivots: np.ndarray | None, radius: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows and pivots of all placements, and which of them are residences.
 
     Of two cells only the earlier visits the later, so that a pair meets once. A visit is also
@@ -155,7 +158,7 @@ def _by_space(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     """The vectors, scaled by powers of two, which is exact and keeps squares from overflowing."""
-    vectors = arrays.from_lists(rows["vector"])[0].reshape(len(rows), -1)
+    vectors = arrays.from_lists(rows["vector"])[0].astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
