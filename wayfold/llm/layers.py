@@ -20,6 +20,8 @@ import numpy as np
 import xxhash
 import zstandard
 
+from wayfold.llm import arrays
+
 _BASE64 = r"[A-Za-z0-9+/_-]"
 # A run may go on after a line break if the line was full, as in mail and key files.
 _BASE64_RUN = re.compile(rf"{_BASE64}{{16,}}+(?:(?<={_BASE64}{{60}})\r?\n{_BASE64}++)*={{0,2}}")
@@ -106,18 +108,24 @@ def _substitute(
     """Each line that has matches, with these decoded in place, so that their context stays."""
     text, line_end = layer.text, 0
     while first := pattern.search(text, line_end):
-        line_start = done = text.rfind("\n", 0, first.start()) + 1
+        line_start = text.rfind("\n", 0, first.start()) + 1
         line_end = text.find("\n", first.end()) % (len(text) + 1)
-        pieces, firsts, lasts = [], [], []
+        pieces, bounds = [], [line_start]
         for match in pattern.finditer(text, line_start, line_end):
-            decoded, plain = decode(match), range(done, match.start())
-            pieces += text[done : match.start()], decoded
-            firsts += [*plain, *[match.start()] * len(decoded)]
-            lasts += [*plain, *[match.end() - 1] * len(decoded)]
-            done = match.end()
-        line, rest = "".join(pieces) + text[done:line_end], range(done, line_end)
-        if line and line != text[line_start:line_end]:
-            yield _inner(layer, name, line, np.array([*firsts, *rest]), np.array([*lasts, *rest]))
+            pieces += text[bounds[-1] : match.start()], decode(match)
+            bounds += match.span()
+        pieces.append(text[bounds[-1] : line_end])
+        if (line := "".join(pieces)) and line != text[line_start:line_end]:
+            yield _inner(layer, name, line, *_sources(pieces, np.array([*bounds, line_end])))
+
+
+def _sources(pieces: list[str], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last source of each character of pieces that are copied and decoded in turn."""
+    lengths = np.array([len(piece) for piece in pieces])
+    piece, copied = np.repeat(np.arange(len(pieces)), lengths), arrays.ranges(bounds[:-1], lengths)
+    decoded = piece % 2 == 1
+    firsts = np.where(decoded, bounds[piece], copied)
+    return firsts, np.where(decoded, bounds[piece + 1] - 1, copied)
 
 
 def _unquote(match: re.Match) -> str:
@@ -200,7 +208,7 @@ def _byte_offsets(text: str) -> np.ndarray:
     """The byte at which each character starts, and the number of bytes."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     widths = np.where(points >> 8 == 0xDC, 1, np.digitize(points, (0, 0x80, 0x800, 0x10000)))
-    return np.concatenate(([0], np.cumsum(widths)))
+    return arrays.offsets_of(widths)
 
 
 def _as_text(data: bytes) -> str:
