@@ -63,8 +63,9 @@ def hot_key_parts(
     hot = rows.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_part)
     needed = F.ceil(F.max("count") / rows_per_part)
     parts = F.least(needed, F.lit(4 * settings.shuffle_partitions(spark))).cast("int")
-    table = hot.groupBy(_bucket(F.col("key")).alias("bucket")).agg(parts.alias("parts")).toArrow()
-    return Parts(_bucket(key), spark.createDataFrame(table)) if table.num_rows else None
+    buckets = hot.groupBy(_bucket(F.col("key")).alias("bucket"))
+    table = store(buckets.agg(parts.alias("parts")), "hot-keys")
+    return Parts(_bucket(key), table.frame) if table.rows else None
 
 
 def _bucket(key_hash: Column) -> Column:
