@@ -1,7 +1,8 @@
-"""Counting all shingles of a corpus, with a shuffle of a few bytes per shingle.
+"""Counting all shingles of a corpus, with a packed shuffle.
 
 Tasks count the shingles of many texts together and pack them into one row per bucket, so a shingle
-that a third of all documents have still reaches its bucket only once for each few megabytes.
+that a third of all documents have reaches its bucket only once for each few megabytes. A bucket
+merges its rows as they arrive, so it holds little more than its distinct shingles.
 """
 
 from __future__ import annotations
@@ -75,26 +76,35 @@ def _tally(sets: Hashes, key_shift: int) -> pa.RecordBatch:
     )
 
 
-def _merge_tallies(tallies: pa.Table) -> pa.Table:
+def _merge_tallies(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of one bucket: of every shared key, and of every owner's own shingles."""
-    owners, lengths, keys, n = (
-        arrays.from_lists(tallies[name].combine_chunks())[0]
-        for name in ("owners", "lengths", "keys", "n")
-    )
-    runs = arrays.owners_of(arrays.offsets_of(lengths))
-    firsts, counts = _count_keys(keys, owners[runs], n)
-    shared = counts < 0
-    shared_keys = keys[firsts[shared]].view(np.uint32) + (np.int64(tallies["bucket"][0]) << 32)
-    own = np.bincount(runs[firsts[~shared]], counts[~shared], len(owners)).astype(np.int64)
-    return pa.table(
+    entries, merged_size = [], _BUCKET_SHINGLES
+    for batch in tallies:
+        owners, lengths, keys, n = (arrays.from_lists(lists)[0] for lists in batch.columns[1:])
+        entries.append((keys, np.repeat(owners, lengths), n))
+        if sum(len(keys) for keys, _, _ in entries) > 2 * merged_size:
+            entries = [_merge(entries)]
+            merged_size = max(merged_size, len(entries[0][0]))
+    keys, owners, n = _merge(entries)
+    shared = n < 0
+    shared_keys = keys[shared].view(np.uint32) + np.int64(batch["bucket"][0].as_py() << 32)
+    own = pa.table({"key": owners[~shared], "n": n[~shared]})
+    own = own.group_by("key", use_threads=False).aggregate([("n", "sum")])
+    yield pa.record_batch(
         {
-            "shared": np.repeat([True, False], [len(shared_keys), np.count_nonzero(own)]),
-            "key": np.concatenate((shared_keys, owners[own > 0])),
-            "n": np.concatenate((-counts[shared], own[own > 0])),
+            "shared": np.repeat([True, False], [len(shared_keys), len(own)]),
+            "key": np.concatenate((shared_keys, own["key"].to_numpy())),
+            "n": np.concatenate((-n[shared], own["n_sum"].to_numpy())),
         }
     )
 
 
+def _merge(entries: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    keys, owners, n = map(np.concatenate, zip(*entries))
+    firsts, counts = _count_keys(keys, owners, n)
+    return keys[firsts], owners[firsts], counts
+
+
 def _count_keys(keys: np.ndarray, owners: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
     """One position of each distinct key, and its total `n`, negative if owners share the key."""
     order = np.argsort(keys)
