@@ -62,15 +62,16 @@ def test_groups_equal_brute_force(spark):
 def test_tiles_salts_and_other_settings_lose_no_link(large_spark):
     rows = corpus()
     join = JaccardJoin(threshold=0.7, width=3, orders=4, tile_shingles=12_000)
-    assert rows_of(join.groups(documents(large_spark, rows))) == brute_force(rows, Fraction(7, 10), 3)
+    groups = join.groups(documents(large_spark, rows))
+    assert rows_of(groups) == brute_force(rows, Fraction(7, 10), 3)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(large_spark):
     rng = random.Random(2)
     text, other = prose(rng, 200), prose(rng, 200)
     rows = [(5, text), (3, edited(rng, text, 1)), (None, text), (7, other), (7, other), (8, other)]
     rows += [(5, "same id, other text"), (9, None), (10, ""), (None, "no id")]
-    docs = documents(spark, rows).withColumn("row_key", F.lit("mine"))
+    docs = documents(large_spark, rows).withColumn("row_key", F.lit("mine"))
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
     expected = [(*rows[i], "mine") for i in (1, 3, 6, 7, 8, 9)]

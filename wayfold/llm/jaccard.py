@@ -87,7 +87,7 @@ class JaccardJoin:
         spark, docs = docs.sparkSession, docs.select(self.id_column, self.text_column)
 
         def compute() -> DataFrame:
-            described = docs.select(self._row_key(), self._set_column(with_tokens=False))
+            described = docs.select(self._row_key(), self._set_of(self.text_column))
             members = store(
                 described.selectExpr("row_key", "row_key.id", "set.digest", "set.size"),
                 "members",
@@ -98,7 +98,7 @@ class JaccardJoin:
             key_shift = key_shift_for(spark, members.metrics["shingles"])
             counts = count_shingles(docs, self.text_column, self.width, key_shift)
             counts = store(counts, "counts").frame
-            sets = self._sets_that_may_link(docs, members.frame, nodes, counts)
+            sets = self._sets_that_may_link(docs, nodes, counts)
             prefixes = self._rarest_prefixes(sets, counts, key_shift)
             payloads = store(sets.frame.join(prefixes.select("node", "prefix"), "node"), "payloads")
             join = PrefixJoin(self._ratio, self.orders)
@@ -109,9 +109,7 @@ class JaccardJoin:
         with releasing_shuffles(spark):
             return store_outcome(spark, "jaccard", compute).frame
 
-    def _sets_that_may_link(
-        self, docs: DataFrame, members: DataFrame, nodes: Stored, counts: DataFrame
-    ) -> Stored:
+    def _sets_that_may_link(self, docs: DataFrame, nodes: Stored, counts: DataFrame) -> Stored:
         """`node, copies, size, tokens` of the nodes with a shared shingle in their prefix."""
         own = counts.where("NOT shared").groupBy("key").agg(F.sum("n").alias("own"))
         keyed = nodes.frame.withColumn("key", F.col("digest.high")).join(own, "key", "left")
@@ -120,9 +118,9 @@ class JaccardJoin:
         remaining = keyed.withColumn("done", done).where("NOT done")
         remaining = store(remaining.select("row_key", "node", "copies"), "remaining")
 
-        texts = docs.select(self._row_key(), F.col(self.text_column).alias("text"))
-        chosen = lookup(texts, remaining, ["row_key"], origin=members).dropDuplicates(["node"])
-        sets = chosen.select("node", "copies", self._set_column(with_tokens=True, text="text"))
+        texts = docs.toDF("id", "text")
+        chosen = join_by_row_key(texts, remaining, "inner", "id", "text").dropDuplicates(["node"])
+        sets = chosen.select("node", "copies", self._set_of("text", with_tokens=True))
         return store(sets.select("node", "copies", "set.size", "set.tokens"), "sets")
 
     def _rarest_prefixes(self, sets: Stored, counts: DataFrame, key_shift: int) -> DataFrame:
@@ -182,7 +180,7 @@ class JaccardJoin:
     def _join(self, docs: DataFrame, keys: Stored, how: str) -> DataFrame:
         return join_by_row_key(docs, keys, how, self.id_column, self.text_column)
 
-    def _set_column(self, with_tokens: bool, text: str | None = None) -> Column:
+    def _set_of(self, text: str, with_tokens: bool = False) -> Column:
         width = self.width
 
         def describe(texts: pa.Array) -> pa.Array:
@@ -195,4 +193,4 @@ class JaccardJoin:
                 tokens = arrays.to_lists(sets.values.view(np.int64), sets.offsets)
             return arrays.to_struct(digest=digest, size=sizes, tokens=tokens)
 
-        return map_texts(text or self.text_column, _SET_TYPE, describe).alias("set")
+        return map_texts(text, _SET_TYPE, describe).alias("set")

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.skew import lookup
-from wayfold.scratch import Stored
+from wayfold.scratch import Stored, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The most 64-bit words of a Bloom filter, which bounds its broadcast at 32 MB.
+_FILTER_WORDS = 2**21
 
 
 def row_key(id_column: str, text_column: str) -> Column:
@@ -22,11 +24,32 @@ def row_key(id_column: str, text_column: str) -> Column:
 def join_by_row_key(
     docs: DataFrame, results: Stored, how: str, id_column: str, text_column: str
 ) -> DataFrame:
-    """Join documents to `results`, which has one row per `row_key`."""
+    """Join documents to `results`, which has one row per `row_key`: inner, left_semi or left_anti.
+
+    Where the results are too many to broadcast, a Bloom filter of bounded size keeps the documents
+    that cannot match out of the shuffle. It lets more through as it fills, and decides no result.
+    """
     key = unused_name(docs, "row_key")
     others = [name for name in results.frame.columns if name != "row_key"]
+    results = results.select(F.col("row_key").alias(key), *others)
     keyed = docs.withColumn(key, row_key(id_column, text_column))
-    return lookup(keyed, results.select(F.col("row_key").alias(key), *others), [key], how).drop(key)
+    if results.fits_broadcast:
+        return lookup(keyed, results, [key], how).drop(key)
+    possible, impossible = _sift(keyed, results.frame, key)
+    joined = lookup(store(possible, "possible").frame, results, [key], how)
+    return (joined.unionByName(impossible) if how == "left_anti" else joined).drop(key)
+
+
+def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in the table, and those whose key surely is not."""
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    own_word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    places = (f"int(shiftrightunsigned(xxhash64({key}), {shift}) & 63)" for shift in (52, 58))
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    probed = rows.join(F.broadcast(words), own_word == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
