@@ -39,7 +39,7 @@ def corpus() -> list[tuple]:
     hot, boilerplate, drifting = prose(rng, 90), prose(rng, 70), [prose(rng, 120)]
     for _ in range(25):
         drifting.append(edited(rng, drifting[-1], 2))
-    numbered = [f"w{i}" for i in range(105)]
+    numbered, copied = [f"w{i}" for i in range(105)], prose(rng, 60)
     texts = [
         *(edited(rng, hot, rng.randint(0, 3)) for _ in range(90)),
         *(f"{boilerplate} {prose(rng, rng.randint(0, 40))}" for _ in range(40)),
@@ -47,6 +47,9 @@ def corpus() -> list[tuple]:
         *drifting,
         # 100 shingles link with 80 of them, and these with 64, but those not with 51.
         *(" ".join(numbered[: size + 4]) for size in (100, 80, 64, 51)),
+        # A text that comes many times, and whose only partner lacks a few of its shingles.
+        *[f"{copied} one end"] * 15,
+        f"{copied} another ending",
         *ODD_TEXTS * 2,
     ]
     rng.shuffle(texts)

@@ -114,7 +114,7 @@ class JaccardJoin:
         own = counts.where("NOT shared").groupBy("key").agg(F.sum("n").alias("own"))
         keyed = nodes.frame.withColumn("key", F.col("digest.high")).join(own, "key", "left")
         unambiguous = F.count("*").over(Window.partitionBy("key")) == 1
-        done = unambiguous & (F.coalesce("own", F.lit(0)) >= self._prefix_length())
+        done = unambiguous & (F.expr("coalesce(own, 0) div copies") >= self._prefix_length())
         remaining = keyed.withColumn("done", done).where("NOT done")
         remaining = store(remaining.select("row_key", "node", "copies"), "remaining")
 

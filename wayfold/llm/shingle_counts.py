@@ -36,8 +36,8 @@ def count_shingles(docs: DataFrame, text_column: str, width: int, key_shift: int
     """Rows `shared, key, n` of two kinds.
 
     A shared row counts the documents with a key that different sets have. The others count the
-    shingles that a set has to itself, under the high half of its digest. Shingles with equal keys
-    only seem more common than they are.
+    shingles that a set has to itself, once for each of its copies, under the high half of its
+    digest. Shingles with equal keys only seem more common than they are.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
