@@ -65,3 +65,10 @@ def test_counts_are_exact_however_few_words_the_tasks_get(spark, large_spark):
             assert row.base_score == pytest.approx(sum(math.log10((n + 0.1) / scale) for n in own))
         scores.append([row.score for row in scored])
     assert scores[0] == pytest.approx(scores[1]) and max(scores[0]) < 0
+
+
+def test_unseen_words_are_less_likely_than_rare_ones(spark):
+    rare = [f"{number}ing" for number in range(5000)]
+    model = fit_class_model(documents(spark, [(0, " ".join(rare))]), n_classes=2, sweeps=0)
+    seen, unseen = sorted(model.score(documents(spark, [(0, "7ing"), (1, "qzxing")])).collect())
+    assert unseen.perplexity > seen.perplexity

@@ -36,7 +36,7 @@ END = " "
 PSEUDO_COUNT = 0.1
 
 _ENDINGS, _ENDING_LENGTH = 1024, 3
-_DISCOUNT = 0.75
+_DISCOUNT = 0.5
 _PIECE_BYTES = 2**23
 # Words that are longer are never sent to all tasks, which bounds the bytes of those that are.
 _LONGEST_SENT_WORD = 64
@@ -80,7 +80,7 @@ def fit_class_model(
         grams = _count(texts, lexicon.gram_tallies(classes, size, order), "long").toArrow()
         dense = np.bincount(grams["key"].to_numpy(), grams["n"].to_numpy(), size**order)
         transitions = _witten_bell(dense.reshape([size] * order))
-        scorer = _Scorer(lexicon, classes, transitions, *_unit_counts(vocabulary, lexicon))
+        scorer = _Scorer(lexicon, classes, transitions, _unit_tokens(vocabulary, lexicon))
     return ClassModel(vocabulary, scorer)
 
 
@@ -110,7 +110,7 @@ class ClassModel:
         corrections = known.groupBy("row").agg(
             F.count("*").alias("found"),
             F.sum(F.log10(1 + F.col("n") / PSEUDO_COUNT)).alias("base_gain"),
-            F.sum(F.log10((F.col("n") - _DISCOUNT) / self._scorer.unseen_count)).alias("gain"),
+            F.sum(F.log10((F.col("n") - _DISCOUNT) / PSEUDO_COUNT)).alias("gain"),
         )
         total = self.vocabulary.metrics["tokens"]
         scale = float(np.log10(total + PSEUDO_COUNT * (self.vocabulary.rows + 1)))
@@ -165,23 +165,22 @@ class _Lexicon:
 class _Scorer:
     """Scores texts as if every word that tasks have no count for were unseen, and lists those.
 
-    Every seen word gives up a discount. What that frees in an average ending is the count of each
-    ending's unseen word.
+    Every seen word gives up a discount. What that frees in an ending is kept for its unseen words,
+    each of which counts `PSEUDO_COUNT`, and so less than any seen word of its class.
     """
 
-    def __init__(self, lexicon: _Lexicon, classes, transitions, unit_tokens, unit_types):
+    def __init__(
+        self, lexicon: _Lexicon, classes: np.ndarray, transitions: np.ndarray, tokens: np.ndarray
+    ):
         self.lexicon, self.classes, self._transitions = lexicon, classes, np.log10(transitions)
-        endings = slice(lexicon.first_ending, None)
-        self.unseen_count = float(max(_DISCOUNT * unit_types[endings].mean(), 1 / _ENDINGS))
-        masses = unit_tokens - _DISCOUNT * unit_types
-        masses[endings] += self.unseen_count
-        masses[0] = masses[0] or self.unseen_count
+        masses = np.maximum(tokens, PSEUDO_COUNT)
+        masses[: lexicon.first_ending] -= _DISCOUNT * (tokens[: lexicon.first_ending] > 0)
         self._log_class_mass = np.log10(np.bincount(classes, masses)[classes])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, uses, offsets = _tokens(texts)
         units, counts = self.lexicon.units(words), self.lexicon.counts(words)
-        masses = np.where(counts > 0, counts - _DISCOUNT, self.unseen_count)
+        masses = np.where(counts > 0, counts - _DISCOUNT, PSEUDO_COUNT)
         emissions = np.log10(masses) - self._log_class_mass[units]
         table = self._transitions
         grams = _gram_codes(self.classes[units][uses], offsets, len(table), table.ndim)
@@ -248,19 +247,17 @@ def _most_frequent(vocabulary: Stored, count: int) -> pa.Table:
     return words.orderBy(~is_end, F.desc("n"), "key").limit(count + 1).toArrow()
 
 
-def _unit_counts(vocabulary: Stored, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The training tokens of each unit, and its different words."""
+def _unit_tokens(vocabulary: Stored, lexicon: _Lexicon) -> np.ndarray:
+    """The number of training tokens of each unit."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, uses = np.unique(lexicon.units(batch["key"]), return_inverse=True)
-            tokens, types = np.bincount(uses, batch["n"].to_numpy()), np.bincount(uses)
-            yield pa.record_batch({"unit": units, "tokens": tokens, "types": types})
+            yield pa.record_batch({"unit": units, "n": np.bincount(uses, batch["n"].to_numpy())})
 
-    parts = vocabulary.frame.mapInArrow(add_up, "unit long, tokens double, types long")
-    totals = parts.groupBy("unit").sum("tokens", "types").toArrow()
-    units, tokens, types = (column.to_numpy() for column in totals.columns)
-    return np.bincount(units, tokens, lexicon.n_units), np.bincount(units, types, lexicon.n_units)
+    parts = vocabulary.frame.mapInArrow(add_up, "unit long, n double")
+    units, tokens = parts.groupBy("unit").sum("n").toArrow().columns
+    return np.bincount(units.to_numpy(), tokens.to_numpy(), lexicon.n_units)
 
 
 def _witten_bell(counts: np.ndarray) -> np.ndarray:
