@@ -12,14 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wayfold.llm import arrays
 from wayfold.scratch import store
 
 _STEPS_PER_SWEEP = 2
-# A sweep over all words that changes the likelihood by fewer nats per token than this is the last.
+# A sweep whose steps change the likelihood by fewer nats per token than this is the last.
 _LEAST_GAIN = 1e-3
 
 
@@ -27,23 +27,26 @@ def exchange_classes(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: i
     """A class for each word from 0 to `n_words - 1`, given the counts `first, second, n`.
 
     Word 0 marks the ends of texts and keeps class 0 to itself; the others share the classes from 1
-    to `n_classes`. The best assignment of all steps is returned. No sum depends on its order, so
-    the result does not depend on partitioning.
+    to `n_classes`. A step that lowers the likelihood is undone, and from then on half as many words
+    move at once. No sum depends on its order, so the result does not depend on partitioning.
     """
     classes = np.concatenate(([0], np.arange(n_words - 1) % n_classes + 1))
     contexts = store(_contexts(bigrams), "contexts").frame
-    fits, assignments = [], []
-    while True:
-        sweep, turn = divmod(len(fits), _STEPS_PER_SWEEP)
-        counts = _class_counts(contexts, classes, n_classes + 1)
-        fits.append(log_likelihood(counts) / max(counts.sum(), 1))
-        assignments.append(classes.copy())
-        settled = sweep and abs(fits[-1] - fits[-1 - _STEPS_PER_SWEEP]) <= _LEAST_GAIN
-        if settled or sweep == sweeps or not counts.any():
-            return assignments[np.argmax(fits)]
-        movers = f"word > 0 AND pmod(hash(word, {sweep}), {_STEPS_PER_SWEEP}) = {turn}"
-        moves = _best_classes(contexts.where(movers), classes, counts)
-        classes[moves["word"].to_numpy()] = moves["best"].to_numpy()
+    counts = _class_counts(contexts, classes, n_classes + 1)
+    turns, quiet_steps = _STEPS_PER_SWEEP, 0
+    for step in range(sweeps * _STEPS_PER_SWEEP if counts.any() else 0):
+        movers = f"word > 0 AND pmod(hash(word, {step // turns}), {turns}) = {step % turns}"
+        trial = _admit(_best_moves(contexts.where(movers), classes, counts), classes, counts)
+        trial_counts = _class_counts(contexts, trial, n_classes + 1)
+        gain = (log_likelihood(trial_counts) - log_likelihood(counts)) / counts.sum()
+        if gain < 0:
+            turns *= 2
+        else:
+            classes, counts = trial, trial_counts
+        quiet_steps = quiet_steps + 1 if abs(gain) < _LEAST_GAIN else 0
+        if quiet_steps == _STEPS_PER_SWEEP:
+            break
+    return classes
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -111,16 +114,31 @@ def _class_counts(contexts: DataFrame, classes: np.ndarray, size: int) -> np.nda
     return counts
 
 
-def _best_classes(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _best_moves(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray) -> list[Row]:
+    """`gain, word, best, tokens`: each word's best class, if it were the only word to move."""
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             after, repeats = _neighbour_classes(batch, "after", classes, len(counts))
             before, _ = _neighbour_classes(batch, "before", classes, len(counts))
-            words = zip(classes[batch["word"].to_numpy()], after, before, repeats)
-            best = [1 + exchange_gains(counts, *word)[1:].argmax() for word in words]
-            yield pa.record_batch({"word": batch["word"], "best": pa.array(best, pa.int64())})
-
-    return contexts.mapInArrow(choose, "word int, best long").toArrow()
+            own = classes[batch["word"].to_numpy()]
+            fits = np.array([exchange_gains(counts, *w) for w in zip(own, after, before, repeats)])
+            gain = fits[:, 1:].max(axis=1) - fits[np.arange(len(own)), own]
+            columns = gain, batch["word"], 1 + fits[:, 1:].argmax(axis=1), after.sum(1) + repeats
+            yield pa.record_batch(list(columns), ["gain", "word", "best", "tokens"])
+
+    moves = contexts.mapInArrow(choose, "gain double, word int, best long, tokens double")
+    return moves.where("gain > 0").collect()
+
+
+def _admit(moves: list[Row], classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Make the best moves into each class until it has doubled; by then it is another class."""
+    classes, room = classes.copy(), counts.sum(axis=1)
+    for _, word, best, tokens in sorted(moves, reverse=True):
+        if room[best] >= 0:
+            classes[word] = best
+            room[best] -= tokens
+    return classes
 
 
 def _neighbour_classes(
