@@ -143,7 +143,7 @@ def layers(count: int, width: int) -> list:
 def test_a_search_stops_at_its_first_hit(spark, tmp_path):
     with checkpoint_folder(str(tmp_path)):
         assert shortest_paths(network_of(spark, path(0, 9)), "id = 0", "id = 1").count() == 1
-    assert spark.read.parquet(f"{tmp_path}/*/reached-*").agg(F.max("id")).head()[0] == 1
+    assert spark.read.parquet(f"{tmp_path}/*/reached-*/*").agg(F.max("id")).head()[0] == 1
 
 
 @pytest.mark.parametrize(

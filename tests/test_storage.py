@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from wayfold import settings
 from wayfold.parallel import side_by_side
-from wayfold.scratch import checkpoint_folder, scratch_path, store, store_outcome
+from wayfold.scratch import Succession, checkpoint_folder, scratch_path, store, store_outcome
 from wayfold.sources.tables import literal_table
 from wayfold.sources.versioned import VersionedTable
 
@@ -40,6 +40,14 @@ def test_an_outcome_outlives_the_results_that_led_to_it(spark, tmp_path):
     assert [folder.name.split("-")[0] for folder in tmp_path.glob("*/*")] == ["outcome"]
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark, tmp_path):
+    states, state = Succession("state"), spark.range(1)
+    with checkpoint_folder(str(tmp_path)):
+        for _ in range(3):
+            state = states.store(state.selectExpr("id + 1 AS id")).frame
+    assert rows_of(state) == [(3,)] and len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_only_local_mode_falls_back_to_the_temporary_folder(spark, monkeypatch):
     monkeypatch.setattr(settings, "CHECKPOINT_DIR", "spark.wayfold.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.graph.core import Network
 from wayfold.operators.graph.messaging import sending_along
 from wayfold.operators.skew import lookup, lookup_ends
-from wayfold.scratch import store, store_if_large
+from wayfold.scratch import Succession, store, store_if_large
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -31,12 +31,13 @@ def label_propagation(network: Network, iterations: int = 5) -> DataFrame:
     # Votes are counted and then compared in two aggregations, so no task holds a hub's tally.
     winner = F.expr("min(struct(-count AS against, label)).label AS label")
     labels = nodes.frame.selectExpr("node AS src", "node AS label")
+    states = Succession("labels")
     with sending_along(links) as send:
         for iteration in range(1, iterations + 1):
             votes = send(labels).groupBy("dst", "label").count()
             labels = votes.groupBy(F.expr("dst AS src")).agg(winner)
             if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
-                labels = store(labels, "labels").frame
+                labels = states.store(labels).frame
         labelled = nodes.frame.join(labels.withColumnRenamed("src", "node"), "node", "left")
         members = store(labelled.withColumn("label", F.coalesce("label", "node")), "members")
 

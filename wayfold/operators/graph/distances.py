@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.graph.core import Network
 from wayfold.operators.graph.messaging import Numbering, Send, sending_along
 from wayfold.operators.skew import lookup_ends
-from wayfold.scratch import Stored, store
+from wayfold.scratch import Stored, Succession, store
 from wayfold.sources.tables import literal_table
 
 _STEPS_PER_WRITE = 10
@@ -51,23 +51,24 @@ def hop_distances(network: Network, vertex: str, both_ways: bool = True) -> Data
 
 
 def _search(links: Stored, state: DataFrame) -> DataFrame:
+    states = Succession("distances")
     with sending_along(links) as send:
         for _ in range(_PLAIN_WRITES):
-            reached = _relax(state, send)
+            reached = _relax(state, send, states)
             state = reached.frame
             if not reached.metrics["fresh"]:
                 return state
     return state.union(_search_beyond(links, reached))
 
 
-def _relax(state: DataFrame, send: Send) -> Stored:
+def _relax(state: DataFrame, send: Send, states: Succession) -> Stored:
     """Pass distances on for some steps. Only the `fresh` ones, just improved, are sent."""
     target = F.expr("dst AS src")
     hops = F.expr("min(hops + length) AS hops")
     fresh = F.expr("NOT min(hops + length) <=> min(if(src = dst, hops, NULL)) AS fresh")
     for _ in range(_STEPS_PER_WRITE):
         state = send(state).where("fresh OR src = dst").groupBy(target).agg(hops, fresh)
-    return store(state, "distances", fresh=F.count_if("fresh"))
+    return states.store(state, fresh=F.count_if("fresh"))
 
 
 def _search_beyond(links: Stored, reached: Stored) -> DataFrame:
@@ -83,11 +84,12 @@ def _search_beyond(links: Stored, reached: Stored) -> DataFrame:
     origin = literal_table(spark, "src bigint, hops int", [(_REACHED, 0)])
     links = store(ahead.union(origin.selectExpr("src", "src", "0", "true")), "links")
     state, draws = origin, count()
+    states, shortened = Succession("distances"), Succession("links")
     while True:
         for _ in range(_BYPASSES_PER_WRITE):
-            links = store(_bypass(links.frame, next(draws)), "links")
+            links = shortened.store(_bypass(links.frame, next(draws)))
         with sending_along(links) as send:
-            distances = _relax(state.withColumn("fresh", F.lit(True)), send)
+            distances = _relax(state.withColumn("fresh", F.lit(True)), send, states)
         state = distances.frame
         if not distances.metrics["fresh"]:
             return state.where(F.col("src") != _REACHED)

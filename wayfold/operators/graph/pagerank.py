@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.graph.core import Network
 from wayfold.operators.graph.messaging import Numbering, Send, sending_along
 from wayfold.operators.skew import lookup
-from wayfold.scratch import Stored, store
+from wayfold.scratch import Stored, Succession, store
 
 # The usual chance of jumping to a random vertex, and the usual number of iterations.
 RESET = 0.15
@@ -87,10 +87,11 @@ def converged_pagerank(
         raise ValueError(f"tolerance must be positive, not {tolerance}")
     allowed_change = reset / 2 * tolerance / (2 + tolerance)
     nodes, links, ranks = _prepare(network, F.lit(1.0), reset)
+    states = Succession("ranks")
     with sending_along(links) as send:
-        ranks = _iterate(ranks, send, _ITERATIONS_PER_WRITE)
+        ranks = _iterate(ranks, send, states, _ITERATIONS_PER_WRITE)
         while ranks.rows and ranks.metrics["change"] > allowed_change:
-            ranks = _iterate(ranks, send, _ITERATIONS_PER_WRITE)
+            ranks = _iterate(ranks, send, states, _ITERATIONS_PER_WRITE)
     return _scaled(nodes, ranks, nodes.rows)
 
 
@@ -100,9 +101,10 @@ def _fixed_iterations(
     if iterations < 1:
         raise ValueError(f"iterations must be positive, not {iterations}")
     nodes, links, ranks = _prepare(network, seed, reset)
+    states = Succession("ranks")
     with sending_along(links) as send:
         for done in range(0, iterations, _ITERATIONS_PER_WRITE):
-            ranks = _iterate(ranks, send, min(_ITERATIONS_PER_WRITE, iterations - done))
+            ranks = _iterate(ranks, send, states, min(_ITERATIONS_PER_WRITE, iterations - done))
     return nodes, ranks
 
 
@@ -122,7 +124,7 @@ def _prepare(network: Network, seed: Column, reset: float) -> tuple[Stored, Stor
     return nodes, links, nodes.select(F.col("node").alias("src"), seed.alias("rank"))
 
 
-def _iterate(ranks: Stored, send: Send, iterations: int) -> Stored:
+def _iterate(ranks: Stored, send: Send, states: Succession, iterations: int) -> Stored:
     target = F.expr("dst AS src")
     rank = F.expr("sum(base + share * rank) AS rank")
     previous = F.expr("max(if(src = dst, rank, NULL)) AS previous")
@@ -132,7 +134,7 @@ def _iterate(ranks: Stored, send: Send, iterations: int) -> Stored:
         state = send(state).groupBy(target).agg(rank, previous, inflow)
     change = F.abs(F.col("rank") - F.col("previous")) - _ROUNDING * F.col("rank")
     largest_change = F.max(change / (1 + F.col("inflow")))
-    return store(state, "ranks", total=F.sum("rank"), change=largest_change)
+    return states.store(state, total=F.sum("rank"), change=largest_change)
 
 
 def _named(nodes: Stored, ranks: Stored) -> DataFrame:

@@ -15,7 +15,7 @@ from wayfold.operators.graph.core import Network
 from wayfold.operators.graph.messaging import sending_along
 from wayfold.operators.ranking import top_k_per_group
 from wayfold.operators.skew import expand, lookup, lookup_ends
-from wayfold.scratch import Stored, store, store_outcome
+from wayfold.scratch import Stored, Succession, store, store_outcome
 
 # The longest path looked for, unless the caller or a request says otherwise.
 MAX_HOPS = 5
@@ -36,10 +36,11 @@ def shortest_paths(
     `vertices`, and the number of parallel edges on each hop in `hop_trips`. A vertex that meets
     both conditions is a path of no hops. With `first`, only so many are built, by `path_text`.
     """
+    states = Succession("reached")
 
     def save(state: DataFrame) -> Stored:
         found = F.expr("min(if(is_goal, hops, NULL))")
-        return store(state, "reached", length=found, furthest=F.max("hops"))
+        return states.store(state, length=found, furthest=F.max("hops"))
 
     # Goals wait among the reached vertices, without a number of hops.
     start = F.when(_condition(sources) & F.lit(max_hops >= 0), 0).alias("hops")
@@ -90,6 +91,7 @@ def answer_path_requests(
 
 def _count_paths(network: Network, asked: DataFrame) -> Stored:
     """`origin, src, hops, n_paths` of at least the ends that are asked for within `max_hops`."""
+    states, searches = Succession("reached"), Succession("searches")
 
     def save(rows: DataFrame, hops: int) -> Stored:
         # A sum that lacks a term, because that has outgrown its digits, is unknown as well.
@@ -100,7 +102,7 @@ def _count_paths(network: Network, asked: DataFrame) -> Stored:
             F.expr(f"if(min(hops) < {hops}, {earlier}, {arriving}) AS n_paths"),
             F.max("max_hops").alias("max_hops"),
         )
-        return store(state, "reached", furthest=F.max("hops"), open=F.count_if(is_open(hops)))
+        return states.store(state, furthest=F.max("hops"), open=F.count_if(is_open(hops)))
 
     def is_open(hops: int) -> Column:
         return F.col("hops").isNull() & (F.col("max_hops") > hops)
@@ -112,7 +114,7 @@ def _count_paths(network: Network, asked: DataFrame) -> Stored:
     reached, hops = save(starts.unionByName(goals, allowMissingColumns=True), 0), 0
     with sending_along(network.routes.select("src", "dst")) as send:
         while reached.metrics["open"] and reached.metrics["furthest"] == hops:
-            running = store(reached.frame.where(is_open(hops)).select("origin").distinct(), "open")
+            running = searches.store(reached.frame.where(is_open(hops)).select("origin").distinct())
             frontier = lookup(reached.frame.where(f"hops = {hops}"), running, ["origin"])
             hops += 1
             sent = send(frontier).selectExpr("origin", "dst AS src", f"{hops} AS hops", "n_paths")

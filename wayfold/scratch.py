@@ -139,6 +139,22 @@ def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFra
         return measured(write_table(compute(), path), path)
 
 
+class Succession:
+    """Stores the states of an iteration, and removes each as soon as the next one is written."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._remove_latest: Callable[[], None] = lambda: None
+
+    def store(self, frame: DataFrame, **metrics: Column) -> Stored:
+        folder = scratch_path(frame.sparkSession, self._label)
+        remove = filesystem.make_removable_folder(frame.sparkSession, folder)
+        written = write_table(frame, f"{folder}/rows")
+        self._remove_latest()
+        self._remove_latest = remove
+        return measured(written, f"{folder}/rows", **metrics)
+
+
 def store_if_large(frame: DataFrame, label: str, no_larger_than: Stored) -> Stored:
     """As `store`, but a result that is known to fit a broadcast is not worth writing."""
     if no_larger_than.fits_broadcast:
