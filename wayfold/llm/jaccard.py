@@ -29,7 +29,7 @@ from wayfold.llm import arrays, cells
 from wayfold.llm.batches import map_texts
 from wayfold.llm.prefix_filters import PrefixJoin
 from wayfold.llm.rows import join_by_row_key, releasing_shuffles, row_key
-from wayfold.llm.shingle_counts import KEY_BITS, count_shingles, key_shift_for
+from wayfold.llm.shingle_counts import KEY_BITS, count_shingles, key_divisor_for
 from wayfold.llm.words import set_digests, shingle_sets
 from wayfold.operators.skew import expand, lookup
 from wayfold.scratch import Stored, store, store_outcome
@@ -95,11 +95,11 @@ class JaccardJoin:
             )
             payload = F.min("size").alias("size"), F.min("row_key").alias("row_key")
             nodes = cells.distinct_nodes(members.frame, *payload)
-            key_shift = key_shift_for(spark, members.metrics["shingles"])
-            counts = count_shingles(docs, self.text_column, self.width, key_shift)
+            key_divisor = key_divisor_for(spark, members.metrics["shingles"])
+            counts = count_shingles(docs, self.text_column, self.width, key_divisor)
             counts = store(counts, "counts").frame
             sets = self._sets_that_may_link(docs, nodes, counts)
-            prefixes = self._rarest_prefixes(sets, counts, key_shift)
+            prefixes = self._rarest_prefixes(sets, counts, key_divisor)
             payloads = store(sets.frame.join(prefixes.select("node", "prefix"), "node"), "payloads")
             join = PrefixJoin(self._ratio, self.orders)
             findings = cells.join_cells(self._place(prefixes), payloads, self.tile_shingles, join)
@@ -123,7 +123,7 @@ class JaccardJoin:
         sets = chosen.select("node", "copies", self._set_of("text", with_tokens=True))
         return store(sets.select("node", "copies", "set.size", "set.tokens"), "sets")
 
-    def _rarest_prefixes(self, sets: Stored, counts: DataFrame, key_shift: int) -> DataFrame:
+    def _rarest_prefixes(self, sets: Stored, counts: DataFrame, key_divisor: int) -> DataFrame:
         """`node, size, prefix`: the ranks of the shared shingles in each prefix, rarest first.
 
         A rank holds the binary logarithm of a shingle's count above its key.
@@ -132,7 +132,8 @@ class JaccardJoin:
         ranks = store(counts.where("shared").selectExpr(rank), "ranks")
         ranks = ranks.select_expr(f"rank & {2**KEY_BITS - 1} AS key", "rank")
         tokens = sets.frame.select("node", "size", F.explode("tokens").alias("token"))
-        keys = tokens.select("node", "size", F.shiftrightunsigned("token", key_shift).alias("key"))
+        key = f"shiftrightunsigned(token, 1) div {key_divisor} AS key"
+        keys = tokens.selectExpr("node", "size", key)
         in_order = F.sort_array(F.collect_list("rank")).alias("ranks")
         ranked = lookup(keys, ranks, ["key"]).groupBy("node", "size").agg(in_order)
         length = self._prefix_length() - (F.col("size") - F.size("ranks"))

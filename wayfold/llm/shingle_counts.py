@@ -26,13 +26,13 @@ _TALLY_TYPE = "bucket int, owners array<long>, lengths array<int>, keys array<in
 _TALLY_BYTES, _BUCKET_SHINGLES = 2**22, 1_500_000
 
 
-def key_shift_for(spark: SparkSession, n_shingles: int) -> int:
-    """The low bits that a shingle's key leaves out. The larger the corpus, the longer the keys."""
+def key_divisor_for(spark: SparkSession, n_shingles: int) -> int:
+    """What a shingle's upper 63 bits are divided by to give its key: 32 bits within each bucket."""
     buckets = max(math.ceil(n_shingles / _BUCKET_SHINGLES), settings.shuffle_partitions(spark))
-    return 64 - min(32 + (buckets - 1).bit_length(), KEY_BITS)
+    return max(math.ceil(2**31 / buckets), 2 ** (63 - KEY_BITS))
 
 
-def count_shingles(docs: DataFrame, text_column: str, width: int, key_shift: int) -> DataFrame:
+def count_shingles(docs: DataFrame, text_column: str, width: int, key_divisor: int) -> DataFrame:
     """Rows `shared, key, n` of two kinds.
 
     A shared row counts the documents with a key that different sets have. The others count the
@@ -42,7 +42,7 @@ def count_shingles(docs: DataFrame, text_column: str, width: int, key_shift: int
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_pieces((batch[0] for batch in batches), _TALLY_BYTES):
-            yield _tally(shingle_sets(texts, width), key_shift)
+            yield _tally(shingle_sets(texts, width), key_divisor)
 
     tallies = docs.select(readable(text_column)).mapInArrow(tally, _TALLY_TYPE)
     buckets = tallies.repartition(settings.shuffle_partitions(docs.sparkSession), "bucket")
@@ -50,14 +50,14 @@ def count_shingles(docs: DataFrame, text_column: str, width: int, key_shift: int
     return buckets.groupBy("bucket").applyInArrow(_merge_tallies, schema)
 
 
-def _tally(sets: Hashes, key_shift: int) -> pa.RecordBatch:
+def _tally(sets: Hashes, key_divisor: int) -> pa.RecordBatch:
     """Count the keys of some sets, and pack them into one row per bucket.
 
     A key takes four bytes, as the bucket holds its other bits. Keys are listed by their owner, the
     one set that has them. A key of several sets goes under any of them, with its count negated.
     """
     owners, rows = set_digests(sets)[:, 0], arrays.owners_of(sets.offsets)
-    keys = (sets.values >> np.uint64(key_shift)).view(np.int64)
+    keys = (sets.values >> np.uint64(1)).view(np.int64) // key_divisor
     firsts, counts = _count_keys(keys, owners[rows], np.ones(len(keys), np.int32))
     n = np.zeros(len(keys), np.int32)
     n[firsts] = counts
