@@ -6,12 +6,14 @@ folder `quarantine` if one is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.sampling import DEFAULT_SEED, DEFAULT_SHARE, in_sample
+from wayfold.operators.graph.closures import closure_impact
 from wayfold.operators.graph.components import weak_and_strong_components
 from wayfold.operators.graph.core import Graph, Network, with_degree_ratio
 from wayfold.operators.graph.distances import hop_distances
@@ -138,6 +140,22 @@ def find_round_trips(
     return quickest_round_trips(legs, k, distinct_stations=distinct_stations)
 
 
+def assess_closure(
+    spark: SparkSession,
+    trips_input: str,
+    closed: Sequence[str],
+    measured_from: str,
+    reset: float = RESET,
+    iterations: int = ITERATIONS,
+    max_hops: int = MAX_HOPS,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Compare every other station's trips, rank, distance and network with some stations closed."""
+    trips = read_trips(spark, trips_input, quarantine)
+    network = Network.from_records(trips, START_STATION, END_STATION)
+    return closure_impact(network, closed, measured_from, reset, iterations, max_hops)
+
+
 def profile_table(spark: SparkSession, table: str) -> VersionedTable:
     """The table that `publish_profile` writes."""
     return VersionedTable(spark, table, _PROFILE)

@@ -1,4 +1,4 @@
-"""Distances in hops between one vertex and all others, with no limit on length.
+"""Distances, in hops or by the lengths of edges, from some vertices to all others.
 
 A plain breadth-first search takes one step per hop, which settles the bulk of a transport network
 in a few steps. What lies further out is long and thin. There, vertices with few edges are bypassed
@@ -27,8 +27,10 @@ _MOST_EDGES_OF_A_BYPASSED_VERTEX = 12
 _REACHED = 2**63 - 1
 
 
-def hop_distances(network: Network, vertex: str, both_ways: bool = True) -> DataFrame:
-    """`id, hops_from`: the fewest edges from `vertex`, null if there is no path.
+def hop_distances(
+    network: Network, vertex: str, both_ways: bool = True, max_hops: int | None = None
+) -> DataFrame:
+    """`id, hops_from`: the fewest edges from `vertex`, null if there is no path within `max_hops`.
 
     With `both_ways`, `hops_to` is the fewest edges back to it. That search runs in the same steps,
     on a mirror image of the graph in which edges are reversed and node n is called ~n.
@@ -45,12 +47,38 @@ def hop_distances(network: Network, vertex: str, both_ways: bool = True) -> Data
         starts = starts.selectExpr("stack(2, src, ~src) AS src")
         columns.append(F.expr("min(if(src < 0, hops, NULL)) AS hops_to"))
 
-    reached = _search(store(links, "links"), starts.selectExpr("src", "0 AS hops", "true AS fresh"))
+    links, state = store(links, "links"), starts.selectExpr("src", "0 AS hops", "true AS fresh")
+    reached = _search(links, state) if max_hops is None else _search_near(links, state, max_hops)
     distances = reached.groupBy(F.expr("greatest(src, ~src) AS node")).agg(*columns)
     return nodes.join(distances, "node", "left").drop("node")
 
 
-def _search(links: Stored, state: DataFrame) -> DataFrame:
+def distances_from(starts: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """`node, distance` from the nearest of the `starts`, for the numbered `nodes` that are reached.
+
+    An edge counts as its `length`, which must not be negative, or as 1 without that column.
+    """
+    weighted = "length" in edges.columns
+    links = edges.where("src != dst").selectExpr(
+        "src", "dst", "length" if weighted else "1 AS length"
+    )
+    links = store(links.union(nodes.selectExpr("node", "node", "0")), "links")
+    state = starts.selectExpr("node AS src", "0 AS hops", "true AS fresh")
+    return _search(links, state, weighted).selectExpr("src AS node", "hops AS distance")
+
+
+def _search_near(links: Stored, state: DataFrame, max_hops: int) -> DataFrame:
+    states = Succession("distances")
+    with sending_along(links) as send:
+        for done in range(0, max_hops, _STEPS_PER_WRITE):
+            reached = _relax(state, send, states, min(_STEPS_PER_WRITE, max_hops - done))
+            state = reached.frame
+            if not reached.metrics["fresh"]:
+                break
+    return state
+
+
+def _search(links: Stored, state: DataFrame, weighted: bool = False) -> DataFrame:
     states = Succession("distances")
     with sending_along(links) as send:
         for _ in range(_PLAIN_WRITES):
@@ -58,15 +86,21 @@ def _search(links: Stored, state: DataFrame) -> DataFrame:
             state = reached.frame
             if not reached.metrics["fresh"]:
                 return state
-    return state.union(_search_beyond(links, reached))
+    if not weighted:
+        return state.union(_search_beyond(links, reached))
+    # A path of more edges may still be shorter, so what is known so far only serves as a shortcut.
+    shortcuts = state.selectExpr(str(_REACHED), "src", "hops", "false")
+    return _search_by_bypassing(links.frame.selectExpr("*", "src = dst AS final").union(shortcuts))
 
 
-def _relax(state: DataFrame, send: Send, states: Succession) -> Stored:
+def _relax(
+    state: DataFrame, send: Send, states: Succession, steps: int = _STEPS_PER_WRITE
+) -> Stored:
     """Pass distances on for some steps. Only the `fresh` ones, just improved, are sent."""
     target = F.expr("dst AS src")
     hops = F.expr("min(hops + length) AS hops")
     fresh = F.expr("NOT min(hops + length) <=> min(if(src = dst, hops, NULL)) AS fresh")
-    for _ in range(_STEPS_PER_WRITE):
+    for _ in range(steps):
         state = send(state).where("fresh OR src = dst").groupBy(target).agg(hops, fresh)
     return states.store(state, fresh=F.count_if("fresh"))
 
@@ -80,6 +114,11 @@ def _search_beyond(links: Stored, reached: Stored) -> DataFrame:
         "coalesce(src_hops, 0) + length AS length",
         "src = dst AS final",
     )
+    return _search_by_bypassing(ahead)
+
+
+def _search_by_bypassing(ahead: DataFrame) -> DataFrame:
+    """The distances from the node `_REACHED` over links of `src, dst, length, final`."""
     spark = ahead.sparkSession
     origin = literal_table(spark, "src bigint, hops int", [(_REACHED, 0)])
     links = store(ahead.union(origin.selectExpr("src", "src", "0", "true")), "links")
