@@ -1,4 +1,4 @@
-"""What is wrong with the trips. The graph jobs take names and rows as they come."""
+"""What is wrong with the trips, and its repair. Most jobs take names and rows as they come."""
 
 from __future__ import annotations
 
@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.times import parse_time
 from wayfold.operators.skew import lookup
-from wayfold.scratch import store
+from wayfold.scratch import Stored, store
 from wayfold.sources.trip_files import END_STATION, REQUIRED_COLUMNS, START_STATION
 
+_STATION_ENDS = (
+    f"stack(2, start_station_id, {START_STATION}, end_station_id, {END_STATION}) "
+    "AS (station_id, name)"
+)
+_USUAL_NAME = "min(struct(-mentions AS rarity, name)).name AS usual_name"
+# What some exports write in place of a missing name.
+_NO_NAME = "NULL"
+
 
 def count_faults(trips: DataFrame) -> DataFrame:
     """Per `file_month`: its `trip_rows`, and how many have each fault. A row may have several.
@@ -46,9 +54,8 @@ def name_variants(trips: DataFrame) -> DataFrame:
     Vertices are names, so each variant, be it a trailing space or another Unicode composition,
     splits a station in two. The usual name is the one with most `mentions`, the smallest if tied.
     """
-    ends = f"stack(2, start_station_id, {START_STATION}, end_station_id, {END_STATION})"
     counts = (
-        trips.selectExpr(f"{ends} AS (station_id, name)")
+        trips.selectExpr(_STATION_ENDS)
         .dropna()
         .groupBy("station_id", "name")
         .agg(F.count("*").alias("mentions"))
@@ -56,10 +63,7 @@ def name_variants(trips: DataFrame) -> DataFrame:
     names = store(counts, "names").frame
     ambiguous = (
         names.groupBy("station_id")
-        .agg(
-            F.expr("min(struct(-mentions AS rarity, name)).name AS usual_name"),
-            F.count("*").alias("names"),
-        )
+        .agg(F.expr(_USUAL_NAME), F.count("*").alias("names"))
         .where("names > 1")
     )
     return (
@@ -67,3 +71,41 @@ def name_variants(trips: DataFrame) -> DataFrame:
         .where("name != usual_name")
         .select("station_id", "name", "mentions", "usual_name")
     )
+
+
+def usual_names(trips: DataFrame) -> DataFrame:
+    """`station_id, usual_name`: the name that most ends of trips give it, the smallest if tied.
+
+    Copies of a trip count once, and the text `NULL` is no name.
+    """
+    return (
+        trips.select("trip_id", "start_station_id", START_STATION, "end_station_id", END_STATION)
+        .distinct()
+        .selectExpr(_STATION_ENDS)
+        .where(F.col("station_id").isNotNull() & (F.col("name") != _NO_NAME))
+        .groupBy("station_id", "name")
+        .agg(F.count("*").alias("mentions"))
+        .groupBy("station_id")
+        .agg(F.expr(_USUAL_NAME))
+    )
+
+
+def with_usual_names(trips: DataFrame, stations: Stored) -> DataFrame:
+    """Add `src` and `dst`, the usual names or else the trip's own, and whether it is `renamed`."""
+    named = trips
+    ends = ("src", "start_station_id", START_STATION), ("dst", "end_station_id", END_STATION)
+    for end, number, name in ends:
+        usual = stations.select_expr(f"station_id AS {number}", f"usual_name AS {end}")
+        named = lookup(named, usual, [number], "left", origin=trips)
+        named = named.withColumn(end, F.coalesce(end, F.nullif(name, F.lit(_NO_NAME))))
+    unchanged = F.expr(f"src <=> {START_STATION} AND dst <=> {END_STATION}")
+    return named.withColumn("renamed", ~unchanged)
+
+
+def merge_repeated_trips(named: DataFrame) -> DataFrame:
+    """One row for all `source_rows` with equal stations, bike and times, under the smallest id."""
+    return named.groupBy("src", "dst", "bike_id", "start_time", "end_time").agg(
+        F.min("trip_id").alias("trip_id"),
+        F.count("*").alias("source_rows"),
+        F.min_by("renamed", "trip_id").alias("renamed"),
+    )

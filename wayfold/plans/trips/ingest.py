@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import elapsed_seconds, parse_time
+from wayfold.jobs.clean_graph import publish_clean_graph
+from wayfold.jobs.csv_import import import_graph, imported_fields
 from wayfold.jobs.monthly_merge import merge_trip_files, store_trips
 from wayfold.jobs.station_graph import build_graph, read_graph
 from wayfold.operators.graph.core import HAS_BOTH_ENDS, endpoints
@@ -81,3 +83,15 @@ def trips_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store_trips(spark, table_path(data_dir, "trips"), folder)
     new_files = table_path(data_dir, "trip_lines")
     return merge_trip_files(spark, new_files, folder, scratch_path(spark, "quarantine"))
+
+
+def csv_graph_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a graph from the new month's CSV files, and read every field of its edges back."""
+    folder = scratch_path(spark, "graph")
+    import_graph(spark, table_path(data_dir, "trip_lines"), folder)
+    return imported_fields(spark, folder)
+
+
+def clean_trip_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published edges once each station number has one name and each trip one row."""
+    return publish_clean_graph(spark, table_path(data_dir, "trips"), scratch_path(spark, "graph"))

@@ -73,3 +73,38 @@ SELECT src, dst, count(*) FILTER (is_old) AS trips_before,
     count(*) FILTER (NOT is_old) AS trips_added, count(*) AS trips_after
 FROM merged GROUP BY src, dst
 """
+
+EDGE_FIELDS = f"""
+WITH {NEW_RECORDS},
+cells AS (
+    SELECT r.line_id, src, dst, l.fields, unnest(h.fields) AS column_name,
+        generate_subscripts(h.fields, 1)::INT AS place
+    FROM new_records r JOIN parsed l USING (line_id) JOIN headers h ON h.file_name = r.file_name
+    WHERE src IS NOT NULL AND dst IS NOT NULL
+)
+SELECT line_id, place AS position, src, dst, column_name, nullif(fields[place], '') AS field_text
+FROM cells
+"""
+
+CLEAN_EDGES = """
+WITH once AS (SELECT DISTINCT ON (trip_id) * FROM trips),
+ends AS (
+    SELECT start_station_id AS number, start_station_name AS name FROM once
+    UNION ALL SELECT end_station_id, end_station_name FROM once
+),
+usual AS (
+    SELECT number, name FROM ends WHERE name != 'NULL' GROUP BY number, name
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY count(*) DESC, name) = 1
+),
+named AS (
+    SELECT trips.*, coalesce(s.name, nullif(start_station_name, 'NULL')) AS src,
+        coalesce(e.name, nullif(end_station_name, 'NULL')) AS dst
+    FROM trips
+    LEFT JOIN usual s ON s.number = start_station_id
+    LEFT JOIN usual e ON e.number = end_station_id
+)
+SELECT min(trip_id) AS trip_id, src, dst, bike_id, start_time, end_time, count(*) AS source_rows,
+    arg_min((src = start_station_name AND dst = end_station_name) IS NOT TRUE, trip_id) AS renamed
+FROM named WHERE src IS NOT NULL AND dst IS NOT NULL
+GROUP BY src, dst, bike_id, start_time, end_time
+"""

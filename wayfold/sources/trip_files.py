@@ -37,9 +37,15 @@ REQUIRED_COLUMNS = (START_STATION, END_STATION, "start_time", "end_time", "bike_
 _MONTH_IN_NAME = r"\A([0-9]{4})-?([0-9]{2}).*"
 _TAKEN_NAMES = ("line_id", "file_name", "src", "dst")
 _MOST_COLUMNS = 1000
-# A name that is empty, or that its header has already used, is told apart by its position.
-_DISTINCT_NAMES = """transform(names, (name, i) ->
-    if(name != '' AND array_position(names, name) = i + 1, name, concat(name, '_', i + 1)))"""
+# A name that is empty, or that its header has already used, is told apart by its position, and by
+# underscores for as long as the header has that name too.
+_DISTINCT_NAMES = """transform(column_names, (name, i) -> if(
+    name != '' AND array_position(column_names, name) = i + 1,
+    name,
+    aggregate(
+        filter(column_names, other -> startswith(other, concat(name, '_', i + 1))),
+        concat(name, '_', i + 1),
+        (free, other) -> if(array_contains(column_names, free), concat(free, '_'), free))))"""
 
 _log = logging.getLogger(__name__)
 
@@ -52,8 +58,8 @@ class TripFiles:
         header = F.col("header")
         names = F.when(is_well_quoted(header), csv_fields(header)).otherwise(F.array())
         headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
-        named = headers.withColumn("names", names).withColumn("names", F.expr(_DISTINCT_NAMES))
-        self._headers = store(named, "headers")
+        named = headers.withColumn("column_names", names)
+        self._headers = store(named.withColumn("names", F.expr(_DISTINCT_NAMES)), "headers")
 
     def columns(self) -> list[str]:
         """The usual `COLUMNS`, then all other names that some header has."""
@@ -89,6 +95,27 @@ class TripFiles:
             .select("line_id", "file_name", *fields)
         )
 
+    def layouts(self, columns: Sequence[str]) -> DataFrame:
+        """`file_name`, its header's `column_names`, and their `record_columns` in `records`."""
+        renamed = F.map_from_arrays(F.lit(list(columns)), F.lit(_free_names(columns)))
+        in_records = F.transform("names", lambda name: renamed[name]).alias("record_columns")
+        return self._headers.frame.select("file_name", "column_names", in_records)
+
+    def line_counts(self) -> DataFrame:
+        """Every file's `n_lines`, and the `n_empty, n_broken, n_headers` that give no record."""
+        line, headers = F.col("line"), self._headers.select("file_name", "header")
+        is_header = (line == F.col("header")) & (line != "") & is_well_quoted(line)
+        return (
+            lookup(self._lines, headers, ["file_name"])
+            .groupBy("file_name")
+            .agg(
+                F.count("*").alias("n_lines"),
+                F.count_if(line == "").alias("n_empty"),
+                F.count_if(~is_well_quoted(line)).alias("n_broken"),
+                F.count_if(is_header).alias("n_headers"),
+            )
+        )
+
     def broken_lines(self) -> DataFrame:
         """The lines whose quoting is broken, unchanged."""
         return self._lines.where(~is_well_quoted(F.col("line")))
@@ -140,8 +167,8 @@ def read_trips(spark: SparkSession, path: str, quarantine: str | None = None) ->
 def _free_names(columns: Sequence[str]) -> list[str]:
     taken, names = set(_TAKEN_NAMES), []
     for name in columns:
-        while name.lower() in taken:
+        while name.upper().casefold() in taken:
             name += "_"
-        taken.add(name.lower())
+        taken.add(name.upper().casefold())
         names.append(name)
     return names
