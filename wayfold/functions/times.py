@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss at the start of a text. The calendar has no year 0.
 _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _TIME_LENGTH = 19
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -35,3 +36,9 @@ def parse_seconds(text: Column | str) -> Column:
 def time_of_seconds(seconds: Column) -> Column:
     """The local time that `parse_seconds` gave as a number."""
     return F.expr(_EPOCH) + seconds.cast("interval second")
+
+
+def date_of_fields(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """The date of a four-digit year and a month and day of one or two digits; null if not real."""
+    written = F.concat_ws("-", year, month, day)
+    return F.when(written.rlike(_DATE_PATTERN), written.try_cast("date"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.flights.labels import CLASS_NAMES
+from wayfold.operators.running import running
+from wayfold.scratch import store
 from wayfold.sources.tables import literal_table
 
 # Name of each model in reports, prefix of its label and prediction columns, number of classes.
@@ -78,3 +80,18 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
         F.avg("probability").alias("mean_probability"),
         F.avg("binary_label").alias("late_share"),
     )
+
+
+def area_under_curve(scored: DataFrame, group: str) -> DataFrame:
+    """Every group's exact `auc`, from `probability` and a 0 or 1 `label`.
+
+    It is the share of the pairs of a late and another flight in which the late one has the higher
+    probability. Ties count half, and a group without such pairs gets null.
+    """
+    tallies = scored.groupBy(group, "probability").agg(
+        F.expr("double(sum(label)) AS late"), F.expr("double(sum(1 - label)) AS other")
+    )
+    levels = store(tallies, "levels").frame.selectExpr("*", "probability AS at", "other AS lower")
+    ranked = running(levels, [group], earlier={"lower": F.sum}, then_by="probability", sliced=True)
+    won = "sum(late * (coalesce(lower, 0) + other / 2))"
+    return ranked.groupBy(group).agg(F.expr(f"try_divide({won}, sum(late) * sum(other)) AS auc"))

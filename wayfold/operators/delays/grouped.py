@@ -1,4 +1,4 @@
-"""Many logistic models in one run: one per destination, or per fold and penalty.
+"""Many logistic models in one run: one per destination, per month, or per fold and penalty.
 
 Fitting them one after another would take thousands of jobs, and fitting each inside a task would
 put the busiest airport in one task. Here all models advance together. Each iteration is one
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold import settings
+from wayfold.functions.times import date_of_fields
 from wayfold.operators.delays import newton
 from wayfold.operators.delays.categories import CATEGORIES, category_codes
-from wayfold.operators.delays.evaluation import log_loss
+from wayfold.operators.delays.evaluation import area_under_curve, log_loss
 from wayfold.operators.delays.features import SCALED_FEATURES
 from wayfold.operators.delays.models import L1_SHARE, STRENGTH
 from wayfold.operators.flights.labels import LATE_MINUTES, with_labels
@@ -99,8 +100,43 @@ def cross_validate(
     return ranked.withColumn("best", F.col("place") == 1).drop("place")
 
 
+def monthly_backtest(
+    flights: DataFrame,
+    year: int,
+    months: int = 12,
+    strength: float = STRENGTH,
+    l1_share: float = L1_SHARE,
+    late_minutes: float = LATE_MINUTES,
+    budget: Budget = Budget(),
+) -> DataFrame:
+    """Score every month of a year with codes, scaling and a model from the `months` before it.
+
+    Gives `line_id, flight_month, train_flights, label, probability, month_auc`. Flights are dated
+    by their fields `year` and `month`, and left out if those are unreadable. A month whose training
+    flights are all late, or none, has no rows.
+    """
+    group, first_day = "flight_month", date_of_fields("year", "month", F.lit("1"))
+    served = f"explode(sequence(greatest(own_month, 1), least(own_month + {months}, 12)))"
+    per_month = (
+        flights.withColumn("own_month", (F.year(first_day) - year) * 12 + F.month(first_day))
+        .where(F.col("own_month").between(1 - months, 12))
+        .withColumn(group, F.expr(served))
+        .withColumn("is_train", F.col("own_month") < F.col(group))
+    )
+    examples, groups = _standardise(per_month, group, late_minutes, beside=["line_id"])
+    models = _fit(examples, groups, group, [(strength, l1_share)], budget)
+    probability = (1 / (1 + F.exp(-_margin("weights")))).alias("probability")
+    held_out = lookup(examples.where("NOT is_train"), models, [group])
+    scored = store(held_out.select("line_id", group, "label", probability), "scores").frame
+    sizes = examples.where("is_train").groupBy(group).count()
+    measures = store(sizes.join(area_under_curve(scored, group), group), "months")
+    return lookup(scored, measures, [group]).selectExpr(
+        "line_id", group, "count AS train_flights", "label", "probability", "auc AS month_auc"
+    )
+
+
 def _standardise(
-    flights: DataFrame, group: str, late_minutes: float
+    flights: DataFrame, group: str, late_minutes: float, beside: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Code and scale flights by the rows of their own group that have `is_train`.
 
@@ -109,7 +145,8 @@ def _standardise(
     """
     label = F.col("binary_label").alias("label")
     spread = flights.repartition(settings.shuffle_partitions(flights.sparkSession), "line_id")
-    rows = with_labels(spread, late_minutes).select(group, "is_train", label, *_CODED, *_NUMBERS)
+    kept = group, "is_train", *beside
+    rows = with_labels(spread, late_minutes).select(*kept, label, *_CODED, *_NUMBERS)
     rows = uncoded = store(rows, "flights").frame
     codes = store(category_codes(rows.where("is_train"), _CODED, [group]), "codes")
     for name in _CODED:
@@ -132,7 +169,7 @@ def _standardise(
         f"coalesce((coalesce({x}, {x}_of.unseen) - {x}_of.mean) / {x}_of.deviation, 0) AS {x}"
         for x in SCALED_FEATURES
     )
-    examples = lookup(rows, groups, [group]).selectExpr(group, "is_train", "label", *scaled)
+    examples = lookup(rows, groups, [group]).selectExpr(*kept, "label", *scaled)
     return store(examples, "examples").frame, groups.frame.select(group, "late_share")
 
 

@@ -1,7 +1,9 @@
-"""From raw flight lines to typed flights. Every operator here works row by row, also on streams."""
+"""From raw flight lines to typed flights. The cleaning works row by row, also on streams."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,9 +81,12 @@ def with_verdict(lines: DataFrame, destination: str | None = DESTINATION) -> Dat
 
 
 def clean_flights(
-    lines: DataFrame, destination: str | None = DESTINATION, strict: bool = False
+    lines: DataFrame,
+    destination: str | None = DESTINATION,
+    strict: bool = False,
+    text_fields: Sequence[str] = (),
 ) -> DataFrame:
-    """The kept lines, with the typed flight columns and `dest` beside their own columns.
+    """The kept lines, with the typed flight columns, `dest` and further `text_fields` added.
 
     Clock times become minutes after midnight. Short lines and lines with bad numbers are left out,
     for `bad_lines` to collect; with `strict`, such a line stops the job instead.
@@ -95,7 +100,13 @@ def clean_flights(
         # This reaches the scan and spares most lines from being split.
         lines = lines.where(F.col("line").contains(f",{destination},"))
     typed = (_typed(F.col(column), kind).alias(column) for column, kind in _KINDS.items())
-    return with_verdict(lines, destination).where(is_kept).select(*lines.columns, *typed, "dest")
+    kept = with_verdict(lines, destination).where(is_kept)
+    return kept.select(*lines.columns, *typed, "dest", *text_fields)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Every `line` once, under its smallest `line_id`."""
+    return lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
 
 
 def bad_lines(lines: DataFrame, destination: str | None = DESTINATION) -> DataFrame:

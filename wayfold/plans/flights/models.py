@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.jobs import flight_delays
+from wayfold.jobs.delay_experiments import Experiment, run_experiments
 from wayfold.operators.delays import evaluation, grouped, inspection
 from wayfold.operators.delays.features import COMPONENTS, SCALED_FEATURES, unpack
 from wayfold.operators.delays.forecast import fit_schedule_forecast
@@ -129,6 +130,20 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_streams.score_arriving_lines(lines, scratch_path(spark, "stream"), model_folder)
 
 
+def delay_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole program run twice: as usual, and for delays of over an hour with a mild penalty."""
+    long_delays = Experiment(
+        late_minutes=60.0,
+        strength=0.01,
+        l1_share=0.5,
+        max_iterations=100,
+        category_values=31,
+        components=5,
+    )
+    path, folder = lines_path(data_dir), scratch_path(spark, "experiments")
+    return run_experiments(spark, path, path, folder, [Experiment(), long_delays])
+
+
 def _measure_logistic_model(
     spark: SparkSession, data_dir: str, measure: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
