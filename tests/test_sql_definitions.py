@@ -8,9 +8,16 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from wayfold.plans.catalog import all_queries
-from wayfold.plans.flights import airports_sql, features_sql
+from wayfold.plans.flights import airports_sql, features_sql, history_sql
 from wayfold.plans.flights import ingest_sql as flight_ingest_sql
-from wayfold.plans.trips import components_sql, paths_sql, patterns_sql, ranks_sql, traffic_sql
+from wayfold.plans.trips import (
+    components_sql,
+    paths_sql,
+    patterns_sql,
+    planning_sql,
+    ranks_sql,
+    traffic_sql,
+)
 from wayfold.plans.trips import ingest_sql as trip_ingest_sql
 
 DEFINITIONS = {
@@ -81,6 +88,11 @@ DEFINITIONS = {
     "approx_busy_routes": traffic_sql.HEAVY_ROUTES,
     "stream_route_counts": traffic_sql.DISTINCT_TRIPS_PER_ROUTE,
     "stream_station_flow": traffic_sql.DAILY_FLOW,
+    "delay_history_features": history_sql.RECENT_LATE_RATES,
+    "delay_propagation": history_sql.DELAY_CHAINS,
+    "csv_graph_import": trip_ingest_sql.EDGE_FIELDS,
+    "clean_trip_graph": trip_ingest_sql.CLEAN_EDGES,
+    "station_stock_needs": planning_sql.STOCK_NEEDS,
 }
 
 # The fixtures that give the session and the data folder of each situation.

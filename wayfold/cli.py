@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.jobs import flight_delays, flight_table, monthly_merge, station_graph, streams
+from wayfold.jobs import (
+    clean_graph,
+    csv_import,
+    delay_experiments,
+    flight_delays,
+    flight_table,
+    monthly_merge,
+    station_graph,
+    streams,
+)
 from wayfold.plans.catalog import all_queries
 from wayfold.session import build_session
 
@@ -31,11 +41,15 @@ _JOBS = (
     flight_delays.quarantine_lines,
     flight_delays.train_models,
     flight_delays.score_flights,
+    delay_experiments.run_experiments,
     flight_table.load_flights,
+    csv_import.import_graph,
+    clean_graph.publish_clean_graph,
     station_graph.build_graph,
     station_graph.graph_report,
     station_graph.sampled_components,
     station_graph.find_round_trips,
+    station_graph.assess_closure,
     station_graph.publish_profile,
     monthly_merge.store_trips,
     monthly_merge.merge_trip_files,
@@ -84,10 +98,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint) -> None:
-    """Required parameters become positional arguments, and the others options."""
+    """Required parameters become positional arguments; lists and all others become options."""
     flag = "--" + parameter.name.replace("_", "-")
     if get_origin(hint) is Literal:
         command.add_argument(parameter.name, choices=get_args(hint))
+    elif get_origin(hint) is Sequence:
+        required, item = parameter.default is parameter.empty, _item_reader(*get_args(hint))
+        command.add_argument(
+            flag, type=item, nargs="+", required=required, default=parameter.default
+        )
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=hint)
     elif hint is bool:
@@ -97,5 +116,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
+def _item_reader(kind: type) -> Callable[[str], object]:
+    """Texts are taken as they are, and records of settings are read from JSON objects."""
+    return str if kind is str else lambda text: kind(**json.loads(text))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -7,16 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.plans.flights import airports, features, models
+from wayfold.plans.flights import airports, features, history, models
 from wayfold.plans.flights import ingest as flight_ingest
-from wayfold.plans.trips import components, paths, patterns, ranks, traffic
+from wayfold.plans.trips import components, paths, patterns, planning, ranks, traffic
 from wayfold.plans.trips import ingest as trip_ingest
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(flight_ingest, features, models, airports),
-    *(trip_ingest, traffic, ranks, paths, components, patterns),
+    *(flight_ingest, features, models, airports, history),
+    *(trip_ingest, traffic, ranks, paths, components, patterns, planning),
 )
 
 
