@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, edited, linked_groups, prose, words_of
-from wayfold.llm import arrays
+from wayfold.llm import arrays, shingle_counts
 from wayfold.llm.cells import Tile
 from wayfold.llm.jaccard import JaccardJoin
 from wayfold.llm.prefix_filters import PrefixJoin
-from wayfold.llm.words import shingle_sets
+from wayfold.llm.words import set_digests, shingle_sets
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -81,6 +82,23 @@ def test_one_row_of_each_group_stays(large_spark):
     assert rows_of(kept.select("doc_id", "text", "row_key")) == sorted(expected, key=repr)
 
 
+def test_only_shared_shingles_are_counted_however_often_a_bucket_merges(monkeypatch):
+    monkeypatch.setattr(shingle_counts, "_BUCKET_SHINGLES", 50)
+    texts = [text or "" for _, text in corpus()] + [""] * 14
+    sets = [frozenset(shingles_of(text, 5)) for text in texts]
+    holders = Counter(shingle for distinct in set(sets) for shingle in distinct)
+    expected, found = Counter(), Counter()
+    for (key, _), shingles in zip(set_digests(shingle_sets(pa.array(texts), 5)).tolist(), sets):
+        expected[key] += sum(holders[shingle] > 1 for shingle in shingles)
+
+    pieces = (shingle_sets(pa.array(texts[i : i + 7]), 5) for i in range(0, len(texts), 7))
+    one_bucket = (shingle_counts._tally(piece, 2**31) for piece in pieces)
+    for batch in shingle_counts._merge_tallies(filter(len, one_bucket)):
+        for row in batch.filter(batch["of_set"]).to_pylist():
+            found[row["key"]] += row["n"]
+    assert dict(found) == dict(+expected)
+
+
 def test_set_sizes_are_exact_for_odd_texts():
     texts = [text or "" for text in ODD_TEXTS] + ["a b c d", "a\x0bb\x0cc\rd e f", "\x08 \x0e !"]
     for width in (1, 2, 5):

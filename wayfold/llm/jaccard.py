@@ -22,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm import arrays, cells
@@ -111,11 +111,10 @@ class JaccardJoin:
 
     def _sets_that_may_link(self, docs: DataFrame, nodes: Stored, counts: DataFrame) -> Stored:
         """`node, copies, size, tokens` of the nodes with a shared shingle in their prefix."""
-        own = counts.where("NOT shared").groupBy("key").agg(F.sum("n").alias("own"))
-        keyed = nodes.frame.withColumn("key", F.col("digest.high")).join(own, "key", "left")
-        unambiguous = F.count("*").over(Window.partitionBy("key")) == 1
-        done = unambiguous & (F.expr("coalesce(own, 0) div copies") >= self._prefix_length())
-        remaining = keyed.withColumn("done", done).where("NOT done")
+        shared = counts.where("of_set").groupBy("key").agg(F.sum("n").alias("shared"))
+        # Sets with equal keys only seem to share more than they do, which loses no link.
+        keyed = nodes.frame.withColumn("key", F.col("digest.high")).join(shared, "key")
+        remaining = keyed.where(F.expr("size - shared div copies") < self._prefix_length())
         remaining = store(remaining.select("row_key", "node", "copies"), "remaining")
 
         texts = docs.toDF("id", "text")
@@ -129,7 +128,7 @@ class JaccardJoin:
         A rank holds the binary logarithm of a shingle's count above its key.
         """
         rank = f"shiftleft(bigint(log2(n)), {KEY_BITS}) | key AS rank"
-        ranks = store(counts.where("shared").selectExpr(rank), "ranks")
+        ranks = store(counts.where("NOT of_set").selectExpr(rank), "ranks")
         ranks = ranks.select_expr(f"rank & {2**KEY_BITS - 1} AS key", "rank")
         tokens = sets.frame.select("node", "size", F.explode("tokens").alias("token"))
         key = f"shiftrightunsigned(token, 1) div {key_divisor} AS key"

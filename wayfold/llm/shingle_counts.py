@@ -21,7 +21,10 @@ from wayfold.llm.words import Hashes, set_digests, shingle_sets
 
 KEY_BITS = 57
 
-_TALLY_TYPE = "bucket int, owners array<long>, lengths array<int>, keys array<int>, n array<int>"
+_TALLY_TYPE = (
+    "bucket int, owners array<long>, lengths array<int>, keys array<int>, n array<int>, "
+    "sharers array<long>, n_shared array<long>"
+)
 # Text whose shingles are counted together before the shuffle, and shingles per bucket after it.
 _TALLY_BYTES, _BUCKET_SHINGLES = 2**22, 1_500_000
 
@@ -33,11 +36,11 @@ def key_divisor_for(spark: SparkSession, n_shingles: int) -> int:
 
 
 def count_shingles(docs: DataFrame, text_column: str, width: int, key_divisor: int) -> DataFrame:
-    """Rows `shared, key, n` of two kinds.
+    """Rows `of_set, key, n` about the shingles that different sets share. Others give no row.
 
-    A shared row counts the documents with a key that different sets have. The others count the
-    shingles that a set has to itself, once for each of its copies, under the high half of its
-    digest. Shingles with equal keys only seem more common than they are.
+    The rows `of_set` add up to a set's shared shingles, once for each of its copies, under the high
+    half of its digest. The rest count the documents with a shared key. Shingles with equal keys
+    only seem more common than they are.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +49,7 @@ def count_shingles(docs: DataFrame, text_column: str, width: int, key_divisor: i
 
     tallies = docs.select(readable(text_column)).mapInArrow(tally, _TALLY_TYPE)
     buckets = tallies.repartition(settings.shuffle_partitions(docs.sparkSession), "bucket")
-    schema = "shared boolean, key long, n long"
+    schema = "of_set boolean, key long, n long"
     return buckets.groupBy("bucket").applyInArrow(_merge_tallies, schema)
 
 
@@ -55,16 +58,19 @@ def _tally(sets: Hashes, key_divisor: int) -> pa.RecordBatch:
 
     A key takes four bytes, as the bucket holds its other bits. Keys are listed by their owner, the
     one set that has them. A key of several sets goes under any of them, with its count negated.
+    The `sharers` of such keys, and how many each has, travel with any of the rows.
     """
     owners, rows = set_digests(sets)[:, 0], arrays.owners_of(sets.offsets)
     keys = (sets.values >> np.uint64(1)).view(np.int64) // key_divisor
-    firsts, counts = _count_keys(keys, owners[rows], np.ones(len(keys), np.int32))
+    firsts, counts, found = _count_keys(keys, owners[rows], np.ones(len(keys), np.int32))
     n = np.zeros(len(keys), np.int32)
     n[firsts] = counts
     by_bucket = np.sort((keys[firsts] >> 32 << 32) | firsts)
     buckets, chosen = by_bucket >> 32, by_bucket & 0xFFFFFFFF
     key_offsets, runs = arrays.run_offsets(buckets), arrays.run_offsets(buckets, rows[chosen])
     owner_offsets = np.searchsorted(runs, key_offsets)
+    sharers, n_shared = np.unique(rows[found], return_counts=True)
+    sharer_offsets = np.linspace(0, len(sharers), len(key_offsets), dtype=np.int64)
     return pa.record_batch(
         {
             "bucket": buckets[key_offsets[:-1]].astype(np.int32),
@@ -72,41 +78,48 @@ def _tally(sets: Hashes, key_divisor: int) -> pa.RecordBatch:
             "lengths": arrays.to_lists(np.diff(runs).astype(np.int32), owner_offsets),
             "keys": arrays.to_lists(keys[chosen].astype(np.int32), key_offsets),
             "n": arrays.to_lists(n[chosen], key_offsets),
+            "sharers": arrays.to_lists(owners[sharers], sharer_offsets),
+            "n_shared": arrays.to_lists(n_shared, sharer_offsets),
         }
     )
 
 
 def _merge_tallies(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of one bucket: of every shared key, and of every owner's own shingles."""
+    """The counts of one bucket: of every shared key, and of the sets found to share one."""
     entries, merged_size = [], _BUCKET_SHINGLES
     for batch in tallies:
-        owners, lengths, keys, n = (arrays.from_lists(lists)[0] for lists in batch.columns[1:])
+        columns = (arrays.from_lists(lists)[0] for lists in batch.columns[1:])
+        owners, lengths, keys, n, sharers, n_shared = columns
+        yield _count_rows(sharers, n_shared, of_set=True)
         entries.append((keys, np.repeat(owners, lengths), n))
         if sum(len(keys) for keys, _, _ in entries) > 2 * merged_size:
-            entries = [_merge(entries)]
-            merged_size = max(merged_size, len(entries[0][0]))
-    keys, owners, n = _merge(entries)
-    shared = n < 0
-    shared_keys = keys[shared].view(np.uint32) + np.int64(batch["bucket"][0].as_py() << 32)
-    own = pa.table({"key": owners[~shared], "n": n[~shared]})
-    own = own.group_by("key", use_threads=False).aggregate([("n", "sum")])
-    yield pa.record_batch(
-        {
-            "shared": np.repeat([True, False], [len(shared_keys), len(own)]),
-            "key": np.concatenate((shared_keys, own["key"].to_numpy())),
-            "n": np.concatenate((-n[shared], own["n_sum"].to_numpy())),
-        }
-    )
+            merged, found = _merge(entries)
+            entries, merged_size = [merged], max(merged_size, len(merged[0]))
+            yield found
+    (keys, _, n), found = _merge(entries)
+    yield found
+    shared_keys = keys[n < 0].view(np.uint32) + np.int64(batch["bucket"][0].as_py() << 32)
+    yield _count_rows(shared_keys, -n[n < 0], of_set=False)
 
 
-def _merge(entries: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+def _merge(entries: list[tuple[np.ndarray, ...]]) -> tuple[tuple[np.ndarray, ...], pa.RecordBatch]:
+    """One entry per key, and by owner the shingles that only now prove to be shared."""
     keys, owners, n = map(np.concatenate, zip(*entries))
-    firsts, counts = _count_keys(keys, owners, n)
-    return keys[firsts], owners[firsts], counts
+    firsts, counts, found = _count_keys(keys, owners, n)
+    sharers, uses = np.unique(owners[found], return_inverse=True)
+    n_shared = np.bincount(uses, n[found]).astype(np.int64)
+    return (keys[firsts], owners[firsts], counts), _count_rows(sharers, n_shared, of_set=True)
+
+
+def _count_rows(keys: np.ndarray, n: np.ndarray, of_set: bool) -> pa.RecordBatch:
+    return pa.record_batch({"of_set": np.full(len(keys), of_set), "key": keys, "n": n})
 
 
 def _count_keys(keys: np.ndarray, owners: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One position of each distinct key, and its total `n`, negative if owners share the key."""
+    """One position of each distinct key, and its total `n`, negative if owners share the key.
+
+    Third come the positions of the entries that seemed an owner's own and prove to be shared.
+    """
     order = np.argsort(keys)
     offsets = arrays.run_offsets(keys[order])
     firsts, lengths = order[offsets[:-1]], np.diff(offsets)
@@ -116,4 +129,4 @@ def _count_keys(keys: np.ndarray, owners: np.ndarray, n: np.ndarray) -> tuple[np
     foreign = owners[others] != np.repeat(owners[firsts[repeated]], lengths[repeated])
     shared = arrays.sums(foreign | (n[others] < 0), groups, np.int64) > 0
     counts[repeated] = np.where(shared, -1, 1) * arrays.sums(np.abs(n[others]), groups, np.int64)
-    return firsts, counts
+    return firsts, counts, others[np.repeat(shared, lengths[repeated]) & (n[others] > 0)]
