@@ -13,7 +13,8 @@ from tests.comparison import rows_of
 from wayfold.operators.graph.core import Graph
 from wayfold.operators.graph.motifs import find
 from wayfold.operators.graph.pattern import CYCLE, SHORTCUT, Pattern
-from wayfold.sources.tables import literal_table
+from wayfold.plans.trips.patterns import motif_cycles
+from wayfold.sources.tables import literal_table, table_path
 
 PATTERNS = {
     "cycle": CYCLE,
@@ -103,3 +104,9 @@ def test_matches_carry_the_attributes_of_vertices_and_edges(spark):
 def test_invalid_patterns_are_refused(arguments):
     with pytest.raises(ValueError):
         Pattern(**arguments)
+
+
+def test_the_cycle_query_counts_beyond_64_bits(spark, tmp_path):
+    loops = spark.range(2_100_001).selectExpr("'A' start_station_name", "'A' end_station_name")
+    loops.write.parquet(table_path(str(tmp_path), "trips"))
+    assert rows_of(motif_cycles(spark, str(tmp_path))) == [("A", "A", "A", 2_100_001**3)]

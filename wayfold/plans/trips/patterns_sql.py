@@ -18,7 +18,7 @@ WHERE ab.dst = bc.src AND bc.dst = ca.src AND ca.dst = ab.src
 CYCLES = f"""
 WITH {GRAPH}
 SELECT ab.src AS a_id, bc.src AS b_id, ca.src AS c_id,
-    ab.n_trips * bc.n_trips * ca.n_trips AS n_matches
+    (ab.n_trips::HUGEINT * bc.n_trips * ca.n_trips)::DECIMAL(38, 0) AS n_matches
 FROM routes ab JOIN routes bc ON ab.dst = bc.src
     JOIN routes ca ON bc.dst = ca.src AND ca.dst = ab.src
 """
