@@ -12,6 +12,7 @@ from tests.comparison import rows_of
 from wayfold import settings
 from wayfold.parallel import side_by_side
 from wayfold.scratch import Succession, checkpoint_folder, scratch_path, store, store_outcome
+from wayfold.sources import filesystem, versioned
 from wayfold.sources.tables import literal_table
 from wayfold.sources.versioned import VersionedTable
 
@@ -110,3 +111,24 @@ def test_appends_are_merged_in_tiers_and_keep_their_changes(spark, tmp_path):
     assert rows_of(table.changes_after(3)) == [("a", 4), ("a", 5)]
     odd = table.read(near=literal_table(spark, SCHEMA, [("b", 7)]))
     assert (len(odd.inputFiles()), rows_of(odd)) == (2, [("a", 1), ("a", 3), ("a", 5)])
+
+
+def test_a_long_history_is_not_listed_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_SHELF_VERSIONS", 2)
+    table, numbers = VersionedTable(spark, str(tmp_path), SCHEMA, compact_after=3), [0, 1, 2, 7, 8]
+    for number in numbers:
+        table.append(literal_table(spark, SCHEMA, [("a", number)]), number)
+    (tmp_path / "from-0000000010" / "0000000010-00-10-stopped").mkdir(parents=True)
+    assert table.version() == 8
+    assert rows_of(table.read(as_of=5)) == [("a", 0), ("a", 1), ("a", 2)]
+    assert rows_of(table.changes_after(1)) == [("a", 2), ("a", 7), ("a", 8)]
+
+    listed, glob = [], filesystem.glob
+
+    def recording_glob(session, pattern):
+        listed.extend(paths := glob(session, pattern))
+        return paths
+
+    monkeypatch.setattr(filesystem, "glob", recording_glob)
+    assert rows_of(table.read()) == [("a", number) for number in numbers]
+    assert sum(path.endswith("_COMMITTED") for path in listed) == 3

@@ -8,8 +8,9 @@ writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import count, takewhile
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from wayfold.sources.tables import column_names, literal_table
 
 _MARKER = "_COMMITTED"
 _MOST_PARTS = 1024
+# Versions are filed on shelves of so many, and a step lists only the shelves that it needs.
+_SHELF_VERSIONS = 256
 
 
 class _Version(NamedTuple):
@@ -62,7 +65,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """Number of the latest version, or -1 while nothing has been written."""
-        return max((version.number for version in self._versions()), default=-1)
+        return next((version.number for version in self._newest_first()), -1)
 
     def read(
         self,
@@ -83,8 +86,8 @@ class VersionedTable:
 
     def changes_after(self, number: int) -> DataFrame:
         """The rows written by the versions after `number`."""
-        later = [v for v in self._versions() if v.number > number and not v.merges]
-        return self._scan(later).select(*self._columns)
+        later = takewhile(lambda v: v.number > number, self._newest_first())
+        return self._scan([v for v in later if not v.merges]).select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -97,7 +100,7 @@ class VersionedTable:
             return
         self._write(rows, number, merges=0, first=number)
         for merges in count():
-            alike = list(takewhile(lambda v: v.merges == merges, self._live_versions()[::-1]))
+            alike = list(takewhile(lambda v: v.merges == merges, self._live_versions()))
             if len(alike) <= self._compact_after:
                 return
             self._write(self._latest(self._scan(alike), alike), number, merges + 1, alike[-1].first)
@@ -125,24 +128,40 @@ class VersionedTable:
         return number if number > latest else None
 
     def _write(self, rows: DataFrame, number: int, merges: int, first: int) -> None:
-        path = f"{self._folder}/{number:010d}-{merges:02d}-{first}-{uuid.uuid4().hex}"
+        shelf = self._shelf_folder(number - number % _SHELF_VERSIONS)
+        path = f"{shelf}/{number:010d}-{merges:02d}-{first}-{uuid.uuid4().hex}"
         rows = rows.select(*self._columns, F.lit(number).cast("long").alias("_version"))
         if self._part:
             rows = rows.selectExpr("*", self._part).hint("rebalance", "part")
         rows.write.parquet(path, partitionBy=self._part and "part")
         filesystem.touch(self._spark, f"{path}/{_MARKER}")
 
-    def _versions(self) -> list[_Version]:
-        markers = filesystem.glob(self._spark, f"{self._folder}/*/{_MARKER}")
-        paths = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
+    def _shelf_folder(self, shelf: int) -> str:
+        return f"{self._folder}/from-{shelf:010d}" if shelf else self._folder
+
+    def _shelves(self) -> list[int]:
+        """The number that each shelf starts at, newest first."""
+        folders = filesystem.glob(self._spark, f"{self._folder}/from-*")
+        return [*(int(folder.rsplit("-", 1)[1]) for folder in reversed(folders)), 0]
+
+    def _versions(self, shelf: int) -> list[_Version]:
+        markers = filesystem.glob(self._spark, f"{self._shelf_folder(shelf)}/[0-9]*/{_MARKER}")
+        paths = (marker.removesuffix(f"/{_MARKER}") for marker in reversed(markers))
         return [_Version(*map(int, path.rsplit("/", 1)[1].split("-")[:3]), path) for path in paths]
 
+    def _newest_first(self) -> Iterator[_Version]:
+        return (version for shelf in self._shelves() for version in self._versions(shelf))
+
     def _live_versions(self, as_of: int | None = None) -> list[_Version]:
-        """The versions that no later one stands for."""
-        live = []
-        for version in self._versions():
-            if as_of is None or version.number <= as_of:
-                live = [*(v for v in live if v.number < version.first), version]
+        """The versions that no later one stands for, newest first."""
+        live, wanted = [], math.inf if as_of is None else as_of
+        for shelf in self._shelves():
+            if shelf > wanted:
+                continue
+            for version in self._versions(shelf):
+                if version.number <= wanted:
+                    live.append(version)
+                    wanted = version.first - 1
         return live
 
     def _scan(self, versions: Sequence[_Version], near: DataFrame | None = None) -> DataFrame:
