@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -80,6 +81,17 @@ def test_strange_texts_are_rejected_and_letterless_ones_undetermined(spark, mode
     assert all(row.lang_pred in model.languages and 0 < row.score <= 1 for row in results[6:])
 
 
+def test_labelled_junk_cannot_raise_the_limit_over_itself(spark):
+    # Random letters under a language's label, made up for the test.
+    rng = random.Random(3)
+    genuine = [(n, prose(rng, 40, x), x) for n, x in enumerate(["north", "south"] * 1500)]
+    junk = [(-n, "".join(rng.choices(string.ascii_letters, k=2000)), "north") for n in range(1, 61)]
+    docs = documents(spark, genuine + junk)
+    kept = fit_language_model(docs).keep_accepted(docs)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(3000))
+    assert fit_language_model(docs, stray_share=0).keep_accepted(docs).count() == 3060
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = fit_language_model(documents(spark, [(1, "same text", "b"), (2, "same text", "a")]))
     assert predictions(spark, twins, ["same"])[0][:2] == ("a", 0.5)

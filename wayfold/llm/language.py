@@ -36,6 +36,8 @@ _SYMBOLS, _SPACE, _PIECE_BYTES = 2**16, ord(" "), 2**21
 _SETTLED_LENGTH = 100
 # No text is rejected for fewer excess bits than five standard deviations of a character's cost.
 _LEAST_MISFIT = 10.0
+# How much further than an exponential tail the misfit of genuine texts may reach.
+_HEAVY_TAIL = 2.0
 _SHARPNESSES = (0.25, 0.5, 1.0, 2.0, 4.0)
 
 
@@ -48,6 +50,7 @@ def fit_language_model(
     false_rejections: float = 0.001,
     calibration_share: float = 0.1,
     max_grams: int = 1_000_000,
+    stray_share: float = 0.05,
 ) -> LanguageModel:
     """Learn from all rows that have a label and a letter. Repeated rows count each time.
 
@@ -55,9 +58,14 @@ def fit_language_model(
     misfit that only `false_rejections` of them exceed, and how sharp the scores should be. Without
     such texts, only texts without a letter are rejected. The model goes to every task, so beyond
     `max_grams` each language keeps its commonest n-grams, and lower orders get the others' mass.
+
+    Up to `stray_share` of the labelled texts may be in no language at all. They cannot raise the
+    limit up to their own misfit, so a corpus can be filtered by a model learned from itself.
     """
     if not 1 <= order <= 4 or not 0 < discount < 1:
         raise ValueError("order must lie in 1..4, and discount in (0, 1)")
+    if not 0 < false_rejections < 1 or not 0 <= stray_share < 1:
+        raise ValueError("false_rejections must lie in (0, 1), and stray_share in [0, 1)")
     examples = labelled.select(
         readable(text_column).alias("text"), F.col(label_column).cast("string").alias("lang")
     ).where("lang IS NOT NULL")
@@ -70,7 +78,8 @@ def fit_language_model(
         trial = LanguageModel(order, _tables(weights.filter(pc.field("trial")), order))
         if not trial.languages:
             return model
-        return replace(model, **_calibrate(trial, examples.where("calibrates"), false_rejections))
+        unseen = examples.where("calibrates")
+        return replace(model, **_calibrate(trial, unseen, false_rejections, stray_share))
 
 
 @dataclass(frozen=True)
@@ -277,7 +286,9 @@ def _tables(weights: pa.Table, order: int) -> dict[str, list]:
     return tables
 
 
-def _calibrate(trial: LanguageModel, examples: DataFrame, false_rejections: float) -> dict:
+def _calibrate(
+    trial: LanguageModel, examples: DataFrame, false_rejections: float, stray_share: float
+) -> dict:
     """The calibration of a model, from texts that `trial` has not seen."""
 
     def measure(texts: pa.Array) -> pa.Array:
@@ -304,13 +315,18 @@ def _calibrate(trial: LanguageModel, examples: DataFrame, false_rejections: floa
         f"avg(log(aggregate(entropies, 0D, (odds, e) -> odds + pow(2, {factor} * (own - e)))))"
         for factor in (f"{sharpness} * evidence" for sharpness in _SHARPNESSES)
     )
-    count, quantile, *losses = fits.agg(
-        F.count("*"), F.percentile_approx(misfit, 1 - false_rejections), *map(F.expr, losses)
-    ).head()
-    # Few texts cannot show a rare misfit, so their worst is extended along an exponential tail.
-    reach = max(1.0, math.log(false_rejections) / math.log(1 / (count + 1)))
+    doubtful = max(stray_share, false_rejections)
+    quantiles = F.percentile_approx(misfit, [1 - false_rejections, 1 - doubtful])
+    count, (rare, genuine), *losses = fits.agg(F.count("*"), quantiles, *map(F.expr, losses)).head()
+
+    def reach(share: float) -> float:
+        """From the misfit that `share` exceed to the limit, along an exponential tail."""
+        return max(1.0, math.log(false_rejections) / math.log(share))
+
+    rare = min(rare, _HEAVY_TAIL * reach(doubtful) * genuine)
     return {
         "usual_entropy": usual,
-        "misfit_limit": reach * max(quantile, _LEAST_MISFIT),
+        # Few texts cannot show a rare misfit, so their worst is extended.
+        "misfit_limit": reach(1 / (count + 1)) * max(rare, _LEAST_MISFIT),
         "sharpness": _SHARPNESSES[int(np.argmin(losses))],
     }
