@@ -7,7 +7,14 @@ import pytest
 
 from tests.comparison import rows_of, run_sql
 from tests.made_up import flight_line, write_tables
-from tests.test_delay_models import area_under_curve, fit_by_gradient_descent, flights_of, scale
+from tests.test_delay_models import (
+    area_under_curve,
+    exact_tree_predictions,
+    fit_by_gradient_descent,
+    flights_of,
+    recode,
+    scale,
+)
 from wayfold.jobs.delay_experiments import Experiment, run_experiments
 from wayfold.operators.delays import evaluation
 from wayfold.plans.flights import history, models
@@ -103,6 +110,12 @@ def test_each_experiment_is_fitted_and_saved_under_its_own_settings(spark, mediu
     np.testing.assert_allclose(second.probability, chances(train, test, 0.01, 0.5), atol=1e-2)
     assert rows_of(spark.read.parquet(f"{folder}/run-2/settings")) == [experiments[1]]
 
+    x, unseen = (recode(train, part, most_values=31) for part in (train, test))
+    axes = np.linalg.eigh(np.cov(x.T)).eigenvectors[:, -5:]
+    exact = exact_tree_predictions(x @ axes, np.digitize(train.arr_delay, [0, 60]), unseen @ axes)
+    accuracy = (second.class_prediction == second.class_label).mean()
+    assert accuracy > (exact == second.class_label).mean() - 0.04
+
 
 def test_an_experiment_without_late_training_flights_predicts_none(spark, tmp_path):
     train = [flight_line(arr_delay=delay, dep_delay=delay) for delay in (-5, 0, 20, 30)]

@@ -94,11 +94,11 @@ def fit_by_gradient_descent(train, strength=0.3, l1_share=0.8) -> tuple[np.ndarr
     return w[:-1], w[-1] - x.mean(axis=0) @ w[:-1]
 
 
-def recode(train: pd.DataFrame, flights: pd.DataFrame) -> np.ndarray:
+def recode(train: pd.DataFrame, flights: pd.DataFrame, most_values: int = 10) -> np.ndarray:
     known, x = encode(train, train, RAW_FEATURES), encode(train, flights, RAW_FEATURES)
     for slot in range(x.shape[1]):
         values = sorted(set(known[:, slot]), key=lambda value: (value != 0, value))
-        if len(values) <= 10:
+        if len(values) <= most_values:
             x[:, slot] = [values.index(v) if v in values else len(values) for v in x[:, slot]]
     return x
 
