@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -70,11 +71,56 @@ def test_most_items_with_an_edited_word_are_found(spark):
     assert len(found) >= 0.9 * len(items)
 
 
+def shingles_of(words: list[str]) -> list[tuple]:
+    return [tuple(words[start : start + 3]) for start in range(max(len(words) - 2, 1))]
+
+
+def leaks_by_brute_force(items: list[str], texts: list[str]) -> dict[tuple, float]:
+    holders = Counter(key for item in items for key in set(shingles_of(item.split())))
+    leaks, unseen = {}, math.log1p(len(items))
+    for number, item in enumerate(map(str.split, items)):
+        theirs = Counter(own := shingles_of(item))
+        weights = {key: math.log1p(len(items) / holders[key]) for key in own}
+        for row, words in enumerate(map(str.split, texts)):
+            for place in range(1 - len(item), len(words)):
+                run = words[max(place, 0) : place + len(item)]
+                passage = shingles_of(run)
+                aligned = any(a == b for a, b in zip(passage, own[max(-place, 0) :]))
+                is_whole = len(run) == min(len(item), len(words))
+                if (aligned or is_whole) and not weights.keys().isdisjoint(passage):
+                    both, either = (
+                        math.fsum(n * weights.get(key, unseen) for key, n in counts.items())
+                        for counts in (Counter(passage) & theirs, Counter(passage) | theirs)
+                    )
+                    if both / either >= leaks.get((row, number), 0.5):
+                        leaks[row, number] = both / either
+    return leaks
+
+
+def test_cut_and_edited_items_are_found_as_by_brute_force(spark):
+    rng, texts = random.Random(3), []
+    items = [prose(rng, count) for count in (1, 2, 3, 14, 21, 30, 37, 44, 50, 59)]
+    items += [f"{items[5]} {prose(rng, 9)}", "ha " * 11 + "ho"]
+    for item in items:
+        words = item.split()
+        kept = [math.ceil(share * len(words)) for share in (0.6, 0.7, 0.8)]
+        quotes = [" ".join(part) for n in kept for part in (words[:n], words[-n:])]
+        for quote in [*quotes, *(edited(rng, item, n) for n in (2, 3, 4) if n < len(words))]:
+            before, after = (prose(rng, rng.choice([0, 20, 20])) for _ in range(2))
+            texts.append(f"{before} {quote} {after}")
+    leaks = Decontaminator(benchmark(spark, items)).leaks(documents(spark, list(enumerate(texts))))
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+    expected = leaks_by_brute_force(items, texts)
+    assert len(found) == len(expected) == 100
+    assert found == pytest.approx(expected)
+
+
 def test_similarity_weighs_shingles_by_their_rarity(spark):
     search = Decontaminator(benchmark(spark, ["a b c d e", "a b c x y"]), threshold=0.1)
-    (leak,) = search.leaks(documents(spark, [(1, "a b c e d")])).collect()
+    leaks = search.leaks(documents(spark, [(1, "a b c e d")])).collect()
     common, rare = math.log(1 + 2 / 2), math.log(1 + 2 / 1)
-    assert leak.similarity == pytest.approx(common / (common + 4 * rare))
+    assert sorted(leak.item_id for leak in leaks) == [0, 1]
+    assert [leak.similarity for leak in leaks] == pytest.approx([common / (common + 4 * rare)] * 2)
 
 
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):

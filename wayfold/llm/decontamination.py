@@ -1,19 +1,18 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
-Windows as long as the items slide over every word of every document, and their SimHash is looked
-up among the items' in a multi-index of Hamming blocks. For each fingerprint within the radius, the
-passage of the item's length at that place is compared with the item exactly, by the weighted
-Jaccard similarity of their shingles. The benchmark goes to the documents in blocks of bounded size,
-so the search scans the corpus and does not shuffle it.
+Every shingle of every document is looked up among the items'. A passage can reach a weighted
+Jaccard similarity of `t` with an item only if it holds that share of the item's weight, so only
+such places are compared exactly, and no leak is lost. The benchmark goes to the documents in blocks
+of bounded size, so the search scans the corpus and does not shuffle it.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +23,28 @@ from pyspark.sql import functions as F
 from wayfold.llm import arrays
 from wayfold.llm.batches import map_texts
 from wayfold.llm.rows import join_by_row_key, row_key
-from wayfold.llm.simhash import HammingIndex, Votes
+from wayfold.llm.simhash import Votes
 from wayfold.llm.words import Hashes, hash_shingles, hash_words
 from wayfold.operators.skew import lookup
 from wayfold.scratch import Stored, store
 
 _LEAK = pa.struct({"item": "i8", "first_word": "i8", "distance": "i4", "similarity": "f8"})
 _LEAKS_TYPE = "array<struct<item: long, first_word: long, distance: int, similarity: double>>"
-_WINDOWS_AT_ONCE = 2**14
+_HITS_AT_ONCE = 2**19
+# Bounds come from running sums, whose rounding must not rule out a passage.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds the `items` (`item_id, text`) of a benchmark in documents.
 
-    Words are lowered, and ASCII white space and punctuation separate them. Windows whose SimHash
-    over words is within `radius` bits of an item's are candidates. A candidate is a leak if its
-    shingles of `width` words reach `threshold`, each weighted by its count and by how few items
-    have it. Items up to `size_slack` longer than another share its window size, and are indexed by
-    all their windows of that size. The corpus is scanned once per `block_words` of benchmark.
+    Words are lowered, and ASCII white space and punctuation separate them. A passage is a leak if
+    its shingles of `width` words reach `threshold`, each weighted by its count and by how few items
+    have it. Passages are all runs of the item's length, or the whole of a shorter document. The
+    document's edge may also cut a run short, if a shingle then stands where the item has it.
+    `distance` is the number of bits between the SimHashes of their words, and rules nothing out.
+    The corpus is scanned once per `block_words` of benchmark.
 
     Null and wordless items match nothing, and such documents are clean. Any other item counts,
     however short. Repeated items are reported once per id, and repeated documents are judged alike.
@@ -52,13 +54,15 @@ class Decontaminator:
 
     items: DataFrame
     threshold: float = 0.5
-    radius: int = 7
     width: int = 3
-    size_slack: float = 0.2
     block_words: int = 500_000
     id_column: str = "doc_id"
     text_column: str = "text"
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must lie in (0, 1]")
+
     def leaks(self, docs: DataFrame) -> DataFrame:
         """The best passage of each leak: id, `item_id, first_word, distance, similarity`."""
         identifier = F.col("row_key.id").alias(self.id_column)
@@ -90,10 +94,8 @@ class Decontaminator:
             block = items.frame.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == number)
             scanner = _Scanner(
                 block.drop("item_id").toArrow(),
-                window_sizes=_window_sizes(items.metrics["lengths"], self.size_slack),
                 unseen_weight=math.log1p(items.rows),
                 threshold=self.threshold,
-                radius=self.radius,
                 width=self.width,
             )
             leaks = map_texts(self.text_column, _LEAKS_TYPE, scanner).alias("leaks")
@@ -126,17 +128,62 @@ class Decontaminator:
             items.frame.join(weights, "item"),
             "items",
             words=F.expr("coalesce(sum(size(words)), 0)"),
-            lengths=F.collect_set(F.size("words")),
         )
 
 
-def _window_sizes(lengths: list[int], slack: float) -> list[int]:
-    """The fewest of the `lengths` such that each length is at most `slack` above one of them."""
-    sizes = []
-    for length in sorted(lengths):
-        if not sizes or length > sizes[-1] * (1 + slack):
-            sizes.append(length)
-    return sizes
+class _Item(NamedTuple):
+    """`counts` and `weights` belong to the `distinct` shingles, which are in ascending order."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+    distinct: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+
+class _ShingleIndex:
+    """The items that have each shingle, for items whose shingles are equally wide."""
+
+    def __init__(self, items: dict[int, _Item], threshold: float):
+        self._names, each = np.array(list(items)), list(items.values())
+        self._spans = np.array([len(item.shingles) for item in each])
+        self._needed = np.array([item.counts @ item.weights for item in each]) * threshold
+        shingles = np.concatenate([item.distinct for item in each])
+        order = np.argsort(shingles)
+        self._items = np.repeat(np.arange(len(each)), [len(item.distinct) for item in each])[order]
+        self._weights = np.concatenate([item.weights for item in each])[order]
+        self._offsets = arrays.run_offsets(shingles[order])
+        self._shingles = shingles[order][self._offsets[:-1]]
+
+    def candidates(self, shingles: Hashes) -> Iterator[list[int]]:
+        """Every `row, item` where a run of the item's length holds enough of the item's weight."""
+        for items, places, weights in self._hits(shingles.values):
+            rows = np.searchsorted(shingles.offsets, places, "right") - 1
+            ends = np.minimum(places + self._spans[items], shingles.offsets[rows + 1])
+            bases, running = items * len(shingles.values), _running(weights)
+            shared = running[np.searchsorted(bases + places, bases + ends)] - running[:-1]
+            enough = shared >= self._needed[items] * (1 - _ROUNDING)
+            pairs = np.column_stack((rows[enough], self._names[items[enough]]))
+            yield from np.unique(pairs, axis=0).tolist()
+
+    def _hits(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Sorted `items, places, weights` of shared shingles, for some whole items at a time."""
+        found = arrays.find(self._shingles, shingles)
+        places = np.flatnonzero(found >= 0)
+        places = places[np.argsort(found[places])]
+        met, firsts, counts = np.unique(found[places], return_index=True, return_counts=True)
+        holders = self._offsets[met + 1] - self._offsets[met]
+        entries = arrays.ranges(self._offsets[met], holders)
+        by_item = np.argsort(self._items[entries])
+        entries, uses = entries[by_item], np.repeat(np.arange(len(met)), holders)[by_item]
+        borders = arrays.run_offsets(self._items[entries])
+        loads = arrays.sums(counts[uses], borders, np.int64)
+        for some in arrays.slices_by_load(loads, _HITS_AT_ONCE):
+            own = slice(borders[some.start], borders[some.stop])
+            hits = np.repeat(entries[own], counts[uses[own]])
+            at = places[arrays.ranges(firsts[uses[own]], counts[uses[own]])]
+            order = np.lexsort((at, self._items[hits]))
+            yield self._items[hits[order]], at[order], self._weights[hits[order]]
 
 
 @dataclass
@@ -144,81 +191,77 @@ class _Scanner:
     """Searches texts for one block of items. Each task builds the indexes for itself."""
 
     items: pa.Table
-    window_sizes: list[int]
     unseen_weight: float
     threshold: float
-    radius: int
     width: int
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        best = {}
-        for row, item, distance, first_word, shingles in self._passages(_words(texts)):
-            to_beat = best[row, item][-1] if (row, item) in best else 0
-            similarity = self._similarity(shingles, item) if to_beat < 1 else 0
-            if similarity >= self.threshold and similarity > to_beat:
-                best[row, item] = first_word, distance, similarity
-        leaks = [[] for _ in range(len(texts))]
-        for (row, item), passage in best.items():
-            leaks[row].append((self.items["item"][item].as_py(), *passage))
+        words, leaks = _words(texts), [[] for _ in range(len(texts))]
+        for width, index in self._indexes.items():
+            shingles = hash_shingles(words, width)
+            for row, item in index.candidates(shingles):
+                own = (values[slice(*at[row : row + 2])] for values, at in (words, shingles))
+                if passage := self._best_passage(*own, self._items[item]):
+                    leaks[row].append((item, *passage))
         return pa.array(leaks, pa.list_(_LEAK))
 
-    def _passages(self, words: Hashes) -> Iterator[tuple]:
-        """Of every candidate: `row, item, distance`, and its passage's first word and shingles."""
-        candidates = self._candidates(words)
-        for some in arrays.slices_by_load(self._lengths[candidates[:, 1]], _WINDOWS_AT_ONCE):
-            rows, items, distances, starts = candidates[some].T
-            ends = np.minimum(starts + self._lengths[items], words.offsets[rows + 1])
-            starts = np.maximum(starts, words.offsets[rows])
-            passages = words.values[arrays.ranges(starts, ends - starts)]
-            shingles = hash_shingles(Hashes(passages, arrays.offsets_of(ends - starts)), self.width)
-            columns = rows, items, distances, starts - words.offsets[rows]
-            each = np.split(shingles.values.view(np.int64), shingles.offsets[1:-1])
-            yield from zip(*(column.tolist() for column in columns), map(np.ndarray.tolist, each))
-
-    def _candidates(self, words: Hashes) -> np.ndarray:
-        """Sorted rows of `row, item, distance` and the place where the item would start."""
-        found = [np.zeros((0, 4), np.int64)]
-        longest = max(self._indexes, default=0)
-        for base in range(0, len(words.values) if longest else 0, _WINDOWS_AT_ONCE):
-            votes = Votes(words.values[base : base + _WINDOWS_AT_ONCE + longest - 1], longest)
-            for size, (index, items, shifts) in self._indexes.items():
-                for hits in index.search(votes.fingerprints(size)[:_WINDOWS_AT_ONCE]):
-                    starts, entries, distances = base + hits[:, 0], hits[:, 1], hits[:, 2]
-                    rows = np.searchsorted(words.offsets, starts, "right") - 1
-                    columns = rows, items[entries], distances, starts - shifts[entries]
-                    found.append(np.column_stack(columns)[starts + size <= words.offsets[rows + 1]])
-        return np.unique(np.concatenate(found), axis=0)
-
-    def _similarity(self, passage: list[int], item: int) -> float:
-        own = self.items["shingles"][item].values.to_numpy().tolist()
-        if set(own).isdisjoint(passage):
-            return 0.0
-        columns = self.items["weights"][item].values.flatten()
-        weights = dict(zip(*(column.to_numpy().tolist() for column in columns)))
-
-        def weigh(counts: Counter) -> float:
-            return math.fsum(n * weights.get(key, self.unseen_weight) for key, n in counts.items())
-
-        ours, theirs = Counter(passage), Counter(own)
-        return weigh(ours & theirs) / weigh(ours | theirs)
+    def _best_passage(self, words: np.ndarray, shingles: np.ndarray, item: _Item) -> tuple | None:
+        """`first_word, distance, similarity` of a text's best passage, if that is a leak."""
+        span, total = len(item.shingles), item.counts @ item.weights
+        # Kind 0 stands for all shingles that the item lacks.
+        kinds = arrays.find(item.distinct, shingles) + 1
+        weights, theirs = np.append(self.unseen_weight, item.weights), np.append(0, item.counts)
+        places = np.arange(1 - span, len(shingles))
+        starts, ends = np.maximum(places, 0), np.minimum(places + span, len(shingles))
+        whole, known = _running(weights[kinds]), _running(weights[kinds] * (kinds > 0))
+        shared = np.minimum(known[ends] - known[starts], total)
+        bounds = shared / (total + whole[ends] - whole[starts] - shared) + _ROUNDING
+
+        hopeful = np.flatnonzero(bounds >= self.threshold)
+        best, fingerprint = (self.threshold, -math.inf, 0), _fingerprint(item.words)
+        for at in hopeful[np.argsort(-bounds[hopeful])]:
+            if bounds[at] < best[0]:
+                break
+            start, passage = int(starts[at]), shingles[starts[at] : ends[at]]
+            if best >= (1, 0, -start):
+                continue
+            is_cut = len(passage) < min(span, len(shingles))
+            if is_cut and (passage != item.shingles[start - places[at] :][: len(passage)]).all():
+                continue
+            ours = np.bincount(kinds[start : ends[at]], minlength=len(weights))
+            both, either = np.minimum(ours, theirs), np.maximum(ours, theirs)
+            similarity = math.fsum(both * weights) / math.fsum(either * weights)
+            if similarity >= best[0]:
+                own = _fingerprint(words[start : ends[at] + len(item.words) - span])
+                best = max(best, (similarity, -(own ^ fingerprint).bit_count(), -start))
+        return (-best[2], -best[1], best[0]) if math.isfinite(best[1]) else None
 
     @cached_property
-    def _lengths(self) -> np.ndarray:
-        return pc.list_value_length(self.items["words"]).to_numpy().astype(np.int64)
+    def _items(self) -> dict[int, _Item]:
+        items, columns = {}, self.items.select(["item", "words", "shingles", "weights"]).columns
+        for name, words, shingles, weighted in zip(*columns):
+            words, shingles = (x.values.to_numpy().view(np.uint64) for x in (words, shingles))
+            keys, weights = (column.to_numpy() for column in weighted.values.flatten())
+            distinct, counts = np.unique(shingles, return_counts=True)
+            weights = weights[np.argsort(keys.view(np.uint64))]
+            items[name.as_py()] = _Item(words, shingles, distinct, counts, weights)
+        return items
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size: the index, and each entry's item and start within that item."""
-        indexes = {}
-        size_classes = np.searchsorted(self.window_sizes, self._lengths, "right") - 1
-        for size_class in np.unique(size_classes):
-            size, chosen = self.window_sizes[size_class], np.flatnonzero(size_classes == size_class)
-            words, offsets = arrays.from_lists(self.items["words"].take(chosen).combine_chunks())
-            counts = self._lengths[chosen] - size + 1
-            windows = Votes(words, size).fingerprints(size)[arrays.ranges(offsets[:-1], counts)]
-            shifts = arrays.ranges(np.zeros_like(counts), counts)
-            indexes[size] = HammingIndex(windows, self.radius), np.repeat(chosen, counts), shifts
-        return indexes
+    def _indexes(self) -> dict[int, _ShingleIndex]:
+        """By the width of the shingles, since an item shorter than `width` is a single one."""
+        groups = {}
+        for name, item in self._items.items():
+            groups.setdefault(min(len(item.words), self.width), {})[name] = item
+        return {width: _ShingleIndex(items, self.threshold) for width, items in groups.items()}
+
+
+def _running(weights: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(weights))
+
+
+def _fingerprint(words: np.ndarray) -> int:
+    return int(Votes(words, len(words)).fingerprints(len(words))[0])
 
 
 def _words(texts: pa.Array) -> Hashes:
