@@ -58,12 +58,24 @@ def test_cross_entropy_equals_the_definition(model):
     assert model.cross_entropies(pa.array(["", *texts]))[0][1:, 0] == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    pruned = fit_language_model(documents(spark, TRAINING), order=3, max_grams=100)
+def test_a_model_in_blocks_is_still_a_distribution(spark):
+    split = fit_language_model(documents(spark, TRAINING), order=3, max_grams=100)
     for context in ("sk", "a ", "??"):
         before = np.uint64(ord(context[0]) + (ord(context[1]) << 16))
         grams = np.arange(2**16, dtype=np.uint64) << np.uint64(32) | before
-        assert [chances.sum() for chances in pruned.probabilities(grams)] == pytest.approx([1, 1])
+        assert [chances.sum() for chances in split.probabilities(grams)] == pytest.approx([1, 1])
+
+
+def test_the_bound_on_sent_grams_changes_no_result(spark, model):
+    rng = random.Random(4)
+    texts = [*(prose(rng, 30, x) for x in ("north", "south", "east")), *ODD_TEXTS]
+    expected, docs = predictions(spark, model, texts), documents(spark, list(enumerate(texts)))
+    split = fit_language_model(documents(spark, TRAINING), max_grams=100)
+    assert predictions(spark, split, texts) == expected
+    assert split.blocks == [("north",), ("south",)]
+    assert [row.guess for row in sorted(split.with_prediction(docs, "guess").collect())] == expected
+    accepted = [row for row in sorted(docs.collect()) if not expected[row.doc_id].rejected]
+    assert sorted(split.keep_accepted(docs).collect()) == accepted
 
 
 def test_unseen_texts_are_identified_and_accepted(spark, model):

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 from wayfold.llm import arrays
 from wayfold.llm.batches import map_texts, readable, text_pieces
 from wayfold.llm.rows import unused_name
-from wayfold.operators.ranking import top_k_per_group
-from wayfold.scratch import store, temporary_results
+from wayfold.scratch import Succession, store, store_outcome, temporary_results
 
 UNDETERMINED = "und"
 
 _PREDICTION_TYPE = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_FIT_TYPE = "entropies array<double>, length long"
 _SYMBOLS, _SPACE, _PIECE_BYTES = 2**16, ord(" "), 2**21
 # Past so many characters, the cross-entropy of a text varies with its subject more than by chance.
 _SETTLED_LENGTH = 100
@@ -56,8 +57,8 @@ def fit_language_model(
 
     A repeatable `calibration_share` of the texts is scored by models of the others, to find the
     misfit that only `false_rejections` of them exceed, and how sharp the scores should be. Without
-    such texts, only texts without a letter are rejected. The model goes to every task, so beyond
-    `max_grams` each language keeps its commonest n-grams, and lower orders get the others' mass.
+    such texts, only texts without a letter are rejected. Every n-gram is kept. Texts are scanned
+    once per block of languages, which holds up to `max_grams` n-grams, or else a single language.
 
     Up to `stray_share` of the labelled texts may be in no language at all. They cannot raise the
     limit up to their own misfit, so a corpus can be filtered by a model learned from itself.
@@ -72,55 +73,133 @@ def fit_language_model(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(10_000)) < 10_000 * calibration_share
     examples = examples.withColumn("calibrates", calibrates)
 
-    with temporary_results(labelled.sparkSession):
-        weights = _kneser_ney(_count_grams(examples, order), order, discount, max_grams)
-        model = LanguageModel(order, _tables(weights.filter(~pc.field("trial")), order))
-        trial = LanguageModel(order, _tables(weights.filter(pc.field("trial")), order))
-        if not trial.languages:
-            return model
+    spark, counts = labelled.sparkSession, _count_grams(examples, order)
+    weights = store_outcome(spark, "weights", lambda: _kneser_ney(counts, order, discount)).frame
+    model, trial = (_model(weights.where(own), order, max_grams) for own in ("NOT trial", "trial"))
+    if not trial.languages:
+        return model
+    with temporary_results(spark):
         unseen = examples.where("calibrates")
         return replace(model, **_calibrate(trial, unseen, false_rejections, stray_share))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Fitted models by language, with the calibration of their scores and of rejection."""
+    """Fitted models by language, with the calibration of their scores and of rejection.
 
-    order: int
-    tables: dict[str, list[tuple[_SortedHashes, _SortedHashes]]]
+    The n-grams stay in a stored table, from which `load` fetches those of some languages.
+    """
+
+    blocks: list[tuple[str, ...]]
+    load: Callable[[tuple[str, ...]], _Block]
     usual_entropy: dict[str, float] = field(default_factory=dict)
     misfit_limit: float = math.inf
     sharpness: float = 1.0
 
     @property
     def languages(self) -> list[str]:
-        return sorted(self.tables)
+        return [language for block in self.blocks for language in block]
 
     def predict(self, text: Column | str) -> Column:
         """A struct of `lang_pred`, its probability `score`, `cross_entropy` and `rejected`.
 
         Ties go to the first language by name. A text that is null or has no letter is `und` with
         score 0, and rejected. A model of no language calls all texts `und`, and rejects only those.
+        A column takes all blocks to the tasks at once; `with_prediction` takes them in turn.
         """
-        return map_texts(text, _PREDICTION_TYPE, self._predict, _PIECE_BYTES)
+        whole, decide = self.load(tuple(self.languages)), self._decider()
+        return map_texts(
+            text, _PREDICTION_TYPE, lambda some: decide(*whole.cross_entropies(some)), _PIECE_BYTES
+        )
+
+    def with_prediction(self, docs: DataFrame, name: str, text_column: str = "text") -> DataFrame:
+        """Add the result of `predict` as column `name`, with one block in the tasks at a time."""
+        if len(self.blocks) <= 1:
+            return docs.withColumn(name, self.predict(text_column))
+        decide, fit = self._decider(), unused_name(docs, f"{name}_fit")
+
+        def conclude(fits: pa.Array) -> pa.Array:
+            entropies, lengths = fits.flatten()
+            return decide(entropies.flatten().to_numpy().reshape(len(fits), -1), lengths.to_numpy())
+
+        prediction = F.arrow_udf(conclude, _PREDICTION_TYPE).asNondeterministic()(fit)
+        return self.with_fit(docs, fit, text_column).withColumn(name, prediction).drop(fit)
+
+    def with_fit(self, docs: DataFrame, name: str, text_column: str = "text") -> DataFrame:
+        """Add a struct `name` of the text's cross-`entropies` by language, and its `length`."""
+        part, states = unused_name(docs, f"{name}_part"), Succession("fits")
+        for number, languages in enumerate(self.blocks):
+            entropies = F.col(part)["entropies"]
+            if number:
+                docs = states.store(docs).frame
+                entropies = F.concat(F.col(name)["entropies"], entropies)
+            fit = F.struct(entropies.alias("entropies"), F.col(part)["length"].alias("length"))
+            scanned = docs.withColumn(part, self.load(languages).fit(text_column))
+            docs = scanned.withColumn(name, fit).drop(part)
+        return docs
 
     def keep_accepted(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """The rows of `docs` that are not rejected, with their columns as they were."""
-        name = unused_name(docs, "rejected")
-        judged = docs.withColumn(name, self.predict(text_column)["rejected"])
-        return judged.where(~F.col(name)).drop(name)
+        name = unused_name(docs, "prediction")
+        judged = self.with_prediction(docs, name, text_column)
+        return judged.where(~F.col(name)["rejected"]).drop(name)
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each language, the probability of each n-gram's last symbol after the others."""
+        return self.load(tuple(self.languages)).probabilities(grams)
+
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Bits per character of each text under each language, and the texts' lengths."""
+        return self.load(tuple(self.languages)).cross_entropies(texts)
+
+    def _decider(self) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
+        """A function from cross-entropies and lengths to predictions, which holds no n-grams."""
+        names, sharpness, limit = [*self.languages, UNDETERMINED], self.sharpness, self.misfit_limit
+        usual = np.array([self.usual_entropy.get(name, math.inf) for name in names])
+
+        def decide(entropies: np.ndarray, lengths: np.ndarray) -> pa.Array:
+            known = (lengths > 0) & (len(names) > 1)
+            if len(names) == 1:
+                entropies = np.zeros((len(lengths), 1))
+            best, least = entropies.argmin(axis=1), entropies.min(axis=1)
+            evidence = _evidence(lengths)
+            odds = np.exp2(-sharpness * evidence[:, None] * (entropies - least[:, None]))
+            misfit = np.maximum(least - usual[best], 0) * evidence
+            return arrays.to_struct(
+                lang_pred=pa.array(names).take(np.where(known, best, len(names) - 1)),
+                score=known / odds.sum(axis=1),
+                cross_entropy=pa.array(least, mask=~known),
+                rejected=(lengths == 0) | (misfit > limit),
+            )
+
+        return decide
+
+
+@dataclass(frozen=True)
+class _Block:
+    """The whole models of some languages, as tasks get them."""
+
+    order: int
+    tables: dict[str, list[tuple[_SortedHashes, _SortedHashes]]]
+
+    def fit(self, text: Column | str) -> Column:
+        def measure(texts: pa.Array) -> pa.Array:
+            entropies, lengths = self.cross_entropies(texts)
+            offsets = np.arange(len(texts) + 1) * entropies.shape[1]
+            lists = arrays.to_lists(entropies.ravel(), offsets)
+            return arrays.to_struct(entropies=lists, length=lengths)
+
+        return map_texts(text, _FIT_TYPE, measure, _PIECE_BYTES)
+
+    def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         suffixes = _suffixes(grams, self.order)
-        for language in self.languages:
+        for language in sorted(self.tables):
             chance = 1 / _SYMBOLS
             for (own, left_over), (hashes, contexts, uses) in zip(self.tables[language], suffixes):
                 chance = (own.get(hashes, 0.0) + left_over.get(contexts, 1.0) * chance)[uses]
             yield chance
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text under each language, and the texts' lengths."""
         grams, offsets = character_grams(texts, self.order)
         encoded, lengths = pa.array(grams).dictionary_encode(), np.diff(offsets)
         uses = encoded.indices.to_numpy().astype(np.intp)
@@ -129,24 +208,6 @@ class LanguageModel:
             bits[:, column] = -arrays.sums(np.log2(chances).take(uses), offsets)
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        entropies, lengths = self.cross_entropies(texts)
-        known = (lengths > 0) & bool(self.tables)
-        if not self.tables:
-            entropies = np.zeros((len(texts), 1))
-        best, least = entropies.argmin(axis=1), entropies.min(axis=1)
-        evidence = _evidence(lengths)
-        odds = np.exp2(-self.sharpness * evidence[:, None] * (entropies - least[:, None]))
-        names = [*self.languages, UNDETERMINED]
-        usual = np.array([self.usual_entropy.get(name, math.inf) for name in names])
-        misfit = np.maximum(least - usual[best], 0) * evidence
-        return arrays.to_struct(
-            lang_pred=pa.array(names).take(np.where(known, best, len(names) - 1)),
-            score=known / odds.sum(axis=1),
-            cross_entropy=pa.array(least, mask=~known),
-            rejected=(lengths == 0) | (misfit > self.misfit_limit),
-        )
-
 
 def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For every character and each text's closing space, the n-gram that ends there, packed.
@@ -245,13 +306,13 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     return both.agg(F.sum("n").alias("n"))
 
 
-def _kneser_ney(counts: DataFrame, order: int, discount: float, max_grams: int) -> pa.Table:
+def _kneser_ney(counts: DataFrame, order: int, discount: float) -> DataFrame:
     """`trial, lang, length, gram, share`: each n-gram's discounted share of its context.
 
     The longest n-grams count their occurrences, and shorter ones the different symbols before them.
     """
     model = ["trial", "lang"]
-    counts = store(counts, "grams", languages=F.count_distinct("lang"))
+    counts = store(counts, "grams")
     levels = counts.frame.select(*model, F.lit(order).alias("length"), "gram", "n")
     if order > 1:
         longer = counts.frame.withColumn("length", F.explode(F.lit(list(range(1, order)))))
@@ -265,10 +326,25 @@ def _kneser_ney(counts: DataFrame, order: int, discount: float, max_grams: int)
     context = F.expr("gram & (shiftleft(1L, 16 * (length - 1)) - 1)")
     total = F.sum("n").over(Window.partitionBy(*model, "length", context))
     shares = levels.withColumn("share", (F.col("n") - discount) / total)
-    if counts.rows * order > max_grams:
-        each = max(1, max_grams // counts.metrics["languages"])
-        shares = top_k_per_group(shares, model, [F.desc("n"), "length", "gram"], each)
-    return shares.select(*model, "length", "gram", "share").toArrow()
+    return shares.select(*model, "length", "gram", "share")
+
+
+def _model(weights: DataFrame, order: int, max_grams: int) -> LanguageModel:
+    """An uncalibrated model of stored weights, whose blocks are filled in the order of names."""
+    blocks, room = [], 0
+    for language, size in sorted(weights.groupBy("lang").count().collect()):
+        if size > room:
+            blocks.append(())
+            room = max_grams
+        blocks[-1] += (language,)
+        room -= size
+
+    @lru_cache(maxsize=1)
+    def load(languages: tuple[str, ...]) -> _Block:
+        own = weights.where(F.col("lang").isin(list(languages))).toArrow()
+        return _Block(order, _tables(own, order))
+
+    return LanguageModel(blocks, load)
 
 
 def _tables(weights: pa.Table, order: int) -> dict[str, list]:
@@ -290,16 +366,10 @@ def _calibrate(
     trial: LanguageModel, examples: DataFrame, false_rejections: float, stray_share: float
 ) -> dict:
     """The calibration of a model, from texts that `trial` has not seen."""
-
-    def measure(texts: pa.Array) -> pa.Array:
-        entropies, lengths = trial.cross_entropies(texts)
-        offsets = np.arange(len(texts) + 1) * entropies.shape[1]
-        lists = arrays.to_lists(entropies.ravel(), offsets)
-        return arrays.to_struct(entropies=lists, evidence=_evidence(lengths))
-
-    fit = map_texts("text", "entropies array<double>, evidence double", measure, _PIECE_BYTES)
     place = F.array_position(F.lit(trial.languages), F.col("lang")).cast("int")
-    fits = examples.where(place > 0).select("lang", fit.alias("fit")).select("lang", "fit.*")
+    evidence = f"sqrt(fit.length * {_SETTLED_LENGTH} / (fit.length + {_SETTLED_LENGTH}))"
+    fits = trial.with_fit(examples.where(place > 0), "fit")
+    fits = fits.selectExpr("lang", "fit.entropies", f"{evidence} AS evidence")
     # Copies have equal figures. Counted once, they cannot stand for all of their language.
     fits = fits.where("evidence > 0").distinct().withColumn("own", F.element_at("entropies", place))
     fits = store(fits, "fits").frame

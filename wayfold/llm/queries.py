@@ -89,8 +89,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models that a fifth of the documents are held out of."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _held_out(5))
-    prediction = fit_language_model(docs.where("NOT held_out")).predict("text").alias("prediction")
-    predicted = docs.select("doc_id", "held_out", prediction)
+    model = fit_language_model(docs.where("NOT held_out"))
+    predicted = model.with_prediction(docs.select("doc_id", "held_out", "text"), "prediction")
     return predicted.select("doc_id", "held_out", "prediction.*")
 
 
