@@ -78,6 +78,14 @@ def test_depth_has_no_limit():
     assert ("assign", 408, 416, ("url",) * 201) in SCANNER.scan(f"token%{'25' * 200}3Dmadeup99")
 
 
+def test_a_long_line_with_every_kind_of_escape_is_opened_to_the_end():
+    # The line and its credential are made up for the test.
+    line = "some text " * 30_000 + "%2520 &amp;amp; \\u0041 \xa0 "
+    assert SCANNER.scan(line) == []
+    found = SCANNER.scan(f"{line}\\u0074oken\xa0&amp;#32;%253Dmadeup99")
+    assert [finding[:3] for finding in found] == [("assign", len(line) + 25, len(line) + 33)]
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def reverse(layer, allowance):
         yield layer._replace(text=layer.text[::-1], path=(*layer.path, "reverse"))

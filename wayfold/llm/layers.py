@@ -67,8 +67,9 @@ class Unopened(NamedTuple):
 def unwrap(text: str, allowance: int) -> Iterator[Layer | Unopened]:
     """The text and every layer that decoding leads to, at any depth, outer layers first.
 
-    A layer that was seen before at the same place is not followed again, which ends cycles. Once
-    the decoded layers have used up the `allowance` of characters, the rest are reported unopened.
+    A layer that was seen before at the same place is not followed again, which ends cycles. Only
+    decompression can grow without bound, so only its output counts against the `allowance` of
+    characters. A stream that would exceed it is reported unopened.
     """
     waiting = deque([Layer(text, range(len(text)), range(1, len(text) + 1))])
     seen = set()
@@ -80,7 +81,9 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer | Unopened]:
             if state in seen:
                 continue
             seen.add(state)
-            if len(inner.text) > allowance:
+            if inner.path[-1] not in _MAGIC.groupindex:
+                waiting.append(inner)
+            elif len(inner.text) > allowance:
                 yield Unopened(*span, inner.path)
             else:
                 allowance -= len(inner.text)

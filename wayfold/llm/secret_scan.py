@@ -63,8 +63,8 @@ class Finding(NamedTuple):
 class SecretScanner:
     """Scans texts with `rules`.
 
-    The layers of a text may add up to `least_allowance` characters plus `growth` times its length.
-    A span that unfolds further is not passed over but reported, with the kind `unopened`.
+    The compressed streams of a text may unfold to `least_allowance` characters plus `growth` times
+    its length. One that unfolds further is not passed over but reported, with the kind `unopened`.
     """
 
     rules: Sequence[Rule] = DEFAULT_RULES
