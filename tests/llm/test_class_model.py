@@ -44,6 +44,15 @@ def test_parts_of_speech_are_found_and_word_order_counts(spark):
     assert max(scrambled.score, unseen.score) < sound.score - 3
 
 
+def test_every_word_of_the_least_count_is_placed_by_its_own_contexts(spark):
+    # The words share an ending, so only their contexts differ: nouns close texts, verbs open them.
+    nouns, verbs = ([f"{number}ing" for number in range(odd, 5000, 2)] for odd in (0, 1))
+    texts = [f"the {noun}" for noun in nouns] + [f"{verb} it" for verb in verbs]
+    docs = spark.createDataFrame([(text,) for text in texts] * 10, "text string")
+    model = fit_class_model(docs, sent_words=1000)
+    assert set(model.word_classes(nouns)).isdisjoint(model.word_classes(verbs))
+
+
 def test_counts_are_exact_however_few_words_the_tasks_get(spark, large_spark):
     rng = random.Random(1)
     rows = list(enumerate([prose(rng, rng.randint(1, 80)) for _ in range(60)] + ODD_TEXTS * 2))
@@ -53,9 +62,12 @@ def test_counts_are_exact_however_few_words_the_tasks_get(spark, large_spark):
     scale = counts.total() + 0.1 * (len(counts) + 1)
 
     scores = []
-    for session, sent_words in ((spark, 10_000), (large_spark, 5)):
+    for session, bounds in (
+        (spark, {"sent_words": 10_000}),
+        (large_spark, {"sent_words": 5, "block_words": 600}),
+    ):
         docs = documents(session, rows).withColumns({"row": F.lit("mine"), "score": F.lit(0)})
-        options = {"n_classes": 3, "common_words": 5, "sweeps": 1, "sent_words": sent_words}
+        options = {"n_classes": 3, "sweeps": 1, **bounds}
         model = fit_class_model(docs.where("doc_id % 3 != 0"), **options)
         scored = sorted(model.score(docs, keep=["doc_id", "text", "row"]).collect(), key=repr)
         assert Counter(row[:2] for row in scored) == Counter(rows)

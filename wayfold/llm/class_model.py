@@ -3,9 +3,9 @@
 A token's probability is that of its class after the classes before, times that of the token within
 its class. Transitions are interpolated with lower orders by the Witten-Bell rule.
 
-Exchange clustering gives the classes. It places each common word on its own, and rarer or unseen
-words together with those of the same ending. A token's class thus needs only a table of bounded
-size, while its emission uses its exact count in the whole vocabulary, which stays in a table.
+Exchange clustering gives the classes. It places every word of `least_count` uses on its own, and
+rarer or unseen words together with those of the same ending. The whole vocabulary stays in a table
+with its counts and classes. Tasks get its most frequent words, and the others are joined.
 
 Tokens are the runs between ASCII white space with A-Z lowered, then one end. A null text is empty,
 and so one token. Repeated rows each count and each get a score. Other columns are not read. With
@@ -15,21 +15,23 @@ no text to learn from, all counts are zero and the scores are those of the smoot
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm import arrays
 from wayfold.llm.batches import map_texts, readable, text_pieces
 from wayfold.llm.rows import releasing_shuffles
-from wayfold.llm.word_classes import exchange_classes
+from wayfold.llm.word_classes import WordClasses, exchange_classes
+from wayfold.llm.word_pairs import TILE_TYPE, Tiling, add_tiles
 from wayfold.llm.words import hash_words
 from wayfold.operators.skew import lookup
-from wayfold.scratch import Stored, store, temporary_results
+from wayfold.scratch import Stored, Succession, store, store_outcome
 
 # No word can hold a space, so a space stands for the end of a text.
 END = " "
@@ -37,11 +39,13 @@ PSEUDO_COUNT = 0.1
 
 _ENDINGS, _ENDING_LENGTH = 1024, 3
 _DISCOUNT = 0.5
-_PIECE_BYTES = 2**23
+_PIECE_BYTES, _SYMBOL_PIECE_BYTES = 2**23, 2**22
 # Words that are longer are never sent to all tasks, which bounds the bytes of those that are.
 _LONGEST_SENT_WORD = 64
 _MOST_TRANSITIONS = 2**22
-_PARTIAL_TYPE = "n_tokens long, log_counts double, score double, unsent array<string>"
+_PARTIAL_TYPE = (
+    "n_tokens long, log_counts double, log_masses double, symbols binary, unsent array<string>"
+)
 
 
 def fit_class_model(
@@ -49,16 +53,16 @@ def fit_class_model(
     text_column: str = "text",
     n_classes: int = 48,
     order: int = 3,
-    common_words: int = 4096,
     least_count: int = 10,
     sweeps: int = 4,
     sent_words: int = 200_000,
+    block_words: int = 2**21,
 ) -> ClassModel:
-    """Learn from all texts of `docs`, in three passes: words, word pairs and class n-grams.
+    """Learn from all texts of `docs`: first words, then word pairs, then class n-grams.
 
-    The `common_words` most frequent of those seen `least_count` times are clustered one by one, in
-    at most `sweeps` sweeps. Tasks get the counts of the `sent_words` most frequent, and those of
-    the others are joined, to the same result.
+    All words seen `least_count` times are clustered one by one, in at most `sweeps` sweeps. Tasks
+    get the `sent_words` most frequent, and the others are joined. While clustering, tasks get the
+    classes of `block_words` at a time. Neither number changes the result.
     """
     if order < 1 or n_classes < 1 or (n_classes + 1) ** order > _MOST_TRANSITIONS:
         raise ValueError(f"expected between 2 and {_MOST_TRANSITIONS} class n-grams")
@@ -66,33 +70,50 @@ def fit_class_model(
     with releasing_shuffles(spark):
         counts = _count(texts, _word_tallies, "string")
         vocabulary = store(counts, "vocabulary", tokens=F.expr("coalesce(sum(n), 0)"))
-        frequent = _most_frequent(vocabulary, max(sent_words, common_words))
-        lexicon = _Lexicon(frequent, common_words, least_count)
-        n_units, size = lexicon.n_units, n_classes + 1
-
-        with temporary_results(spark):
-            pairs = _count(texts, lexicon.gram_tallies(np.arange(n_units), n_units, 2), "long")
-            bigrams = pairs.selectExpr(
-                f"int(key div {n_units}) AS first", f"int(key % {n_units}) AS second", "n"
-            )
-            classes = exchange_classes(bigrams, n_units, n_classes, sweeps)
-
-        grams = _count(texts, lexicon.gram_tallies(classes, size, order), "long").toArrow()
-        dense = np.bincount(grams["key"].to_numpy(), grams["n"].to_numpy(), size**order)
-        transitions = _witten_bell(dense.reshape([size] * order))
-        scorer = _Scorer(lexicon, classes, transitions, _unit_tokens(vocabulary, lexicon))
-    return ClassModel(vocabulary, scorer)
+        is_common = (F.col("n") >= least_count) & (F.col("key") != END)
+        common = _ranked(vocabulary.frame.where(is_common))
+        others = vocabulary.frame.where(~is_common).withColumn("symbol", F.lit(None).cast("long"))
+        # The units that are clustered are the end, the common words and the endings.
+        endings = 1 + common.rows + np.arange(_ENDINGS)
+        tiling = Tiling(1 + common.rows + _ENDINGS, vocabulary.metrics["tokens"], block_words)
+        grams = np.zeros([n_classes + 1] * order)
+
+        def cluster() -> DataFrame:
+            sent = _Lexicon(_most_frequent(common, sent_words), endings)
+            units = store_outcome(spark, "units", partial(_units, texts, sent, common)).frame
+            tiles = store(_pair_tiles(units, tiling), "pairs").frame
+            classes = exchange_classes(tiles, tiling, n_classes, sweeps)
+            codes, n = _class_grams(units, classes, n_classes + 1, order).toArrow().columns
+            grams.flat[codes.to_numpy()] = n.to_numpy()
+            return classes.table
+
+        labels = store_outcome(spark, "classes", cluster).frame
+        placed = common.frame.join(labels, F.col("symbol") == F.col("word"))
+        placed = store(placed.selectExpr("key", "n", "label AS symbol"), "common").frame
+        of_endings = labels.where(F.col("word") > common.rows).toArrow().sort_by("word")["label"]
+        vocabulary = replace(vocabulary, frame=placed.union(others))
+        lexicon = _Lexicon(_most_frequent(vocabulary, sent_words), of_endings.to_numpy())
+        steps = np.log10(_witten_bell(grams) / _class_masses(vocabulary, lexicon, n_classes + 1))
+    return ClassModel(vocabulary, lexicon, steps)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` holds every training token as `key`, with its count `n`."""
+    """`vocabulary` holds every training token as `key`, with its count `n`.
+
+    Its `symbol` is the class of a word that was clustered on its own, and null for the others.
+    """
 
     vocabulary: Stored
-    _scorer: _Scorer
+    _lexicon: _Lexicon
+    # For every class n-gram, log10 of its last class's probability over that class's mass.
+    _steps: np.ndarray
 
     def word_classes(self, words: Sequence[str]) -> list[int]:
-        return self._scorer.classes[self._scorer.lexicon.units(pa.array(words))].tolist()
+        keys, table = pa.array(words, pa.string()), self.vocabulary.frame
+        wanted = table.sparkSession.createDataFrame(pa.table({"key": keys}))
+        known = table.join(wanted, "key", "left_semi").toArrow()
+        return _Lexicon(known, self._lexicon.endings).look_up(keys)[1].tolist()
 
     def score(
         self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_column: str = "text"
@@ -102,21 +123,25 @@ class ClassModel:
         `score` is the text's log10 probability, and `perplexity` its inverse geometric mean.
         `base_score` is the log10 probability by word counts alone, each raised by `PSEUDO_COUNT`.
         """
-        partial = map_texts(text_column, _PARTIAL_TYPE, self._scorer, _PIECE_BYTES).alias("part")
-        rows = docs.select(F.struct(*keep).alias("kept"), partial).select("kept", "part.*")
-        rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "scores").frame
-
-        known = lookup(rows.selectExpr("row", "explode(unsent) AS key"), self.vocabulary, ["key"])
-        corrections = known.groupBy("row").agg(
-            F.count("*").alias("found"),
-            F.sum(F.log10(1 + F.col("n") / PSEUDO_COUNT)).alias("base_gain"),
-            F.sum(F.log10((F.col("n") - _DISCOUNT) / PSEUDO_COUNT)).alias("gain"),
+        part = map_texts(text_column, _PARTIAL_TYPE, self._lexicon.read, _PIECE_BYTES).alias("part")
+        rows = docs.select(F.struct(*keep).alias("kept"), part).select("kept", "part.*")
+        joined = _join_unsent(
+            rows,
+            self.vocabulary,
+            found=F.count("*"),
+            base_gain=F.sum(F.log10(1 + F.col("n") / PSEUDO_COUNT)),
+            gain=F.sum(F.log10((F.col("n") - _DISCOUNT) / PSEUDO_COUNT)),
         )
+        steps = self._steps
+
+        def add_steps(symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
+            grams = _gram_codes(symbols, offsets, len(steps), steps.ndim)
+            return pa.array(arrays.sums(steps.ravel()[grams], offsets))
+
+        score = F.expr("log_masses + gain") + _map_symbols(add_steps, "double")
         total = self.vocabulary.metrics["tokens"]
         scale = float(np.log10(total + PSEUDO_COUNT * (self.vocabulary.rows + 1)))
-        sized = rows.withColumn("unsent", F.size("unsent"))
-        joined = sized.join(corrections, "row", "left").fillna(0, ["found", "base_gain", "gain"])
-        return joined.withColumn("score", F.expr("score + gain")).select(
+        return joined.withColumn("score", score).select(
             "kept.*",
             "n_tokens",
             F.expr("n_tokens - unsent + found AS n_known"),
@@ -128,69 +153,152 @@ class ClassModel:
 
 
 class _Lexicon:
-    """The words that tasks know, and the units that are clustered: end, common words, endings."""
+    """The words that tasks know, with their counts and symbols, and the symbols of the `endings`.
 
-    def __init__(self, frequent: pa.Table, common_words: int, least_count: int):
+    A symbol is a unit before clustering, and a class after it. That of the end is always 0.
+    """
+
+    def __init__(self, known: pa.Table, endings: np.ndarray):
         is_end = pc.field("key") == END
-        words = frequent.filter(~is_end).sort_by([("n", "descending"), ("key", "ascending")])
+        words, ends = known.filter(~is_end), known.filter(is_end)["n"].to_numpy().sum()
         self._words = pa.concat_arrays([pa.array([END]), words["key"].combine_chunks()])
-        counts, ends = words["n"].to_numpy(), frequent.filter(is_end)["n"].to_numpy().sum()
-        self._counts = np.concatenate(([ends], counts, [0]))
-        self.first_ending = 1 + min(common_words, int(np.sum(counts >= least_count)))
-        self.n_units = self.first_ending + _ENDINGS
+        self._counts = np.concatenate(([ends], words["n"].to_numpy(), [0]))
+        self._symbols = np.concatenate(([0], words["symbol"].fill_null(-1).to_numpy(), [-1]))
+        self.endings = endings
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's count or 0, and its own symbol or else that of its ending."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        symbols = self._symbols[places]
+        if (rare := symbols < 0).any():
+            symbols[rare] = self.endings[_endings(words.filter(rare))]
+        return self._counts[places], symbols
+
+    def read(self, texts: pa.Array) -> pa.Array:
+        """Read texts as if every word that tasks lack were unseen. List those, and invert them.
+
+        Every seen word gives up a discount. What that frees in an ending is kept for its unseen
+        words, each of which counts `PSEUDO_COUNT`, and so less than any seen word of its class.
+        """
+        words, uses, offsets = _tokens(texts)
+        counts, symbols = self.look_up(words)
+        masses = np.where(counts > 0, counts - _DISCOUNT, PSEUDO_COUNT)
+        symbols = np.where(counts > 0, symbols, ~symbols)[uses]
+        unsent = np.flatnonzero(symbols < 0)
+        return arrays.to_struct(
+            n_tokens=np.diff(offsets),
+            log_counts=arrays.sums(np.log10(counts + PSEUDO_COUNT)[uses], offsets),
+            log_masses=arrays.sums(np.log10(masses)[uses], offsets),
+            symbols=_packed(symbols, offsets),
+            unsent=arrays.to_lists(words.take(uses[unsent]), np.searchsorted(unsent, offsets)),
+        )
 
-    def units(self, words: pa.Array) -> np.ndarray:
-        ranks = pc.index_in(words, self._words[: self.first_ending]).fill_null(-1)
-        units = ranks.to_numpy().astype(np.int64)
-        if (rare := units < 0).any():
-            endings = pc.utf8_slice_codeunits(words.filter(rare), -_ENDING_LENGTH)
-            units[rare] = self.first_ending + hash_words(endings).values % _ENDINGS
-        return units
 
-    def counts(self, words: pa.Array) -> np.ndarray:
-        """The count of each word, or 0 if tasks do not have it."""
-        return self._counts[pc.index_in(words, self._words).fill_null(-1).to_numpy()]
+def _endings(words: pa.Array) -> np.ndarray:
+    hashes = hash_words(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH)).values
+    return (hashes % _ENDINGS).astype(np.int64)
 
-    def gram_tallies(self, symbol_of: np.ndarray, base: int, order: int) -> Callable:
-        """A function that counts the n-grams of texts, over a symbol for each unit."""
 
-        def tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words, uses, offsets = _tokens(texts)
-            symbols = symbol_of[self.units(words)][uses]
-            return np.unique(_gram_codes(symbols, offsets, base, order), return_counts=True)
+def _packed(symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The symbols of each text as bytes, which Spark moves much faster than lists."""
+    buffers = (pa.py_buffer(values.astype("<i4")) for values in (4 * offsets, symbols))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
-        return tally
 
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    symbols = np.frombuffer(b"".join(packed.to_pylist()), "<i4").astype(np.int64)
+    return symbols, arrays.offsets_of(pc.binary_length(packed).to_numpy() // 4)
 
-class _Scorer:
-    """Scores texts as if every word that tasks have no count for were unseen, and lists those.
 
-    Every seen word gives up a discount. What that frees in an ending is kept for its unseen words,
-    each of which counts `PSEUDO_COUNT`, and so less than any seen word of its class.
+def _join_unsent(rows: DataFrame, vocabulary: Stored, **sums: Column) -> DataFrame:
+    """Add `sums` over each row's known `unsent` words, and `patches` with their own symbols.
+
+    `unsent` becomes their number. A patch is the word's place among them, followed by its symbol.
     """
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "rows").frame
+    unsent = rows.selectExpr("row", "posexplode(unsent) AS (place, key)")
+    known = lookup(unsent, vocabulary, ["key"]).groupBy("row")
+    patches = F.expr("collect_list(shiftleft(bigint(place), 32) + symbol) AS patches")
+    corrections = known.agg(patches, *(value.alias(name) for name, value in sums.items()))
+    joined = rows.withColumn("unsent", F.size("unsent")).join(corrections, "row", "left")
+    return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
 
-    def __init__(
-        self, lexicon: _Lexicon, classes: np.ndarray, transitions: np.ndarray, tokens: np.ndarray
-    ):
-        self.lexicon, self.classes, self._transitions = lexicon, classes, np.log10(transitions)
-        masses = np.maximum(tokens, PSEUDO_COUNT)
-        masses[: lexicon.first_ending] -= _DISCOUNT * (tokens[: lexicon.first_ending] > 0)
-        self._log_class_mass = np.log10(np.bincount(classes, masses)[classes])
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words, uses, offsets = _tokens(texts)
-        units, counts = self.lexicon.units(words), self.lexicon.counts(words)
-        masses = np.where(counts > 0, counts - _DISCOUNT, PSEUDO_COUNT)
-        emissions = np.log10(masses) - self._log_class_mass[units]
-        table = self._transitions
-        grams = _gram_codes(self.classes[units][uses], offsets, len(table), table.ndim)
-        unsent = np.flatnonzero((counts == 0)[uses])
-        return arrays.to_struct(
-            n_tokens=np.diff(offsets),
-            log_counts=arrays.sums(np.log10(counts + PSEUDO_COUNT)[uses], offsets),
-            score=arrays.sums(emissions[uses] + table.ravel()[grams], offsets),
-            unsent=arrays.to_lists(words.take(uses[unsent]), np.searchsorted(unsent, offsets)),
-        )
+def _map_symbols(function: Callable, result_type: str) -> Column:
+    """A column that `function` computes from the patched `symbols` of texts and their offsets."""
+
+    def over_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for packed, patches in (batch.flatten() for batch in batches):
+            lengths = pc.binary_length(packed).to_numpy()
+            for rows in arrays.slices_by_load(lengths, _SYMBOL_PIECE_BYTES):
+                symbols, offsets = _unpacked(packed[rows])
+                unsent = np.flatnonzero(symbols < 0)
+                symbols[unsent] = ~symbols[unsent]
+                places, own = np.divmod(patches[rows].flatten().to_numpy(), 2**32)
+                counts = pc.list_value_length(patches[rows]).fill_null(0).to_numpy()
+                firsts = np.repeat(np.searchsorted(unsent, offsets[:-1]), counts)
+                symbols[unsent[firsts + places]] = own
+                yield function(symbols, offsets)
+
+    mapped = F.arrow_udf(over_pieces, result_type).asNondeterministic()
+    return mapped(F.struct("symbols", "patches"))
+
+
+def _ranked(words: DataFrame) -> Stored:
+    """`key, n, symbol`: the words numbered from 1 by falling count, ties by spelling."""
+    ordered = words.orderBy(F.desc("n"), "key").withColumn("id", F.monotonically_increasing_id())
+    # Such ids have the partition above their 33rd bit, and count without gaps below it.
+    ordered, part = store(ordered, "ranked"), F.shiftright("id", 33)
+    sizes = dict(ordered.frame.groupBy(part).count().collect())
+    firsts = arrays.offsets_of([sizes.get(n, 0) for n in range(max(sizes, default=0))]) + 1
+    rank = F.get(F.lit(firsts.tolist()), part.cast("int")) + F.col("id") % 2**33
+    return ordered.select("key", "n", rank.alias("symbol"))
+
+
+def _units(texts: DataFrame, lexicon: _Lexicon, common: Stored) -> DataFrame:
+    """Every `text` as the packed units of its tokens."""
+    part = map_texts("text", _PARTIAL_TYPE, lexicon.read, _PIECE_BYTES).alias("part")
+    rows = _join_unsent(texts.select(part).select("part.symbols", "part.unsent"), common)
+    return rows.select(_map_symbols(_packed, "binary").alias("text"))
+
+
+def _pair_tiles(units: DataFrame, tiling: Tiling) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces((batch["text"] for batch in batches), _SYMBOL_PIECE_BYTES):
+            # Every text closes with the end, which is also what stands before the next one.
+            symbols, _ = _unpacked(piece)
+            yield tiling.tiles(np.roll(symbols, 1), symbols)
+
+    return add_tiles(units.mapInArrow(tally, TILE_TYPE))
+
+
+def _class_grams(units: DataFrame, classes: WordClasses, base: int, order: int) -> DataFrame:
+    """`key, n`: the counts of class n-grams. Block by block, units turn into inverted classes."""
+    tiling, states = classes.tiling, Succession("units")
+
+    def classify(block: int, labels: np.ndarray, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        symbols, offsets = _unpacked(packed)
+        inside = symbols // tiling.block_words == block
+        symbols[inside] = ~labels[symbols[inside] - block * tiling.block_words].astype(np.int64)
+        return symbols, offsets
+
+    def rewritten(rows: DataFrame, block: int, labels: np.ndarray) -> DataFrame:
+        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in text_pieces((batch["text"] for batch in batches), _SYMBOL_PIECE_BYTES):
+                yield pa.record_batch({"text": _packed(*classify(block, labels, piece))})
+
+        return states.store(rows.mapInArrow(rewrite, "text binary")).frame
+
+    last = tiling.n_blocks - 1
+    for block in range(last):
+        units = rewritten(units, block, classes.block(block))
+    finish = partial(classify, last, classes.block(last))
+
+    def tally(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        inverted, offsets = finish(packed)
+        return np.unique(_gram_codes(~inverted, offsets, base, order), return_counts=True)
+
+    return _count(units, tally, "long")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -247,17 +355,24 @@ def _most_frequent(vocabulary: Stored, count: int) -> pa.Table:
     return words.orderBy(~is_end, F.desc("n"), "key").limit(count + 1).toArrow()
 
 
-def _unit_tokens(vocabulary: Stored, lexicon: _Lexicon) -> np.ndarray:
-    """The number of training tokens of each unit."""
+def _class_masses(vocabulary: Stored, lexicon: _Lexicon, size: int) -> np.ndarray:
+    """For each class, the discounted counts of its single words and the counts of its endings."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, uses = np.unique(lexicon.units(batch["key"]), return_inverse=True)
-            yield pa.record_batch({"unit": units, "n": np.bincount(uses, batch["n"].to_numpy())})
-
-    parts = vocabulary.frame.mapInArrow(add_up, "unit long, n double")
-    units, tokens = parts.groupBy("unit").sum("n").toArrow().columns
-    return np.bincount(units.to_numpy(), tokens.to_numpy(), lexicon.n_units)
+            endings, uses = np.unique(_endings(batch["key"]), return_inverse=True)
+            yield pa.record_batch({"key": endings, "n": np.bincount(uses, batch["n"].to_numpy())})
+
+    def sums(rows: DataFrame, length: int) -> np.ndarray:
+        keys, totals = rows.groupBy("key").sum("n").toArrow().columns
+        return np.bincount(keys.to_numpy(), totals.to_numpy(), length)
+
+    own = F.when(F.col("key") == END, 0).otherwise(F.col("symbol"))
+    rare = vocabulary.frame.where(own.isNull()).select("key", "n")
+    endings = sums(rare.mapInArrow(add_up, "key long, n double"), _ENDINGS)
+    single = vocabulary.frame.select(own.alias("key"), (F.col("n") - _DISCOUNT).alias("n")).dropna()
+    shared = np.bincount(lexicon.endings, np.maximum(endings, PSEUDO_COUNT), size)
+    return np.maximum(sums(single, size) + shared, PSEUDO_COUNT)
 
 
 def _witten_bell(counts: np.ndarray) -> np.ndarray:

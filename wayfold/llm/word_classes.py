@@ -3,41 +3,66 @@
 Each word in turn is taken out of its class and put into the one where the likelihood is highest
 (Martin, Liermann and Ney, 1998). Spark weighs the moves of many words at once, each against the
 class counts at the start of the step. Only some of the words move in a step, which keeps them from
-chasing each other (Uszkoreit and Brants, 2008).
+chasing each other (Uszkoreit and Brants, 2008). The word pairs and the classes stay in tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm import arrays
-from wayfold.scratch import store
+from wayfold.llm import arrays, word_pairs
+from wayfold.llm.word_pairs import Tiling
+from wayfold.scratch import store, store_outcome, temporary_results
 
 _STEPS_PER_SWEEP = 2
 # A sweep whose steps change the likelihood by fewer nats per token than this is the last.
 _LEAST_GAIN = 1e-3
 
 
-def exchange_classes(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int) -> np.ndarray:
-    """A class for each word from 0 to `n_words - 1`, given the counts `first, second, n`.
+@dataclass(frozen=True)
+class WordClasses:
+    """A `table` of every `word` and its class `label`, which tasks get one block at a time."""
+
+    table: DataFrame
+    tiling: Tiling
+
+    def block(self, number: int) -> np.ndarray:
+        return self._fetch(number) if number else self._first_block
+
+    @cached_property
+    def _first_block(self) -> np.ndarray:
+        return self._fetch(0)
+
+    def _fetch(self, number: int) -> np.ndarray:
+        rows = self.table.where(f"word div {self.tiling.block_words} = {number}").toArrow()
+        labels = rows.sort_by("word")["label"].to_numpy()
+        return labels.astype(np.min_scalar_type(labels.max()))
+
+
+def exchange_classes(tiles: DataFrame, tiling: Tiling, n_classes: int, sweeps: int) -> WordClasses:
+    """A class for each word of the `tiling`, given the stored `tiles` of their pairs.
 
     Word 0 marks the ends of texts and keeps class 0 to itself; the others share the classes from 1
     to `n_classes`. A step that lowers the likelihood is undone, and from then on half as many words
     move at once. No sum depends on its order, so the result does not depend on partitioning.
     """
-    classes = np.concatenate(([0], np.arange(n_words - 1) % n_classes + 1))
-    contexts = store(_contexts(bigrams), "contexts").frame
-    counts = _class_counts(contexts, classes, n_classes + 1)
+    spark = tiles.sparkSession
+    dealt = f"if(id = 0, 0, (id - 1) % {n_classes} + 1) AS label"
+    classes = WordClasses(spark.range(tiling.n_words).selectExpr("id AS word", dealt), tiling)
+    counts = _class_counts(tiles, classes, n_classes + 1)
     turns, quiet_steps = _STEPS_PER_SWEEP, 0
     for step in range(sweeps * _STEPS_PER_SWEEP if counts.any() else 0):
-        movers = f"word > 0 AND pmod(hash(word, {step // turns}), {turns}) = {step % turns}"
-        trial = _admit(_best_moves(contexts.where(movers), classes, counts), classes, counts)
-        trial_counts = _class_counts(contexts, trial, n_classes + 1)
+        movers = f"pmod(hash(int(word), {step // turns}), {turns}) = {step % turns}"
+        moved = store_outcome(spark, "classes", partial(_move, tiles, classes, counts, movers))
+        trial = WordClasses(moved.frame, tiling)
+        trial_counts = _class_counts(tiles, trial, n_classes + 1)
         gain = (log_likelihood(trial_counts) - log_likelihood(counts)) / counts.sum()
         if gain < 0:
             turns *= 2
@@ -55,103 +80,135 @@ def log_likelihood(counts: np.ndarray) -> float:
 
 
 def exchange_gains(
-    counts: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, repeats: float
+    counts: np.ndarray, current, after: np.ndarray, before: np.ndarray, repeats
 ) -> np.ndarray:
     """For every class, the log-likelihood with a word moved there, up to a constant.
 
     `after` and `before` count the classes of the other words next to it, and `repeats` how often
-    it follows itself.
+    it follows itself. Given a row for each of many words, the result has one for each, too.
     """
-    rest = counts.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= repeats
-    right, left, own = np.flatnonzero(after), np.flatnonzero(before), np.diag(rest)
+    if after.ndim == 1:
+        rows = (np.array([value]) for value in (current, after, before, repeats))
+        return exchange_gains(counts, *rows)[0]
+    own = np.arange(len(current)), current
+    diagonal = np.tile(np.diag(counts).astype(float), (len(current), 1))
+    diagonal[own] -= after[own] + before[own] + repeats
     return (
-        _growth(rest[:, right], after[right]).sum(1)
-        + _growth(rest[left].T, before[left]).sum(1)
-        + _growth(own, after + before + repeats)
-        - _growth(own, after)
-        - _growth(own, before)
-        - _growth(rest.sum(1) + before, after.sum() + repeats)
-        - _growth(rest.sum(0) + after, before.sum() + repeats)
+        _row_gains(counts, current, after, before, repeats)
+        + _row_gains(counts.T, current, before, after, repeats)
+        + _growth(diagonal + after, before + repeats[:, None])
+        - _growth(diagonal, before)
     )
 
 
-def _contexts(bigrams: DataFrame) -> DataFrame:
-    """One row per word, with the words `after` and `before` it: at most one entry for each."""
-    both_ways = bigrams.selectExpr(
-        "stack(2, first, second, true, second, first, false) AS (word, other, is_after)", "n"
-    )
-    lists = both_ways.groupBy("word").agg(
-        F.expr("collect_list(if(is_after, struct(other, n), NULL)) AS following"),
-        F.expr("collect_list(if(is_after, NULL, struct(other, n))) AS preceding"),
-    )
-    return lists.selectExpr(
-        "word",
-        "following.other AS after",
-        "following.n AS after_n",
-        "preceding.other AS before",
-        "preceding.n AS before_n",
-    )
-
-
-def _class_counts(contexts: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _row_gains(
+    counts: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, repeats
+) -> np.ndarray:
+    """What each class's row gains by a word's successors, once the word has left its class."""
+    own, size = (np.arange(len(current)), current), len(counts)
+    elsewhere = after.copy()
+    elsewhere[own] = 0
+    # Most words have the same few small counts, whose growth is computed once.
+    words, columns = np.nonzero(elsewhere)
+    cases, uses = np.unique(after[words, columns].astype(int) * size + columns, return_inverse=True)
+    growths = _growth(counts.T[cases % size], (cases // size)[:, None])
+    gains = np.zeros(after.shape)
+    for column in range(size):
+        chosen = np.flatnonzero(columns == column)
+        gains[words[chosen]] += growths[uses[chosen]]
+    gains[own] = _growth(counts[current] - elsewhere, elsewhere).sum(1)
+
+    own_column, tokens = counts.T[current] - before, after.sum(1) + repeats
+    own_column[own] -= after[own] + repeats
+    sums = np.tile(counts.sum(1).astype(float), (len(current), 1))
+    sums[own] -= tokens
+    return gains + _growth(own_column, after[own][:, None]) - _growth(sums, tokens[:, None])
+
+
+def _class_counts(tiles: DataFrame, classes: WordClasses, size: int) -> np.ndarray:
+    def add_up(contexts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((size, size))
-        for batch in batches:
-            after, repeats = _neighbour_classes(batch, "after", classes, size)
-            own = classes[batch["word"].to_numpy()]
+        for _, own, after, _, repeats in contexts:
             np.add.at(counts, own, after)
             np.add.at(counts, (own, own), repeats)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
-    parts = contexts.select("word", "after", "after_n").mapInArrow(add_up, "cell long, n double")
-    cells = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with temporary_results(tiles.sparkSession):
+        parts = _map_contexts(tiles, classes, size, add_up, "cell long, n double")
+        cells = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((size, size))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts
 
 
-def _best_moves(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray) -> list[Row]:
-    """`gain, word, best, tokens`: each word's best class, if it were the only word to move."""
+def _move(tiles: DataFrame, classes: WordClasses, counts: np.ndarray, movers: str) -> DataFrame:
+    """Make the best moves into each class until it has doubled; by then it is another class."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            after, repeats = _neighbour_classes(batch, "after", classes, len(counts))
-            before, _ = _neighbour_classes(batch, "before", classes, len(counts))
-            own = classes[batch["word"].to_numpy()]
-            fits = np.array([exchange_gains(counts, *w) for w in zip(own, after, before, repeats)])
+    def choose(contexts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for words, own, after, before, repeats in contexts:
+            fits = exchange_gains(counts, own, after, before, repeats)
             gain = fits[:, 1:].max(axis=1) - fits[np.arange(len(own)), own]
-            columns = gain, batch["word"], 1 + fits[:, 1:].argmax(axis=1), after.sum(1) + repeats
-            yield pa.record_batch(list(columns), ["gain", "word", "best", "tokens"])
+            best = 1 + fits[:, 1:].argmax(axis=1)
+            columns = [gain, words, best, after.sum(1) + repeats, counts.sum(1)[best]]
+            moves = pa.record_batch(columns, ["gain", "word", "best", "tokens", "room"])
+            yield moves.filter((gain > 0) & (words > 0))
 
-    moves = contexts.mapInArrow(choose, "gain double, word int, best long, tokens double")
-    return moves.where("gain > 0").collect()
+    move_type = "gain double, word long, best long, tokens double, room double"
+    moves = _map_contexts(tiles, classes, len(counts), choose, move_type).where(movers)
+    queue = Window.partitionBy("best").orderBy(F.desc("gain"), F.desc("word"))
+    queued = moves.withColumn("taken", F.sum("tokens").over(queue))
+    moved = classes.table.join(queued.where("taken - tokens <= room"), "word", "left")
+    return moved.selectExpr("word", "coalesce(best, label) AS label")
 
 
-def _admit(moves: list[Row], classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Make the best moves into each class until it has doubled; by then it is another class."""
-    classes, room = classes.copy(), counts.sum(axis=1)
-    for _, word, best, tokens in sorted(moves, reverse=True):
-        if room[best] >= 0:
-            classes[word] = best
-            room[best] -= tokens
-    return classes
+def _map_contexts(
+    tiles: DataFrame, classes: WordClasses, size: int, function: Callable, result_type: str
+) -> DataFrame:
+    """Apply `function` to the `words, own classes, after, before, repeats` of every bucket.
 
-
-def _neighbour_classes(
-    batch: pa.RecordBatch, side: str, classes: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per word: how often other words of each class stand on one side, and how often it does."""
-    others, offsets = arrays.from_lists(batch[side])
-    n, table = arrays.from_lists(batch[f"{side}_n"])[0], np.zeros((len(batch), size + 1))
-    for row, word in enumerate(batch["word"].to_numpy()):
-        own = slice(offsets[row], offsets[row + 1])
-        columns = np.where(others[own] == word, size, classes[others[own]])
-        table[row] = np.bincount(columns, n[own], size + 1)
-    return table[:, :size], table[:, size]
+    Where there are several blocks, the tiles of each are tallied by class, and these added up.
+    """
+    tiling, width = classes.tiling, 2 * size + 3
+
+    def tally(labels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for bucket, block, pairs in word_pairs.tile_rows(batches):
+            members, sides, others, n = tiling.entries(pairs)
+            words = members * tiling.n_buckets + bucket
+            itself = np.flatnonzero(words == others + block * tiling.block_words)
+            cells = members * width + sides * size + labels[others]
+            cells[itself] = members[itself] * width + 2 * size + sides[itself]
+            # A word's last cell carries its own class, which only its own block knows.
+            once = itself[sides[itself] == 0]
+            last_cells = members[once] * width + width - 1
+            yield bucket, np.append(cells, last_cells), np.append(n, labels[others[once]])
+
+    def contexts(tallies: Iterator[tuple]) -> Iterator[tuple]:
+        for bucket, cells, n in tallies:
+            table = np.bincount(cells, n, (cells.max() // width + 1) * width).reshape(-1, width)
+            table = table[members := np.flatnonzero(table.any(axis=1))]
+            words, own = members * tiling.n_buckets + bucket, table[:, -1].astype(np.int64)
+            yield words, own, table[:, :size], table[:, size : 2 * size], table[:, 2 * size]
+
+    def packed(labels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, cells, n in tally(labels, batches):
+            sums = word_pairs.pack(*word_pairs.totals(cells, n))
+            yield word_pairs.tile_batch([bucket], [0], [sums])
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for bucket, _, sums in word_pairs.tile_rows(batches):
+            yield bucket, *word_pairs.unpack(sums)
+
+    def by_class(block: int) -> DataFrame:
+        labels, own = classes.block(block), tiles.where(F.col("block") == block)
+        sums = own.mapInArrow(lambda rows: packed(labels, rows), word_pairs.TILE_TYPE)
+        return store(sums, "contexts").frame
+
+    if tiling.n_blocks == 1:
+        labels = classes.block(0)
+        return tiles.mapInArrow(lambda rows: function(contexts(tally(labels, rows))), result_type)
+    whole = word_pairs.add_tiles(reduce(DataFrame.union, map(by_class, range(tiling.n_blocks))))
+    return whole.mapInArrow(lambda rows: function(contexts(unpacked(rows))), result_type)
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
