@@ -130,6 +130,25 @@ def test_secret_counts_and_digests(spark, medium_dir):
         assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
 
 
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("token=short", (0, 0, 0), "", ""),
+        ('😀 API_Key" : "abc+def"', (1, 0, 0), "assign:2:21", ""),
+        (f"secret={'a1' * 12}", (1, 0, 1), "assign:0:31,hex:7:31", ""),
+        ("passwd: AKIA" + "MADEUP0123456789", (1, 1, 0), "assign:0:28,access:8:28", ""),
+        ("token=madeup token%3Dmadeup", (1, 0, 0), "assign:0:12", ",assign:13:27"),
+    ]
+    texts = [(number, case[0]) for number, case in enumerate(cases)]
+    documents(spark, texts).write.parquet(table_path(tmp_path, "documents"))
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in rows] == [
+        (*counts, sha256(plain.encode()).hexdigest(), plain + hidden)
+        for _, counts, plain, hidden in cases
+    ]
+
+
 def test_conversations_are_read_back_whole(result, small_dir):
     turns = pq.read_table(table_path(small_dir, "conversations")).sort_by("turn").to_pylist()
     digests = {turn["conv_id"]: sha256() for turn in turns}

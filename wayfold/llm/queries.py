@@ -121,9 +121,12 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of the plain ones, and the spans of all."""
+    """Every document's secrets: counts and a digest of the plain ones, and the spans of all.
+
+    A span is a whole match, so that of an assignment starts at its keyword.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", SecretScanner().findings("text").alias("found"))
+    found = docs.select("doc_id", SecretScanner(whole_matches=True).findings("text").alias("found"))
     kinds = (rule.kind for rule in DEFAULT_RULES)
     listed = "array_join(transform({}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')".format
     return found.withColumn("plain", F.expr("filter(found, f -> size(f.layers) = 0)")).selectExpr(

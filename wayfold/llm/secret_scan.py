@@ -65,11 +65,15 @@ class SecretScanner:
 
     The compressed streams of a text may unfold to `least_allowance` characters plus `growth` times
     its length. One that unfolds further is not passed over but reported, with the kind `unopened`.
+
+    A span covers the secret alone, or with `whole_matches` all that its rule matched, such as the
+    name that the secret is assigned to.
     """
 
     rules: Sequence[Rule] = DEFAULT_RULES
     least_allowance: int = 2**22
     growth: int = 16
+    whole_matches: bool = False
 
     def findings(self, text: Column | str) -> Column:
         """An array of `kind, start, end, layers`, by start, then in the order of the rules."""
@@ -103,7 +107,8 @@ class SecretScanner:
             for kind, pattern, group, shortest in self.rules:
                 for match in pattern.finditer(layer.text):
                     if len(match[group]) >= shortest:
-                        yield Finding(kind, *layer.origin(*match.span(group)), layer.path)
+                        span = match.span(0 if self.whole_matches else group)
+                        yield Finding(kind, *layer.origin(*span), layer.path)
 
     def _redact(self, text: str, placeholder: str) -> str | None:
         """None for a clean text, which then need not travel back."""
