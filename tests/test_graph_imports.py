@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from tests.comparison import rows_of
-from tests.made_up import trip, write_tables
+import pytest
+
+from tests.comparison import assert_matches_sql, rows_of
+from tests.made_up import clock, trip, write_tables
 from wayfold.jobs.clean_graph import clean_graph_table, publish_clean_graph
 from wayfold.jobs.csv_import import import_graph, imported_fields
 from wayfold.jobs.station_graph import read_graph
+from wayfold.operators import trip_quality
+from wayfold.operators.skew import lookup
+from wayfold.plans.trips.ingest_sql import CLEAN_EDGES
 from wayfold.sources.tables import table_path
 
 AWKWARD_HEADER = [
@@ -68,3 +73,34 @@ def test_a_clean_graph_merges_spellings_and_replaces_the_one_before(spark, tmp_p
     assert stations == [("Mil", "Mill"), ("Pie", "Pier")]
     assert vertices == [("Mill",), ("Pier",)]
     assert [row[0] for row in quarantine] == [5]
+
+
+@pytest.fixture
+def mostly_clean_dir(tmp_path) -> str:
+    """A thousand faultless trips, and fifty each that are misspelt, copied and renumbered."""
+    trips = [trip(n, f"{n % 200:03} Mill", "Pier", start=clock(n)) for n in range(1000)]
+    trips += [trip(1000 + n, f"{n:03} mill", "Pier", start=clock(n)) for n in range(25)]
+    trips += [trip(1100 + n, "Pier", None, end_station_id=f"{n:03}") for n in range(25)]
+    trips += trips[100:150] + [row | {"trip_id": -row["trip_id"]} for row in trips[200:250]]
+    return write_tables(tmp_path / "data", trips=trips)
+
+
+def test_only_misspelt_trips_are_joined(large_spark, mostly_clean_dir, tmp_path, monkeypatch):
+    joined = []
+
+    def counting_lookup(rows, *arguments, **options):
+        joined.append(rows.count())
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(trip_quality, "lookup", counting_lookup)
+    source = table_path(mostly_clean_dir, "trips")
+    edges = publish_clean_graph(large_spark, source, str(tmp_path / "graph"))
+    assert_matches_sql(edges, CLEAN_EDGES, mostly_clean_dir)
+    assert joined == [50, 50]
+
+
+def test_overfull_filters_change_no_edge(spark, mostly_clean_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("wayfold.operators.sieve._FILTER_WORDS", 1)
+    source = table_path(mostly_clean_dir, "trips")
+    edges = publish_clean_graph(spark, source, str(tmp_path / "graph"))
+    assert_matches_sql(edges, CLEAN_EDGES, mostly_clean_dir)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.graph.core import HAS_BOTH_ENDS, endpoints
-from wayfold.operators.trip_quality import merge_repeated_trips, usual_names, with_usual_names
+from wayfold.operators.trip_quality import (
+    count_spellings,
+    merge_repeated_trips,
+    usual_names,
+    with_usual_names,
+)
 from wayfold.scratch import store, temporary_results
 from wayfold.sources.tables import SCHEMAS, column_names
 from wayfold.sources.trip_files import read_trips
@@ -36,8 +41,9 @@ def publish_clean_graph(spark: SparkSession, trips_input: str, folder: str) -> D
     """
     with temporary_results(spark):
         trips = read_trips(spark, trips_input).select(*column_names(SCHEMAS["trips"]))
-        stations = store(usual_names(trips), "stations")
-        named = with_usual_names(trips, stations)
+        spellings = store(count_spellings(trips), "spellings").frame
+        stations = store(usual_names(spellings), "stations")
+        named = with_usual_names(trips, stations, spellings)
         nameless = store(named.where(f"NOT ({HAS_BOTH_ENDS})").select(*trips.columns), "nameless")
         surplus = F.expr("coalesce(sum(source_rows - 1), 0)")
         edges = store(merge_repeated_trips(named.where(HAS_BOTH_ENDS)), "edges", merged=surplus)

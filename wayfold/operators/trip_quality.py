@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import parse_time
+from wayfold.operators.sieve import sift, sift_repeats
 from wayfold.operators.skew import lookup
 from wayfold.scratch import Stored, store
 from wayfold.sources.trip_files import END_STATION, REQUIRED_COLUMNS, START_STATION
@@ -73,39 +74,63 @@ def name_variants(trips: DataFrame) -> DataFrame:
     )
 
 
-def usual_names(trips: DataFrame) -> DataFrame:
-    """`station_id, usual_name`: the name that most ends of trips give it, the smallest if tied.
+def count_spellings(trips: DataFrame) -> DataFrame:
+    """`station_id, name, mentions`: how many ends of trips give a number that name, or a null one.
 
-    Copies of a trip count once, and the text `NULL` is no name.
+    Copies of a trip count once.
     """
+    ends = trips.select("trip_id", "start_station_id", START_STATION, "end_station_id", END_STATION)
+    repeated, single = sift_repeats(ends, ["trip_id"])
     return (
-        trips.select("trip_id", "start_station_id", START_STATION, "end_station_id", END_STATION)
-        .distinct()
+        single.union(repeated.distinct())
         .selectExpr(_STATION_ENDS)
-        .where(F.col("station_id").isNotNull() & (F.col("name") != _NO_NAME))
+        .where(F.col("station_id").isNotNull())
         .groupBy("station_id", "name")
         .agg(F.count("*").alias("mentions"))
-        .groupBy("station_id")
-        .agg(F.expr(_USUAL_NAME))
     )
 
 
-def with_usual_names(trips: DataFrame, stations: Stored) -> DataFrame:
-    """Add `src` and `dst`, the usual names or else the trip's own, and whether it is `renamed`."""
-    named = trips
-    ends = ("src", "start_station_id", START_STATION), ("dst", "end_station_id", END_STATION)
-    for end, number, name in ends:
+def usual_names(spellings: DataFrame) -> DataFrame:
+    """`station_id, usual_name`: the spelling with most mentions, the smallest if tied.
+
+    The text `NULL` is no name.
+    """
+    return spellings.where(F.col("name") != _NO_NAME).groupBy("station_id").agg(F.expr(_USUAL_NAME))
+
+
+def with_usual_names(trips: DataFrame, stations: Stored, spellings: DataFrame) -> DataFrame:
+    """Add `src` and `dst`, the usual names or else the trip's own, and whether it is `renamed`.
+
+    `spellings` are those of these trips. Only trips that may have an unusual one are joined.
+    """
+    ends = {"src": ("start_station_id", START_STATION), "dst": ("end_station_id", END_STATION)}
+    own_names = {end: F.nullif(name, F.lit(_NO_NAME)) for end, (_, name) in ends.items()}
+    spelling = ["station_id", "name"]
+    unusual = spellings.select(*spelling).join(
+        stations.frame.withColumnRenamed("usual_name", "name"), spelling, "left_anti"
+    )
+    doubtful, settled = sift(trips, unusual, *ends.values())
+    named = doubtful = store(doubtful, "doubtful").frame
+    for end, (number, _) in ends.items():
         usual = stations.select_expr(f"station_id AS {number}", f"usual_name AS {end}")
-        named = lookup(named, usual, [number], "left", origin=trips)
-        named = named.withColumn(end, F.coalesce(end, F.nullif(name, F.lit(_NO_NAME))))
+        named = lookup(named, usual, [number], "left", origin=doubtful)
+        named = named.withColumn(end, F.coalesce(end, own_names[end]))
+    named = settled.withColumns(own_names).unionByName(store(named, "named").frame)
     unchanged = F.expr(f"src <=> {START_STATION} AND dst <=> {END_STATION}")
     return named.withColumn("renamed", ~unchanged)
 
 
 def merge_repeated_trips(named: DataFrame) -> DataFrame:
-    """One row for all `source_rows` with equal stations, bike and times, under the smallest id."""
-    return named.groupBy("src", "dst", "bike_id", "start_time", "end_time").agg(
+    """One row for all `source_rows` with equal stations, bike and times, under the smallest id.
+
+    Only rows that may have an equal are shuffled. Without an id, `renamed` is null.
+    """
+    ride = ["src", "dst", "bike_id", "start_time", "end_time"]
+    repeated, single = sift_repeats(named, ride)
+    merged = repeated.groupBy(*ride).agg(
         F.min("trip_id").alias("trip_id"),
         F.count("*").alias("source_rows"),
         F.min_by("renamed", "trip_id").alias("renamed"),
     )
+    renamed = "if(trip_id IS NULL, NULL, renamed) AS renamed"
+    return merged.unionByName(single.selectExpr(*ride, "trip_id", "1L AS source_rows", renamed))
