@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tests.made_up import arrow_table, clock, trip
 from wayfold import settings
 from wayfold.operators.graph.messaging import sending_along
+from wayfold.operators.journeys.sequences import first_returns, relocations
 from wayfold.operators.ranking import number_within_groups
 from wayfold.operators.running import running
 from wayfold.operators.skew import expand, hot_key_parts, lookup, split_large_groups
@@ -136,3 +138,16 @@ def test_a_group_whose_rows_share_one_second_is_sliced_too(shuffling):
     result = running(rows, ["key"], earlier={"previous": F.max}, then_by="id", sliced=True)
     assert largest_task_share(result.where("previous = id - 1")) < 0.2
     assert result.where("previous = id - 1").count() == 5999
+
+
+@pytest.mark.parametrize("bikes", [200, 1000])
+@pytest.mark.parametrize("follow", [first_returns, relocations])
+def test_more_bikes_make_more_tasks_and_not_larger_ones(spark, follow, bikes):
+    session = spark.newSession()
+    session.conf.set("spark.wayfold.taskRows", "150")
+    # Every bike has one return and one relocation.
+    routes = ["AB", "BA", "CD"] * bikes
+    trips = [trip(n, *route, str(n // 3), clock(n)) for n, route in enumerate(routes)]
+    found = follow(session.createDataFrame(arrow_table("trips", trips)))
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == bikes and max(sizes) < 100

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,13 @@ def relocations(trips: DataFrame) -> DataFrame:
 
 def _split_hot_bikes(trips: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The trips of bikes that fit a task, which need just one shuffle, and those of the rest."""
-    most_rows = settings.hot_key_rows(trips.sparkSession)
+    spark = trips.sparkSession
     rides = bike_legs(trips, "trip_id").where("bike_id IS NOT NULL")
-    ordinary, hot = split_large_groups(rides, BIKE, most_rows)
-    return ordinary.repartition(*BIKE), hot
+    ordinary, hot = split_large_groups(rides, BIKE, settings.hot_key_rows(spark))
+    # Spark would size the tasks by compressed bytes, a small part of what sorting the rows takes,
+    # and would never make more of them than the session's partitions.
+    tasks = math.ceil(rides.count() / settings.task_rows(spark))
+    return ordinary.repartition(max(tasks, settings.shuffle_partitions(spark)), *BIKE), hot
 
 
 def _with_return(legs: DataFrame, sliced: bool) -> DataFrame:

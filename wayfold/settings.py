@@ -10,6 +10,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 HOT_KEY_ROWS = "spark.wayfold.hotKeyRows"
 SMALL_GROUP_ROWS = "spark.wayfold.smallGroupRows"
+TASK_ROWS = "spark.wayfold.taskRows"
 MODEL_CATEGORIES = "spark.wayfold.modelCategories"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -32,6 +33,11 @@ def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_GROUP_ROWS, "512"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """Trips that one task puts in order on average, at most. More trips make more tasks."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def model_categories(spark: SparkSession) -> int:
     """Categories that a model may hold. The codes of more are kept in a table and joined."""
     return int(spark.conf.get(MODEL_CATEGORIES, "50000"))
